@@ -7,7 +7,7 @@ from hourlake.audits.values import for_every_field
 from hourlake.fields import SLICE, Kind, fields_of
 from hourlake.functions.measures import commonest, total
 from hourlake.operators.transform import select_typed
-from hourlake.sources.tables import read_table
+from hourlake.sources.tables import read_table, use_all_cores
 
 _LIST_NAMES = [field.name for field in fields_of(Kind.LIST)]
 
@@ -99,9 +99,9 @@ def map_variant_comparison_query(spark: SparkSession, data_dir: str) -> DataFram
 
 def targeting_key_catalog_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """A catalogue of the keys in the targeting map."""
-    return targeting_key_catalog(read_table(spark, data_dir, "ad_log"))
+    return targeting_key_catalog(use_all_cores(read_table(spark, data_dir, "ad_log")))
 
 
 def targeting_column_agreement_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the list columns agree with the map entries of the same name."""
-    return targeting_column_agreement(read_table(spark, data_dir, "ad_log"))
+    return targeting_column_agreement(use_all_cores(read_table(spark, data_dir, "ad_log")))

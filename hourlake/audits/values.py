@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.fields import FIELD_NAMES, Kind, fields_of
-from hourlake.functions.casts import string_list
+from hourlake.fields import FIELD_NAMES, KINDS, PARSED_FIELDS, Kind, fields_of
+from hourlake.functions.casts import is_readable, string_list
 from hourlake.functions.measures import commonest, finite, ratio
 from hourlake.functions.text import row_digest
 from hourlake.operators.events import EVENT, is_event
-from hourlake.operators.transform import field_texts, select_typed, typing_outcomes
-from hourlake.sources.tables import read_table
+from hourlake.operators.transform import field_texts, select_typed
+from hourlake.sources.tables import read_table, use_all_cores
 
 # Distinct counts use HyperLogLog with 2^13 registers: 8 KiB a sketch, about 1% standard error.
 _SKETCH_BITS = 13
 
+# Fields whose text differs from row to row. To keep them out of the shuffle, they are checked
+# during the scan, and all their readable texts are counted under one that stands in for them.
+_STAND_INS = {"timeusec2": "0", "revenue": "0", "ctmap": "{}", "audiencesegmentids": "[]"}
+
 
 def list_value_counts(raw: DataFrame) -> DataFrame:
     """Per list field and element, how often it occurs and in how many rows.
@@ -41,18 +45,32 @@ def list_value_counts(raw: DataFrame) -> DataFrame:
 def typing_loss_audit(raw: DataFrame) -> DataFrame:
     """Per day and parsed field, the values that are null, typed and lost, and the commonest loss.
 
-    A jump in a field's loss rate is the first sign that its format has changed upstream.
+    A jump in a field's loss rate is the first sign that its format has changed upstream. Texts
+    are counted before they are checked, so each distinct text is checked once a day.
     """
-    outcomes = (
-        typing_outcomes(raw, keep=["data_date"])
-        .groupBy("data_date", "field", F.expr("if(lost, raw_text, NULL) AS lost_text"))
-        .agg(F.count("*").alias("n"), F.count("raw_text").alias("texts"))
+    thinned = {
+        name: F.expr(f"if({is_readable(name, KINDS[name])}, '{stand_in}', {name})")
+        for name, stand_in in _STAND_INS.items()
+    }
+    names = [field.name for field in PARSED_FIELDS]
+    readable = " ".join(
+        f"WHEN field IN ({', '.join(repr(field.name) for field in fields_of(kind))}) "
+        f"THEN {is_readable('raw_text', kind)}"
+        for kind in Kind
+        if kind is not Kind.TEXT
     )
-    counts = outcomes.groupBy("data_date", "field").agg(
-        F.expr("sum(n - texts) AS null_values"),
-        F.expr("sum(if(lost_text IS NULL, texts, 0)) AS typed_values"),
-        F.expr("sum(if(lost_text IS NULL, 0, texts)) AS lost_values"),
-        commonest("lost_text", "n").alias("commonest_lost_text"),
+    counts = (
+        field_texts(raw.withColumns(thinned), names, keep=["data_date"])
+        .groupBy("data_date", "field", "raw_text")
+        .agg(F.count("*").alias("n"))
+        .withColumn("lost_text", F.expr(f"if(CASE {readable} END, NULL, raw_text)"))
+        .groupBy("data_date", "field")
+        .agg(
+            F.expr("sum(if(raw_text IS NULL, n, 0)) AS null_values"),
+            F.expr("sum(if(raw_text IS NOT NULL AND lost_text IS NULL, n, 0)) AS typed_values"),
+            F.expr("sum(if(lost_text IS NULL, 0, n)) AS lost_values"),
+            commonest("lost_text", "n").alias("commonest_lost_text"),
+        )
     )
     loss_rate = ratio("lost_values", F.expr("lost_values + typed_values")).alias("loss_rate")
     return counts.select(*counts.columns[:-1], loss_rate, "commonest_lost_text")
@@ -107,14 +125,14 @@ def list_value_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typing_loss_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and field, the values that typing turns into null."""
-    return typing_loss_audit(read_table(spark, data_dir, "ad_log"))
+    return typing_loss_audit(use_all_cores(read_table(spark, data_dir, "ad_log")))
 
 
 def approx_column_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of the 100 raw text fields."""
-    return column_profile(read_table(spark, data_dir, "ad_log"))
+    return column_profile(use_all_cores(read_table(spark, data_dir, "ad_log")))
 
 
 def repeated_event_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ad events that were loaded more than once, as copies or as revisions."""
-    return repeated_event_audit(read_table(spark, data_dir, "ad_log"))
+    return repeated_event_audit(use_all_cores(read_table(spark, data_dir, "ad_log")))

@@ -144,6 +144,7 @@ FIELDS = (
 
 FIELD_NAMES = tuple(field.name for field in FIELDS)
 KINDS = {field.name: field.kind for field in FIELDS}
+PARSED_FIELDS = tuple(field for field in FIELDS if field.kind is not Kind.TEXT)
 
 # The columns that name an hour, and a slice: one hour as one run staged it.
 HOUR = ["data_date", "data_hour"]

@@ -51,3 +51,8 @@ def partition_day(moment: Column) -> Column:
     """
     day = F.greatest(moment.cast("date"), F.lit(_FIRST_PARTITION_DAY))
     return F.least(day, F.lit(_LAST_PARTITION_DAY))
+
+
+def folder_day(day: date) -> date:
+    """``partition_day`` for a Python date."""
+    return min(max(day, _FIRST_PARTITION_DAY), _LAST_PARTITION_DAY)

@@ -97,20 +97,19 @@ def start_running(
     )
     running = {"process_started_at": timestamp_literal(now), "status": F.lit(RUNNING)}
     started = _set(log.join(verdicts, RUN_HOUR, "left"), running, where=F.col("won"))
-    return _unclaim(started, where=F.expr("NOT won AND NOT runs_already")).select(log.columns)
+    return unclaim(started, where=F.expr("NOT won AND NOT runs_already")).select(log.columns)
 
 
-def complete(log: DataFrame, now: datetime, scope: Column | bool = True) -> DataFrame:
-    """Mark ``Done`` all rows of each run and hour that has a ``Running`` row in ``scope``."""
-    marked = _mark_run_hours(log, has_status(RUNNING) & scope)
-    done = {"process_completed_at": timestamp_literal(now), "status": F.lit(DONE)}
-    return _set(marked, done, where=F.col("marked")).select(log.columns)
+def complete(log: DataFrame, now: datetime) -> DataFrame:
+    """Mark ``Done`` all rows of each run and hour that has a ``Running`` row."""
+    marked = _mark_run_hours(log, has_status(RUNNING))
+    return mark_done(marked, now, where=F.col("marked")).select(log.columns)
 
 
-def back_out(log: DataFrame, scope: Column | bool = True) -> DataFrame:
-    """Unclaim all rows of each run and hour that has an unfinished row in ``scope``."""
-    marked = _mark_run_hours(log, has_status(STARTED, RUNNING) & scope)
-    return _unclaim(marked, where=F.col("marked")).select(log.columns)
+def back_out(log: DataFrame) -> DataFrame:
+    """Unclaim all rows of each run and hour that has an unfinished row."""
+    marked = _mark_run_hours(log, has_status(STARTED, RUNNING))
+    return unclaim(marked, where=F.col("marked")).select(log.columns)
 
 
 def is_abandoned(stopped_runs: Collection[str] | None) -> Column:
@@ -121,18 +120,23 @@ def is_abandoned(stopped_runs: Collection[str] | None) -> Column:
 
 def release(log: DataFrame, stopped_runs: Collection[str] | None) -> DataFrame:
     """Unclaim the rows that stopped runs left unfinished. Their finished rows stay."""
-    return _unclaim(log, where=is_abandoned(stopped_runs))
+    return unclaim(log, where=is_abandoned(stopped_runs))
 
 
-def _mark_run_hours(log: DataFrame, condition: Column) -> DataFrame:
-    chosen = log.where(condition).select(*RUN_HOUR, F.lit(True).alias("marked")).distinct()
-    return log.join(chosen, RUN_HOUR, "left")
+def mark_done(log: DataFrame, now: datetime, where: Column) -> DataFrame:
+    return _set(log, {"process_completed_at": timestamp_literal(now), "status": F.lit(DONE)}, where)
 
 
-def _unclaim(log: DataFrame, where: Column) -> DataFrame:
+def unclaim(log: DataFrame, where: Column) -> DataFrame:
+    """Let rows wait again. They keep any earlier completion time."""
     return _set(log, dict.fromkeys(("process_started_at", RUN, "status"), F.lit(None)), where)
 
 
+def _mark_run_hours(log: DataFrame, condition: Column) -> DataFrame:
+    chosen = log.where(condition).select(*RUN_HOUR, F.lit(True).alias("marked")).distinct()
+    return log.join(chosen, RUN_HOUR, "left")
+
+
 def _set(log: DataFrame, values: dict[str, Column], where: Column) -> DataFrame:
     return log.withColumns(
         {name: F.when(where, value).otherwise(F.col(name)) for name, value in values.items()}

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourlake.fields import FIELD_NAMES, HOUR, KINDS, Field, Kind, fields_of, variant_fields
-from hourlake.functions.casts import is_readable, typed_value
-
-_PARSED_KINDS = (Kind.LIST, Kind.INT, Kind.BIGINT, Kind.DOUBLE, Kind.MAP)
+from hourlake.functions.casts import typed_value
 
 
 class MissingFieldsError(ValueError):
@@ -57,33 +55,13 @@ def select_typed(rows: DataFrame, *names: str, unchanged: Sequence[str] = ()) ->
         raise MissingFieldsError(absent)
 
     def expression(name: str) -> str:
-        if KINDS.get(name) in _PARSED_KINDS and name not in unchanged:
+        if KINDS.get(name, Kind.TEXT) is not Kind.TEXT and name not in unchanged:
             return _typed_column(sources[name], Field(name, KINDS[name]))
         return f"`{sources[name].name}` AS `{name}`"
 
     return rows.selectExpr(*map(expression, selected))
 
 
-def typing_outcomes(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per input row and number, list or map field.
-
-    Besides the ``keep`` columns it has ``field``, ``kind``, ``raw_text`` and ``lost``, which is
-    true where typing turns non-null text into null.
-    """
-    kind_cases = " ".join(
-        f"WHEN field IN ({', '.join(repr(f.name) for f in fields_of(kind))}) THEN '{kind.value}'"
-        for kind in _PARSED_KINDS
-    )
-    readable_cases = " ".join(
-        f"WHEN '{kind.value}' THEN {is_readable('raw_text', kind)}" for kind in _PARSED_KINDS
-    )
-    return (
-        field_texts(raw, [field.name for field in fields_of(*_PARSED_KINDS)], keep)
-        .selectExpr(*keep, "field", f"CASE {kind_cases} END AS kind", "raw_text")
-        .withColumn("lost", F.expr(f"raw_text IS NOT NULL AND NOT CASE kind {readable_cases} END"))
-    )
-
-
 def field_texts(raw: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The named text fields in long form: the ``keep`` columns, ``field`` and ``raw_text``."""
     lower_case = raw.selectExpr(*keep, *(f"`{name}` AS `{name}`" for name in names))

@@ -37,10 +37,10 @@ from hourlake.operators.transform import (
 )
 from hourlake.plans.isolation import try_hours
 from hourlake.plans.job_log import QUERY_RUN, QUERY_TIME
-from hourlake.sources.files import require_apart, work_folder
+from hourlake.sources.files import require_apart, stored_schemas, work_folder
 from hourlake.sources.hour_folders import MAX_FILE_BYTES, HourFolders, Lake, with_folder_names
 from hourlake.sources.job_log import JobLog
-from hourlake.sources.stage import RunStage, stored_schemas
+from hourlake.sources.stage import RunStage
 from hourlake.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -138,10 +138,7 @@ class ExportRun:
         failed |= try_hours(list(staged_rows), self._publish)
         published = {hour: rows for hour, rows in staged_rows.items() if hour not in failed}
 
-        if published:
-            self.job_log.complete(self.clock(), self.run_id, list(published))
-        if failed:
-            self.job_log.back_out(self.run_id, list(failed))
+        self.job_log.finish(self.clock(), self.run_id, done=published, failed=failed)
         for hour, reason in failed.items():
             logger.warning("%s backed out %s: %s", self.run_id, hour, reason)
         report.published |= published

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourlake.fields import FIELD_NAMES, HOUR, LAKE_TYPES, Kind, lake_schema
+from hourlake.fields import FIELD_NAMES, HOUR, LAKE_TYPES, PARSED_FIELDS, Field, Kind, lake_schema
+from hourlake.functions.casts import is_readable
 from hourlake.operators.hours import ALL_HOURS, HourRange, hour_batches, in_hours
 from hourlake.operators.totals import hour_totals
-from hourlake.operators.transform import lake_layout, select_typed, typing_outcomes
+from hourlake.operators.transform import lake_layout, select_typed
 from hourlake.sources.files import require_apart, work_folder
 from hourlake.sources.hour_folders import HourFolders, cluster_by_hour, with_folder_names
 from hourlake.sources.tables import read_table
@@ -44,9 +45,14 @@ def backfill(
 
 def rejected_values(raw: DataFrame) -> DataFrame:
     """One row for each value that typing turns into null, with its whole text."""
-    rows = raw.withColumn("timeusec2_text", F.col("timeusec2"))
-    outcomes = typing_outcomes(rows, keep=[*HOUR, "keypart", "timeusec2_text"])
-    return outcomes.where("lost").select(*HOUR, *REJECTS.names)
+
+    def reject(field: Field) -> str:
+        text = f"`{field.name}`"
+        record = f"struct('{field.name}' AS field, '{field.kind.value}' AS kind, {text} AS raw_text)"
+        return f"if({text} IS NULL OR {is_readable(text, field.kind)}, NULL, {record})"
+
+    rejects = f"inline(array_compact(array({', '.join(map(reject, PARSED_FIELDS))})))"
+    return raw.selectExpr(*HOUR, "keypart", "timeusec2 AS timeusec2_text", rejects)
 
 
 def publish_with_rejects(

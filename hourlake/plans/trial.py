@@ -13,7 +13,7 @@ from hourlake.operators.transform import lake_layout, pack_typed, select_typed,
 from hourlake.plans.isolation import describe
 from hourlake.sources.files import require_apart, work_folder
 from hourlake.sources.hour_folders import with_log_names
-from hourlake.sources.tables import read_table, table_path
+from hourlake.sources.tables import read_table, table_path, use_all_cores
 
 logger = logging.getLogger(__name__)
 
@@ -38,8 +38,7 @@ def run_trial(
     target = f"{test_path}/{hour.folder if hour else 'all_hours'}"
     try:
         staged = with_log_names(spark.read.parquet(staged_path))
-        if hour:
-            staged = staged.where(in_hours([hour])).drop(*SLICE)
+        staged = staged.where(in_hours([hour])).drop(*SLICE) if hour else use_all_cores(staged)
         staged.createOrReplaceTempView(STAGED_VIEW)
         typed = lake_layout(staged, [key for key in SLICE if key in staged.columns], variant)
         typed.write.mode("overwrite").parquet(target)
@@ -70,7 +69,8 @@ def numeric_fields(raw: DataFrame) -> DataFrame:
 
 def stage_transform_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type every staged slice into the lake's schema."""
-    return pack_typed(lake_layout(read_table(spark, data_dir, "ad_stage"), SLICE), keep=SLICE)
+    staged = use_all_cores(read_table(spark, data_dir, "ad_stage"))
+    return pack_typed(lake_layout(staged, SLICE), keep=SLICE)
 
 
 def stage_transform_text_map_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from hourlake.functions.measures import ratio
 from hourlake.functions.text import map_items
 from hourlake.operators.transform import select_typed
 from hourlake.sources.files import materialize
-from hourlake.sources.tables import read_table
+from hourlake.sources.tables import read_table, use_all_cores
 
 
 def frequent_targeting_values(log: DataFrame, share: Fraction = Fraction(1, 100)) -> DataFrame:
@@ -53,9 +53,9 @@ def frequent_targeting_sets(log: DataFrame, share: Fraction = Fraction(1, 20)) -
 
 def approx_frequent_targeting_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The targeting values that appear in at least one request in a hundred."""
-    return frequent_targeting_values(read_table(spark, data_dir, "ad_log"))
+    return frequent_targeting_values(use_all_cores(read_table(spark, data_dir, "ad_log")))
 
 
 def frequent_targeting_sets_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of targeting values that at least one request in twenty holds."""
-    return frequent_targeting_sets(read_table(spark, data_dir, "ad_log"))
+    return frequent_targeting_sets(use_all_cores(read_table(spark, data_dir, "ad_log")))

@@ -5,6 +5,7 @@ Nothing here deletes. Old data goes away only where Spark overwrites it.
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -14,8 +15,9 @@ class FileSystem:
     """The few operations that jobs need from the Hadoop file system holding ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
 
     def qualified(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).toString()
@@ -28,11 +30,11 @@ class FileSystem:
 
     def names(self, folder: str) -> list[str]:
         """The entries of ``folder`` that Spark would read; none if there is no such folder."""
-        if not self.exists(folder):
-            return []
-        entries = self._fs.listStatus(self._path(folder))
-        names = (entries[place].getPath().getName() for place in range(len(entries)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._visible_names(folder))
+
+    def first_name(self, folder: str) -> str | None:
+        """One of ``names(folder)``, without fetching the thousands that a large hour may have."""
+        return next(self._visible_names(folder), None)
 
     def total_bytes(self, folder: str) -> int:
         return self._fs.getContentSummary(self._path(folder)).getLength()
@@ -55,6 +57,12 @@ class FileSystem:
             else:
                 self.rename(f"{source}/{name}", f"{target}/{name}")
 
+    def parquet_layout(self, file: str) -> str:
+        """The column names and types in a Parquet file's footer, as text."""
+        readers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = readers.readFooter(self._fs.getConf(), self._path(file))
+        return footer.getFileMetaData().getSchema().toString()
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -70,6 +78,11 @@ class FileSystem:
         finally:
             stream.close()
 
+    def _visible_names(self, folder: str) -> Iterator[str]:
+        entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        names = (entries[place].getPath().getName() for place in range(len(entries)))
+        return (name for name in names if not name.startswith(("_", ".")))
+
 
 def require_apart(spark: SparkSession, **places: str) -> None:
     """Refuse places of which one is another or lies inside it, before anything is overwritten."""
@@ -114,3 +127,18 @@ def read_folders(
     if not folders:
         return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).options(**options).parquet(*folders)
+
+
+def stored_schemas(spark: SparkSession, folders: Sequence[str]) -> list[T.StructType]:
+    """The schema that each of the non-empty ``folders`` was written with.
+
+    Reading many folders at once would fill a column that one of them lacks with nulls, so each has
+    one footer read. Spark, which needs a job to infer a schema, is asked once per distinct layout.
+    """
+    if not folders:
+        return []
+    fs = FileSystem(spark, folders[0])
+    layouts = [fs.parquet_layout(f"{folder}/{fs.first_name(folder)}") for folder in folders]
+    examples = dict(zip(layouts, folders))
+    schemas = {layout: spark.read.parquet(folder).schema for layout, folder in examples.items()}
+    return [schemas[layout] for layout in layouts]

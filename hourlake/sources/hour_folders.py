@@ -69,9 +69,9 @@ class HourFolders:
         that its earlier files are still there after the write.
         """
         earlier_files = {
-            folder: names[0]
+            folder: name
             for folder in self._existing_folders(hours)
-            if (names := self.fs.names(folder))
+            if (name := self.fs.first_name(folder))
         }
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         if rows_per_file:

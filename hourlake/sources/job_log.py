@@ -1,12 +1,14 @@
 """The stored job log that export runs share. Each method is one atomic change."""
 
 from collections.abc import Callable, Collection, Sequence
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hourlake.functions.times import folder_day
 from hourlake.operators import job_log as rules
 from hourlake.operators.hours import Hour, first_hours, in_hours
 from hourlake.operators.job_log import MIN_ROWS, RUNNING, STARTED, has_status, held_by
@@ -25,7 +27,7 @@ _STORED = T.StructType(
 
 
 class JobLog:
-    """The job log at ``path``. A step without ``run_id`` or ``hours`` applies to all of them."""
+    """The job log at ``path``, stored by ``data_date`` so that a step rewrites only its days."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -53,7 +55,7 @@ class JobLog:
         """Insert or update whole rows. Only a greater ``version`` replaces a stored row."""
         arriving = _as_stored(changes)
 
-        def touched_days(log: DataFrame) -> list:
+        def touched_days(log: DataFrame) -> list[date]:
             # A change may move its row to another day, which touches both.
             earlier = log.join(arriving, "log_id", "left_semi")
             return self.table.days_of(earlier.unionByName(arriving))
@@ -79,29 +81,42 @@ class JobLog:
     def start_running(
         self, now: datetime, run_id: str | None = None, hours: Sequence[Hour] | None = None
     ) -> None:
-        """Move claimed hours to ``Running``, and back out the runs that cannot have them."""
+        """Move claimed hours to ``Running``, and back out the runs that cannot have them.
+
+        Without ``run_id`` all runs contend, and without ``hours`` they do so for all their hours.
+        """
         scope = _scope(run_id, hours)
         # A row that still carries an old completion time would not keep other runs out of its hour.
         live = has_status(RUNNING) & F.col("claimed_here")
-        self._update(
-            lambda log: rules.start_running(log, now, scope, also_blocking=live),
-            has_status(STARTED) & scope,
-        )
+        step = partial(rules.start_running, now=now, scope=scope, also_blocking=live)
+        if hours is None:
+            self._update(step, has_status(STARTED) & scope)
+        else:
+            self.table.update(step, {folder_day(hour.day) for hour in hours})
 
     def owned_hours(self, run_id: str, hours: Sequence[Hour]) -> list[Hour]:
         """Those of ``hours`` in which the stored log shows ``run_id`` as running."""
         running = self.read().where(has_status(RUNNING) & _scope(run_id, hours))
         return first_hours(running, len(hours))
 
-    def complete(
-        self, now: datetime, run_id: str | None = None, hours: Sequence[Hour] | None = None
+    def finish(
+        self, now: datetime, run_id: str, done: Collection[Hour], failed: Collection[Hour]
     ) -> None:
-        scope = _scope(run_id, hours)
-        self._update(lambda log: rules.complete(log, now, scope), has_status(RUNNING) & scope)
+        """Mark the run's rows of the ``done`` hours ``Done``, and back out those of ``failed``."""
 
-    def back_out(self, run_id: str | None = None, hours: Sequence[Hour] | None = None) -> None:
-        scope = _scope(run_id, hours)
-        self._update(lambda log: rules.back_out(log, scope), has_status(STARTED, RUNNING) & scope)
+        def finished(log: DataFrame) -> DataFrame:
+            completed = rules.mark_done(log, now, where=_scope(run_id, done))
+            return rules.unclaim(completed, where=_scope(run_id, failed))
+
+        self.table.update(finished, {folder_day(hour.day) for hour in (*done, *failed)})
+
+    def complete(self, now: datetime) -> None:
+        """Mark done every hour that some run is running."""
+        self._update(lambda log: rules.complete(log, now), has_status(RUNNING))
+
+    def back_out(self) -> None:
+        """Let every run give up its unfinished hours."""
+        self._update(rules.back_out, has_status(STARTED, RUNNING))
 
     def release(self, stopped_runs: Collection[str] | None) -> None:
         """Free the rows that ``stopped_runs`` left unfinished; None declares every run stopped."""
@@ -116,6 +131,6 @@ def _as_stored(versions: DataFrame) -> DataFrame:
     return versions.select(*JOB_LOG.names, "version", F.lit(False).alias("claimed_here"))
 
 
-def _scope(run_id: str | None, hours: Sequence[Hour] | None) -> Column:
+def _scope(run_id: str | None, hours: Collection[Hour] | None) -> Column:
     scope = F.lit(True) if run_id is None else held_by(run_id)
     return scope if hours is None else scope & in_hours(hours)

@@ -3,7 +3,6 @@
 import re
 from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql import types as T
 from hourlake.fields import stage_schema
 from hourlake.operators.hours import Hour, in_hours
 from hourlake.operators.transform import stage_layout
-from hourlake.sources.files import FileSystem, read_folders
+from hourlake.sources.files import FileSystem, read_folders, stored_schemas
 from hourlake.sources.hour_folders import (
     MAX_FILE_BYTES,
     HourFolders,
@@ -21,7 +20,6 @@ from hourlake.sources.hour_folders import (
 )
 
 _RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
-_FOOTER_READERS = 8
 
 
 class SliceFolders(HourFolders):
@@ -61,16 +59,6 @@ class RunStage(SliceFolders):
         return self.replace_capped(slices, hours, max_file_bytes)
 
 
-def stored_schemas(spark: SparkSession, folders: Sequence[str]) -> list[T.StructType]:
-    """The schema that each folder's files were written with.
-
-    Reading many slices at once would fill a field that one of them lacks with nulls, so each is
-    asked on its own. That reads one footer per folder.
-    """
-    with ThreadPoolExecutor(_FOOTER_READERS) as pool:
-        return list(pool.map(lambda folder: spark.read.parquet(folder).schema, folders))
-
-
 def read_by_layout(stage_path: str, slices: DataFrame) -> list[DataFrame]:
     """Those of one batch of ``slices`` that are on the stage, as one DataFrame per layout."""
     spark = slices.sparkSession
@@ -79,7 +67,7 @@ def read_by_layout(stage_path: str, slices: DataFrame) -> list[DataFrame]:
         f"{stage_path}/{Hour.of(row).folder}/job_run_id={row.job_run_id}"
         for row in slices.where("job_run_id IS NOT NULL").collect()
     )
-    folders = [folder for folder in named if fs.names(folder)]
+    folders = [folder for folder in named if fs.first_name(folder)]
     layouts = defaultdict(list)
     for folder, schema in zip(folders, stored_schemas(spark, folders)):
         layouts[T.StructType([*schema, *SliceFolders.folder_columns])].append(folder)

@@ -62,6 +62,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a table that is too small to keep half the cores busy, ahead of costly parsing.
+
+    Any larger table is returned as it is, without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    splits = scan.select().rdd.getNumPartitions()
+    return scan.repartition(min(cores, 8 * splits)) if 0 < 2 * splits <= cores else scan
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
