@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlake.fields import FIELD_NAMES, HOUR, SLICE
-from hourlake.functions.measures import total
 from hourlake.functions.text import row_digest
 from hourlake.functions.times import data_hour_end, data_hour_start, seconds_between
 from hourlake.operators.hours import keep_matching
 from hourlake.operators.job_log import DONE, RUN, RUNNING, STARTED, has_status, last_runs
 from hourlake.operators.quantiles import exact_percentiles
 from hourlake.operators.transform import stage_layout
-from hourlake.sources.files import materialize
+from hourlake.scratch import materialize
 from hourlake.sources.tables import read_tables
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from hourlake.audits.values import for_every_field
 from hourlake.fields import SLICE, Kind, fields_of
 from hourlake.functions.measures import commonest, total
+from hourlake.operators.partitioning import use_all_cores
 from hourlake.operators.transform import select_typed
-from hourlake.sources.tables import read_table, use_all_cores
+from hourlake.sources.tables import read_table
 
 _LIST_NAMES = [field.name for field in fields_of(Kind.LIST)]
 

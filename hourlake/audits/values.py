@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from hourlake.fields import FIELD_NAMES, KINDS, PARSED_FIELDS, Kind, fields_of
 from hourlake.functions.casts import is_readable, string_list
-from hourlake.functions.measures import commonest, finite, ratio
+from hourlake.functions.measures import commonest, finite, ratio, total
 from hourlake.functions.text import row_digest
 from hourlake.operators.events import EVENT, is_event
+from hourlake.operators.partitioning import use_all_cores
 from hourlake.operators.transform import field_texts, select_typed
-from hourlake.sources.tables import read_table, use_all_cores
+from hourlake.sources.tables import read_table
 
-# Distinct counts use HyperLogLog with 2^13 registers: 8 KiB a sketch, about 1% standard error.
-_SKETCH_BITS = 13
+# Distinct values are estimated from this many hash buckets, with a standard error of 1.6%.
+_HASH_BUCKETS = 4_096
 
 # Fields whose text differs from row to row. To keep them out of the shuffle, they are checked
 # during the scan, and all their readable texts are counted under one that stands in for them.
@@ -77,20 +78,35 @@ def typing_loss_audit(raw: DataFrame) -> DataFrame:
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
-    """Per text field its nulls, empty texts, greatest length and estimated distinct values."""
+    """Per text field its nulls, empty texts, greatest length and estimated distinct values.
+
+    Each text is hashed to a bucket and to a point between 0 and 1. The more distinct texts a bucket
+    gets, the closer its least point is to 0, which gives the estimate (Giroire, "Order statistics
+    and estimating cardinalities of massive data sets", 2009). Unlike Spark's sketch functions this
+    is a plain aggregate that stays in generated code, which matters at a hundred values per row.
+    """
     names = [name for name in FIELD_NAMES if name != "time"]
-    # The sketch passes over empty text, which is therefore added to its estimate.
-    estimate = f"hll_sketch_estimate(hll_sketch_agg(raw_text, {_SKETCH_BITS}))"
-    profile = (
+    digest = F.when(F.col("raw_text").isNotNull(), F.xxhash64("raw_text"))
+    buckets = (
         field_texts(raw, names)
-        .groupBy("field")
+        .select("field", digest.alias("digest"), F.length("raw_text").alias("chars"))
+        .groupBy("field", F.pmod("digest", F.lit(_HASH_BUCKETS)))
         .agg(
-            F.expr("count_if(raw_text IS NULL) AS null_values"),
-            F.expr("count_if(raw_text = '') AS empty_values"),
-            F.expr("max(length(raw_text)) AS max_chars"),
-            F.expr(f"{estimate} + least(count_if(raw_text = ''), 1) AS distinct_values"),
+            F.expr("count_if(chars IS NULL) AS null_values"),
+            F.expr("count_if(chars = 0) AS empty_values"),
+            F.max("chars").alias("max_chars"),
+            (F.min(F.shiftrightunsigned("digest", 12)) / 2**52).alias("least_point"),
         )
     )
+    # A bucket that no text fell into counts with the point 1.
+    filled = F.count("least_point")
+    points = total("least_point") + _HASH_BUCKETS - filled
+    profile = buckets.groupBy("field").agg(
+        F.sum("null_values").alias("null_values"),
+        F.sum("empty_values").alias("empty_values"),
+        F.max("max_chars").alias("max_chars"),
+        F.round(_HASH_BUCKETS * filled / points).cast("bigint").alias("distinct_values"),
+    )
     return for_every_field(profile, names, ["null_values", "empty_values", "distinct_values"])
 
 

@@ -19,9 +19,14 @@ _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'fal
 
 
 def whole_number(text: str, sql_type: str) -> str:
-    """A signed run of digits with any fraction cut off; null outside the type's range."""
+    """A signed run of digits with any fraction cut off; null outside the type's range.
+
+    Most counters are 0 or 1 and need no pattern. For the rest, the pattern also spares
+    ``try_cast`` the costly exception that it raises inside for each piece of junk.
+    """
     return (
-        f"CASE WHEN {text} RLIKE r'{_WHOLE_NUMBER}' "
+        f"CASE WHEN {text} = '0' THEN 0 WHEN {text} = '1' THEN 1 "
+        f"WHEN {text} RLIKE r'{_WHOLE_NUMBER}' "
         f"THEN try_cast(substring_index({text}, '.', 1) AS {sql_type}) END"
     )
 
@@ -34,13 +39,14 @@ def real_number(text: str) -> str:
 def string_list(text: str) -> str:
     """A JSON array as ``array<string>``.
 
-    Nearly all lists in the log are plain, and splitting those takes about half the time of
-    starting a JSON parser for each.
+    Nearly all lists in the log are plain or empty, and splitting those takes less than half the
+    time of starting a JSON parser for each. The separator is shortened to one character first,
+    which Java splits at without compiling a pattern.
     """
+    elements = f"""replace(substr({text}, 3, length({text}) - 4), '","', '"')"""
     return (
-        f"CASE WHEN {text} RLIKE r'{_PLAIN_LIST}' "
-        f"""THEN split(substr({text}, 3, length({text}) - 4), '","') """
-        f"ELSE {_from_json(text, Kind.LIST)} END"
+        f"""CASE WHEN {text} RLIKE r'{_PLAIN_LIST}' THEN split({elements}, '"') """
+        f"WHEN {text} = '[]' THEN array() ELSE {_from_json(text, Kind.LIST)} END"
     )
 
 
@@ -87,7 +93,8 @@ def typed_value(value: str, source: T.DataType, kind: Kind) -> str:
 def is_readable(text: str, kind: Kind) -> str:
     """Whether non-null text has a typed value, at less cost than building that value."""
     if kind is Kind.LIST:
-        return f"({text} RLIKE r'{_PLAIN_LIST}' OR {_from_json(text, kind)} IS NOT NULL)"
+        plain = f"{text} RLIKE r'{_PLAIN_LIST}' OR {text} = '[]'"
+        return f"({plain} OR {_from_json(text, kind)} IS NOT NULL)"
     if kind is Kind.MAP:
         return f"({_from_json(text, kind)} IS NOT NULL)"
     return f"({_typed_text(text, kind)} IS NOT NULL)"

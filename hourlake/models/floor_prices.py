@@ -19,7 +19,7 @@ from hourlake.functions.measures import ratio, total_revenue
 from hourlake.functions.text import is_present, is_true, tidy
 from hourlake.operators.prices import bid_prices
 from hourlake.operators.transform import select_typed
-from hourlake.sources.files import materialize
+from hourlake.scratch import materialize
 from hourlake.sources.tables import read_table
 
 _MARKET = ["adunitname", "devicecategory"]

@@ -21,7 +21,7 @@ from hourlake.functions.text import map_items
 from hourlake.operators.events import EVENT
 from hourlake.operators.prices import paid_rows
 from hourlake.operators.transform import select_typed
-from hourlake.sources.files import materialize, work_folder
+from hourlake.scratch import store, temporary_folder, work_folder
 from hourlake.sources.tables import read_table
 
 Model = LogisticRegressionModel | LinearRegressionModel
@@ -89,25 +89,17 @@ def train(log: DataFrame, outcome: Outcome, model_path: str) -> Model:
 
     A chance is fitted by logistic regression, a price by least squares on its logarithm.
     """
-    examples = materialize(_examples(log, outcome), "examples")
-    settings = {
-        "weightCol": "weight",
-        "regParam": outcome.penalty / examples.agg(F.sum("weight")).first()[0],
-        "standardization": False,
-        "maxIter": _MAX_PASSES,
-        "tol": 1e-4,
-    }
-    if outcome.is_chance:
-        estimator = LogisticRegression(family="binomial", **settings)
-    else:
-        estimator = LinearRegression(solver="l-bfgs", **settings)
-    model = estimator.fit(_hashed(examples, _HASH_BUCKETS))
+    with temporary_folder(log.sparkSession, "training") as folder:
+        examples = store(_examples(log, outcome), f"{folder}/examples")
+        total_weight = examples.agg(F.sum("weight")).first()[0]
+        model = _estimator(outcome, total_weight).fit(_hashed(examples, _HASH_BUCKETS))
     model.save(model_path)
     return model
 
 
 def load(outcome: Outcome, model_path: str) -> Model:
-    return (LogisticRegressionModel if outcome.is_chance else LinearRegressionModel).load(model_path)
+    model_class = LogisticRegressionModel if outcome.is_chance else LinearRegressionModel
+    return model_class.load(model_path)
 
 
 def predict(rows: DataFrame, outcome: Outcome, model: Model, keep: list[str] = EVENT) -> DataFrame:
@@ -127,6 +119,19 @@ def backtest(log: DataFrame, outcome: Outcome, first_scored: date, model_path: s
     return predict(later, outcome, model, keep=[*EVENT, outcome.label])
 
 
+def _estimator(outcome: Outcome, total_weight: float) -> LogisticRegression | LinearRegression:
+    settings = {
+        "weightCol": "weight",
+        "regParam": outcome.penalty / total_weight,
+        "standardization": False,
+        "maxIter": _MAX_PASSES,
+        "tol": 1e-4,
+    }
+    if outcome.is_chance:
+        return LogisticRegression(family="binomial", **settings)
+    return LinearRegression(solver="l-bfgs", **settings)
+
+
 def _examples(log: DataFrame, outcome: Outcome) -> DataFrame:
     rows = _with_tokens(outcome.observed(log, *outcome.inputs), outcome)
     weight = F.count("*").cast("double").alias("weight")

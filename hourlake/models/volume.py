@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourlake.fields import HOUR
 from hourlake.functions.text import is_present
-from hourlake.sources.files import materialize
+from hourlake.scratch import materialize
 from hourlake.sources.tables import read_table
 
 # Queries forecast this day from the days before it.

@@ -6,10 +6,13 @@ hash. The graph shrinks by a constant share with each step, so even a chain of n
 about log n steps, and most small components are gone after the first.
 """
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourlake.sources.files import materialize
+from hourlake.scratch import materialize, store, temporary_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,19 +23,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     never gathered, and since all joins are between stored tables, Spark can split a hub's share of
     a join across tasks.
     """
-    steps = [_leaders(edges, step=0)]
-    while not (edges := _contract(edges, steps[-1])).isEmpty():
-        steps.append(_leaders(edges, step=len(steps)))
-
-    # Going from the last, smallest step back to the first joins each large table only once.
-    resolved = steps.pop()
-    while steps:
-        final = resolved.toDF("leader", "final")
-        followed = steps.pop().join(final, "leader", "left")
-        resolved = materialize(
-            followed.selectExpr("node", "coalesce(final, leader) AS leader"), "components"
-        )
-    return resolved.toDF("node", "component")
+    with temporary_folder(edges.sparkSession, "contraction") as folder:
+        steps: list[DataFrame] = []
+        for step in count():
+            steps.append(store(_leaders(edges, step), f"{folder}/leaders-{step}"))
+            edges = store(_contract(edges, steps[-1]), f"{folder}/edges-{step}")
+            if edges.isEmpty():
+                break
+        # Going from the last, smallest step back to the first joins each large table only once.
+        components = reduce(_follow, reversed(steps)).toDF("node", "component")
+        return materialize(components, "components")
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
@@ -41,14 +41,20 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
 
     candidates = edges.selectExpr("a", "b", f"least({lot('a')}, {lot('b')}) AS best")
     ends = candidates.selectExpr("explode(array(a, b)) AS node", "best")
-    return materialize(ends.groupBy("node").agg(F.expr("min(best).node AS leader")), "leaders")
+    return ends.groupBy("node").agg(F.expr("min(best).node AS leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    merged = (
+    return (
         edges.join(leaders.toDF("a", "new_a"), "a")
         .join(leaders.toDF("b", "new_b"), "b")
         .where("new_a <> new_b")
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+        .distinct()
     )
-    return materialize(merged.distinct(), "edges")
+
+
+def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The nodes of an earlier step, each with the leader that its own leader ended up under."""
+    followed = earlier.join(later.toDF("leader", "final"), "leader", "left")
+    return followed.selectExpr("node", "coalesce(final, leader) AS leader")

@@ -10,7 +10,7 @@ from hourlake.operators.hours import in_hours
 from hourlake.operators.job_log import is_abandoned, is_claimable, release
 from hourlake.operators.totals import hour_totals, with_lake_totals
 from hourlake.plans.export import ExportRun
-from hourlake.sources.files import materialize
+from hourlake.scratch import materialize
 
 
 def export_and_compare(run: ExportRun) -> DataFrame:
@@ -38,7 +38,7 @@ def recover_and_account(run: ExportRun, stopped_runs: Collection[str] | None) ->
         .groupBy(HOUR)
         .agg(
             F.count_if("released").alias("released_loads"),
-            F.count_if(is_claimable(run.min_rows)).alias("claimed_loads"),
+            F.count_if(is_claimable(run.settings.min_rows)).alias("claimed_loads"),
         )
         .where("claimed_loads > 0")
     )

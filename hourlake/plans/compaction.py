@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hourlake.fields import HOUR
 from hourlake.operators.hours import Hour, hour_batches, in_hours
 from hourlake.operators.totals import with_lake_totals
-from hourlake.sources.files import materialize
+from hourlake.scratch import materialize
 from hourlake.sources.hour_folders import MAX_FILE_BYTES, HourFolders
 
 logger = logging.getLogger(__name__)

@@ -17,8 +17,9 @@ from hourlake.functions.times import partition_day
 from hourlake.operators.events import EVENT, is_event
 from hourlake.operators.latest import latest_rows
 from hourlake.operators.transform import select_typed
+from hourlake.scratch import temporary_folder, work_folder
 from hourlake.sources.day_table import DayTable
-from hourlake.sources.files import FileSystem, read_folders, require_apart, work_folder
+from hourlake.sources.files import FileSystem, read_folders, require_apart
 from hourlake.sources.tables import HOUR_COLUMNS, read_table
 
 EVENTS = T.StructType(
@@ -51,15 +52,16 @@ def merge_loads(raw: DataFrame, events: DayTable, set_aside_path: str) -> None:
     set_aside = loads.where(~is_event()).hint("rebalance", "load_day").write.partitionBy("load_day")
     set_aside.option("partitionOverwriteMode", "dynamic").parquet(set_aside_path, mode="overwrite")
 
-    batches = work_folder(spark, "event-batches")
     versions = select_typed(loads.where(is_event()), *EVENTS.names, "load_day")
     dated = versions.withColumn("event_day", partition_day(_event_day()))
-    dated.write.partitionBy("load_day", "event_day").parquet(batches)
-    fs = FileSystem(spark, batches)
-    for batch in (f"{batches}/{name}" for name in fs.names(batches)):
-        names = fs.names(batch)
-        days = [date.fromisoformat(name.removeprefix("event_day=")) for name in names]
-        upsert_events(events, read_folders(spark, EVENTS, [f"{batch}/{n}" for n in names]), days)
+    with temporary_folder(spark, "event-batches") as batches:
+        dated.write.partitionBy("load_day", "event_day").parquet(batches, mode="append")
+        fs = FileSystem(spark, batches)
+        for batch in (f"{batches}/{name}" for name in fs.names(batches)):
+            names = fs.names(batch)
+            days = [date.fromisoformat(name.removeprefix("event_day=")) for name in names]
+            loaded = read_folders(spark, EVENTS, [f"{batch}/{name}" for name in names])
+            upsert_events(events, loaded, days)
 
 
 def upsert_events(events: DayTable, versions: DataFrame, days: Collection[date]) -> None:

@@ -1,14 +1,15 @@
 """The hourly export: claim due hours, stage their raw rows, type them and publish them.
 
-A run handles its hours in batches, each as two Spark writes: raw to stage, with the run's only
-shuffle of log rows, and stage to lake, without one. An hour is always exported whole and replaces
-its lake folder, so late loads, retries and restarts all lead to the same lake.
+A run handles its hours in batches, each as two Spark writes: raw to stage, and stage to lake.
+Neither shuffles log rows, unless the raw log has its hours scattered over its files. An hour is
+always exported whole and replaces its lake folder, so late loads, retries and restarts all lead to
+the same lake.
 """
 
 import logging
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,33 +29,31 @@ from hourlake.operators.job_log import (
     is_claimable,
 )
 from hourlake.operators.totals import with_lake_totals
-from hourlake.operators.transform import (
-    MissingFieldsError,
-    lake_layout,
-    missing_fields,
-    pack_staged,
-    pack_typed,
-)
+from hourlake.operators.transform import MissingFieldsError, missing_fields, pack_staged, pack_typed
 from hourlake.plans.isolation import try_hours
 from hourlake.plans.job_log import QUERY_RUN, QUERY_TIME
-from hourlake.sources.files import require_apart, stored_schemas, work_folder
+from hourlake.scratch import work_folder
+from hourlake.sources.files import require_apart, stored_schemas
 from hourlake.sources.hour_folders import MAX_FILE_BYTES, HourFolders, Lake, with_folder_names
 from hourlake.sources.job_log import JobLog
 from hourlake.sources.stage import RunStage
-from hourlake.sources.tables import read_table
+from hourlake.sources.tables import read_source, read_table, source_path, table_path
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Locations:
+    """Where a run reads and writes. ``raw`` is a Parquet path or ``table:NAME``."""
+
+    raw: str
     job_log: str
     stage: str
     lake: str
 
     @classmethod
-    def below(cls, folder: str) -> "Locations":
-        return cls(f"{folder}/job_log", f"{folder}/stage", f"{folder}/lake")
+    def below(cls, folder: str, raw: str) -> "Locations":
+        return cls(raw, f"{folder}/job_log", f"{folder}/stage", f"{folder}/lake")
 
 
 @dataclass(frozen=True)
@@ -65,6 +64,21 @@ class DebugCopy:
     hours: HourRange
 
 
+@dataclass(frozen=True)
+class ExportSettings:
+    """How a run works. Smaller batches mark hours done sooner; larger ones have less overhead."""
+
+    min_rows: int = MIN_ROWS
+    batch_hours: int = BATCH_HOURS
+    max_file_bytes: int = MAX_FILE_BYTES
+    promoted_keys: Sequence[str] = ()
+    debug_copy: DebugCopy | None = None
+
+    def __post_init__(self) -> None:
+        if self.batch_hours < 1:
+            raise ValueError("a batch must hold at least one hour")
+
+
 @dataclass
 class ExportReport:
     """What became of each claimed hour. Skipped and failed hours were backed out."""
@@ -77,44 +91,41 @@ class ExportReport:
 
 
 class ExportRun:
-    """One run of the export over the raw log ``raw``. Runs with different ids may overlap."""
+    """One run of the export. Runs with different ids may overlap."""
 
     def __init__(
         self,
-        raw: DataFrame,
+        spark: SparkSession,
         locations: Locations,
         run_id: str,
-        *,
+        settings: ExportSettings = ExportSettings(),
         clock: Callable[[], datetime] = utc_now,
-        min_rows: int = MIN_ROWS,
-        batch_hours: int = BATCH_HOURS,
-        max_file_bytes: int = MAX_FILE_BYTES,
-        debug_copy: DebugCopy | None = None,
     ):
-        if batch_hours < 1:
-            raise ValueError("a batch must hold at least one hour")
-        self.spark = raw.sparkSession
-        copy_place = {"debug_copy": debug_copy.path} if debug_copy else {}
-        require_apart(self.spark, **asdict(locations), **copy_place)
-        self.raw = raw
-        self.job_log = JobLog(self.spark, locations.job_log)
-        self.stage = RunStage(self.spark, locations.stage, run_id)
-        self.lake = Lake(self.spark, locations.lake)
+        require_apart(
+            spark,
+            raw=source_path(locations.raw),
+            job_log=locations.job_log,
+            stage=locations.stage,
+            lake=locations.lake,
+            debug_copy=settings.debug_copy and settings.debug_copy.path,
+        )
+        self.spark = spark
+        self.locations = locations
         self.run_id = run_id
+        self.settings = settings
         self.clock = clock
-        self.min_rows = min_rows
-        self.batch_hours = batch_hours
-        self.max_file_bytes = max_file_bytes
-        self.debug_copy = debug_copy
+        self.job_log = JobLog(spark, locations.job_log)
+        self.stage = RunStage(spark, locations.stage, run_id)
+        self.lake = Lake(spark, locations.lake, settings.promoted_keys)
 
     def run(self) -> ExportReport:
         """Export every hour that is due. A failed hour is backed out and the others go on."""
         report = ExportReport(self.run_id)
-        if not self.job_log.claim(self.run_id, self.clock(), self.min_rows):
+        if not self.job_log.claim(self.run_id, self.clock(), self.settings.min_rows):
             logger.info("%s found nothing to claim", self.run_id)
             return report
         claimed = self.job_log.read().where(held_by(self.run_id) & has_status(STARTED))
-        for hours in hour_batches(claimed, self.batch_hours):
+        for hours in hour_batches(claimed, self.settings.batch_hours):
             self._export_batch(hours, report)
         return report
 
@@ -150,7 +161,9 @@ class ExportRun:
         faults: dict[Hour, str] = {}
 
         def unload(part: Sequence[Hour]) -> None:
-            unloaded = self.stage.unload(self.raw, part, self.max_file_bytes)
+            # Opened only now: a listing from before the claim could lack a claimed load's files.
+            raw = read_source(self.spark, self.locations.raw)
+            unloaded = self.stage.unload(raw, part, self.settings.max_file_bytes)
             schemas = stored_schemas(self.spark, [self.stage.folder(hour) for hour in unloaded])
             for hour, schema in zip(unloaded, schemas):
                 if absent := missing_fields(schema.names):
@@ -162,44 +175,48 @@ class ExportRun:
         return {hour: rows[hour] for hour in hours if hour not in faults}, faults
 
     def _copy(self, hours: Sequence[Hour]) -> dict[Hour, str]:
-        if self.debug_copy is None:
+        wanted = self.settings.debug_copy
+        if wanted is None:
             return {}
 
         def copy(part: Sequence[Hour]) -> None:
-            copies = HourFolders(self.spark, self.debug_copy.path, stage_schema())
+            copies = HourFolders(self.spark, wanted.path, stage_schema())
             copies.replace(self.stage.read(part).drop("job_run_id"))
 
-        return try_hours([hour for hour in hours if hour in self.debug_copy.hours], copy)
+        return try_hours([hour for hour in hours if hour in wanted.hours], copy)
 
     def _publish(self, hours: Sequence[Hour]) -> None:
-        self.lake.replace(lake_layout(self.stage.read(hours)))
+        self.lake.replace(self.lake.typed(self.stage.read(hours)))
 
 
 def fresh_locations(spark: SparkSession, data_dir: str) -> Locations:
-    """A stored copy of the data folder's job log, with an empty stage and lake beside it."""
-    locations = Locations.below(work_folder(spark, "export"))
+    """The data folder's raw log, a stored copy of its job log, and an empty stage and lake."""
+    locations = Locations.below(work_folder(spark, "export"), table_path(data_dir, "ad_log"))
     JobLog(spark, locations.job_log).add_loads(read_table(spark, data_dir, "job_log"))
     return locations
 
 
 def query_run(
-    spark: SparkSession, data_dir: str, locations: Locations, run_id: str = QUERY_RUN, **options
+    spark: SparkSession,
+    locations: Locations,
+    run_id: str = QUERY_RUN,
+    debug_copy: DebugCopy | None = None,
 ) -> ExportRun:
-    """A run over the data folder's raw log whose clock stands still."""
-    raw = read_table(spark, data_dir, "ad_log")
-    return ExportRun(raw, locations, run_id, clock=lambda: QUERY_TIME, **options)
+    """A run whose clock stands still, so that its results can be repeated."""
+    settings = ExportSettings(debug_copy=debug_copy)
+    return ExportRun(spark, locations, run_id, settings, clock=lambda: QUERY_TIME)
 
 
 def hourly_export_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the export into an empty lake and return the published rows."""
-    run = query_run(spark, data_dir, fresh_locations(spark, data_dir))
+    run = query_run(spark, fresh_locations(spark, data_dir))
     run.run()
     return with_folder_names(pack_typed(run.lake.read(), keep=HOUR))
 
 
 def hourly_export_job_log_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the export and return the job log it leaves, with the rows published for each hour."""
-    run = query_run(spark, data_dir, fresh_locations(spark, data_dir))
+    run = query_run(spark, fresh_locations(spark, data_dir))
     run.run()
     return with_lake_totals(run.job_log.read(), run.lake.read(), "lake_rows")
 
@@ -208,7 +225,7 @@ def export_debug_copy_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the export with a debug copy of the evening of 2024-04-08 and return that copy."""
     evening = HourRange(Hour(date(2024, 4, 8), 20), Hour(date(2024, 4, 8), 23))
     copy = DebugCopy(work_folder(spark, "debug-copy"), evening)
-    query_run(spark, data_dir, fresh_locations(spark, data_dir), debug_copy=copy).run()
+    query_run(spark, fresh_locations(spark, data_dir), debug_copy=copy).run()
     copied = HourFolders(spark, copy.path, stage_schema()).read()
     return with_folder_names(pack_staged(copied, keep=HOUR))
 
@@ -217,7 +234,7 @@ def export_concurrent_runs_query(spark: SparkSession, data_dir: str) -> DataFram
     """Let two runs race on one job log and lake, and show which published each waiting hour."""
     locations = fresh_locations(spark, data_dir)
     run_ids = ["run_a", "run_b"]
-    runs = [query_run(spark, data_dir, locations, run_id) for run_id in run_ids]
+    runs = [query_run(spark, locations, run_id) for run_id in run_ids]
     job_log = JobLog(spark, locations.job_log)
     waiting = job_log.read().where(is_claimable()).select(HOUR).distinct()
     with ThreadPoolExecutor(len(runs)) as pool:

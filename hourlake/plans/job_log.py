@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourlake.sources.files import work_folder
+from hourlake.scratch import work_folder
 from hourlake.sources.job_log import JobLog
 from hourlake.sources.tables import read_table
 

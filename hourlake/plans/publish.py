@@ -1,21 +1,22 @@
 """Publish ranges of the raw log directly, whatever the job log says.
 
-Rows are shuffled once, while they are still compact text, and typed in the tasks that write them.
+These jobs hold no claim, so they should not run on hours that an export is working on. Where rows
+have to be shuffled, that happens while they are compact text; the tasks that write them type them.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourlake.fields import FIELD_NAMES, HOUR, LAKE_TYPES, PARSED_FIELDS, Field, Kind, lake_schema
+from hourlake.fields import HOUR, PARSED_FIELDS
 from hourlake.functions.casts import is_readable
 from hourlake.operators.hours import ALL_HOURS, HourRange, hour_batches, in_hours
+from hourlake.operators.partitioning import cluster_by_hour, shuffle_by_hour, use_all_cores
 from hourlake.operators.totals import hour_totals
-from hourlake.operators.transform import lake_layout, select_typed
-from hourlake.sources.files import require_apart, work_folder
-from hourlake.sources.hour_folders import HourFolders, cluster_by_hour, with_folder_names
+from hourlake.operators.transform import select_typed
+from hourlake.scratch import work_folder
+from hourlake.sources.files import require_apart
+from hourlake.sources.hour_folders import HourFolders, Lake, with_folder_names
 from hourlake.sources.tables import read_table
 
 REJECTS = T.StructType(
@@ -26,50 +27,46 @@ REJECTS = T.StructType(
 )
 
 
-def backfill(
-    raw: DataFrame, lake_path: str, hours: HourRange = ALL_HOURS, promoted_keys: Sequence[str] = ()
-) -> HourFolders:
-    """Replace every hour that ``raw`` has in the range, and return the lake.
-
-    Each of ``promoted_keys`` adds a list column with that key's values from the targeting map, so
-    that readers can get at them without reading the map.
-    """
-    _check_new_columns(promoted_keys)
-    added = [T.StructField(key, LAKE_TYPES[Kind.LIST]) for key in promoted_keys]
-    lake = HourFolders(raw.sparkSession, lake_path, T.StructType([*lake_schema(), *added]))
-    typed = lake_layout(cluster_by_hour(raw.where(hours.condition())))
-    promoted = [F.try_element_at("ctmap", F.lit(key)).alias(key) for key in promoted_keys]
-    lake.replace(typed.select("*", *promoted))
-    return lake
+def backfill(raw: DataFrame, lake: Lake, hours: HourRange = ALL_HOURS) -> None:
+    """Replace every hour of the lake that ``raw`` has rows for in the range."""
+    lake.replace(lake.typed(cluster_by_hour(raw.where(hours.condition()))))
 
 
 def rejected_values(raw: DataFrame) -> DataFrame:
     """One row for each value that typing turns into null, with its whole text."""
+    request = [*HOUR, "keypart", "timeusec2_text"]
+    lost_texts = ", ".join(
+        f"if({is_readable(f'`{field.name}`', field.kind)}, NULL, `{field.name}`)"
+        for field in PARSED_FIELDS
+    )
+    names = F.lit([field.name for field in PARSED_FIELDS])
+    kinds = F.lit([field.kind.value for field in PARSED_FIELDS])
+    return (
+        raw.selectExpr(*HOUR, "keypart", "timeusec2 AS timeusec2_text", f"array({lost_texts}) lost")
+        .select(*request, F.posexplode_outer("lost").alias("place", "raw_text"))
+        .where("raw_text IS NOT NULL")
+        .withColumns({"field": F.get(names, "place"), "kind": F.get(kinds, "place")})
+        .select(*HOUR, *REJECTS.names)
+    )
 
-    def reject(field: Field) -> str:
-        text = f"`{field.name}`"
-        record = f"struct('{field.name}' AS field, '{field.kind.value}' AS kind, {text} AS raw_text)"
-        return f"if({text} IS NULL OR {is_readable(text, field.kind)}, NULL, {record})"
 
-    rejects = f"inline(array_compact(array({', '.join(map(reject, PARSED_FIELDS))})))"
-    return raw.selectExpr(*HOUR, "keypart", "timeusec2 AS timeusec2_text", rejects)
+def reject_table(spark: SparkSession, path: str) -> HourFolders:
+    return HourFolders(spark, path, REJECTS)
 
 
 def publish_with_rejects(
-    raw: DataFrame, lake_path: str, rejects_path: str, hours: HourRange = ALL_HOURS
-) -> HourFolders:
-    """Publish the range and keep what typing lost in a reject table, which is returned.
+    raw: DataFrame, lake: Lake, rejects: HourFolders, hours: HourRange = ALL_HOURS
+) -> None:
+    """Publish the range, and keep what typing loses in the table ``rejects``.
 
     An hour's rejects are written first, so no value is ever gone from the lake without a record.
     An hour that no longer has any loses its earlier ones.
     """
-    require_apart(raw.sparkSession, lake=lake_path, rejects=rejects_path)
-    rejects = HourFolders(raw.sparkSession, rejects_path, REJECTS)
+    require_apart(raw.sparkSession, lake=lake.path, rejects=rejects.path)
     for batch in hour_batches(raw.where(hours.condition())):
         rows = raw.where(in_hours(batch))
-        rejects.replace(cluster_by_hour(rejected_values(rows)), batch)
-        backfill(rows, lake_path)
-    return rejects
+        rejects.replace(shuffle_by_hour(rejected_values(use_all_cores(rows))), batch)
+        backfill(rows, lake)
 
 
 def targeting_pairs(log: DataFrame) -> DataFrame:
@@ -84,40 +81,33 @@ def targeting_pairs(log: DataFrame) -> DataFrame:
 
 
 def publish_targeting_pairs(log: DataFrame, path: str, hours: HourRange = ALL_HOURS) -> HourFolders:
-    """Replace the range's hours in the long table. Maps are unfolded after the shuffle."""
+    """Replace the range's hours in the long table. Maps are unfolded after any shuffle."""
     pairs = targeting_pairs(cluster_by_hour(log.where(hours.condition())))
     table = HourFolders(log.sparkSession, path, pairs.drop(*HOUR).schema)
     table.replace(pairs)
     return table
 
 
-def _check_new_columns(keys: Sequence[str]) -> None:
-    taken = {*FIELD_NAMES, *HOUR, *(column.name for column in HourFolders.folder_columns)}
-    for key in keys:
-        if key.lower() in taken:
-            raise ValueError(f"cannot promote {key!r}: the lake has a column of that name")
-        taken.add(key.lower())
-
-
 def lake_backfill_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every hour of the raw log and return the control totals of the lake."""
-    lake = backfill(read_table(spark, data_dir, "ad_log"), work_folder(spark, "lake"))
+    lake = Lake(spark, work_folder(spark, "lake"))
+    backfill(read_table(spark, data_dir, "ad_log"), lake)
     return hour_totals(lake.read())
 
 
 def publish_with_reject_log_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the raw log and return every value that typing turned into null."""
-    raw, folder = read_table(spark, data_dir, "ad_log"), work_folder(spark, "publish")
-    rejects = publish_with_rejects(raw, f"{folder}/lake", f"{folder}/rejects")
+    folder = work_folder(spark, "publish")
+    lake, rejects = Lake(spark, f"{folder}/lake"), reject_table(spark, f"{folder}/rejects")
+    publish_with_rejects(read_table(spark, data_dir, "ad_log"), lake, rejects)
     return rejects.read().select(*HOUR, *REJECTS.names)
 
 
 def targeting_key_promotion_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the raw log with columns for three targeting keys and return those columns."""
-    keys = ["topic", "kw", "attention"]
-    raw = read_table(spark, data_dir, "ad_log")
-    lake = backfill(raw, work_folder(spark, "lake"), promoted_keys=keys)
-    return with_folder_names(lake.read().select(*HOUR, "KeyPart", "TimeUsec2", *keys))
+    lake = Lake(spark, work_folder(spark, "lake"), promoted_keys=["topic", "kw", "attention"])
+    backfill(read_table(spark, data_dir, "ad_log"), lake)
+    return with_folder_names(lake.read().select(*HOUR, "KeyPart", "TimeUsec2", *lake.promoted_keys))
 
 
 def targeting_pairs_table_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from hourlake.fields import SLICE, lake_schema
 from hourlake.operators.hours import Hour, first_hours, hour_batches, in_hours
 from hourlake.operators.job_log import last_runs
+from hourlake.operators.partitioning import cluster_by_hour
 from hourlake.operators.totals import with_lake_totals
 from hourlake.operators.transform import add_missing_fields, lake_layout, missing_fields, pack_typed
 from hourlake.plans.isolation import try_hours
-from hourlake.sources.files import materialize, work_folder
-from hourlake.sources.hour_folders import Lake, cluster_by_hour
+from hourlake.scratch import materialize, work_folder
+from hourlake.sources.hour_folders import Lake
 from hourlake.sources.stage import SliceFolders, read_by_layout
 from hourlake.sources.tables import read_table
 
@@ -52,14 +53,14 @@ def rebuild_lake(log: DataFrame, stage: str | Sequence[DataFrame], lake: Lake) -
             if absent := missing_fields(layout.columns):
                 report.missing_fields |= dict.fromkeys(found, absent)
             elif found:
-                lake.replace(lake_layout(cluster_by_hour(rows)))
+                lake.replace(lake.typed(cluster_by_hour(rows)))
                 report.published.update(found)
         report.missing_slice |= remaining
 
     for batch in hour_batches(wanted):
         report.failed |= try_hours(batch, rebuild)
     for hour, absent in report.missing_fields.items():
-        logger.info("the slice of %s lacks %s", hour, ", ".join(absent))
+        logger.warning("the slice of %s lacks %s", hour, ", ".join(absent))
     return report
 
 

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from hourlake.fields import HOUR, SLICE, Kind, fields_of, variant_fields
 from hourlake.functions.text import is_present
 from hourlake.operators.hours import Hour, in_hours
+from hourlake.operators.partitioning import use_all_cores
 from hourlake.operators.transform import lake_layout, pack_typed, select_typed, stage_layout
 from hourlake.plans.isolation import describe
-from hourlake.sources.files import require_apart, work_folder
+from hourlake.scratch import work_folder
+from hourlake.sources.files import require_apart
 from hourlake.sources.hour_folders import with_log_names
-from hourlake.sources.tables import read_table, table_path, use_all_cores
+from hourlake.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
 

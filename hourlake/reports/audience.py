@@ -9,7 +9,8 @@ from pyspark.sql import types as T
 from hourlake.functions.text import is_present, non_empty
 from hourlake.operators.components import connected_components
 from hourlake.operators.transform import select_typed
-from hourlake.sources.files import FileSystem, materialize, read_folders, work_folder
+from hourlake.scratch import materialize, work_folder
+from hourlake.sources.files import FileSystem, read_folders
 from hourlake.sources.tables import read_table
 
 # Reach uses HyperLogLog with 2^13 registers: at most 8 KiB a summary, about 1% standard error.

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from hourlake.functions.measures import ratio
 from hourlake.functions.text import map_items
+from hourlake.operators.partitioning import use_all_cores
 from hourlake.operators.transform import select_typed
-from hourlake.sources.files import materialize
-from hourlake.sources.tables import read_table, use_all_cores
+from hourlake.scratch import materialize
+from hourlake.sources.tables import read_table
 
 
 def frequent_targeting_values(log: DataFrame, share: Fraction = Fraction(1, 100)) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hourlake.functions.measures import per_thousand, ratio, total_revenue
 from hourlake.functions.text import is_present, tidy
 from hourlake.operators.transform import select_typed
-from hourlake.sources.files import materialize
+from hourlake.scratch import materialize
 from hourlake.sources.tables import read_table
 
 

@@ -6,6 +6,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -33,6 +34,14 @@ class _Commit:
     writes: dict[str, str] = field(default_factory=dict)
 
 
+class Changes(NamedTuple):
+    """The ``days`` that differ between an earlier version and ``version``, and their rows now."""
+
+    version: int
+    days: list[date]
+    rows: DataFrame
+
+
 class DayTable:
     """Rows of ``schema``, stored by the day of ``moment``.
 
@@ -72,6 +81,18 @@ class DayTable:
     def days_of(self, rows: DataFrame) -> list[date]:
         return distinct_days(rows, self.moment)
 
+    def last_batch_id(self) -> int:
+        """The ``batch_id`` of the last update that gave one, or -1."""
+        return self._last_commit().batch_id
+
+    def changes_since(self, version: int) -> Changes:
+        """What was rewritten after ``version``. Versions count the updates from 1."""
+        earlier = self._read_commit(version) if version > 0 else _Commit()
+        current = self._last_commit()
+        changed = {day for day, _ in earlier.writes.items() ^ current.writes.items()}
+        days = sorted(map(date.fromisoformat, changed))
+        return Changes(current.number, days, self._rows(current, changed))
+
     def update(
         self,
         change: Callable[[DataFrame], DataFrame],

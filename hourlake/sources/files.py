@@ -1,11 +1,12 @@
-"""Folders on any file system that Spark can reach, and scratch space on the shared one.
+"""Folders on any file system that Spark can reach.
 
-Nothing here deletes. Old data goes away only where Spark overwrites it.
+The only thing ever deleted here is a temporary folder, by the block that made it. Stored data goes
+away only where Spark overwrites it.
 """
 
-import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -42,6 +43,16 @@ class FileSystem:
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
+    @contextmanager
+    def temporary_child(self, parent: str, prefix: str) -> Iterator[str]:
+        """Make a folder with a new, random name in ``parent``, and remove it after the block."""
+        own_folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self.make_folder(own_folder)
+        try:
+            yield own_folder
+        finally:
+            self._fs.delete(self._path(own_folder), True)
+
     def try_rename(self, source: str, target: str) -> bool:
         return self._fs.rename(self._path(source), self._path(target))
 
@@ -84,42 +95,18 @@ class FileSystem:
         return (name for name in names if not name.startswith(("_", ".")))
 
 
-def require_apart(spark: SparkSession, **places: str) -> None:
+def require_apart(spark: SparkSession, **places: str | None) -> None:
     """Refuse places of which one is another or lies inside it, before anything is overwritten."""
     ordered = sorted(
         (FileSystem(spark, path).qualified(path).rstrip("/") + "/", role)
         for role, path in places.items()
+        if path is not None
     )
     for (outer, outer_role), (inner, inner_role) in zip(ordered, ordered[1:]):
         if inner.startswith(outer):
             raise ValueError(f"{inner_role} ({inner}) must lie apart from {outer_role} ({outer})")
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder below ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="hourlake-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/hourlake/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a shared work folder and return the stored copy.
-
-    The copy outlives any executor, and its known size lets Spark choose how to join it.
-    """
-    path = work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def read_folders(
     spark: SparkSession, schema: T.StructType, folders: list[str], **options: str
 ) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourlake.fields import HOUR, lake_schema
+from hourlake.fields import FIELD_NAMES, HOUR, LAKE_TYPES, Kind, lake_schema
 from hourlake.operators.hours import Hour, in_hours
+from hourlake.operators.transform import lake_layout
 from hourlake.sources.files import FileSystem, read_folders
 
 MAX_FILE_BYTES = 150 * 1024 * 1024
@@ -24,11 +25,6 @@ def with_log_names(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed({folder: log for log, folder in _FOLDER_NAMES.items()})
 
 
-def cluster_by_hour(rows: DataFrame) -> DataFrame:
-    """Shuffle rows so that each hour is written as few files, and a large hour by many tasks."""
-    return rows.hint("rebalance", *HOUR)
-
-
 class HourFolders:
     """A table of ``schema`` with a folder per hour. Rows name it as data_date and data_hour."""
 
@@ -82,16 +78,15 @@ class HourFolders:
                 read_folders(self.spark, self.schema, []).write.mode("overwrite").parquet(folder)
 
     def replace_capped(
-        self, rows: DataFrame, hours: Sequence[Hour], max_file_bytes: int = MAX_FILE_BYTES
+        self, rows: DataFrame, hours: Sequence[Hour], max_file_bytes: int, rows_per_file: int = 0
     ) -> dict[Hour, int]:
         """Replace exactly ``hours``, in files of at most ``max_file_bytes``.
 
         Spark can cap the rows of a file but not its bytes. So the files are measured, and an hour
-        with one too large is written again with fewer rows per file. Returns the rows written for
-        each hour that has any.
+        with one too large is written again with fewer rows per file; ``rows_per_file`` is the
+        first guess. Returns the rows written for each hour that has any.
         """
         written: dict[Hour, int] = {}
-        rows_per_file = 0
         while hours:
             self.replace(rows.where(in_hours(hours)), hours, rows_per_file)
             sizes = self._sizes(hours).collect()
@@ -140,7 +135,23 @@ class HourFolders:
 
 
 class Lake(HourFolders):
-    """The published log: 101 typed columns."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, lake_schema())
+    """The published log: 101 typed columns.
+
+    Each of ``promoted_keys`` adds a list column with that key's values from the targeting map, so
+    that readers can get at them without reading the map.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, promoted_keys: Sequence[str] = ()):
+        taken = {*FIELD_NAMES, *_FOLDER_NAMES, *_FOLDER_NAMES.values()}
+        for key in promoted_keys:
+            if key.lower() in taken:
+                raise ValueError(f"cannot promote {key!r}: the lake has a column of that name")
+            taken.add(key.lower())
+        added = [T.StructField(key, LAKE_TYPES[Kind.LIST]) for key in promoted_keys]
+        super().__init__(spark, path, T.StructType([*lake_schema(), *added]))
+        self.promoted_keys = promoted_keys
+
+    def typed(self, rows: DataFrame) -> DataFrame:
+        """Raw or staged rows in this lake's columns, ready to be written."""
+        promoted = [F.try_element_at("ctmap", F.lit(key)).alias(key) for key in self.promoted_keys]
+        return lake_layout(rows).select("*", *promoted)

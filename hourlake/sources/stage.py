@@ -10,17 +10,16 @@ from pyspark.sql import types as T
 
 from hourlake.fields import stage_schema
 from hourlake.operators.hours import Hour, in_hours
+from hourlake.operators.partitioning import cluster_by_hour
 from hourlake.operators.transform import stage_layout
 from hourlake.sources.files import FileSystem, read_folders, stored_schemas
-from hourlake.sources.hour_folders import (
-    MAX_FILE_BYTES,
-    HourFolders,
-    cluster_by_hour,
-    with_log_names,
-)
+from hourlake.sources.hour_folders import MAX_FILE_BYTES, HourFolders, with_log_names
 
 _RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
+# A staged row usually takes 100 to 250 bytes of Parquet, so few hours need to be written twice.
+_ROW_BYTES_ALLOWED_FOR = 400
+
 
 class SliceFolders(HourFolders):
     """A table with a folder per hour and run. Replacing rows replaces only their own slices."""
@@ -56,7 +55,8 @@ class RunStage(SliceFolders):
         """
         staged = cluster_by_hour(stage_layout(raw.where(in_hours(hours))))
         slices = staged.withColumn("job_run_id", F.lit(self.run_id))
-        return self.replace_capped(slices, hours, max_file_bytes)
+        rows_per_file = max_file_bytes // _ROW_BYTES_ALLOWED_FOR
+        return self.replace_capped(slices, hours, max_file_bytes, rows_per_file)
 
 
 def read_by_layout(stage_path: str, slices: DataFrame) -> list[DataFrame]:

@@ -52,6 +52,8 @@ JOB_LOG_CHANGES = T.StructType(
 # A stream works off a backlog in batches of about this much input, each of which is kept once done.
 MAX_BATCH_BYTES = 256 * 1024**3
 
+_TABLE_PREFIX = "table:"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -62,18 +64,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a table that is too small to keep half the cores busy, ahead of costly parsing.
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
+
 
-    Any larger table is returned as it is, without a shuffle.
+def read_source(spark: SparkSession, location: str) -> DataFrame:
+    """The rows now at a Parquet path, or in the catalog table that ``table:NAME`` names.
+
+    A warehouse is reached as a table, through Spark's JDBC catalog or a view over any connector.
+    The DataFrame will not see files added later, so a long job calls this again when it needs them.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = scan.select().rdd.getNumPartitions()
-    return scan.repartition(min(cores, 8 * splits)) if 0 < 2 * splits <= cores else scan
+    if not location.startswith(_TABLE_PREFIX):
+        return spark.read.parquet(location)
+    name = location.removeprefix(_TABLE_PREFIX)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+def source_path(location: str) -> str | None:
+    """The path that ``read_source`` reads, or None for a catalog table."""
+    return None if location.startswith(_TABLE_PREFIX) else location
 
 
 def read_stream(

@@ -1,7 +1,5 @@
 """Streams that follow the job log: exports on announcement, and a live board of progress."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,12 +11,12 @@ from hourlake.operators.hours import hour_batches, in_hours
 from hourlake.operators.job_log import DONE, MIN_ROWS, RUNNING, STARTED, has_status, is_claimable
 from hourlake.operators.totals import with_lake_totals
 from hourlake.plans.publish import backfill
+from hourlake.scratch import work_folder
 from hourlake.sources.batch_folders import BatchFolders
 from hourlake.sources.day_table import DayTable, distinct_days
-from hourlake.sources.files import work_folder
 from hourlake.sources.hour_folders import Lake
 from hourlake.sources.job_log import JobLog
-from hourlake.sources.tables import HOUR_COLUMNS, read_table, stream_table
+from hourlake.sources.tables import HOUR_COLUMNS, read_source, read_table, stream_table, table_path
 from hourlake.streaming.batches import start_batches
 
 _BOARD_COUNTS = ("waiting_loads", "started_loads", "running_loads", "done_loads", "open_rows")
@@ -31,7 +29,7 @@ def handled_loads_table(spark: SparkSession, path: str) -> BatchFolders:
 
 def start_triggered_export(
     loads: DataFrame,
-    read_raw: Callable[[], DataFrame],
+    raw_location: str,
     lake: Lake,
     handled: BatchFolders,
     min_rows: int = MIN_ROWS,
@@ -47,7 +45,7 @@ def start_triggered_export(
         earlier = handled.read(distinct_days(batch, handled.moment), before=batch_id)
         new = batch.distinct().join(earlier, "log_id", "left_anti")
         for hours in hour_batches(new):
-            backfill(read_raw().where(in_hours(hours)), lake.path)
+            backfill(read_source(lake.spark, raw_location).where(in_hours(hours)), lake)
         handled.append(new, batch_id)
 
     triggers = loads.where(is_claimable(min_rows)).select(handled.schema.names)
@@ -69,6 +67,15 @@ def board_table(spark: SparkSession, path: str) -> DayTable:
     return DayTable(spark, path, T.StructType([*HOUR_COLUMNS, *counts]), F.col("data_date"))
 
 
+def refresh_board(job_log: JobLog, board: DayTable) -> None:
+    """Count again those days of the job log that have changed since ``board`` was last updated.
+
+    The board records the version of the log that it shows, so a stop between the two loses nothing.
+    """
+    changes = job_log.table.changes_since(board.last_batch_id())
+    board.update(lambda _: progress_board(changes.rows), changes.days, batch_id=changes.version)
+
+
 def start_progress_board(
     changes: DataFrame, job_log: JobLog, board: DayTable, every: str | None = None
 ) -> StreamingQuery:
@@ -76,9 +83,9 @@ def start_progress_board(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         job_log.merge(batch)
-        board.update(lambda _: progress_board(job_log.read()), batch_id=batch_id)
+        refresh_board(job_log, board)
 
-    board.create(progress_board(job_log.read()))
+    refresh_board(job_log, board)
     return start_batches(changes, apply, board.path, "board", every)
 
 
@@ -87,9 +94,7 @@ def stream_triggered_export_query(spark: SparkSession, data_dir: str) -> DataFra
     folder = work_folder(spark, "triggered-export")
     lake, handled = Lake(spark, f"{folder}/lake"), handled_loads_table(spark, f"{folder}/handled")
     loads = stream_table(spark, data_dir, "job_log")
-    start_triggered_export(
-        loads, lambda: read_table(spark, data_dir, "ad_log"), lake, handled
-    ).awaitTermination()
+    start_triggered_export(loads, table_path(data_dir, "ad_log"), lake, handled).awaitTermination()
     hours = handled.read().groupBy(HOUR).agg(F.count("*").alias("trigger_loads"))
     return with_lake_totals(hours, lake.read(), "lake_rows", "revenue")
 

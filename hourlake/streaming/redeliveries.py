@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from hourlake.fields import FIELD_NAMES
 from hourlake.functions.text import row_digest
 from hourlake.operators.transform import select_typed
+from hourlake.scratch import work_folder
 from hourlake.sources.batch_folders import BatchFolders
 from hourlake.sources.day_table import distinct_days
-from hourlake.sources.files import work_folder
 from hourlake.sources.tables import AD_LOG, stream_table
 from hourlake.streaming.batches import start_batches
 

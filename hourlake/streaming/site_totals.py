@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from hourlake.functions.measures import total, total_revenue
 from hourlake.functions.times import clock_hour, plus_hours
 from hourlake.operators.transform import select_typed
+from hourlake.scratch import work_folder
 from hourlake.sources.day_table import DayTable
-from hourlake.sources.files import work_folder
 from hourlake.sources.tables import stream_table
 from hourlake.streaming.batches import GRACE_HOURS, start_batches
 

@@ -16,9 +16,9 @@ from hourlake.functions.measures import total_revenue
 from hourlake.functions.text import is_present, non_empty
 from hourlake.functions.times import partition_day
 from hourlake.operators.transform import select_typed
+from hourlake.scratch import work_folder
 from hourlake.sources.batch_folders import BatchFolders
 from hourlake.sources.day_table import DayTable
-from hourlake.sources.files import work_folder
 from hourlake.sources.tables import stream_table
 from hourlake.streaming.batches import start_batches
 
