@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from hourlake.audits.values import for_every_field
 from hourlake.fields import SLICE, Kind, fields_of
+from hourlake.functions.casts import string_list
 from hourlake.functions.measures import commonest, total
 from hourlake.operators.partitioning import use_all_cores
-from hourlake.operators.transform import select_typed
+from hourlake.operators.transform import field_texts, select_typed
 from hourlake.sources.tables import read_table
 
 _LIST_NAMES = [field.name for field in fields_of(Kind.LIST)]
@@ -60,37 +61,28 @@ def targeting_key_catalog(log: DataFrame) -> DataFrame:
     )
 
 
-def targeting_column_agreement(log: DataFrame) -> DataFrame:
+def targeting_column_agreement(raw: DataFrame) -> DataFrame:
     """Per list field, how it compares with the map's entry of its name, in rows that have a map.
 
-    Each row is reduced to one digit per field. Few such patterns exist, so they are counted before
-    being unfolded into fields.
+    Pairs of a field's text and its entry are counted first, so each is parsed and compared once.
     """
-    verdicts = ["both_null", "column_only", "map_only", "equal_rows", "different_rows"]
-
-    def verdict_digit(name: str) -> str:
-        column, entry = f"`{name}`", f"try_element_at(ctmap, '{name}')"
-        return (
-            f"CASE WHEN {entry} IS NULL THEN if({column} IS NULL, '0', '1') "
-            f"WHEN {column} IS NULL THEN '2' WHEN {column} = {entry} THEN '3' ELSE '4' END"
-        )
-
-    digits = ", ".join(map(verdict_digit, _LIST_NAMES))
-    names = ", ".join(map(repr, _LIST_NAMES))
+    verdicts = {
+        "both_null": "list IS NULL AND entry IS NULL",
+        "column_only": "list IS NOT NULL AND entry IS NULL",
+        "map_only": "list IS NULL AND entry IS NOT NULL",
+        "equal_rows": "list = entry",
+        "different_rows": "list <> entry",
+    }
+    # Rows without a map count as 0. A filter would be moved to the scan and parse each map twice.
     counts = (
-        select_typed(log, "ctmap", *_LIST_NAMES)
-        .groupBy(F.expr(f"if(ctmap IS NULL, NULL, concat({digits})) AS pattern"))
-        .agg(F.count("*").alias("n"))
-        .selectExpr("pattern", "n", f"posexplode(array({names})) AS (place, field)")
+        field_texts(select_typed(raw, "ctmap", unchanged=_LIST_NAMES), _LIST_NAMES, keep=["ctmap"])
+        .groupBy("field", "raw_text", F.expr("try_element_at(ctmap, field) AS entry"))
+        .agg(F.count("ctmap").alias("n"))
+        .withColumn("list", F.expr(string_list("raw_text")))
         .groupBy("field")
-        .agg(
-            *(
-                F.expr(f"sum(if(substr(pattern, place + 1, 1) = '{digit}', n, 0)) AS {verdict}")
-                for digit, verdict in enumerate(verdicts)
-            )
-        )
+        .agg(*(F.expr(f"sum(if({holds}, n, 0)) AS {name}") for name, holds in verdicts.items()))
     )
-    return for_every_field(counts, _LIST_NAMES, verdicts)
+    return for_every_field(counts, _LIST_NAMES, list(verdicts))
 
 
 def map_variant_comparison_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 
 from hourlake.fields import HOUR
 
-# Jobs name at most this many hours, a month's worth, in one filter or one list of folders.
+# Jobs work on at most this many hours, a month's worth, at a time.
 BATCH_HOURS = 744
+# No plan names more hours than this. Beyond it, hours are matched by a join or a shuffle instead.
+MAX_LISTED_HOURS = 10_000
+
+# SQL for the hour that a row is filed under, counted from the start of 1970.
+HOUR_NUMBER = "unix_date(data_date) * 24L + data_hour"
 
 
 class Hour(NamedTuple):
@@ -29,6 +34,11 @@ class Hour(NamedTuple):
     def of(cls, row: Row) -> "Hour":
         return cls(row.data_date, row.data_hour)
 
+    @property
+    def number(self) -> int:
+        """This hour's value of ``HOUR_NUMBER``."""
+        return (self.day - date(1970, 1, 1)).days * 24 + self.hour
+
     @property
     def folder(self) -> str:
         return f"date={self.day.isoformat()}/hour={self.hour:d}"
@@ -97,7 +107,9 @@ def hour_batches(rows: DataFrame, size: int = BATCH_HOURS) -> Iterator[list[Hour
         remaining = rows.where(HourRange(first=hours[size]).condition())
 
 
-def keep_matching(rows: DataFrame, keys: DataFrame, max_listed: int = 20_000) -> DataFrame:
+def keep_matching(
+    rows: DataFrame, keys: DataFrame, max_listed: int = MAX_LISTED_HOURS
+) -> DataFrame:
     """The rows that match a row of ``keys``, whose columns are the hour and perhaps a run id.
 
     Up to ``max_listed`` keys become a pushed-down filter and a broadcast, so that ``rows`` is not

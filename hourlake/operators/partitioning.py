@@ -1,39 +1,72 @@
 """Decide how rows are spread over tasks. Log rows are wide, so they move only where that pays."""
 
+import math
+from collections.abc import Mapping
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.fields import HOUR
+from hourlake.operators.hours import HOUR_NUMBER, MAX_LISTED_HOURS, Hour
 
-# About as many log rows as a task holds after a shuffle under Spark's default settings.
-_ROWS_PER_SHUFFLED_TASK = 100_000
+# The most and the fewest log rows that a large hour gives to one task. The most make about 50 MiB.
+_MAX_PIECE_ROWS = 350_000
+_MIN_PIECE_ROWS = 2_000
 # A shuffle must cut the number of files by more than this factor to be worth its cost.
 _FILE_SAVING = 3
 
 
-def cluster_by_hour(rows: DataFrame) -> DataFrame:
-    """Arrange scanned rows so that writing them by hour makes few files and keeps the cores busy.
+def cluster_by_hour(scan: DataFrame) -> DataFrame:
+    """Arrange scanned log rows so that writing them by hour makes few files and uses all cores.
 
     A log is mostly stored in the order of its hours, so each scan task holds one hour or a few and
     can write them as they are. One pass over the two hour columns finds out whether that is so.
     Only rows that are scattered, or held by too few tasks, are shuffled.
     """
-    if _leaves_cores_idle(rows, _task_count(rows)):
-        return shuffle_by_hour(rows)
-    pieces = rows.groupBy(F.spark_partition_id().alias("task"), *HOUR).count()
-    spread = pieces.agg(
-        F.count("*").alias("files"),
-        F.count_distinct("task").alias("tasks"),
-        F.count_distinct(*HOUR).alias("hours"),
-        F.sum("count").alias("rows"),
-    ).first()
-    files_if_shuffled = spread.hours + (spread.rows or 0) // _ROWS_PER_SHUFFLED_TASK
-    scattered = spread.files > _FILE_SAVING * max(files_if_shuffled, spread.tasks)
-    return shuffle_by_hour(rows) if scattered or _leaves_cores_idle(rows, spread.tasks) else rows
+    spread = (
+        scan.groupBy(F.spark_partition_id().alias("task"), *HOUR)
+        .count()
+        .groupingSets([HOUR, []], *HOUR)
+        .agg(F.sum("count").alias("rows"), F.approx_count_distinct("task").alias("tasks"))
+        .orderBy(HOUR)
+        .take(MAX_LISTED_HOURS + 1)
+    )
+    if not spread:
+        return scan
+    if len(spread) > MAX_LISTED_HOURS:
+        return shuffle_by_hour(scan)
+    whole, *hours = spread
+    fair_share = math.ceil(whole.rows / _cores(scan))
+    piece_rows = min(max(fair_share, _MIN_PIECE_ROWS), _MAX_PIECE_ROWS)
+    files_as_is = sum(hour.tasks for hour in hours)
+    files_if_dealt = sum(math.ceil(hour.rows / piece_rows) for hour in hours)
+    scattered = files_as_is > _FILE_SAVING * max(files_if_dealt, whole.tasks)
+    if scattered or _leaves_cores_idle(scan, whole.tasks):
+        return deal_by_hour(scan, {Hour.of(hour): hour.rows for hour in hours}, piece_rows)
+    return scan
+
+
+def deal_by_hour(scan: DataFrame, sizes: Mapping[Hour, int], piece_size: int) -> DataFrame:
+    """Shuffle log rows into evenly loaded tasks, given the size of each hour in rows or bytes.
+
+    An hour above ``piece_size`` is salted over as many tasks of its own as it needs. The others
+    stay whole and share tasks. The salt comes from the row's event and the split that holds it, so
+    even copies of one row are spread, and a retried task sends each row the same way as before.
+    """
+    task_size = min(Fraction(piece_size), Fraction(sum(sizes.values()), _cores(scan)))
+    places, filled = [], Fraction(0)
+    for hour in sorted(sizes, key=sizes.get, reverse=True):
+        pieces = math.ceil(sizes[hour] / piece_size)
+        places.append(f"{hour.number:d}L, array({int(filled):d}, {pieces:d})")
+        filled += pieces if pieces > 1 else sizes[hour] / task_size
+    place = F.expr(f"map({', '.join(places)})[{HOUR_NUMBER}]")
+    salt = F.hash("keypart", "timeusec2", F.spark_partition_id())
+    return scan.repartitionById(math.ceil(filled), place[0] + F.pmod(salt, place[1]))
 
 
 def shuffle_by_hour(rows: DataFrame) -> DataFrame:
-    """Bring each small hour's rows together in one task, and split a large hour over many."""
+    """Cluster rows without counting them first. Spark splits a large hour by its shuffled bytes."""
     return rows.hint("rebalance", *HOUR)
 
 
@@ -42,9 +75,9 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 
     Any larger table is returned as it is, without a shuffle.
     """
-    tasks = _task_count(scan)
-    if tasks and _leaves_cores_idle(scan, tasks):
-        return scan.repartition(min(_cores(scan), 8 * tasks))
+    splits = scan.select().rdd.getNumPartitions()
+    if splits and _leaves_cores_idle(scan, splits):
+        return scan.repartition(min(_cores(scan), 8 * splits))
     return scan
 
 
@@ -54,8 +87,3 @@ def _leaves_cores_idle(rows: DataFrame, tasks: int) -> bool:
 
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
-
-
-def _task_count(scan: DataFrame) -> int:
-    """The number of splits that Spark plans for a scan. No row is read."""
-    return scan.select().rdd.getNumPartitions()

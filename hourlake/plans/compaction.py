@@ -1,12 +1,11 @@
 """Rewrite the hours of a lake that consist of many small files, or have one that is too large.
 
 New files are written and checked below ``_compaction/`` in the lake, where readers do not look.
-Two renames then swap each hour: its folder out, the new one in. Nothing is deleted: the old files
-stay below ``_compaction/`` for the storage's retention rules to expire.
+Two renames then swap each hour: its folder out, the new one in. The old folder is kept beside the
+work, so a whole copy of the hour exists at every moment and a swap can be undone.
 """
 
 import logging
-import math
 import uuid
 
 from pyspark.sql import DataFrame
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hourlake.fields import HOUR
 from hourlake.operators.hours import Hour, hour_batches, in_hours
+from hourlake.operators.partitioning import deal_by_hour
 from hourlake.operators.totals import with_lake_totals
 from hourlake.scratch import materialize
 from hourlake.sources.hour_folders import MAX_FILE_BYTES, HourFolders
@@ -92,7 +92,8 @@ def _compact_hours(table: HourFolders, sizes: dict[Hour, int], max_file_bytes: i
     schema = spark.read.option("mergeSchema", True).parquet(*map(table.folder, hours)).schema
     rows = HourFolders(spark, table.path, schema).read(hours)
     new = HourFolders(spark, f"{work}/new", schema)
-    written = new.replace_capped(_deal(rows, sizes, max_file_bytes // 2), hours, max_file_bytes)
+    dealt = deal_by_hour(rows, sizes, max_file_bytes // 2)
+    written = new.replace_capped(dealt, hours, max_file_bytes)
     expected = {Hour.of(row): row["count"] for row in rows.groupBy(HOUR).count().collect()}
     if written != expected:
         raise RuntimeError(f"the copy in {work} does not have the rows of its source")
@@ -105,20 +106,3 @@ def _compact_hours(table: HourFolders, sizes: dict[Hour, int], max_file_bytes: i
         fs.rename(table.folder(hour), f"{work}/old/{hour}")
         fs.rename(new.folder(hour), table.folder(hour))
     fs.write_text(f"{work}/_finished", "")
-
-
-def _deal(rows: DataFrame, sizes: dict[Hour, int], target_bytes: int) -> DataFrame:
-    """Give each hour one task per ``target_bytes`` of its files, and deal its rows out to them.
-
-    A row's task follows from its place in its file, so a retried task sends it the same way.
-    """
-    shares, tasks = [], 0
-    for hour, size in sizes.items():
-        count = max(1, math.ceil(size / target_bytes))
-        shares.append(f"(DATE'{hour.day}', {hour.hour:d}, {tasks:d}, {count:d})")
-        tasks += count
-    plan = rows.sparkSession.sql(f"VALUES {', '.join(shares)}").toDF(*HOUR, "_first", "_count")
-    placed = rows.withColumn("_place", F.expr("hash(_metadata.file_name) + _metadata.row_index"))
-    task = F.expr("CAST(_first + pmod(_place, _count) AS int)")
-    dealt = placed.join(F.broadcast(plan), HOUR).repartitionById(tasks, task)
-    return dealt.drop("_first", "_count", "_place")

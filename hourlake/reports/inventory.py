@@ -3,15 +3,14 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.functions.measures import ratio
 from hourlake.functions.text import map_items
+from hourlake.operators.itemsets import frequent_sets
 from hourlake.operators.partitioning import use_all_cores
 from hourlake.operators.transform import select_typed
-from hourlake.scratch import materialize
+from hourlake.scratch import store, temporary_folder
 from hourlake.sources.tables import read_table
 
 
@@ -34,21 +33,14 @@ def frequent_targeting_values(log: DataFrame, share: Fraction = Fraction(1, 100)
 
 def frequent_targeting_sets(log: DataFrame, share: Fraction = Fraction(1, 20)) -> DataFrame:
     """The sets of 'key=value' items, of any size, in at least ``share`` of the rows with a map."""
-    # Mining reads its input three times, so the maps are parsed once and stored.
     parsed = select_typed(log, "ctmap").selectExpr(f"{map_items('ctmap')} AS items")
-    baskets = materialize(parsed, "baskets").where("items IS NOT NULL")
-    rows = baskets.count()
-    # Half a row below the threshold, so that floating point cannot move it to the next count.
-    support = (math.ceil(share * rows) - 0.5) / rows if rows else 1.0
-    return (
-        FPGrowth(minSupport=support)
-        .fit(baskets)
-        .freqItemsets.select(
-            F.array_join(F.sort_array("items"), " & ").alias("item_set"),
-            F.size("items").alias("set_size"),
-            F.col("freq").alias("log_rows"),
-            ratio("freq", F.lit(rows)).alias("support"),
-        )
+    with temporary_folder(log.sparkSession, "targeting-items") as folder:
+        sets = frequent_sets(store(parsed, f"{folder}/items"), share)
+    return sets.select(
+        F.array_join(F.sort_array("items"), " & ").alias("item_set"),
+        F.size("items").alias("set_size"),
+        F.col("count").alias("log_rows"),
+        "support",
     )
 
 

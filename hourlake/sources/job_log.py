@@ -57,7 +57,7 @@ class JobLog:
 
         def touched_days(log: DataFrame) -> list[date]:
             # A change may move its row to another day, which touches both.
-            earlier = log.join(arriving, "log_id", "left_semi")
+            earlier = log.join(arriving.select("log_id").distinct(), "log_id", "left_semi")
             return self.table.days_of(earlier.unionByName(arriving))
 
         def merged(log: DataFrame) -> DataFrame:
