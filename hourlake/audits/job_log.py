@@ -1,11 +1,14 @@
 """What the job log says about the export's progress."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourlake.fields import HOUR
 from hourlake.functions.measures import total
-from hourlake.functions.times import data_hour_end, plus_hours, seconds_between
+from hourlake.functions.times import data_hour_end, plus_hours, seconds_between, timestamp_literal
+from hourlake.operators.hours import HOUR_NUMBER
 from hourlake.operators.job_log import (
     DONE,
     MIN_ROWS,
@@ -18,6 +21,7 @@ from hourlake.operators.job_log import (
     is_claimable,
     run_hours,
 )
+from hourlake.plans.job_log import QUERY_TIME
 from hourlake.sources.tables import read_table
 
 # The changes of status that the export makes. None is a row that waits or was backed out.
@@ -58,8 +62,7 @@ def unexported_hour_ranges(log: DataFrame) -> DataFrame:
     A stretch is what lies between two exported hours, so hours without rows are counted, not
     generated. The one ordered pass sees a row per hour, 8,760 a year, however large the log.
     """
-    number = F.expr("unix_date(data_date) * 24L + data_hour AS number")
-    hours = log.groupBy(number).agg(
+    hours = log.groupBy(F.expr(HOUR_NUMBER).alias("number")).agg(
         F.bool_or(has_status(DONE)).alias("exported"), F.sum("row_count").alias("logged_rows")
     )
     earlier = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
@@ -111,6 +114,65 @@ def export_run_statistics(log: DataFrame) -> DataFrame:
     )
 
 
+def stalled_runs(
+    log: DataFrame, now: datetime, patience: timedelta = timedelta(hours=6)
+) -> DataFrame:
+    """The runs that hold hours but have changed nothing for longer than ``patience``.
+
+    ``waiting_loads`` are the claimable loads shut out of the hours that the run blocks. The log
+    cannot tell a slow run from a dead one, so check that a run has ended before recovering from it.
+    """
+    activity = F.greatest("process_started_at", "process_completed_at")
+    holdings = log.groupBy(RUN_HOUR).agg(
+        F.bool_or(has_status(STARTED, RUNNING)).alias("held"),
+        F.bool_or(is_blocking()).alias("blocked"),
+        F.count_if(is_claimable()).alias("claimable"),
+        F.max(activity).alias("last_activity"),
+    )
+    waiting = holdings.groupBy(HOUR).agg(F.sum("claimable").alias("waiting"))
+    is_active = F.col("last_activity") >= timestamp_literal(now - patience)
+    return (
+        holdings.join(waiting, HOUR)
+        .groupBy(RUN)
+        .agg(
+            F.count_if("held").alias("held_hours"),
+            F.count_if("blocked").alias("blocked_hours"),
+            F.expr("sum(if(blocked, waiting, 0)) AS waiting_loads"),
+            F.max("last_activity").alias("last_activity"),
+        )
+        .where(f"{RUN} IS NOT NULL AND held_hours > 0")
+        .where(~is_active.eqNullSafe(True))
+    )
+
+
+def overlapping_exports(log: DataFrame) -> DataFrame:
+    """The exports that began while another run was still at work on the same hour.
+
+    Two runs that write one hour at once may leave a mix of both, so such hours should be exported
+    again. A run that has not finished counts as at work until now. ``other_run`` is the earlier
+    run that ended last.
+    """
+    exports = (
+        log.where(is_blocking() | (has_status(DONE) & F.col("process_completed_at").isNotNull()))
+        .dropna(subset=[RUN, "process_started_at"])
+        .groupBy(RUN_HOUR)
+        .agg(
+            F.min("process_started_at").alias("began"),
+            F.bool_or(is_blocking()).alias("unfinished"),
+            F.max("process_completed_at").alias("ended"),
+        )
+    )
+    earlier = Window.partitionBy(HOUR).orderBy("began", RUN)
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        exports.withColumn("other", F.max(F.struct("unfinished", "ended", RUN)).over(earlier))
+        .where("other.unfinished OR other.ended > began")
+        .selectExpr(
+            *RUN_HOUR, "began", f"other.{RUN} AS other_run", "other.unfinished AS other_unfinished"
+        )
+    )
+
+
 def transition_audit(log: DataFrame, changes: DataFrame, block_versions: int = 65_536) -> DataFrame:
     """The changes that skip a version or make a step that the export never makes.
 
@@ -176,3 +238,13 @@ def unexported_hour_ranges_query(spark: SparkSession, data_dir: str) -> DataFram
 def export_run_statistics_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each run finished, how long it worked and how stale its hours were."""
     return export_run_statistics(read_table(spark, data_dir, "job_log"))
+
+
+def stalled_runs_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that hold hours but have been silent for six hours, and what waits behind them."""
+    return stalled_runs(read_table(spark, data_dir, "job_log"), QUERY_TIME)
+
+
+def overlapping_exports_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports that began before another run had finished the same hour."""
+    return overlapping_exports(read_table(spark, data_dir, "job_log"))

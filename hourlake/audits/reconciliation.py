@@ -7,7 +7,15 @@ from hourlake.fields import FIELD_NAMES, HOUR, SLICE
 from hourlake.functions.text import row_digest
 from hourlake.functions.times import data_hour_end, data_hour_start, seconds_between
 from hourlake.operators.hours import keep_matching
-from hourlake.operators.job_log import DONE, RUN, RUNNING, STARTED, has_status, last_runs
+from hourlake.operators.job_log import (
+    DONE,
+    RUN,
+    RUNNING,
+    STARTED,
+    export_times,
+    has_status,
+    last_runs,
+)
 from hourlake.operators.quantiles import exact_percentiles
 from hourlake.operators.transform import stage_layout
 from hourlake.scratch import materialize
@@ -91,20 +99,16 @@ def late_arrival_profile(raw: DataFrame, log: DataFrame) -> DataFrame:
         F.count_if(time.isNull()).alias("untimed_rows"),
         F.count_if(misfiled).alias("misfiled_rows"),
     )
-    exports = (
-        log.where(F.col("status") == DONE)
-        .groupBy(HOUR)
-        .agg(F.max("process_started_at").alias("exported_at"))
-    )
     counts = (
-        loads.join(exports, HOUR, "left")
+        loads.join(export_times(log), HOUR, "left")
         .groupBy(HOUR)
         .agg(
             *(F.sum(name).alias(name) for name in ("source_rows", "untimed_rows", "misfiled_rows")),
             F.expr("sum(if(loaded_at <= exported_at, 0, source_rows)) AS unexported_rows"),
         )
     )
-    delays = raw.select(*HOUR, F.floor(seconds_between(time, loaded_at)).cast("long").alias("delay"))
+    delay = F.floor(seconds_between(time, loaded_at)).cast("long")
+    delays = raw.select(*HOUR, delay.alias("delay"))
     percents = {"median_delay_seconds": 50, "p95_delay_seconds": 95}
     return counts.join(exact_percentiles(delays, HOUR, "delay", percents), HOUR, "left")
 

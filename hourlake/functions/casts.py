@@ -39,7 +39,7 @@ def real_number(text: str) -> str:
 def string_list(text: str) -> str:
     """A JSON array as ``array<string>``.
 
-    Nearly all lists in the log are plain or empty, and splitting those takes less than half the
+    Nearly all lists in the log are plain or empty, and splitting those takes about half the
     time of starting a JSON parser for each. The separator is shortened to one character first,
     which Java splits at without compiling a pattern.
     """

@@ -82,6 +82,7 @@ PRICE = Outcome(
     is_chance=False,
     penalty=5.0,
 )
+OUTCOMES = {"viewability": VIEWABILITY, "click": CLICK, "price": PRICE}
 
 
 def train(log: DataFrame, outcome: Outcome, model_path: str) -> Model:

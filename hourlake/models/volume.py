@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourlake.fields import HOUR
+from hourlake.functions.measures import ratio
 from hourlake.functions.text import is_present
 from hourlake.scratch import materialize
 from hourlake.sources.tables import read_table
@@ -15,6 +16,8 @@ QUERY_FORECAST_DAY = date(2024, 4, 9)
 
 # At one hour of the day, a slot's share of all traffic counts as much as this many observed rows.
 _PRIOR_ROWS = 5_000
+# A count this many Poisson standard deviations below its forecast is not put down to chance.
+_DEVIATIONS = 4
 
 
 def volume_forecast(log: DataFrame, day: date) -> DataFrame:
@@ -62,6 +65,30 @@ def volume_forecast(log: DataFrame, day: date) -> DataFrame:
     )
 
 
+def incomplete_hours(forecast: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """Per hour of a ``volume_forecast``, its rows against those expected and whether it is short.
+
+    An hour, or a slot within it, is short if it has less than ``min_share`` of the expected rows
+    and the gap is too wide to be chance.
+    """
+    actual, expected = F.col("actual_rows"), F.col("expected_rows")
+    is_short = (actual < min_share * expected) & (expected - actual > _DEVIATIONS * F.sqrt(expected))
+    return (
+        forecast.groupBy("data_hour")
+        .agg(
+            F.sum(actual).alias("actual_rows"),
+            F.sum(expected).alias("expected_rows"),
+            F.count_if(is_short).alias("short_slots"),
+        )
+        .withColumns({"completeness": ratio(actual, expected), "incomplete": is_short})
+    )
+
+
 def hourly_volume_forecast_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the requests of 2024-04-09 per slot and hour, beside those that came."""
     return volume_forecast(read_table(spark, data_dir, "ad_log"), QUERY_FORECAST_DAY)
+
+
+def incomplete_hours_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the hours of 2024-04-09 that hold far fewer rows than the earlier days predict."""
+    return incomplete_hours(hourly_volume_forecast_query(spark, data_dir))

@@ -58,6 +58,15 @@ class HourRange:
         if self.first and self.last and self.last < self.first:
             raise ValueError(f"the range ends at {self.last}, before its start at {self.first}")
 
+    @classmethod
+    def parse(cls, text: str) -> "HourRange":
+        """Read one hour, or text like 2024-04-08T20..2024-04-08T23 with either end left out."""
+        first, dots, last = text.partition("..")
+        ends = (first, last if dots else first)
+        if not dots and not first:
+            raise ValueError("no hour was given; '..' stands for all hours")
+        return cls(*(Hour.parse(end) if end else None for end in ends))
+
     def __contains__(self, hour: Hour) -> bool:
         return (self.first or hour) <= hour <= (self.last or hour)
 

@@ -53,6 +53,12 @@ def last_runs(log: DataFrame) -> DataFrame:
     return log.where(F.col("status") == DONE).groupBy(HOUR).agg(latest[RUN].alias("job_run_id"))
 
 
+def export_times(log: DataFrame) -> DataFrame:
+    """Per hour with a ``Done`` row, when its last export began. Later loads are not in the lake."""
+    done = log.where(F.col("status") == DONE)
+    return done.groupBy(HOUR).agg(F.max("process_started_at").alias("exported_at"))
+
+
 def run_hours(log: DataFrame) -> DataFrame:
     """Each run's distinct hours, numbered in working order, and whether the run owns them."""
     work_order = F.row_number().over(Window.partitionBy(RUN).orderBy(HOUR))
@@ -123,6 +129,25 @@ def release(log: DataFrame, stopped_runs: Collection[str] | None) -> DataFrame:
     return unclaim(log, where=is_abandoned(stopped_runs))
 
 
+def requeue(log: DataFrame, hours: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
+    """Make ``hours`` due again by letting one finished load of each wait once more.
+
+    That is the earliest finished load above ``min_rows``, so the rest of the hour's history stays.
+    An hour that is claimable or held by a run already is left alone.
+    """
+    reusable = has_status(DONE) & (F.col("row_count") > min_rows)
+    pending = is_claimable(min_rows) | has_status(STARTED, RUNNING)
+    earliest = F.min(F.when(reusable, F.struct("process_completed_at", "log_id")))
+    chosen = (
+        log.groupBy(HOUR)
+        .agg(F.when(F.count_if(pending) == 0, earliest["log_id"]).alias("log_id"))
+        .join(hours.select(HOUR).distinct(), HOUR, "left_semi")
+        .select("log_id", F.lit(True).alias("chosen"))
+    )
+    reopened = unclaim(log.join(chosen, "log_id", "left"), where=F.col("chosen"))
+    return _set(reopened, {"process_completed_at": F.lit(None)}, F.col("chosen")).select(log.columns)
+
+
 def mark_done(log: DataFrame, now: datetime, where: Column) -> DataFrame:
     return _set(log, {"process_completed_at": timestamp_literal(now), "status": F.lit(DONE)}, where)
 

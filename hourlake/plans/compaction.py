@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.fields import HOUR
-from hourlake.operators.hours import Hour, hour_batches, in_hours
+from hourlake.operators.hours import ALL_HOURS, Hour, HourRange, hour_batches, in_hours
 from hourlake.operators.partitioning import deal_by_hour
 from hourlake.operators.totals import with_lake_totals
 from hourlake.scratch import materialize
@@ -43,16 +43,18 @@ def file_health(table: HourFolders, max_file_bytes: int = MAX_FILE_BYTES) -> Dat
     )
 
 
-def compact(table: HourFolders, max_file_bytes: int = MAX_FILE_BYTES) -> DataFrame:
-    """Compact the hours that need it; return per hour its files before and after.
+def compact(
+    table: HourFolders, hours: HourRange = ALL_HOURS, max_file_bytes: int = MAX_FILE_BYTES
+) -> DataFrame:
+    """Compact the hours in the range that need it; return per hour its files before and after.
 
-    Run one compaction at a time on a table. After a stop, run it again before other writers.
+    Keep to hours that no other job is writing, and after a stop run it again before any such job.
     """
     finish_stopped_swaps(table)
-    before = materialize(file_health(table, max_file_bytes), "file-health")
+    before = materialize(file_health(table, max_file_bytes).where(hours.condition()), "file-health")
     needy = before.where("needs_compaction")
-    for hours in hour_batches(needy):
-        sizes = {Hour.of(row): row.bytes for row in needy.where(in_hours(hours)).collect()}
+    for batch in hour_batches(needy):
+        sizes = {Hour.of(row): row.bytes for row in needy.where(in_hours(batch)).collect()}
         _compact_hours(table, sizes, max_file_bytes)
     after = file_health(table).selectExpr(*HOUR, "files AS files_after", "largest_file_bytes")
     return before.selectExpr(*HOUR, "files AS files_before").join(after, HOUR)

@@ -29,11 +29,11 @@ from hourlake.operators.job_log import (
     is_claimable,
 )
 from hourlake.operators.totals import with_lake_totals
-from hourlake.operators.transform import MissingFieldsError, missing_fields, pack_staged, pack_typed
+from hourlake.operators.transform import MissingFieldsError, pack_staged, pack_typed
 from hourlake.plans.isolation import try_hours
 from hourlake.plans.job_log import QUERY_RUN, QUERY_TIME
 from hourlake.scratch import work_folder
-from hourlake.sources.files import require_apart, stored_schemas
+from hourlake.sources.files import require_apart
 from hourlake.sources.hour_folders import MAX_FILE_BYTES, HourFolders, Lake, with_folder_names
 from hourlake.sources.job_log import JobLog
 from hourlake.sources.stage import RunStage
@@ -114,7 +114,7 @@ class ExportRun:
         self.run_id = run_id
         self.settings = settings
         self.clock = clock
-        self.job_log = JobLog(spark, locations.job_log)
+        self.job_log = JobLog.open(spark, locations.job_log)
         self.stage = RunStage(spark, locations.stage, run_id)
         self.lake = Lake(spark, locations.lake, settings.promoted_keys)
 
@@ -124,9 +124,14 @@ class ExportRun:
         if not self.job_log.claim(self.run_id, self.clock(), self.settings.min_rows):
             logger.info("%s found nothing to claim", self.run_id)
             return report
-        claimed = self.job_log.read().where(held_by(self.run_id) & has_status(STARTED))
-        for hours in hour_batches(claimed, self.settings.batch_hours):
-            self._export_batch(hours, report)
+        try:
+            claimed = self.job_log.read().where(held_by(self.run_id) & has_status(STARTED))
+            for hours in hour_batches(claimed, self.settings.batch_hours):
+                self._export_batch(hours, report)
+        except Exception:
+            # Rows left running would keep every later run out of their hours.
+            self.job_log.release([self.run_id])
+            raise
         return report
 
     def recover(self, stopped_runs: Collection[str] | None) -> ExportReport:
@@ -164,11 +169,11 @@ class ExportRun:
             # Opened only now: a listing from before the claim could lack a claimed load's files.
             raw = read_source(self.spark, self.locations.raw)
             unloaded = self.stage.unload(raw, part, self.settings.max_file_bytes)
-            schemas = stored_schemas(self.spark, [self.stage.folder(hour) for hour in unloaded])
-            for hour, schema in zip(unloaded, schemas):
-                if absent := missing_fields(schema.names):
+            for hour in part:
+                if hour not in unloaded:
+                    faults[hour] = "missing slice"
+                elif absent := self.stage.missing_fields(hour):
                     faults[hour] = str(MissingFieldsError(absent))
-            faults.update({hour: "missing slice" for hour in part if hour not in unloaded})
             rows.update(unloaded)
 
         faults.update(try_hours(hours, unload))

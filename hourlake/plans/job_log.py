@@ -3,8 +3,11 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hourlake.scratch import work_folder
+from hourlake.fields import HOUR
+from hourlake.operators.job_log import export_times
+from hourlake.scratch import materialize, work_folder
 from hourlake.sources.job_log import JobLog
 from hourlake.sources.tables import read_table
 
@@ -13,6 +16,17 @@ QUERY_RUN = "run_new"
 QUERY_TIME = datetime(2024, 4, 10, 12)
 
 
+def requeue_outdated_hours(job_log: JobLog, raw: DataFrame) -> None:
+    """Make due the hours that got rows after their last export began.
+
+    A late load of ten rows or fewer is never claimed, so its rows would otherwise stay out of the
+    lake until a larger one follows.
+    """
+    last_loads = raw.groupBy(HOUR).agg(F.max("loaded_at").alias("loaded_at"))
+    hours = last_loads.join(export_times(job_log.read()), HOUR).where("loaded_at > exported_at")
+    job_log.requeue(materialize(hours, "outdated-hours"))
+
+
 def stored_copy(spark: SparkSession, data_dir: str) -> JobLog:
     loads = read_table(spark, data_dir, "job_log")
     return JobLog(spark, work_folder(spark, "job-log")).add_loads(loads)
@@ -51,3 +65,10 @@ def job_log_merge_changes_query(spark: SparkSession, data_dir: str) -> DataFrame
     job_log = stored_copy(spark, data_dir)
     job_log.merge(read_table(spark, data_dir, "job_log_changes"))
     return job_log.read_with_versions()
+
+
+def job_log_requeue_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make due again the finished hours whose late rows no run would otherwise export."""
+    job_log = stored_copy(spark, data_dir)
+    requeue_outdated_hours(job_log, read_table(spark, data_dir, "ad_log"))
+    return job_log.read()

@@ -4,15 +4,17 @@ from pyspark.sql import SparkSession
 
 # Applied only where neither spark-submit nor spark-defaults.conf says otherwise.
 SUGGESTED_SETTINGS = {
-    # Shuffled rows take about three times their Parquet size, so this gives files near 85 MiB.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    # Half a million log rows, which one task types and writes in a few minutes.
+    "spark.sql.files.maxPartitionBytes": "64m",
     # Split a hot join key even if that costs a further shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
 def get_session(app_name: str = "hourlake") -> SparkSession:
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    """The running session, or a new one that serves no web page."""
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     for key, value in SUGGESTED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -4,21 +4,34 @@ The only thing ever deleted here is a temporary folder, by the block that made i
 away only where Spark overwrites it.
 """
 
+import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+class Layout(NamedTuple):
+    """The columns that a Parquet file really has, in Parquet's own notation."""
+
+    text: str
+
+    @property
+    def columns(self) -> list[str]:
+        return re.findall(r"^  (?:optional|required) \S+ (\w+)", self.text, re.MULTILINE)
+
+
 class FileSystem:
     """The few operations that jobs need from the Hadoop file system holding ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._jvm = spark._jvm
+        self._parquet_readers = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        self._configuration = spark._jsc.hadoopConfiguration()
+        self._fs = self._path(path).getFileSystem(self._configuration)
 
     def qualified(self, path: str) -> str:
         return self._fs.makeQualified(self._path(path)).toString()
@@ -68,11 +81,14 @@ class FileSystem:
             else:
                 self.rename(f"{source}/{name}", f"{target}/{name}")
 
-    def parquet_layout(self, file: str) -> str:
-        """The column names and types in a Parquet file's footer, as text."""
-        readers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        footer = readers.readFooter(self._fs.getConf(), self._path(file))
-        return footer.getFileMetaData().getSchema().toString()
+    def parquet_layout(self, folder: str) -> Layout:
+        """The layout in the footer of one file of ``folder``, which one write has filled.
+
+        Reading many folders at once would fill a column that one of them lacks with nulls.
+        """
+        file = self._path(f"{folder}/{self.first_name(folder)}")
+        footer = self._parquet_readers.readFooter(self._configuration, file)
+        return Layout(footer.getFileMetaData().getSchema().toString())
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -114,18 +130,3 @@ def read_folders(
     if not folders:
         return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).options(**options).parquet(*folders)
-
-
-def stored_schemas(spark: SparkSession, folders: Sequence[str]) -> list[T.StructType]:
-    """The schema that each of the non-empty ``folders`` was written with.
-
-    Reading many folders at once would fill a column that one of them lacks with nulls, so each has
-    one footer read. Spark, which needs a job to infer a schema, is asked once per distinct layout.
-    """
-    if not folders:
-        return []
-    fs = FileSystem(spark, folders[0])
-    layouts = [fs.parquet_layout(f"{folder}/{fs.first_name(folder)}") for folder in folders]
-    examples = dict(zip(layouts, folders))
-    schemas = {layout: spark.read.parquet(folder).schema for layout, folder in examples.items()}
-    return [schemas[layout] for layout in layouts]

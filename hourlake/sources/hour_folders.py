@@ -51,7 +51,7 @@ class HourFolders:
             "path string, modificationTime timestamp, length bigint, content binary"
         )
         schema = T.StructType([*listing, *self.folder_columns])
-        if self.fs.exists(self.path):
+        if self.fs.first_name(self.path):
             files = self.spark.read.format("binaryFile").schema(schema).load(self.path)
         else:
             files = read_folders(self.spark, schema, [])

@@ -33,6 +33,14 @@ class JobLog:
         self.spark = spark
         self.table = DayTable(spark, path, _STORED, F.col("data_date"))
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "JobLog":
+        """A log that must exist, so that a mistyped path is not taken for one without work."""
+        job_log = cls(spark, path)
+        if not job_log.table.exists():
+            raise FileNotFoundError(f"there is no job log at {path}; adding loads creates one")
+        return job_log
+
     def read(self) -> DataFrame:
         """The log as it is now. Later changes do not show in the returned DataFrame."""
         return self.table.read().select(JOB_LOG.names)
@@ -122,6 +130,11 @@ class JobLog:
         """Free the rows that ``stopped_runs`` left unfinished; None declares every run stopped."""
         self._update(lambda log: rules.release(log, stopped_runs), rules.is_abandoned(stopped_runs))
 
+    def requeue(self, hours: DataFrame, min_rows: int = MIN_ROWS) -> None:
+        """Have the next run export again the finished hours among ``hours``."""
+        step = partial(rules.requeue, hours=hours, min_rows=min_rows)
+        self.table.update(step, self.table.days_of(hours))
+
     def _update(self, step: Callable[[DataFrame], DataFrame], concerned: Column) -> bool:
         """Apply ``step`` to the days that have a ``concerned`` row. Other days are not written."""
         return self.table.update(step, lambda log: self.table.days_of(log.where(concerned)))

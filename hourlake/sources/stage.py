@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from pyspark.sql import types as T
 from hourlake.fields import stage_schema
 from hourlake.operators.hours import Hour, in_hours
 from hourlake.operators.partitioning import cluster_by_hour
-from hourlake.operators.transform import stage_layout
-from hourlake.sources.files import FileSystem, read_folders, stored_schemas
+from hourlake.operators.transform import missing_fields, stage_layout
+from hourlake.sources.files import FileSystem, Layout, read_folders
 from hourlake.sources.hour_folders import MAX_FILE_BYTES, HourFolders, with_log_names
 
 _RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
@@ -58,20 +59,26 @@ class RunStage(SliceFolders):
         rows_per_file = max_file_bytes // _ROW_BYTES_ALLOWED_FOR
         return self.replace_capped(slices, hours, max_file_bytes, rows_per_file)
 
+    def missing_fields(self, hour: Hour) -> list[str]:
+        """The fields that the stored slice of ``hour`` lacks."""
+        return missing_fields(self.fs.parquet_layout(self.folder(hour)).columns)
+
 
 def read_by_layout(stage_path: str, slices: DataFrame) -> list[DataFrame]:
     """Those of one batch of ``slices`` that are on the stage, as one DataFrame per layout."""
     spark = slices.sparkSession
     fs = FileSystem(spark, stage_path)
-    named = (
-        f"{stage_path}/{Hour.of(row).folder}/job_run_id={row.job_run_id}"
-        for row in slices.where("job_run_id IS NOT NULL").collect()
-    )
-    folders = [folder for folder in named if fs.first_name(folder)]
-    layouts = defaultdict(list)
-    for folder, schema in zip(folders, stored_schemas(spark, folders)):
-        layouts[T.StructType([*schema, *SliceFolders.folder_columns])].append(folder)
-    return [
-        with_log_names(read_folders(spark, schema, members, basePath=stage_path))
-        for schema, members in layouts.items()
-    ]
+    folders = defaultdict(list)
+    for row in slices.dropna().collect():
+        hour_folder = f"{stage_path}/{Hour.of(row).folder}"
+        for name in fs.names(hour_folder):
+            folder = f"{hour_folder}/{name}"
+            if unquote(name) == f"job_run_id={row.job_run_id}" and fs.first_name(folder):
+                folders[fs.parquet_layout(folder)].append(folder)
+
+    def read(layout: Layout) -> DataFrame:
+        stored = [c for c in spark.read.parquet(folders[layout][0]).schema if c.name in layout.columns]
+        schema = T.StructType([*stored, *SliceFolders.folder_columns])
+        return with_log_names(read_folders(spark, schema, folders[layout], basePath=stage_path))
+
+    return list(map(read, folders))

@@ -87,9 +87,18 @@ def source_path(location: str) -> str | None:
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: T.StructType, max_batch_bytes: int = MAX_BATCH_BYTES
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    columns: Sequence[str] | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """The Parquet files that arrive in the folder ``path``, or the single file ``path``."""
+    """The Parquet files that arrive in the folder ``path``, or the single file ``path``.
+
+    Spark does not prune the columns of a stream's batches, so name in ``columns`` those needed.
+    """
+    if columns is not None:
+        schema = T.StructType([schema[column] for column in columns])
     if FileSystem(spark, path).is_file(path):
         # A file stream refuses the path of a file, but takes a pattern that matches only that file.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
@@ -100,8 +109,5 @@ def read_stream(
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """A table as a stream. Only ``columns``, if given, are read from its files."""
     schema = {"ad_log": AD_LOG, "job_log": JOB_LOG, "job_log_changes": JOB_LOG_CHANGES}[name]
-    if columns is not None:
-        schema = T.StructType([schema[column] for column in columns])
-    return read_stream(spark, table_path(data_dir, name), schema)
+    return read_stream(spark, table_path(data_dir, name), schema, columns)
