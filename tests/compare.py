@@ -1,12 +1,16 @@
 """Compare results as bags of rows, and run the SQL that states what a query returns."""
 
 import inspect
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 
 from hourlake.duckdb_sql import load_sql, with_views
+from hourlake.fields import HOUR
+from hourlake.operators.hours import Hour
 
 TABLES = ("ad_log", "ad_stage", "ad_stage_old", "job_log", "job_log_changes")
 
@@ -79,3 +83,14 @@ def _same(got, wanted):
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return got == wanted
+
+
+def rows_per_hour(rows):
+    return {Hour.of(row): row["count"] for row in rows.groupBy(HOUR).count().collect()}
+
+
+def plan_of(rows):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()

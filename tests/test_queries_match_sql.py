@@ -9,5 +9,6 @@ WITH_SQL = {name: query for name, query in all_queries().items() if sql_file(que
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, test_data, name):
-    assert_matches_sql(spark, WITH_SQL[name], test_data / "sf0.01")
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_query_matches_its_sql(spark, request, tables, name):
+    assert_matches_sql(spark, WITH_SQL[name], request.getfixturevalue(tables))
