@@ -146,30 +146,32 @@ def stalled_runs(
 
 
 def overlapping_exports(log: DataFrame) -> DataFrame:
-    """The exports that began while another run was still at work on the same hour.
+    """The runs that took up an hour while ``other_run`` was still at work on it.
 
-    Two runs that write one hour at once may leave a mix of both, so such hours should be exported
-    again. A run that has not finished counts as at work until now. ``other_run`` is the earlier
-    run that ended last.
+    One that ``ran`` got past the guard, so the hour may hold a mix of both runs' rows and should be
+    exported again. The others only claimed it and are shut out. A run that has not finished counts
+    as at work until now.
     """
-    exports = (
-        log.where(is_blocking() | (has_status(DONE) & F.col("process_completed_at").isNotNull()))
+    ran = is_blocking() | (has_status(DONE) & F.col("process_completed_at").isNotNull())
+    attempts = (
+        log.where(ran | has_status(STARTED))
         .dropna(subset=[RUN, "process_started_at"])
         .groupBy(RUN_HOUR)
         .agg(
             F.min("process_started_at").alias("began"),
+            F.bool_or(ran).alias("ran"),
             F.bool_or(is_blocking()).alias("unfinished"),
             F.max("process_completed_at").alias("ended"),
         )
     )
     earlier = Window.partitionBy(HOUR).orderBy("began", RUN)
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    last_to_end = F.max(F.when(F.col("ran"), F.struct("unfinished", "ended", RUN))).over(
+        earlier.rowsBetween(Window.unboundedPreceding, -1)
+    )
     return (
-        exports.withColumn("other", F.max(F.struct("unfinished", "ended", RUN)).over(earlier))
+        attempts.withColumn("other", last_to_end)
         .where("other.unfinished OR other.ended > began")
-        .selectExpr(
-            *RUN_HOUR, "began", f"other.{RUN} AS other_run", "other.unfinished AS other_unfinished"
-        )
+        .selectExpr(*RUN_HOUR, "began", "ran", f"other.{RUN} AS other_run")
     )
 
 
@@ -246,5 +248,5 @@ def stalled_runs_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlapping_exports_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exports that began before another run had finished the same hour."""
+    """The runs that took up an hour before another run had finished it."""
     return overlapping_exports(read_table(spark, data_dir, "job_log"))

@@ -8,22 +8,26 @@ tried. So the policy compares the floors that were tried, by what their requests
    floor from looking good merely because it was set on better traffic.
 2. A floor's index, revenue over par, is found for the market: the slot and device over all sites.
 3. A site's own results move it away from the market's indexes as far as its traffic warrants.
-4. The floor in use is changed only if the best one promises a real gain.
+4. The floor in use is changed only for a gain that is worth having and too large to be chance.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourlake.functions.casts import real_number
-from hourlake.functions.measures import ratio, total_revenue
+from hourlake.functions.measures import finite, ratio, total, total_revenue
 from hourlake.functions.text import is_present, is_true, tidy
 from hourlake.operators.prices import bid_prices
 from hourlake.operators.transform import select_typed
-from hourlake.scratch import materialize
+from hourlake.scratch import materialize, store, temporary_folder
 from hourlake.sources.tables import read_table
 
 _MARKET = ["adunitname", "devicecategory"]
 _PLACEMENT = ["siteid", *_MARKET]
+_MEASURES = ["requests", "fills", "revenue", "par", "squared_error"]
+
+# A gain counts as real if it exceeds this many standard errors.
+_CONFIDENCE = 2.5
 
 
 def floor_price_policy(
@@ -31,57 +35,26 @@ def floor_price_policy(
 ) -> DataFrame:
     """Per site, slot and device: the floor most used, the floor to use, and what each earns.
 
-    Prices and earnings are per thousand requests. An estimate weighs its own requests against
-    ``prior_requests`` from the next wider pool. ``min_gain`` is the share by which a new floor must
+    Prices and earnings are per thousand requests. A site's own requests at a floor are weighed
+    against ``prior_requests`` from its market. ``min_gain`` is the share by which a new floor must
     beat the current one. Requests without a readable floor say nothing about floors and are unused.
     """
-    trials = _with_par(materialize(_trials(log), "floor-trials"))
-
-    def blend(own: Column, wider: Column) -> Column:
-        weight = F.col("requests") / (F.col("requests") + prior_requests)
-        return F.coalesce(weight * own + (1 - weight) * wider, wider)
-
-    def over(name: str, keys: list[str]) -> Column:
-        return F.sum(name).over(Window.partitionBy(*keys))
-
-    sums = [F.sum(name).alias(name) for name in ("requests", "fills", "revenue", "par")]
-    market_fill = over("fills", _MARKET) / over("requests", _MARKET)
-    markets = (
-        trials.groupBy(*_MARKET, "floor")
-        .agg(*sums)
-        .select(
-            *_MARKET,
-            "floor",
-            blend(ratio("revenue", "par"), F.lit(1.0)).alias("market_index"),
-            blend(ratio("fills", "requests"), market_fill).alias("market_fill"),
-        )
-    )
-    tried = trials.groupBy(*_PLACEMENT, "floor").agg(*sums)
-    options = (
-        tried.select(_PLACEMENT)
-        .distinct()
-        .join(markets, _MARKET)
-        .join(tried, [*_PLACEMENT, "floor"], "left")
-        .withColumn("market_revenue", F.expr("par * market_index"))
-    )
-    site_level = ratio(over("revenue", _PLACEMENT), over("market_revenue", _PLACEMENT))
-    index = blend(ratio("revenue", "par"), F.coalesce(site_level, F.lit(1)) * F.col("market_index"))
-    mean_par = over("par", _PLACEMENT) / over("requests", _PLACEMENT)
-    estimate = F.struct(
-        "floor",
-        (1000 * mean_par * index).alias("rpm"),
-        blend(ratio("fills", "requests"), F.col("market_fill")).alias("fill_rate"),
-    )
+    with temporary_folder(log.sparkSession, "floor-trials") as folder:
+        trials = _with_par(store(_trials(log), f"{folder}/trials"))
+        tried = materialize(_sum_by_floor(trials, _PLACEMENT), "floors-tried")
+    assured_rpm = f"round(option.rpm - {_CONFIDENCE} * option.error, 9)"
+    gain = F.expr("best.rpm - used.rpm")
+    is_worth_it = gain > min_gain * F.abs("used.rpm")
+    is_real = gain > _CONFIDENCE * F.hypot("best.error", "used.error")
     return (
-        options.withColumn("option", estimate)
+        _options(tried, prior_requests)
         .groupBy(_PLACEMENT)
         .agg(
             F.sum("requests").alias("requests"),
-            F.expr("max_by(option, struct(requests, -floor)) AS used"),
-            F.expr("max_by(option, struct(round(option.rpm, 9), -floor)) AS best"),
+            F.expr("max_by(option, struct(requests, -option.floor)) AS used"),
+            F.expr(f"max_by(option, struct({assured_rpm}, -option.floor)) AS best"),
         )
-        .withColumn("worth_it", F.expr("best.rpm - used.rpm") > min_gain * F.abs("used.rpm"))
-        .withColumn("chosen", F.expr("if(worth_it, best, used)"))
+        .withColumn("chosen", F.when(is_worth_it & is_real, F.col("best")).otherwise(F.col("used")))
         .selectExpr(
             *_PLACEMENT,
             "requests",
@@ -94,6 +67,64 @@ def floor_price_policy(
     )
 
 
+def _options(tried: DataFrame, prior_requests: int) -> DataFrame:
+    """For each placement and each floor tried in its market, the ``option`` of using that floor."""
+    own_requests = F.coalesce("requests", F.lit(0))
+    weight = own_requests / (own_requests + prior_requests)
+
+    def blend(own: Column, wider: Column) -> Column:
+        return F.coalesce(weight * own + (1 - weight) * wider, wider)
+
+    def in_all(value: str) -> Column:
+        return F.sum(F.expr(value)).over(Window.partitionBy(*_PLACEMENT))
+
+    site_level = F.coalesce(ratio(in_all("revenue"), in_all("par * market_index")), F.lit(1))
+    index = blend(ratio("revenue", "par"), site_level * F.col("market_index"))
+    own_error = F.sqrt(F.col("request_variance") * own_requests) / (own_requests + prior_requests)
+    market_error = (1 - weight) * site_level * F.sqrt("market_variance")
+    par_rpm = 1000 * in_all("par") / in_all("requests")
+    option = F.struct(
+        "floor",
+        (par_rpm * index).alias("rpm"),
+        (par_rpm * F.hypot(own_error, market_error)).alias("error"),
+        blend(ratio("fills", "requests"), F.col("market_fill")).alias("fill_rate"),
+    )
+    return (
+        tried.select(_PLACEMENT)
+        .distinct()
+        .join(_markets(tried), _MARKET)
+        .join(tried, [*_PLACEMENT, "floor"], "left")
+        .select(*_PLACEMENT, "requests", option.alias("option"))
+    )
+
+
+def _markets(tried: DataFrame) -> DataFrame:
+    """Per market and floor: its fill rate, its index, and the variance of it and of one request's.
+
+    The variance is taken from the floor's own requests or from the whole market's, whichever gives
+    more, so that neither one huge sale nor a few equal ones can make a floor look sure.
+    """
+    requests, par, squared_error = (
+        F.sum(name).over(Window.partitionBy(*_MARKET))
+        for name in ("requests", "par", "squared_error")
+    )
+    own_variance = ratio("squared_error", F.col("par") ** 2)
+    return (
+        _sum_by_floor(tried, _MARKET)
+        .withColumn("request_variance", ratio(requests * squared_error, par**2))
+        .select(
+            *(*_MARKET, "floor", "request_variance"),
+            ratio("fills", "requests").alias("market_fill"),
+            F.coalesce(ratio("revenue", "par"), F.lit(1)).alias("market_index"),
+            F.greatest(own_variance, ratio("request_variance", "requests")).alias("market_variance"),
+        )
+    )
+
+
+def _sum_by_floor(trials: DataFrame, keys: list[str]) -> DataFrame:
+    return trials.groupBy(*keys, "floor").agg(*(F.sum(name).alias(name) for name in _MEASURES))
+
+
 def _trials(log: DataFrame) -> DataFrame:
     """Requests, fills and revenue per placement, floor and level of the highest header bid.
 
@@ -121,6 +152,7 @@ def _trials(log: DataFrame) -> DataFrame:
         F.count("*").alias("requests"),
         F.count_if(is_true("isfilledrequest")).alias("fills"),
         total_revenue(),
+        total(finite("revenue") ** 2).alias("squares"),
     )
 
 
@@ -128,7 +160,11 @@ def _with_par(trials: DataFrame) -> DataFrame:
     """Add ``par``: what the requests would have earned at their market's mean for their bids."""
     keys = [*_MARKET, "bid_level"]
     means = trials.groupBy(keys).agg(F.expr("greatest(sum(revenue) / sum(requests), 0) AS mean"))
-    return trials.join(means, keys).withColumn("par", F.expr("requests * mean"))
+    return trials.join(means, keys).selectExpr(
+        "*",
+        "requests * mean AS par",
+        "greatest(squares - mean * (2 * revenue - requests * mean), 0) AS squared_error",
+    )
 
 
 def floor_price_policy_query(spark: SparkSession, data_dir: str) -> DataFrame:

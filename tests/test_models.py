@@ -150,6 +150,21 @@ def test_the_floor_policy_finds_the_floor_known_to_be_best(log_of):
     assert policy["rich"].expected_fill_rate == pytest.approx(0.5, abs=0.05)
 
 
+def test_floors_that_earn_the_same_are_not_swapped_on_noise(log_of):
+    rng = random.Random(4)
+    rows = [
+        request(
+            **{"siteid": "s", "adunitname": f"slot {slot}", "devicecategory": "Phone"},
+            sellerreserveprice=rng.choice(["0.1", "0.2", "0.3", "0.4"]),
+            revenue=str(rng.lognormvariate(1, 0.8) / 1000),
+        )
+        for slot in range(40)
+        for _ in range(500)
+    ]
+    policy = floor_price_policy(log_of(rows)).collect()
+    assert sum(row.floor_price == row.current_floor for row in policy) >= 38
+
+
 def test_a_floor_gets_no_credit_for_having_been_set_on_better_traffic(log_of):
     def sales(count, floor, bid, cpm):
         placement = {"siteid": "s", "adunitname": "top", "devicecategory": "Phone"}
