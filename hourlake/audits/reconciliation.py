@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hourlake.fields import FIELD_NAMES, HOUR, SLICE
 from hourlake.functions.text import row_digest
 from hourlake.functions.times import data_hour_end, data_hour_start, seconds_between
-from hourlake.operators.hours import keep_matching
+from hourlake.operators.hours import keep_matching, with_hour_values
 from hourlake.operators.job_log import (
     DONE,
     RUN,
@@ -91,26 +91,28 @@ def stage_source_diff(log: DataFrame, raw: DataFrame, stage: DataFrame) -> DataF
 
 
 def late_arrival_profile(raw: DataFrame, log: DataFrame) -> DataFrame:
-    """Per hour, how late its rows arrived, and how many are misfiled or still to be exported."""
+    """Per hour, how late its rows arrived, and how many are misfiled or still to be exported.
+
+    The raw log is read once, into counts per hour and second of delay.
+    """
     time, loaded_at = F.col("time"), F.col("loaded_at")
-    misfiled = (time < data_hour_start()) | (time >= data_hour_end())
-    loads = raw.groupBy(*HOUR, "loaded_at").agg(
-        F.count("*").alias("source_rows"),
-        F.count_if(time.isNull()).alias("untimed_rows"),
-        F.count_if(misfiled).alias("misfiled_rows"),
+    delay = F.floor(seconds_between(time, loaded_at)).cast("long")
+    counted = {
+        "untimed_rows": time.isNull(),
+        "misfiled_rows": (time < data_hour_start()) | (time >= data_hour_end()),
+        "unexported_rows": F.expr("exported_at IS NULL OR loaded_at > exported_at"),
+    }
+    histogram = materialize(
+        with_hour_values(raw, export_times(log))
+        .groupBy(*HOUR, delay.alias("delay"))
+        .agg(F.count("*").alias("n"), *(F.count_if(rule).alias(n) for n, rule in counted.items())),
+        "delays",
     )
-    counts = (
-        loads.join(export_times(log), HOUR, "left")
-        .groupBy(HOUR)
-        .agg(
-            *(F.sum(name).alias(name) for name in ("source_rows", "untimed_rows", "misfiled_rows")),
-            F.expr("sum(if(loaded_at <= exported_at, 0, source_rows)) AS unexported_rows"),
-        )
+    counts = histogram.groupBy(HOUR).agg(
+        F.sum("n").alias("source_rows"), *(F.sum(name).alias(name) for name in counted)
     )
-    delay = F.floor(seconds_between(time, loaded_at)).cast("long")
-    delays = raw.select(*HOUR, delay.alias("delay"))
     percents = {"median_delay_seconds": 50, "p95_delay_seconds": 95}
-    return counts.join(exact_percentiles(delays, HOUR, "delay", percents), HOUR, "left")
+    return counts.join(exact_percentiles(histogram, HOUR, "delay", percents), HOUR, "left")
 
 
 def _slice_sizes(stage: DataFrame, old_stage: DataFrame) -> DataFrame:

@@ -37,8 +37,8 @@ def map_items(name: str) -> str:
 def row_digest(names: Iterable[str]) -> Column:
     """A SHA-256 of the columns, to compare wide rows while shuffling only 32 bytes of each.
 
-    The values are hashed as a JSON array, which keeps null apart from empty text and lets no
-    character slip from one column into the next.
+    The bytes FF and FE occur in no UTF-8 text. One parts the values and the other stands for null,
+    so that different rows never give the same input to the hash.
     """
-    values = ", ".join(f"CAST(`{name}` AS string)" for name in names)
-    return F.expr(f"unhex(sha2(to_json(array({values})), 256))")
+    values = ", ".join(f"coalesce(string(`{name}`), string(X'FE'))" for name in names)
+    return F.expr(f"unhex(sha2(concat_ws(string(X'FF'), {values}), 256))")

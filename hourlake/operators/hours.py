@@ -131,3 +131,14 @@ def keep_matching(
     if keys.columns == HOUR:
         return rows
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
+def with_hour_values(
+    rows: DataFrame, per_hour: DataFrame, max_listed: int = MAX_LISTED_HOURS
+) -> DataFrame:
+    """Give each row the columns of its hour's one row in ``per_hour``, or nulls if there is none.
+
+    Up to ``max_listed`` hours are broadcast, so that ``rows`` is not shuffled.
+    """
+    is_small = per_hour.limit(max_listed + 1).count() <= max_listed
+    return rows.join(F.broadcast(per_hour) if is_small else per_hour, HOUR, "left")

@@ -9,21 +9,17 @@ _BLOCK_BITS = 12
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
+    histogram: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
     """Per group of non-null ``keys``, one column for each named percent of a whole-number value.
 
-    Of n non-null values in ascending order, percent p is the one at position p * n / 100, rounded
-    up. Values are counted, then the counts are summed in blocks of 4,096 neighbouring values. The
-    running total over a group's blocks gives each block its first position, so that the blocks can
-    be searched independently.
+    ``histogram`` has one row per group and value, with its count ``n``, and is read twice. Of n
+    non-null values in ascending order, percent p is the one at position p * n / 100, rounded up.
+    The counts are summed in blocks of 4,096 neighbouring values. The running total over a group's
+    blocks gives each block its first position, so that the blocks can be searched independently.
     """
-    counts = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("n"))
-        .withColumn("block", F.shiftright(value, _BLOCK_BITS))
-    )
+    counts = histogram.select(*keys, value, "n", F.shiftright(value, _BLOCK_BITS).alias("block"))
+    counts = counts.where(F.col(value).isNotNull())
     group = Window.partitionBy(*keys)
     blocks = (
         counts.groupBy(*keys, "block")

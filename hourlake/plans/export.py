@@ -33,6 +33,7 @@ from hourlake.operators.transform import MissingFieldsError, pack_staged, pack_t
 from hourlake.plans.isolation import try_hours
 from hourlake.plans.job_log import QUERY_RUN, QUERY_TIME
 from hourlake.scratch import work_folder
+from hourlake.session import tasks_balanced_by_bytes
 from hourlake.sources.files import require_apart
 from hourlake.sources.hour_folders import MAX_FILE_BYTES, HourFolders, Lake, with_folder_names
 from hourlake.sources.job_log import JobLog
@@ -191,7 +192,8 @@ class ExportRun:
         return try_hours([hour for hour in hours if hour in wanted.hours], copy)
 
     def _publish(self, hours: Sequence[Hour]) -> None:
-        self.lake.replace(self.lake.typed(self.stage.read(hours)))
+        with tasks_balanced_by_bytes(self.spark):
+            self.lake.replace(self.lake.typed(self.stage.read(hours)))
 
 
 def fresh_locations(spark: SparkSession, data_dir: str) -> Locations:

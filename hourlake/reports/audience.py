@@ -15,6 +15,8 @@ from hourlake.sources.tables import read_table
 
 # Reach uses HyperLogLog with 2^13 registers: at most 8 KiB a summary, about 1% standard error.
 _SKETCH_BITS = 13
+# Users are broadcast as 64-bit hashes, of which this many take about 100 MiB in an executor.
+_MAX_BROADCAST_USERS = 2_000_000
 
 REACH_SUMMARIES = T.StructType(
     [
@@ -74,10 +76,11 @@ def segment_overlap(log: DataFrame, block_size: int = 256) -> DataFrame:
         .distinct()
     )
     place = F.row_number().over(Window.partitionBy("userid").orderBy("segment"))
-    blocks = (
+    blocks = materialize(
         members.withColumn("block", F.floor((place - 1) / block_size))
         .groupBy("userid", "block")
-        .agg(F.sort_array(F.collect_list("segment")).alias("segments"))
+        .agg(F.sort_array(F.collect_list("segment")).alias("segments")),
+        "user-segments",
     )
     tiles = (
         blocks.toDF("userid", "row_block", "row_segments")
@@ -93,7 +96,7 @@ def segment_overlap(log: DataFrame, block_size: int = 256) -> DataFrame:
         .groupBy("segment_a", "segment_b")
         .agg(F.sum("users").alias("shared_users"))
     )
-    sizes = members.groupBy("segment").count()
+    sizes = blocks.select(F.explode("segments").alias("segment")).groupBy("segment").count()
     return (
         shared.join(sizes.toDF("segment_a", "users_a"), "segment_a")
         .join(sizes.toDF("segment_b", "users_b"), "segment_b")
@@ -111,13 +114,14 @@ def request_burst_users(log: DataFrame, limit: int = 20, span: int = 60_000_000)
     and leaves it at the same offset of the next. A burst is then a running sum inside one frame,
     which takes linear time and sorts no more of a user than the instants of two frames.
     """
+    requests = select_typed(log, "userid", "keypart", "timeusec2").where(is_present("userid"))
+    frame = f"timeusec2 DIV {span:d} - if(timeusec2 % {span:d} < 0, 1, 0)"
     instants = (
-        select_typed(log, "userid", "keypart", "timeusec2")
-        .where(is_present("userid") & is_present("keypart") & F.col("timeusec2").isNotNull())
+        _without_quiet_users(requests, frame, limit)
+        .where(is_present("keypart") & F.col("timeusec2").isNotNull())
         .groupBy("userid", "timeusec2")
         .agg(F.count_distinct("keypart").alias("n"))
     )
-    frame = f"timeusec2 DIV {span:d} - if(timeusec2 % {span:d} < 0, 1, 0)"
     moves = instants.selectExpr(
         *("userid", "timeusec2", f"pmod(timeusec2, {span:d}) AS offset"),
         f"stack(2, {frame}, n, 0L, {frame} + 1, 0L, n) AS (frame, entering, leaving)",
@@ -139,6 +143,21 @@ def request_burst_users(log: DataFrame, limit: int = 20, span: int = 60_000_000)
     )
 
 
+def _without_quiet_users(requests: DataFrame, frame: str, limit: int) -> DataFrame:
+    """Leave out the users who never have over ``limit`` rows in two neighbouring frames.
+
+    They cannot have a burst, and are nearly all users. This only saves work, so it is skipped if
+    the others are too many to broadcast.
+    """
+    user = F.xxhash64("userid")
+    frames = F.expr(f"explode(array({frame}, {frame} + 1)) AS later_frame")
+    counts = requests.select(user.alias("busy"), frames).groupBy("busy", "later_frame").count()
+    busy = materialize(counts.where(F.col("count") > limit).select("busy").distinct(), "busy-users")
+    if busy.count() > _MAX_BROADCAST_USERS:
+        return requests
+    return requests.join(F.broadcast(busy), user == F.col("busy"), "left_semi")
+
+
 def identity_clusters(log: DataFrame) -> DataFrame:
     """Each user with its cluster: all users and accounts that chains of sign-ins link it to."""
     # A leading letter keeps a user apart from an account with the same text.

@@ -11,12 +11,21 @@ from hourlake.sources.tables import read_table
 
 
 def ab_group_comparison(log: DataFrame, control: str = "control") -> DataFrame:
-    """Each test group's revenue per session, with its lift and Welch's t against ``control``."""
-    rows = select_typed(log, "sess", "abgroup", "revenue").where(is_present("sess"))
-    revenues = rows.groupBy("sess").agg(total_revenue())
-    members = rows.select("sess", F.explode_outer("abgroup").alias("ab_group")).dropna().distinct()
+    """Each test group's revenue per session, with its lift and Welch's t against ``control``.
+
+    Every row is also counted under the group null, which yields its session's whole revenue from
+    the same pass over the log.
+    """
+    labels = "array_distinct(array_append(coalesce(abgroup, array()), NULL))"
+    whole_revenue = "max(if(ab_group IS NULL, revenue, NULL)) OVER (PARTITION BY sess)"
     groups = materialize(
-        members.join(revenues, "sess")
+        select_typed(log, "sess", "abgroup", "revenue")
+        .where(is_present("sess"))
+        .selectExpr("sess", "revenue", f"explode({labels}) AS ab_group")
+        .groupBy("sess", "ab_group")
+        .agg(total_revenue())
+        .withColumn("revenue", F.expr(whole_revenue))
+        .where("ab_group IS NOT NULL")
         .groupBy("ab_group")
         .agg(
             F.count("*").alias("sessions"),

@@ -1,6 +1,7 @@
 """Parquet tables in plain ``date=/hour=`` folders: the lake and the side tables beside it."""
 
 from collections.abc import Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ class HourFolders:
     """A table of ``schema`` with a folder per hour. Rows name it as data_date and data_hour."""
 
     folder_columns = (T.StructField("date", T.DateType()), T.StructField("hour", T.IntegerType()))
+    write_options: ClassVar[dict[str, str]] = {}
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
@@ -113,7 +115,8 @@ class HourFolders:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         keys = [column.name for column in self.folder_columns]
-        return with_folder_names(rows).write.mode("overwrite").partitionBy(*keys)
+        writer = with_folder_names(rows).write.options(**self.write_options)
+        return writer.mode("overwrite").partitionBy(*keys)
 
     def _existing_folders(self, hours: Sequence[Hour] | None) -> list[str]:
         if not self.fs.exists(self.path):

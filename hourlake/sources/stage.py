@@ -35,6 +35,9 @@ class SliceFolders(HourFolders):
 class RunStage(SliceFolders):
     """The part of the stage that belongs to one run."""
 
+    # A slice is read once and whole, so building dictionaries for its 101 columns would not pay.
+    write_options = {"parquet.enable.dictionary": "false", "compression": "zstd"}
+
     def __init__(self, spark: SparkSession, path: str, run_id: str):
         if not _RUN_ID.fullmatch(run_id):
             raise ValueError(f"run id {run_id!r} must be letters and digits, with '_', '.' or '-'")

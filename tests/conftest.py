@@ -9,9 +9,7 @@ from tests.rows import write_tables
 
 # The tests run thousands of tiny jobs, whose time goes into compiling rather than into rows.
 _FOR_SMALL_JOBS = {
-    "spark.driver.extraJavaOptions": (
-        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    ),
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -19,9 +17,9 @@ _FOR_SMALL_JOBS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session. Its zone is not UTC, so that any dependence on the zone shows."""
+    """A local session that retries a failed task. Its zone is not UTC, to expose reliance on it."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .appName("hourlake-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")

@@ -70,7 +70,9 @@ def test_percentiles_are_exact_across_blocks(spark):
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     percents = {"p1": 1, "p50": 50, "p95": 95, "p100": 100}
-    result = exact_percentiles(table(spark, rows, "name string, v long"), ["name"], "v", percents)
+    counts = [(*row, n) for row, n in Counter(rows).items()]
+    histogram = table(spark, counts, "name string, value long, n long")
+    result = exact_percentiles(histogram, ["name"], "value", percents)
     expected = [
         (name, *(sorted(values)[math.ceil(p * len(values) / 100) - 1] for p in percents.values()))
         for name, values in groups.items()
@@ -78,12 +80,14 @@ def test_percentiles_are_exact_across_blocks(spark):
     assert_same_rows(result.collect(), expected)
 
 
-@pytest.mark.parametrize("span", [1, 10])
-def test_bursts_are_counted_across_frames(spark, span):
+@pytest.mark.parametrize("span, most_broadcast", [(1, 100), (10, 100), (10, 0)])
+def test_bursts_are_counted_across_frames(spark, monkeypatch, span, most_broadcast):
+    monkeypatch.setattr("hourlake.reports.audience._MAX_BROADCAST_USERS", most_broadcast)
     rng = random.Random(span)
     events = [(rng.choice("uvw"), rng.choice("abcde"), rng.randint(-40, 40)) for _ in range(400)]
+    events += [("x", "a", time) for time in (-2, -1, 7)] + [("y", "a", time) for time in (0, 5, 10)]
     expected = []
-    for user in "uvw":
+    for user in "uvwxy":
         times = sorted(time for who, _, time in set(events) if who == user)
         bursts = [sum(time - span < other <= time for other in times) for time in times]
         if max(bursts) > 2:

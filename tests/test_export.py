@@ -9,9 +9,11 @@ from threading import Barrier
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from hourlake.fields import FIELD_NAMES, lake_schema, stage_schema
 from hourlake.operators.hours import Hour, HourRange
+from hourlake.operators.transform import add_missing_fields
 from hourlake.plans.export import (
     DebugCopy,
     ExportRun,
@@ -263,3 +265,21 @@ def test_two_racing_runs_publish_every_due_hour_once(spark, awkward_dir):
     hours = export_concurrent_runs_query(spark, awkward_dir).collect()
     assert_same_rows([row[:4] for row in hours], sql_rows(awkward_dir, expected))
     assert all((row.owner_run in ("run_a", "run_b")) == (row.lake_rows > 0) for row in hours)
+
+
+@pytest.mark.parametrize("clustered", [True, False])
+def test_tasks_that_die_halfway_lose_and_double_no_rows(spark, tmp_path, clustered):
+    splits = 2 * spark.sparkContext.defaultParallelism
+
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0 and TaskContext.get().partitionId() % 3 == 0:
+            raise OSError("made to fail")
+
+    hour = f"id * 24 DIV {splits * 240}" if clustered else "id % 24"
+    raw = spark.range(0, splits * 240, 1, splits).mapInArrow(die_once, "id long")
+    raw = raw.selectExpr(f"DATE'{DAY}' data_date", f"int({hour}) data_hour", "string(id) keypart")
+    stage = RunStage(spark, tmp_path, "a")
+    stage.unload(add_missing_fields(raw), [Hour(DAY, n) for n in range(24)])
+    staged = stage.read().select("keypart").collect()
+    assert sorted(int(row.keypart) for row in staged) == list(range(splits * 240))

@@ -16,6 +16,7 @@ from hourlake.operators.hours import (
     hour_batches,
     in_hours,
     keep_matching,
+    with_hour_values,
 )
 from hourlake.operators.partitioning import cluster_by_hour
 from tests.awkward import HOURS
@@ -89,6 +90,14 @@ def test_few_and_many_keys_match_the_same_rows(spark, max_listed):
     assert_same_rows(matching.collect(), keys.collect() * 2)
 
 
+@pytest.mark.parametrize("max_listed", [1, 100])
+def test_few_and_many_hours_give_their_values_to_the_same_rows(spark, log, max_listed):
+    per_hour = frame(spark, [staged(hour, "a") for hour in HOURS[:2]], AD_STAGE).select(SLICE)
+    joined = with_hour_values(log, per_hour, max_listed)
+    assert joined.count() == log.count()
+    assert rows_per_hour(joined.where("job_run_id = 'a'")) == dict.fromkeys(HOURS[:2], 2)
+
+
 def test_rows_stored_in_the_order_of_their_hours_are_not_shuffled(spark):
     splits = 4 * spark.sparkContext.defaultParallelism
     ordered = numbered_rows(spark, 24_000, splits, "id DIV 1000")

@@ -1,5 +1,7 @@
 """Every query that has SQL beside it returns that SQL's columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from hourlake.queries import all_queries
@@ -8,7 +10,21 @@ from tests.compare import assert_matches_sql, sql_file
 WITH_SQL = {name: query for name, query in all_queries().items() if sql_file(query).exists()}
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Run the selected comparisons four at a time, since each alone leaves most cores idle."""
+    pool = ThreadPoolExecutor(4)
+
+    def start(tables, name):
+        data_dir = request.getfixturevalue(tables)
+        return (tables, name), pool.submit(assert_matches_sql, spark, WITH_SQL[name], data_dir)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    yield dict(start(**item.callspec.params) for item in selected)
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    assert_matches_sql(spark, WITH_SQL[name], request.getfixturevalue(tables))
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
