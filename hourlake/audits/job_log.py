@@ -60,14 +60,21 @@ def unexported_hour_ranges(log: DataFrame) -> DataFrame:
     """The unbroken stretches of hours without a done load, from the log's first hour to its last.
 
     A stretch is what lies between two exported hours, so hours without rows are counted, not
-    generated. The one ordered pass sees a row per hour, 8,760 a year, however large the log.
+    generated. Each year's hours are put in order on their own, knowing every year's last export.
     """
-    hours = log.groupBy(F.expr(HOUR_NUMBER).alias("number")).agg(
+    hours = log.groupBy(F.expr("year(data_date) AS year"), F.expr(f"{HOUR_NUMBER} AS number")).agg(
         F.bool_or(has_status(DONE)).alias("exported"), F.sum("row_count").alias("logged_rows")
     )
-    earlier = Window.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.expr("max(if(exported, number, NULL))")
+    year_ends = hours.groupBy("year").agg(latest.alias("end")).agg(F.collect_list("end")).scalar()
+    year_so_far = Window.partitionBy("year").orderBy("number")
+    last_export = F.coalesce(
+        latest.over(year_so_far.rowsBetween(Window.unboundedPreceding, -1)),
+        F.expr("array_max(filter(year_ends, export -> export < number))"),
+    )
     stretches = (
-        hours.withColumn("last_export", F.expr("max(if(exported, number, NULL))").over(earlier))
+        hours.withColumn("year_ends", year_ends)
+        .withColumn("last_export", last_export)
         .groupBy("last_export")
         .agg(
             F.expr("coalesce(last_export + 1, min(number)) AS first"),

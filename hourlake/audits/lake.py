@@ -17,7 +17,7 @@ from hourlake.sources.hour_folders import Lake
 def verify_lake(raw: DataFrame, lake: Lake, hours: HourRange = ALL_HOURS) -> DataFrame:
     """Compare each hour in the range with what an export would publish for it now."""
     expected = lake_layout(use_all_cores(raw.where(hours.condition())))
-    return compare_hours(expected, lake.read().where(hours.condition()))
+    return compare_hours(expected, lake.read(hours))
 
 
 def compare_hours(expected: DataFrame, found: DataFrame) -> DataFrame:
@@ -43,7 +43,8 @@ def compare_hours(expected: DataFrame, found: DataFrame) -> DataFrame:
         "CASE WHEN lake_rows = 0 THEN 'missing' WHEN expected_rows = 0 THEN 'unexpected' "
         "WHEN size(places) > 0 THEN 'different' ELSE 'equal' END"
     )
-    differing = F.filter(F.lit(list(FIELD_NAMES)), lambda _, place: F.array_contains("places", place))
+    names = F.lit(list(FIELD_NAMES))
+    differing = F.filter(names, lambda _, place: F.array_contains("places", place))
     return hours.select(
         *(*HOUR, "expected_rows", "lake_rows"),
         F.expr(verdict).alias("verdict"),

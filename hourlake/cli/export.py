@@ -91,7 +91,9 @@ def trial(
     run_trial(spark, staged, output, hour, variant)
 
 
-def sample(spark: SparkSession, raw: str, output: str, fraction: float = 0.1, seed: int = 0) -> None:
+def sample(
+    spark: SparkSession, raw: str, output: str, fraction: float = 0.1, seed: int = 0
+) -> None:
     """Save a repeatable share of whole sessions, untyped, as input for trials."""
     deliver(sample_sessions(read_source(spark, raw), fraction, seed), output)
 

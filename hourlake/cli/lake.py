@@ -15,8 +15,9 @@ from hourlake.plans.events import event_table, merge_loads
 from hourlake.plans.restage import migrate_slices, rebuild_lake
 from hourlake.scratch import materialize
 from hourlake.sources.files import require_apart
-from hourlake.sources.hour_folders import MAX_FILE_BYTES, Lake, with_log_names
+from hourlake.sources.hour_folders import MAX_FILE_BYTES, Lake
 from hourlake.sources.job_log import JobLog
+from hourlake.sources.stage import read_staged
 from hourlake.sources.tables import read_source, source_path
 
 
@@ -50,7 +51,7 @@ def rebuild(
 def migrate(spark: SparkSession, staged: str, output: str) -> None:
     """Write slices of one older, narrower layout in the lake's 101 columns."""
     require_apart(spark, staged=staged, output=output)
-    absent = migrate_slices(with_log_names(spark.read.parquet(staged)), output)
+    absent = migrate_slices(read_staged(spark, staged), output)
     print("fields written as null:", ", ".join(absent) or "none")
 
 
@@ -90,7 +91,9 @@ def merge_events(
     merge_loads(loads, event_table(spark, events), set_aside)
 
 
-def targeting_pairs(spark: SparkSession, raw: str, output: str, hours: HourRange = ALL_HOURS) -> None:
+def targeting_pairs(
+    spark: SparkSession, raw: str, output: str, hours: HourRange = ALL_HOURS
+) -> None:
     """Publish the targeting map as a long table of keys and values."""
     require_apart(spark, raw=source_path(raw), output=output)
     publish.publish_targeting_pairs(read_source(spark, raw), output, hours)

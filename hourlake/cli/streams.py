@@ -74,7 +74,8 @@ def stream_distinct(
     spark: SparkSession, arrivals: str, output: str, every: str | None = None
 ) -> None:
     """Pass on the arriving rows without the copies that were delivered before."""
-    raw, passed = read_stream(spark, arrivals, AD_LOG), redeliveries.passed_rows_table(spark, output)
+    raw = read_stream(spark, arrivals, AD_LOG)
+    passed = redeliveries.passed_rows_table(spark, output)
     redeliveries.start_dropping_redeliveries(raw, passed, every).awaitTermination()
 
 
@@ -91,7 +92,9 @@ def stream_totals(
     site_totals.start_site_totals(raw, totals, grace_hours, every).awaitTermination()
 
 
-def stream_visits(spark: SparkSession, arrivals: str, output: str, every: str | None = None) -> None:
+def stream_visits(
+    spark: SparkSession, arrivals: str, output: str, every: str | None = None
+) -> None:
     """Keep each user's visits."""
     raw = read_stream(spark, arrivals, AD_LOG, visits.INPUT_COLUMNS)
     visits.start_visits(raw, visits.visits_table(spark, output), every).awaitTermination()

@@ -109,6 +109,7 @@ def _markets(tried: DataFrame) -> DataFrame:
         for name in ("requests", "par", "squared_error")
     )
     own_variance = ratio("squared_error", F.col("par") ** 2)
+    pooled_variance = ratio("request_variance", "requests")
     return (
         _sum_by_floor(tried, _MARKET)
         .withColumn("request_variance", ratio(requests * squared_error, par**2))
@@ -116,7 +117,7 @@ def _markets(tried: DataFrame) -> DataFrame:
             *(*_MARKET, "floor", "request_variance"),
             ratio("fills", "requests").alias("market_fill"),
             F.coalesce(ratio("revenue", "par"), F.lit(1)).alias("market_index"),
-            F.greatest(own_variance, ratio("request_variance", "requests")).alias("market_variance"),
+            F.greatest(own_variance, pooled_variance).alias("market_variance"),
         )
     )
 

@@ -72,7 +72,7 @@ def incomplete_hours(forecast: DataFrame, min_share: float = 0.5) -> DataFrame:
     and the gap is too wide to be chance.
     """
     actual, expected = F.col("actual_rows"), F.col("expected_rows")
-    is_short = (actual < min_share * expected) & (expected - actual > _DEVIATIONS * F.sqrt(expected))
+    is_short = actual < F.least(min_share * expected, expected - _DEVIATIONS * F.sqrt(expected))
     return (
         forecast.groupBy("data_hour")
         .agg(

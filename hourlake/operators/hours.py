@@ -1,7 +1,7 @@
 """Hours, ranges of hours, and filters on them that reach the Parquet scan."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import NamedTuple
@@ -70,6 +70,9 @@ class HourRange:
     def __contains__(self, hour: Hour) -> bool:
         return (self.first or hour) <= hour <= (self.last or hour)
 
+    def touches(self, day: date) -> bool:
+        return any(Hour(day, hour) in self for hour in range(24))
+
     def condition(self) -> Column:
         day, hour = F.col("data_date"), F.col("data_hour")
         inside = F.lit(True)
@@ -82,6 +85,8 @@ class HourRange:
 
 ALL_HOURS = HourRange()
 
+Hours = HourRange | Sequence[Hour]
+
 
 def in_hours(hours: Iterable[Hour]) -> Column:
     """Holds for rows filed under one of ``hours``.

@@ -17,6 +17,7 @@ from hourlake.functions.times import timestamp_literal
 STARTED, RUNNING, DONE = "Started", "Running", "Done"
 RUN = "processor_job_id"
 RUN_HOUR = [*HOUR, RUN]
+_CLAIM_COLUMNS = ("process_started_at", RUN, "status")
 
 # A load is worth an export only if it reports more rows than this.
 MIN_ROWS = 10
@@ -144,8 +145,8 @@ def requeue(log: DataFrame, hours: DataFrame, min_rows: int = MIN_ROWS) -> DataF
         .join(hours.select(HOUR).distinct(), HOUR, "left_semi")
         .select("log_id", F.lit(True).alias("chosen"))
     )
-    reopened = unclaim(log.join(chosen, "log_id", "left"), where=F.col("chosen"))
-    return _set(reopened, {"process_completed_at": F.lit(None)}, F.col("chosen")).select(log.columns)
+    waiting = dict.fromkeys((*_CLAIM_COLUMNS, "process_completed_at"), F.lit(None))
+    return _set(log.join(chosen, "log_id", "left"), waiting, F.col("chosen")).select(log.columns)
 
 
 def mark_done(log: DataFrame, now: datetime, where: Column) -> DataFrame:
@@ -154,7 +155,7 @@ def mark_done(log: DataFrame, now: datetime, where: Column) -> DataFrame:
 
 def unclaim(log: DataFrame, where: Column) -> DataFrame:
     """Let rows wait again. They keep any earlier completion time."""
-    return _set(log, dict.fromkeys(("process_started_at", RUN, "status"), F.lit(None)), where)
+    return _set(log, dict.fromkeys(_CLAIM_COLUMNS, F.lit(None)), where)
 
 
 def _mark_run_hours(log: DataFrame, condition: Column) -> DataFrame:

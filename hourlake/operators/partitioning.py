@@ -15,54 +15,54 @@ _MAX_PIECE_ROWS = 350_000
 _MIN_PIECE_ROWS = 2_000
 # A shuffle must cut the number of files by more than this factor to be worth its cost.
 _FILE_SAVING = 3
+# To use idle cores, the rows of one task are spread over at most this many.
+_MAX_FAN_OUT = 8
 
 
-def cluster_by_hour(scan: DataFrame) -> DataFrame:
+def cluster_by_hour(scan: DataFrame, fixed_order: bool = False) -> DataFrame:
     """Arrange scanned log rows so that writing them by hour makes few files and uses all cores.
 
     A log is mostly stored in the order of its hours, so each scan task holds one hour or a few and
     can write them as they are. One pass over the two hour columns finds out whether that is so.
-    Only rows that are scattered, or held by too few tasks, are shuffled.
+    Only rows that are scattered, or piled up in a few tasks, go through ``deal_by_hour``.
     """
-    spread = (
-        scan.groupBy(F.spark_partition_id().alias("task"), *HOUR)
-        .count()
-        .groupingSets([HOUR, []], *HOUR)
-        .agg(F.sum("count").alias("rows"), F.approx_count_distinct("task").alias("tasks"))
-        .orderBy(HOUR)
-        .take(MAX_LISTED_HOURS + 1)
-    )
+    spread = _spread(scan).take(MAX_LISTED_HOURS + 1)
     if not spread:
         return scan
     if len(spread) > MAX_LISTED_HOURS:
         return shuffle_by_hour(scan)
-    whole, *hours = spread
-    fair_share = math.ceil(whole.rows / _cores(scan))
-    piece_rows = min(max(fair_share, _MIN_PIECE_ROWS), _MAX_PIECE_ROWS)
-    files_as_is = sum(hour.tasks for hour in hours)
-    files_if_dealt = sum(math.ceil(hour.rows / piece_rows) for hour in hours)
-    scattered = files_as_is > _FILE_SAVING * max(files_if_dealt, whole.tasks)
-    if scattered or _leaves_cores_idle(scan, whole.tasks):
-        return deal_by_hour(scan, {Hour.of(hour): hour.rows for hour in hours}, piece_rows)
-    return scan
+    tasks, *hours = spread
+    sizes = {Hour.of(hour): hour.rows for hour in hours}
+    share = math.ceil(max(tasks.rows / _cores(scan), tasks.largest / _MAX_FAN_OUT))
+    piece_rows = min(max(share, _MIN_PIECE_ROWS), _MAX_PIECE_ROWS)
+
+    files_if_dealt = sum(math.ceil(rows / piece_rows) for rows in sizes.values())
+    largest_if_dealt = max(share, min(piece_rows, max(sizes.values())))
+    scattered = tasks.files > _FILE_SAVING * max(files_if_dealt, tasks.number)
+    piled_up = tasks.largest > 2 * largest_if_dealt
+    return deal_by_hour(scan, sizes, piece_rows, fixed_order) if scattered or piled_up else scan
 
 
-def deal_by_hour(scan: DataFrame, sizes: Mapping[Hour, int], piece_size: int) -> DataFrame:
+def deal_by_hour(
+    scan: DataFrame, sizes: Mapping[Hour, int], piece_size: int, fixed_order: bool = False
+) -> DataFrame:
     """Shuffle log rows into evenly loaded tasks, given the size of each hour in rows or bytes.
 
     An hour above ``piece_size`` is salted over as many tasks of its own as it needs. The others
-    stay whole and share tasks. The salt comes from the row's event and the split that holds it, so
-    even copies of one row are spread, and a retried task sends each row the same way as before.
+    stay whole and share tasks. A retried task must send each row the same way as before. So the
+    salt is the row's place only if rows come in a ``fixed_order``, as they do from files but not
+    from a database. Otherwise it is the row's event. Either is shifted by the number of the split.
     """
     task_size = min(Fraction(piece_size), Fraction(sum(sizes.values()), _cores(scan)))
-    places, filled = [], Fraction(0)
+    routes, filled = [], Fraction(0)
     for hour in sorted(sizes, key=sizes.get, reverse=True):
         pieces = math.ceil(sizes[hour] / piece_size)
-        places.append(f"{hour.number:d}L, array({int(filled):d}, {pieces:d})")
+        routes.append(f"{hour.number:d}L, array({int(filled):d}, {pieces:d})")
         filled += pieces if pieces > 1 else sizes[hour] / task_size
-    place = F.expr(f"map({', '.join(places)})[{HOUR_NUMBER}]")
-    salt = F.hash("keypart", "timeusec2", F.spark_partition_id())
-    return scan.repartitionById(math.ceil(filled), place[0] + F.pmod(salt, place[1]))
+    route = F.expr(f"map({', '.join(routes)})[{HOUR_NUMBER}]")
+    salt = F.monotonically_increasing_id() if fixed_order else F.hash("keypart", "timeusec2")
+    piece = F.pmod(salt.cast("bigint") % 2**31 + F.spark_partition_id(), route[1])
+    return scan.repartitionById(math.ceil(filled), route[0] + piece.cast("int"))
 
 
 def shuffle_by_hour(rows: DataFrame) -> DataFrame:
@@ -76,13 +76,31 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     Any larger table is returned as it is, without a shuffle.
     """
     splits = scan.select().rdd.getNumPartitions()
-    if splits and _leaves_cores_idle(scan, splits):
-        return scan.repartition(min(_cores(scan), 8 * splits))
+    if 0 < 2 * splits <= _cores(scan):
+        return scan.repartition(min(_cores(scan), _MAX_FAN_OUT * splits))
     return scan
 
 
-def _leaves_cores_idle(rows: DataFrame, tasks: int) -> bool:
-    return 2 * tasks <= _cores(rows)
+def _spread(scan: DataFrame) -> DataFrame:
+    """One row on the scan's tasks, and after it the ``rows`` of each hour.
+
+    The first has the ``number`` of tasks, their ``rows``, those of the ``largest``, and the
+    ``files`` that they would write.
+    """
+    return (
+        scan.groupBy(F.spark_partition_id().alias("task"), *HOUR)
+        .count()
+        .groupingSets([["task"], HOUR], "task", *HOUR)
+        .agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
+        .groupBy(HOUR)
+        .agg(
+            F.count("*").alias("number"),
+            F.sum("rows").alias("rows"),
+            F.max("rows").alias("largest"),
+            F.sum("files").alias("files"),
+        )
+        .orderBy(HOUR)
+    )
 
 
 def _cores(rows: DataFrame) -> int:

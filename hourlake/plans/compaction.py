@@ -21,7 +21,7 @@ from hourlake.sources.hour_folders import MAX_FILE_BYTES, HourFolders
 logger = logging.getLogger(__name__)
 
 
-def file_health(table: HourFolders, max_file_bytes: int = MAX_FILE_BYTES) -> DataFrame:
+def file_health(files: DataFrame, max_file_bytes: int = MAX_FILE_BYTES) -> DataFrame:
     """Per hour its files, their bytes, the largest one, and whether it needs compaction.
 
     Compaction aims at files of half the cap. An hour needs it if it would fit in one such file, if
@@ -30,8 +30,7 @@ def file_health(table: HourFolders, max_file_bytes: int = MAX_FILE_BYTES) -> Dat
     target = max_file_bytes // 2
     fragmented = f"files > 1 AND (bytes < {target:d} OR bytes / files < {target // 4:d})"
     return (
-        table.files()
-        .groupBy(HOUR)
+        files.groupBy(HOUR)
         .agg(
             F.count("*").alias("files"),
             F.sum("bytes").alias("bytes"),
@@ -51,13 +50,15 @@ def compact(
     Keep to hours that no other job is writing, and after a stop run it again before any such job.
     """
     finish_stopped_swaps(table)
-    before = materialize(file_health(table, max_file_bytes).where(hours.condition()), "file-health")
+    before = materialize(file_health(table.files(hours), max_file_bytes), "file-health")
     needy = before.where("needs_compaction")
     for batch in hour_batches(needy):
         sizes = {Hour.of(row): row.bytes for row in needy.where(in_hours(batch)).collect()}
         _compact_hours(table, sizes, max_file_bytes)
-    after = file_health(table).selectExpr(*HOUR, "files AS files_after", "largest_file_bytes")
-    return before.selectExpr(*HOUR, "files AS files_before").join(after, HOUR)
+    after = file_health(table.files(hours))
+    return before.selectExpr(*HOUR, "files AS files_before").join(
+        after.selectExpr(*HOUR, "files AS files_after", "largest_file_bytes"), HOUR
+    )
 
 
 def compaction_report(lake: HourFolders, file_counts: DataFrame) -> DataFrame:
@@ -94,7 +95,7 @@ def _compact_hours(table: HourFolders, sizes: dict[Hour, int], max_file_bytes: i
     schema = spark.read.option("mergeSchema", True).parquet(*map(table.folder, hours)).schema
     rows = HourFolders(spark, table.path, schema).read(hours)
     new = HourFolders(spark, f"{work}/new", schema)
-    dealt = deal_by_hour(rows, sizes, max_file_bytes // 2)
+    dealt = deal_by_hour(rows, sizes, max_file_bytes // 2, fixed_order=True)
     written = new.replace_capped(dealt, hours, max_file_bytes)
     expected = {Hour.of(row): row["count"] for row in rows.groupBy(HOUR).count().collect()}
     if written != expected:

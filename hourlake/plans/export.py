@@ -28,12 +28,12 @@ from hourlake.operators.job_log import (
     held_by,
     is_claimable,
 )
+from hourlake.operators.partitioning import cluster_by_hour
 from hourlake.operators.totals import with_lake_totals
 from hourlake.operators.transform import MissingFieldsError, pack_staged, pack_typed
 from hourlake.plans.isolation import try_hours
 from hourlake.plans.job_log import QUERY_RUN, QUERY_TIME
 from hourlake.scratch import work_folder
-from hourlake.session import tasks_balanced_by_bytes
 from hourlake.sources.files import require_apart
 from hourlake.sources.hour_folders import MAX_FILE_BYTES, HourFolders, Lake, with_folder_names
 from hourlake.sources.job_log import JobLog
@@ -192,8 +192,8 @@ class ExportRun:
         return try_hours([hour for hour in hours if hour in wanted.hours], copy)
 
     def _publish(self, hours: Sequence[Hour]) -> None:
-        with tasks_balanced_by_bytes(self.spark):
-            self.lake.replace(self.lake.typed(self.stage.read(hours)))
+        staged = cluster_by_hour(self.stage.read(hours), fixed_order=True)
+        self.lake.replace(self.lake.typed(staged))
 
 
 def fresh_locations(spark: SparkSession, data_dir: str) -> Locations:

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from hourlake.fields import HOUR, SLICE, Kind, fields_of, variant_fields
 from hourlake.functions.text import is_present
-from hourlake.operators.hours import Hour, in_hours
+from hourlake.operators.hours import Hour
 from hourlake.operators.partitioning import use_all_cores
 from hourlake.operators.transform import lake_layout, pack_typed, select_typed, stage_layout
 from hourlake.plans.isolation import describe
 from hourlake.scratch import work_folder
 from hourlake.sources.files import require_apart
-from hourlake.sources.hour_folders import with_log_names
+from hourlake.sources.stage import read_staged
 from hourlake.sources.tables import read_table, table_path
 
 logger = logging.getLogger(__name__)
@@ -39,8 +39,8 @@ def run_trial(
     require_apart(spark, staged_path=staged_path, test_path=test_path)
     target = f"{test_path}/{hour.folder if hour else 'all_hours'}"
     try:
-        staged = with_log_names(spark.read.parquet(staged_path))
-        staged = staged.where(in_hours([hour])).drop(*SLICE) if hour else use_all_cores(staged)
+        staged = read_staged(spark, staged_path, hour)
+        staged = staged.drop(*SLICE) if hour else use_all_cores(staged)
         staged.createOrReplaceTempView(STAGED_VIEW)
         typed = lake_layout(staged, [key for key in SLICE if key in staged.columns], variant)
         typed.write.mode("overwrite").parquet(target)

@@ -1,8 +1,5 @@
 """Spark settings that suit these jobs. Results do not depend on any of them."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import SparkSession
 
 # Applied only where neither spark-submit nor spark-defaults.conf says otherwise.
@@ -22,21 +19,3 @@ def get_session(app_name: str = "hourlake") -> SparkSession:
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
-
-
-@contextmanager
-def tasks_balanced_by_bytes(spark: SparkSession) -> Iterator[None]:
-    """For a job that does much work per byte: give its tasks equal bytes rather than equal files.
-
-    Spark adds 4 MiB to each file's size when it fills tasks, so the busy hours of a quiet log end
-    up together in one task. A value that the session has set itself is left alone.
-    """
-    key = "spark.sql.files.openCostInBytes"
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, "64k")
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)

@@ -124,9 +124,13 @@ def require_apart(spark: SparkSession, **places: str | None) -> None:
 
 
 def read_folders(
-    spark: SparkSession, schema: T.StructType, folders: list[str], **options: str
+    spark: SparkSession,
+    schema: T.StructType,
+    folders: list[str],
+    file_format: str = "parquet",
+    **options: str,
 ) -> DataFrame:
-    """The Parquet files below ``folders``; no folders give no rows."""
+    """The files below ``folders``; no folders give no rows."""
     if not folders:
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).options(**options).parquet(*folders)
+    return spark.read.load(folders, file_format, schema, **options)

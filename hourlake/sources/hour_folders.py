@@ -1,6 +1,7 @@
 """Parquet tables in plain ``date=/hour=`` folders: the lake and the side tables beside it."""
 
 from collections.abc import Sequence
+from datetime import date
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourlake.fields import FIELD_NAMES, HOUR, LAKE_TYPES, Kind, lake_schema
-from hourlake.operators.hours import Hour, in_hours
+from hourlake.operators.hours import ALL_HOURS, Hour, HourRange, Hours, in_hours
 from hourlake.operators.transform import lake_layout
 from hourlake.sources.files import FileSystem, read_folders
 
@@ -41,24 +42,16 @@ class HourFolders:
     def folder(self, hour: Hour) -> str:
         return f"{self.path}/{hour.folder}"
 
-    def read(self, hours: Sequence[Hour] | None = None) -> DataFrame:
-        """The whole table, or ``hours`` without listing any other folder."""
-        schema = T.StructType([*self.schema, *self.folder_columns])
-        rows = read_folders(self.spark, schema, self._existing_folders(hours), basePath=self.path)
-        return with_log_names(rows)
+    def read(self, hours: Hours = ALL_HOURS) -> DataFrame:
+        """The rows of ``hours``. The folders of other days are not even listed."""
+        return self._load(self.schema, hours, "parquet")
 
-    def files(self) -> DataFrame:
+    def files(self, hours: Hours = ALL_HOURS) -> DataFrame:
         """One row per data file, with its hour, ``path`` and ``bytes``. No file is opened."""
         listing = T.StructType.fromDDL(
             "path string, modificationTime timestamp, length bigint, content binary"
         )
-        schema = T.StructType([*listing, *self.folder_columns])
-        if self.fs.first_name(self.path):
-            files = self.spark.read.format("binaryFile").schema(schema).load(self.path)
-        else:
-            files = read_folders(self.spark, schema, [])
-        keys = [column.name for column in self.folder_columns]
-        return with_log_names(files.selectExpr(*keys, "path", "length AS bytes"))
+        return self._load(listing, hours, "binaryFile").selectExpr(*HOUR, "path", "length AS bytes")
 
     def replace(self, rows: DataFrame, hours: Sequence[Hour] = (), rows_per_file: int = 0) -> None:
         """Replace each hour that occurs in ``rows``, and empty those of ``hours`` that do not.
@@ -118,11 +111,22 @@ class HourFolders:
         writer = with_folder_names(rows).write.options(**self.write_options)
         return writer.mode("overwrite").partitionBy(*keys)
 
-    def _existing_folders(self, hours: Sequence[Hour] | None) -> list[str]:
-        if not self.fs.exists(self.path):
+    def _load(self, stored: T.StructType, hours: Hours, file_format: str) -> DataFrame:
+        schema = T.StructType([*stored, *self.folder_columns])
+        folders = self._existing_folders(hours)
+        rows = read_folders(self.spark, schema, folders, file_format, basePath=self.path)
+        rows = with_log_names(rows)
+        return rows.where(hours.condition()) if isinstance(hours, HourRange) else rows
+
+    def _existing_folders(self, hours: Hours) -> list[str]:
+        if not self.fs.first_name(self.path):
             return []
-        if hours is None:
+        if hours == ALL_HOURS:
             return [self.path]
+        if isinstance(hours, HourRange):
+            names = [name for name in self.fs.names(self.path) if name.startswith("date=")]
+            days = [date.fromisoformat(name.removeprefix("date=")) for name in names]
+            return [f"{self.path}/date={day}" for day in days if hours.touches(day)]
         return [folder for folder in map(self.folder, hours) if self.fs.exists(folder)]
 
     def _sizes(self, hours: Sequence[Hour]) -> DataFrame:

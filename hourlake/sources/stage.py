@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourlake.fields import stage_schema
-from hourlake.operators.hours import Hour, in_hours
+from hourlake.operators.hours import ALL_HOURS, Hour, Hours, in_hours
 from hourlake.operators.partitioning import cluster_by_hour
 from hourlake.operators.transform import missing_fields, stage_layout
 from hourlake.sources.files import FileSystem, Layout, read_folders
@@ -27,7 +27,7 @@ class SliceFolders(HourFolders):
 
     folder_columns = (*HourFolders.folder_columns, T.StructField("job_run_id", T.StringType()))
 
-    def read(self, hours: Sequence[Hour] | None = None) -> DataFrame:
+    def read(self, hours: Hours = ALL_HOURS) -> DataFrame:
         # Run ids are never null, but an empty one comes back from its folder name as null.
         return super().read(hours).withColumn("job_run_id", F.expr("coalesce(job_run_id, '')"))
 
@@ -47,7 +47,7 @@ class RunStage(SliceFolders):
     def folder(self, hour: Hour) -> str:
         return f"{super().folder(hour)}/job_run_id={self.run_id}"
 
-    def read(self, hours: Sequence[Hour] | None = None) -> DataFrame:
+    def read(self, hours: Hours = ALL_HOURS) -> DataFrame:
         return super().read(hours).where(F.col("job_run_id") == self.run_id)
 
     def unload(
@@ -67,6 +67,22 @@ class RunStage(SliceFolders):
         return missing_fields(self.fs.parquet_layout(self.folder(hour)).columns)
 
 
+def read_staged(spark: SparkSession, path: str, hour: Hour | None = None) -> DataFrame:
+    """Staged rows in the layout of their files, from folders by hour or from a plain table.
+
+    If ``hour`` has a folder, no other is listed or has a say in the layout.
+    """
+    has_folder = hour is not None and FileSystem(spark, path).exists(f"{path}/{hour.folder}")
+    reader = spark.read.option("basePath", path) if has_folder else spark.read
+    source = f"{path}/{hour.folder}" if has_folder else path
+    rows = reader.parquet(source)
+    if dict(rows.dtypes).get("job_run_id", "string") != "string":
+        # Spark has taken run ids like 007 in folder names for numbers.
+        rows = reader.schema(rows.withColumn("job_run_id", F.lit("")).schema).parquet(source)
+    rows = with_log_names(rows)
+    return rows if hour is None else rows.where(in_hours([hour]))
+
+
 def read_by_layout(stage_path: str, slices: DataFrame) -> list[DataFrame]:
     """Those of one batch of ``slices`` that are on the stage, as one DataFrame per layout."""
     spark = slices.sparkSession
@@ -80,7 +96,9 @@ def read_by_layout(stage_path: str, slices: DataFrame) -> list[DataFrame]:
                 folders[fs.parquet_layout(folder)].append(folder)
 
     def read(layout: Layout) -> DataFrame:
-        stored = [c for c in spark.read.parquet(folders[layout][0]).schema if c.name in layout.columns]
+        # Spark believes a writer's note in the footer, which may name columns that are not there.
+        noted = spark.read.parquet(folders[layout][0]).schema
+        stored = [column for column in noted if column.name in layout.columns]
         schema = T.StructType([*stored, *SliceFolders.folder_columns])
         return with_log_names(read_folders(spark, schema, folders[layout], basePath=stage_path))
 

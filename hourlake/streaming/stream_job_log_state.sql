@@ -1,5 +1,6 @@
 SELECT data_date, data_hour,
-       count(*) FILTER (coalesce(status, '') NOT IN ('Started', 'Running', 'Done')) AS waiting_loads,
+       count(*) FILTER (coalesce(status, '') NOT IN ('Started', 'Running', 'Done'))
+           AS waiting_loads,
        count(*) FILTER (status = 'Started') AS started_loads,
        count(*) FILTER (status = 'Running') AS running_loads,
        count(*) FILTER (status = 'Done') AS done_loads,

@@ -4,7 +4,8 @@ WITH requests AS (
                + INTERVAL 30 MINUTE AS after_pause
     FROM typed_log WHERE userid <> '' AND request_time IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY userid ORDER BY request_time) AS visit
+    SELECT *,
+           count(*) FILTER (after_pause) OVER (PARTITION BY userid ORDER BY request_time) AS visit
     FROM requests
 )
 SELECT userid, min(request_time) AS first_time, max(request_time) AS last_time,

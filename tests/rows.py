@@ -97,7 +97,8 @@ def add_file(folder, rows, schema=AD_LOG):
     """Add one Parquet file to ``folder`` and return the folder's path."""
     folder = Path(folder)
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(to_arrow(rows, schema), folder / f"part-{len(data_files(folder)):04d}.parquet")
+    pq.write_table(to_arrow(rows, schema), folder / "_unfinished")
+    (folder / "_unfinished").rename(folder / f"part-{len(data_files(folder)):04d}.parquet")
     return str(folder)
 
 

@@ -37,8 +37,8 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     for a, b in edges:
         groups.update(dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b]))
 
-    found = defaultdict(list)
-    for node, component in connected_components(table(spark, edges, "a string, b string")).collect():
+    graph, found = table(spark, edges, "a string, b string"), defaultdict(list)
+    for node, component in connected_components(graph).collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, set(groups.values())))
 

@@ -26,7 +26,8 @@ CASES = {
         "2147483647.9": 2**31 - 1,
         "-2147483648": -(2**31),
         "0" * 50 + "1": 1,
-        **dict.fromkeys(["2147483648", "", " ", "-", ".5", "1e3", "1.2.3", "1 2", "\t7", "7\n", "٧"]),
+        **dict.fromkeys(["2147483648", "", " ", "-", ".5", "1e3", "1.2.3", "1 2"]),
+        **dict.fromkeys(["\t7", "7\n", "٧"]),
     },
     Kind.BIGINT: {
         "9007199254740993": 2**53 + 1,
@@ -53,7 +54,8 @@ CASES = {
         '[7,true,null,{"x": 1},[2, 3]]': ["7", "true", None, '{"x":1}', "[2,3]"],
         '["a"] and more': ["a"],
         '["a"],["b"]': ["a"],
-        **dict.fromkeys(["", " ", "null", '"a"', "7", '{"a":1}', '["a"', '["a",]', "['a']", "[NaN]"]),
+        **dict.fromkeys(["", " ", "null", '"a"', "7", '{"a":1}']),
+        **dict.fromkeys(['["a"', '["a",]', "['a']", "[NaN]"]),
     },
     Kind.MAP: {
         "{}": {},

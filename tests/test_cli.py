@@ -96,7 +96,8 @@ def test_commands_that_write_tables(spark, run, stored_rows, tmp_path):
     run("targeting-pairs --raw @ad_log.parquet --output @pairs --hours 2024-04-08T01")
     run("sample --raw @ad_log.parquet --output @sample --fraction 1")
     run("query --name export_backlog --data @ --output @backlog")
-    run("merge-events --raw @ad_log.parquet --events @events --set-aside @odd --loaded-since 2024-04-08")
+    outputs = "--events @events --set-aside @eventless"
+    run(f"merge-events --raw @ad_log.parquet {outputs} --loaded-since 2024-04-08")
     assert "hb_crid" in run("migrate --staged @ad_stage_old.parquet --output @migrated")
     written = {"lake": 5, "rejects": 2, "pairs": 3, "sample": 5, "backlog": 2, "migrated": 1}
     assert {name: stored_rows(name) for name in written} == written

@@ -70,7 +70,8 @@ def test_reach_over_a_range_comes_from_small_summaries_stored_day_by_day(spark,
     path = str(tmp_path / "reach")
     for day in (1, 2, 3, 2):
         users = spark.range(day * 100_000, day * 100_000 + 200_000).selectExpr(
-            f"DATE'2024-04-0{day}' data_date", "string(id) userid", "'7' advertiserid", "1 impressions"
+            f"DATE'2024-04-0{day}' data_date",
+            *("string(id) userid", "'7' advertiserid", "1 impressions"),
         )
         store_reach_summaries(users, path)
     overall = advertiser_reach(spark, path, first=date(2024, 4, 2)).where("period = 'all'").first()

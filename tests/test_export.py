@@ -58,7 +58,8 @@ class Site:
         self.job_log.add_loads(frame(self.spark, loads, JOB_LOG))
 
     def run(self, run_id, **settings):
-        return ExportRun(self.spark, self.locations, run_id, ExportSettings(**settings), lambda: NOW)
+        settings = ExportSettings(**settings)
+        return ExportRun(self.spark, self.locations, run_id, settings, clock=lambda: NOW)
 
     def statuses(self):
         return dict(self.job_log.read().select("log_id", "status").collect())
@@ -188,7 +189,7 @@ def test_ten_runs_write_their_own_hours_at_the_same_time(spark, tmp_path, monkey
     site, hours = Site(spark, tmp_path), [Hour(DAY, n) for n in range(10)]
     site.receive(
         [row for hour in hours for row in requests(hour, hour.hour + 1)],
-        *(load(n, hour, status="Started", run=f"r{n}", started=NOW) for n, hour in enumerate(hours)),
+        *(load(n, hour, 100, "Started", f"r{n}", NOW) for n, hour in enumerate(hours)),
     )
     together, write = Barrier(len(hours), timeout=300), Lake.replace
     monkeypatch.setattr(JobLog, "claim", lambda *arguments: True)

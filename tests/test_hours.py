@@ -18,7 +18,7 @@ from hourlake.operators.hours import (
     keep_matching,
     with_hour_values,
 )
-from hourlake.operators.partitioning import cluster_by_hour
+from hourlake.operators.partitioning import cluster_by_hour, deal_by_hour
 from tests.awkward import HOURS
 from tests.compare import assert_same_rows, plan_of, rows_per_hour
 from tests.rows import AD_STAGE, DAY, ONE, TWO, frame, request, staged
@@ -32,7 +32,7 @@ def log(spark):
 def numbered_rows(spark, count, splits, hour):
     """Narrow log rows whose hour is the SQL expression ``hour`` of their number ``id``."""
     return spark.range(0, count, 1, splits).selectExpr(
-        f"DATE'{DAY}' AS data_date", f"int({hour}) AS data_hour", "'k' AS keypart", "id AS timeusec2"
+        f"DATE'{DAY}' data_date", f"int({hour}) data_hour", "'k' keypart", "id timeusec2"
     )
 
 
@@ -47,7 +47,9 @@ def test_ranges_are_read_from_text():
     assert HourRange.parse("..") == ALL_HOURS
 
 
-@pytest.mark.parametrize("text", ["", "2024-04-08", "2024-04-08T24", "2024-04-08T02..2024-04-08T01"])
+@pytest.mark.parametrize(
+    "text", ["", "2024-04-08", "2024-04-08T24", "2024-04-08T02..2024-04-08T01"]
+)
 def test_malformed_ranges_are_refused(text):
     with pytest.raises(ValueError):
         HourRange.parse(text)
@@ -114,6 +116,13 @@ def test_a_hot_hour_is_split_and_small_hours_stay_whole(spark, monkeypatch):
     assert max(Counter(task for task, _ in placed).values()) < 1.5 * 60_000 / 12
 
 
+@pytest.mark.parametrize("fixed_order, splits", [(True, 1), (False, 16)])
+def test_copies_of_one_row_are_spread_evenly(spark, fixed_order, splits):
+    copies = numbered_rows(spark, 8_000, splits, "1").withColumn("timeusec2", F.lit(7))
+    placed = tasks_and_hours(deal_by_hour(copies, {ONE: 8_000}, 2_000, fixed_order))
+    assert Counter(task for task, _ in placed) == dict.fromkeys(range(4), 2_000)
+
+
 def test_more_hours_than_can_be_listed_are_still_clustered(spark, monkeypatch):
     monkeypatch.setattr(partitioning, "MAX_LISTED_HOURS", 10)
     placed = tasks_and_hours(cluster_by_hour(numbered_rows(spark, 2_400, 16, "id % 24")))

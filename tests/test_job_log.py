@@ -95,7 +95,8 @@ def test_changes_can_be_merged_in_pieces_in_any_order_and_twice(spark, awkward_d
     job_log = stored_copy(spark, awkward_dir)
     for start in range(3):
         job_log.merge(frame(spark, changes[start::3], JOB_LOG_CHANGES))
-    assert_same_rows(job_log.read_with_versions().collect(), sql_rows(awkward_dir, "FROM merged_log"))
+    merged_at_once = sql_rows(awkward_dir, "FROM merged_log")
+    assert_same_rows(job_log.read_with_versions().collect(), merged_at_once)
 
 
 def test_a_change_can_move_its_row_to_another_day(spark, log_of):

@@ -3,12 +3,13 @@
 import random
 from collections import defaultdict
 from dataclasses import astuple
+from datetime import date
 
 import pytest
 
 from hourlake.audits.lake import compare_hours, verify_lake
 from hourlake.fields import FIELD_NAMES, lake_schema
-from hourlake.operators.hours import HourRange
+from hourlake.operators.hours import Hour, HourRange
 from hourlake.operators.transform import lake_layout
 from hourlake.plans.events import event_table, lake_event_upsert_query, merge_loads
 from hourlake.plans.publish import backfill, publish_with_rejects, reject_table
@@ -16,7 +17,7 @@ from hourlake.plans.restage import migrate_slices, rebuild_lake
 from hourlake.plans.trial import STAGED_VIEW, TrialError, run_trial
 from hourlake.sources.day_table import DayTable
 from hourlake.sources.hour_folders import Lake
-from hourlake.sources.stage import SliceFolders
+from hourlake.sources.stage import SliceFolders, read_staged
 from hourlake.sources.tables import JOB_LOG, read_table
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, rows_per_hour, sql_file, sql_rows
@@ -52,6 +53,14 @@ def test_a_backfill_replaces_the_hours_of_its_range_only(spark, lake):
     assert rows_per_hour(lake.read()) == {ONE: 1, TWO: 3, THREE: 2}
 
 
+def test_reading_a_range_lists_only_its_days(spark, lake):
+    next_day = Hour(date(2024, 4, 9), 2)
+    backfill(frame(spark, [request(hour) for hour in (ONE, TWO, next_day)]), lake)
+    rows = lake.read(HourRange(TWO, THREE))
+    assert rows_per_hour(rows) == {TWO: 1}
+    assert not any(str(next_day.day) in file for file in rows.inputFiles())
+
+
 def test_publishing_again_replaces_an_hours_rejects(spark, lake, tmp_path):
     rejects = reject_table(spark, tmp_path / "rejects")
     # The junk values are made up.
@@ -113,6 +122,16 @@ def test_a_trial_overwrites_its_hour_with_the_chosen_variant(spark, tmp_path):
     assert spark.read.parquet(f"{target}/{TWO.folder}").count() == 1
 
 
+def test_a_trial_reads_its_hour_from_a_stage_of_mixed_layouts(spark, tmp_path):
+    stage = SliceFolders(spark, tmp_path / "stage", AD_STAGE)
+    stage.replace(frame(spark, [staged(ONE, "007")], AD_STAGE_OLD))
+    stage.replace(frame(spark, [staged(TWO, "007", click="1")], AD_STAGE))
+    assert run_trial(spark, stage.path, str(tmp_path / "trial"), TWO).first().click == 1
+    assert read_staged(spark, stage.path, TWO).first().job_run_id == "007"
+    with pytest.raises(TrialError, match="missing fields: childnetworkcode"):
+        run_trial(spark, stage.path, str(tmp_path / "trial"), ONE)
+
+
 def test_a_trial_that_cannot_run_says_why_and_writes_nothing(spark, tmp_path):
     source, target = add_file(tmp_path / "staged", [staged()], AD_STAGE), tmp_path / "trial"
     with pytest.raises(ValueError, match="variant"):
@@ -132,7 +151,8 @@ def test_comparing_hours_finds_the_smallest_differences(spark):
     cases = [
         ([{"flag": "[]"}], [{}], "different", ["flag"]),
         ([{"flag": '["a, b"]'}], [{"flag": '["a","b"]'}], "different", ["flag"]),
-        ([{"ctmap": '{"k":[null]}', "os": ""}], [{"ctmap": '{"k":[]}'}], "different", ["ctmap", "os"]),
+        ([{"ctmap": '{"k":[null]}'}], [{"ctmap": '{"k":[]}'}], "different", ["ctmap"]),
+        ([{"os": "", "click": "0"}], [{}], "different", ["os", "click"]),
         ([{"os": "a", "pvk": "a"}, {}], [{"os": "a"}, {"pvk": "a"}], "different", []),
         ([{"click": " 1.0"}, {}], [{}, {"click": "1"}], "equal", []),
         ([{}], [{}, {}, {}], "different", None),

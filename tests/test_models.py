@@ -144,7 +144,7 @@ def test_the_floor_policy_finds_the_floor_known_to_be_best(log_of):
     rows += auctions(rng, "new", [0.5] * 20, 4)
     policy = {row.siteid: row for row in floor_price_policy(log_of(rows)).collect()}
     # Such a buyer is best charged half of the top value, which earns a quarter of it.
-    assert {site: row.floor_price for site, row in policy.items()} == {"rich": 2, "poor": 1, "new": 2}
+    assert [policy[site].floor_price for site in ("rich", "poor", "new")] == [2, 1, 2]
     assert policy["rich"].current_floor == 0.5
     assert policy["rich"].expected_rpm == pytest.approx(1, rel=0.1)
     assert policy["rich"].expected_fill_rate == pytest.approx(0.5, abs=0.05)

@@ -37,6 +37,7 @@ def test_reports_stay_in_the_jvm_join_on_keys_and_read_few_columns(spark, awkwar
 
 def test_typing_an_hour_filters_at_the_scan_and_shuffles_nothing(spark, sample_dir):
     plan = plan_of(lake_layout(read_table(spark, sample_dir, "ad_log").where(in_hours([ONE]))))
-    assert re.search(r"PushedFilters.*EqualTo\(data_date,2024-04-08\).*EqualTo\(data_hour,1\)", plan)
+    (pushed,) = re.findall("PushedFilters: (.*)", plan)
+    assert "EqualTo(data_date,2024-04-08)" in pushed and "EqualTo(data_hour,1)" in pushed
     assert "Exchange" not in plan
     assert plan.count("from_json") == 30

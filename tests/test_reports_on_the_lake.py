@@ -30,7 +30,8 @@ REPORTS = [
 
 @pytest.fixture(scope="module")
 def raw_and_lake(spark, awkward_dir, tmp_path_factory):
-    raw, lake = read_table(spark, awkward_dir, "ad_log"), Lake(spark, tmp_path_factory.mktemp("lake"))
+    raw = read_table(spark, awkward_dir, "ad_log")
+    lake = Lake(spark, tmp_path_factory.mktemp("lake"))
     backfill(raw, lake)
     return raw, lake.read()
 

@@ -34,7 +34,7 @@ def deliver(spark, tmp_path):
 
 @pytest.fixture
 def deliver_unsteadily(deliver, monkeypatch):
-    """Deliver rows in three batches. The second is stored, but lost to the checkpoint and redone."""
+    """Deliver rows in three batches. The stream dies after storing the second, and redoes it."""
     register = DataStreamWriter.foreachBatch
 
     def fail_after_batch(writer, handle):
@@ -46,9 +46,10 @@ def deliver_unsteadily(deliver, monkeypatch):
 
     def deliver_unsteadily(start, rows, schema=AD_LOG):
         deliver(start, rows[0::3], schema)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to"):
+        with monkeypatch.context() as patch:
             patch.setattr(DataStreamWriter, "foreachBatch", fail_after_batch)
-            deliver(start, rows[1::3], schema)
+            with pytest.raises(StreamingQueryException, match="made to fail"):
+                deliver(start, rows[1::3], schema)
         deliver(start, rows[2::3], schema)
 
     return deliver_unsteadily
@@ -84,6 +85,18 @@ def test_publishing_finishes_a_batch_that_was_half_moved_in(lake, deliver):
     assert rows_per_hour(lake.read()) == {ONE: 3, TWO: 3, THREE: 4}
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path, lake):
+    folder = add_file(tmp_path / "arrivals", requests(ONE, 1))
+    stream = publish.start_publishing(read_stream(spark, folder, AD_LOG), lake, every="1 second")
+    try:
+        stream.processAllAvailable()
+        add_file(folder, requests(ONE, 2))
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert rows_per_hour(lake.read()) == {ONE: 3}
+
+
 def test_late_routing(spark, tmp_path, lake, deliver_unsteadily, assert_as_in_one_batch):
     late = publish.late_table(spark, tmp_path / "late")
     deliver_unsteadily(lambda raw: publish.start_late_routing(raw, lake, late), TABLES["ad_log"])
