@@ -9,6 +9,12 @@ from hourlake.queries import all_queries
 from hourlake.sources.tables import read_source
 
 
+def list_queries(spark: SparkSession) -> None:
+    """List the ready-made queries and what each one is for."""
+    for name, function in all_queries().items():
+        print(f"{name:28}{function.__doc__}")
+
+
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
     """Run a ready-made audit, report or job on a folder of tables, which it leaves unchanged."""
     deliver(all_queries()[name](spark, data), output)
@@ -35,4 +41,4 @@ def score(
     deliver(outcomes.predict(rows, wanted, outcomes.load(wanted, model)), output)
 
 
-COMMANDS = (query, train, score)
+COMMANDS = (list_queries, query, train, score)

@@ -29,6 +29,7 @@ def export(
     run_id: str | None = None,
     now: datetime | None = None,
     recover: Sequence[str] = (),
+    recover_all: bool = False,
     min_rows: int = MIN_ROWS,
     batch_hours: int = BATCH_HOURS,
     max_file_bytes: int = MAX_FILE_BYTES,
@@ -45,7 +46,8 @@ def export(
         ExportSettings(min_rows, batch_hours, max_file_bytes, promote, copy),
         clock=lambda: now or utc_now(),
     )
-    report = run.recover(recover) if recover else run.run()
+    stopped_runs = None if recover_all else recover
+    report = run.recover(stopped_runs) if recover or recover_all else run.run()
     print_report(report)
     return bool(report.failed)
 

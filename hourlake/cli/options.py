@@ -53,6 +53,7 @@ OPTIONS = {
         "metavar": "ID",
         "help": "first release what these runs still hold; they must have ended",
     },
+    "recover_all": {"action": "store_true", "help": "the same for every run; none may be alive"},
     "promote": {"nargs": "+", "metavar": "KEY", "help": "targeting keys that get their own column"},
     "variant": {"choices": ["orig", "str"], "help": "parse the targeting map, or keep its text"},
     "min_rows": _number("a load is exported only if it reports more rows than this"),
@@ -67,5 +68,5 @@ OPTIONS = {
     },
     "outcome": {"choices": list(OUTCOMES), "help": "what the model predicts"},
     "sql": {"metavar": "QUERY", "help": "a query in which {job_log} stands for the log"},
-    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see list-queries"},
 }

@@ -16,9 +16,9 @@ from hourlake.functions.measures import total_revenue
 from hourlake.functions.text import is_present, non_empty
 from hourlake.functions.times import partition_day
 from hourlake.operators.transform import select_typed
-from hourlake.scratch import work_folder
+from hourlake.scratch import store, temporary_folder, work_folder
 from hourlake.sources.batch_folders import BatchFolders
-from hourlake.sources.day_table import DayTable
+from hourlake.sources.day_table import DayTable, distinct_days
 from hourlake.sources.tables import stream_table
 from hourlake.streaming.batches import start_batches
 
@@ -82,32 +82,51 @@ def start_visits(raw: DataFrame, visits: DayTable, every: str | None = None) ->
     activity = BatchFolders(visits.spark, f"{visits.path}/activity", _ACTIVITY, F.col("first_time"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        # A visit that ended before this day is more than a pause away from every new row.
-        since = batch.agg(F.min(partition_day(F.expr(f"`time` - {_PAUSE}")))).first()[0]
-        if since is None:
-            return
         activity.append(activity_of(batch), batch_id)
         if not visits.exists():
             visits.update(lambda _: visits_of(activity.read()), batch_id=batch_id)
             return
-        users = batch.select("userid").distinct()
-        days = {since, *(day for day in visits.days() if day >= since)}
-        visits.update(lambda stored: _revise(stored, users, activity, since), days, batch_id)
+        nearby = batch.selectExpr(f"explode(array(`time` - {_PAUSE}, `time` + {_PAUSE})) AS moment")
+        if days := distinct_days(nearby, F.col("moment")):
+            # Stored, because Spark splits a busy user's share of a join only between plain tables.
+            with temporary_folder(visits.spark, "visitors") as folder:
+                users = store(batch.select("userid").distinct(), f"{folder}/users")
+                _revise(visits, activity, users, days, batch_id)
 
     rows = select_typed(raw, *INPUT_COLUMNS).where(is_present("userid") & F.col("time").isNotNull())
     return start_batches(rows, add, visits.path, "visits", every)
 
 
-def _revise(stored: DataFrame, users: DataFrame, activity: BatchFolders, since: date) -> DataFrame:
-    """The visits that end from the day ``since`` on, with those of ``users`` worked out anew."""
-    beginnings = stored.groupBy("userid").agg(F.min("first_time").alias("began"))
-    needed = users.join(beginnings, "userid", "left").toDF("revised_user", "began")
-    earliest = needed.dropna().agg(F.min(partition_day(F.col("began")))).first()[0] or since
-    rows = activity.read({day for day in activity.days() if day >= min(earliest, since)})
-    recent = partition_day(F.col("first_time")) >= since
-    belongs = F.expr("userid = revised_user") & (recent | F.expr("first_time >= began"))
-    revised = visits_of(rows.join(needed, belongs, "left_semi"))
-    return stored.join(users, "userid", "left_anti").unionByName(revised)
+def _revise(
+    visits: DayTable, activity: BatchFolders, users: DataFrame, days: list[date], batch_id: int
+) -> None:
+    """Work out anew the visits that ``users`` made on ``days``.
+
+    Other days are redone only as far as those visits reach into them, so one very old row does not
+    cause the whole history to be rewritten.
+    """
+    own_days = F.sequence(partition_day(F.col("first_time")), partition_day(F.col("last_time")))
+    is_near = F.exists(own_days, lambda day: day.isin(days))
+    overhangs = (
+        visits.read(since=min(days))
+        .where(is_near)
+        .select("userid", F.explode(own_days).alias("day"), "first_time", "last_time")
+        .where(~F.col("day").isin(days))
+        .join(users, "userid", "left_semi")
+        .toDF("visitor", "day", "began", "ended")
+    )
+    other_days = distinct_days(overhangs, F.col("day"))
+    in_overhang = (partition_day(F.col("first_time")) == F.col("day")) & F.expr(
+        "userid = visitor AND first_time BETWEEN began AND ended"
+    )
+    overhanging = activity.read(other_days).join(overhangs, in_overhang, "left_semi")
+    reopened = activity.read(days).join(users, "userid", "left_semi").unionByName(overhanging)
+
+    def revised(stored: DataFrame) -> DataFrame:
+        others = stored.where(is_near).join(users, "userid", "left_anti")
+        return stored.where(~is_near).unionByName(others).unionByName(visits_of(reopened))
+
+    visits.update(revised, [*days, *other_days], batch_id)
 
 
 def stream_user_visits_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from hourlake.cli import COMMANDS, main
 from hourlake.plans.events import event_table
+from hourlake.queries import all_queries
 from hourlake.sources.hour_folders import Lake
 from hourlake.streaming.job_log import board_table
 from hourlake.streaming.redeliveries import passed_rows_table
@@ -59,7 +60,18 @@ def stored_rows(spark, tmp_path):
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         main([command.__name__.replace("_", "-"), "--help"])
-    assert "PATH" in capsys.readouterr().out
+    assert command.__doc__[:40] in capsys.readouterr().out
+
+
+def test_every_query_is_listed_with_its_purpose(run):
+    lines = run("list-queries").splitlines()
+    assert [line.split()[0] for line in lines] == list(all_queries())
+    assert all(line.endswith(".") for line in lines)
+
+
+def test_recovery_from_all_runs(run):
+    run("add-loads --job-log @log --loads @job_log.parquet")
+    assert len(json.loads(run(f"{EXPORT} --recover-all"))["published"]) == 2
 
 
 def test_export_recover_verify_and_requeue(run, tmp_path):

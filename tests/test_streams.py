@@ -1,5 +1,6 @@
 """Order of arrival, batch boundaries and restarts do not change what a stream stores."""
 
+import random
 from datetime import datetime, timedelta
 
 import pytest
@@ -16,7 +17,18 @@ from hourlake.streaming import job_log, publish, redeliveries, site_totals, visi
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, rows_per_hour, sql_file, sql_rows
 from tests.faults import failing
-from tests.rows import ONE, THREE, TWO, add_file, data_files, load, request, requests, running_load
+from tests.rows import (
+    ONE,
+    THREE,
+    TWO,
+    add_file,
+    data_files,
+    load,
+    request,
+    requests,
+    running_load,
+    write_tables,
+)
 
 TABLES = awkward_tables()
 
@@ -139,6 +151,25 @@ def test_a_late_row_joins_a_visit_of_several_days_to_the_next(spark, tmp_path, d
     assert add(times[144:145])[1:] == [("u", times[0], times[-1], 146, 1, 73.0)]
 
 
+def test_rows_on_far_apart_days_change_only_the_visits_around_them(spark, tmp_path, deliver):
+    table, rng, delivered = visits.visits_table(spark, tmp_path / "visits"), random.Random(0), []
+
+    def add(*midnights):
+        times = [m + timedelta(minutes=rng.randint(-200, 200)) for m in midnights * 30]
+        rows = [request(time=t, userid=rng.choice("uv"), pvk=rng.choice("abc")) for t in times]
+        for half in (True, False):
+            batch = [row for row in rows if (row["time"].hour in (1, 2, 3)) == half]
+            deliver(lambda raw: visits.start_visits(raw, table), batch)
+        delivered.extend(rows)
+        return {file for file in table.read().inputFiles() if "day=2024-02" in file}
+
+    january, february, march = (datetime(2024, month, 15) for month in (1, 2, 3))
+    assert add(january, february, march) == add(january, march) != set()
+    data_dir = write_tables(tmp_path / "all", ad_log=delivered)
+    expected = sql_rows(data_dir, sql_file(visits.stream_user_visits_query).read_text())
+    assert_same_rows(table.read().collect(), expected)
+
+
 def test_progress_board(spark, tmp_path, awkward_dir, deliver_unsteadily, assert_as_in_one_batch):
     log, board = stored_copy(spark, awkward_dir), job_log.board_table(spark, tmp_path / "board")
     deliver_unsteadily(

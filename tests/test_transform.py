@@ -4,10 +4,21 @@ from collections import Counter
 
 import pytest
 
-from hourlake.fields import FIELD_NAMES, FIELDS, HOUR, lake_schema, stage_schema
+from hourlake.fields import (
+    FIELD_NAMES,
+    FIELDS,
+    HOUR,
+    LAKE_TYPES,
+    Kind,
+    fields_of,
+    lake_schema,
+    stage_schema,
+)
+from hourlake.functions.casts import typed_value
 from hourlake.operators.transform import (
     MissingFieldsError,
     add_missing_fields,
+    field_texts,
     lake_layout,
     stage_layout,
 )
@@ -53,6 +64,19 @@ def test_every_route_to_the_lake_gives_the_same_rows(raw):
         assert_same_rows(lake_layout(earlier_form).collect(), direct)
 
 
+def test_on_the_sample_typing_agrees_with_sparks_lenient_casts(spark, large_sample_dir, request):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.ansi.enabled"))
+    raw = read_table(spark, large_sample_dir, "ad_log")
+    for kind in set(Kind) - {Kind.TEXT}:
+        target = LAKE_TYPES[kind].simpleString()
+        is_json = kind in (Kind.LIST, Kind.MAP)
+        plain = f"from_json(raw_text, '{target}')" if is_json else f"CAST(raw_text AS {target})"
+        typed = typed_value("raw_text", LAKE_TYPES[Kind.TEXT], kind)
+        texts = field_texts(raw, [field.name for field in fields_of(kind)]).distinct()
+        assert texts.selectExpr(f"every(string({typed}) <=> string({plain}))").first()[0], kind
+
+
 def test_missing_fields_are_refused_by_name_unless_added(raw):
     narrow = raw.drop("click", "hb_dsp")
     with pytest.raises(MissingFieldsError) as refusal:
