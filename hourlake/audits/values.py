@@ -1,17 +1,21 @@
-"""The quality of the raw log's values: what they hold, what typing loses, and what is repeated."""
+"""The quality of the raw log's values: what they hold, what typing loses, and how that shifts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourlake.fields import FIELD_NAMES, KINDS, PARSED_FIELDS, Kind, fields_of
 from hourlake.functions.casts import is_readable, string_list
-from hourlake.functions.measures import commonest, finite, ratio, total
-from hourlake.functions.text import row_digest
-from hourlake.operators.events import EVENT, is_event
+from hourlake.functions.measures import commonest, ratio, total
+from hourlake.functions.text import is_present
 from hourlake.operators.partitioning import use_all_cores
-from hourlake.operators.transform import field_texts, select_typed
+from hourlake.operators.transform import field_texts
 from hourlake.sources.tables import read_table
 
+_TEXT_NAMES = [name for name in FIELD_NAMES if name != "time"]
+
+# A shift of this many standard errors is not put down to chance.
+_DEVIATIONS = 5
+
 # Distinct values are estimated from this many hash buckets, with a standard error of 1.6%.
 _HASH_BUCKETS = 4_096
 
@@ -85,10 +89,9 @@ def column_profile(raw: DataFrame) -> DataFrame:
     and estimating cardinalities of massive data sets", 2009). Unlike Spark's sketch functions this
     is a plain aggregate that stays in generated code, which matters at a hundred values per row.
     """
-    names = [name for name in FIELD_NAMES if name != "time"]
     digest = F.when(F.col("raw_text").isNotNull(), F.xxhash64("raw_text"))
     buckets = (
-        field_texts(raw, names)
+        field_texts(raw, _TEXT_NAMES)
         .select("field", digest.alias("digest"), F.length("raw_text").alias("chars"))
         .groupBy("field", F.pmod("digest", F.lit(_HASH_BUCKETS)))
         .agg(
@@ -107,7 +110,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
         F.max("max_chars").alias("max_chars"),
         F.round(_HASH_BUCKETS * filled / points).cast("bigint").alias("distinct_values"),
     )
-    return for_every_field(profile, names, ["null_values", "empty_values", "distinct_values"])
+    return for_every_field(profile, _TEXT_NAMES, ["null_values", "empty_values", "distinct_values"])
 
 
 def for_every_field(by_field: DataFrame, names: list[str], counts: list[str]) -> DataFrame:
@@ -116,21 +119,25 @@ def for_every_field(by_field: DataFrame, names: list[str], counts: list[str]) ->
     return fields.join(by_field, "field", "left").fillna(0, counts)
 
 
-def repeated_event_audit(raw: DataFrame) -> DataFrame:
-    """The events that were loaded more than once. More than one version means a revision."""
-    events = raw.where(is_event()).withColumn("digest", row_digest(FIELD_NAMES))
-    return (
-        select_typed(events, *EVENT, "digest", "loaded_at", "revenue")
-        .groupBy(EVENT)
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct("digest").alias("versions"),
-            F.min("loaded_at").alias("first_loaded_at"),
-            F.max("loaded_at").alias("last_loaded_at"),
-            F.min(finite("revenue")).alias("min_revenue"),
-            F.max(finite("revenue")).alias("max_revenue"),
-        )
-        .where("copies > 1")
+def field_drift(raw: DataFrame, min_shift: float = 0.05) -> DataFrame:
+    """Per day and text field, the share of rows that have a value, against the week before.
+
+    A field has ``drifted`` if its share moved by more than ``min_shift`` and by more than chance
+    explains. That catches a field that upstream stops sending, which typing sees no fault in.
+    """
+    week_before = Window.partitionBy("field").orderBy(F.unix_date("data_date")).rangeBetween(-7, -1)
+    days = (
+        field_texts(raw, _TEXT_NAMES, keep=["data_date"])
+        .groupBy("data_date", "field")
+        .agg(F.count("*").alias("n"), F.count_if(is_present("raw_text")).alias("filled"))
+        .withColumns({f"past_{name}": F.sum(name).over(week_before) for name in ("n", "filled")})
+    )
+    share, usual = F.expr("filled / n"), F.expr("past_filled / past_n")
+    pooled = F.expr("(filled + past_filled) / (n + past_n)")
+    chance = _DEVIATIONS * F.sqrt(pooled * (1 - pooled) * F.expr("1 / n + 1 / past_n"))
+    return days.select(
+        *("data_date", "field", share.alias("filled_share"), usual.alias("usual_share")),
+        (F.abs(share - usual) > F.greatest(F.lit(min_shift), chance)).alias("drifted"),
     )
 
 
@@ -149,6 +156,6 @@ def approx_column_profile_query(spark: SparkSession, data_dir: str) -> DataFrame
     return column_profile(use_all_cores(read_table(spark, data_dir, "ad_log")))
 
 
-def repeated_event_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ad events that were loaded more than once, as copies or as revisions."""
-    return repeated_event_audit(use_all_cores(read_table(spark, data_dir, "ad_log")))
+def field_drift_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and field, whether it is suddenly filled more or less often than before."""
+    return field_drift(use_all_cores(read_table(spark, data_dir, "ad_log")))

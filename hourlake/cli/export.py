@@ -34,6 +34,7 @@ def export(
     batch_hours: int = BATCH_HOURS,
     max_file_bytes: int = MAX_FILE_BYTES,
     promote: Sequence[str] = (),
+    rejects: str | None = None,
     debug_copy: str | None = None,
     debug_hours: HourRange = ALL_HOURS,
 ) -> bool:
@@ -41,7 +42,7 @@ def export(
     copy = DebugCopy(debug_copy, debug_hours) if debug_copy else None
     run = ExportRun(
         spark,
-        Locations(raw, job_log, stage, lake),
+        Locations(raw, job_log, stage, lake, rejects),
         run_id or f"run_{uuid.uuid4().hex}",
         ExportSettings(min_rows, batch_hours, max_file_bytes, promote, copy),
         clock=lambda: now or utc_now(),

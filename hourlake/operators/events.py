@@ -1,9 +1,12 @@
-"""What identifies an ad event."""
+"""What identifies an ad event, and which of its versions counts."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hourlake.fields import HOUR
 from hourlake.functions.casts import whole_number
+from hourlake.functions.measures import finite
+from hourlake.operators.latest import latest_rows
 
 EVENT = ["keypart", "timeusec2"]
 
@@ -12,3 +15,12 @@ def is_event() -> Column:
     """Whether a raw row has a non-empty keypart and a readable timeusec2; never null."""
     micros = whole_number("timeusec2", "bigint")
     return F.expr(f"keypart IS NOT NULL AND keypart <> '' AND {micros} IS NOT NULL")
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """Of typed rows that each name an event, the last loaded one of every event, whole.
+
+    Measures and the hour settle ties, so the choice does not depend on the order of rows.
+    """
+    measures = [finite("revenue"), "click", "viewable", "impressions"]
+    return latest_rows(versions, EVENT, ["loaded_at", *measures, *HOUR, "revenue"])

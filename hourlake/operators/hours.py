@@ -13,7 +13,7 @@ from hourlake.fields import HOUR
 
 # Jobs work on at most this many hours, a month's worth, at a time.
 BATCH_HOURS = 744
-# No plan names more hours than this. Beyond it, hours are matched by a join or a shuffle instead.
+# At most this many hours of a table are collected or broadcast. More go through a shuffle.
 MAX_LISTED_HOURS = 10_000
 
 # SQL for the hour that a row is filed under, counted from the start of 1970.

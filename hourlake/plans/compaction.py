@@ -47,7 +47,8 @@ def compact(
 ) -> DataFrame:
     """Compact the hours in the range that need it; return per hour its files before and after.
 
-    Keep to hours that no other job is writing, and after a stop run it again before any such job.
+    Run one compaction at a time, on hours that no other job is writing. After a stop, run it again
+    before any other writer.
     """
     finish_stopped_swaps(table)
     before = materialize(file_health(table.files(hours), max_file_bytes), "file-health")

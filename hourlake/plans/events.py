@@ -12,10 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourlake.functions.measures import finite
 from hourlake.functions.times import partition_day
-from hourlake.operators.events import EVENT, is_event
-from hourlake.operators.latest import latest_rows
+from hourlake.operators.events import is_event, latest_versions
 from hourlake.operators.transform import select_typed
 from hourlake.scratch import temporary_folder, work_folder
 from hourlake.sources.day_table import DayTable
@@ -65,17 +63,8 @@ def merge_loads(raw: DataFrame, events: DayTable, set_aside_path: str) -> None:
 
 
 def upsert_events(events: DayTable, versions: DataFrame, days: Collection[date]) -> None:
-    """Insert the new events among ``versions``, which lie in ``days``, and update revised ones.
-
-    The last loaded version wins, whole. Its measures and hour settle ties, so the result does not
-    depend on the order of merges.
-    """
-    rank = [
-        "loaded_at",
-        finite("revenue"),
-        *("click", "viewable", "impressions", "data_date", "data_hour", "revenue"),
-    ]
-    events.update(lambda stored: latest_rows(stored.unionByName(versions), EVENT, rank), days)
+    """Insert the new events among ``versions``, which lie in ``days``, and update revised ones."""
+    events.update(lambda stored: latest_versions(stored.unionByName(versions)), days)
 
 
 def _event_day() -> Column:

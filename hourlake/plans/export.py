@@ -1,7 +1,7 @@
 """The hourly export: claim due hours, stage their raw rows, type them and publish them.
 
 A run handles its hours in batches, each as two Spark writes: raw to stage, and stage to lake.
-Neither shuffles log rows, unless the raw log has its hours scattered over its files. An hour is
+Neither shuffles log rows, unless they are scattered over the files or piled up in a few. An hour is
 always exported whole and replaces its lake folder, so late loads, retries and restarts all lead to
 the same lake.
 """
@@ -33,6 +33,7 @@ from hourlake.operators.totals import with_lake_totals
 from hourlake.operators.transform import MissingFieldsError, pack_staged, pack_typed
 from hourlake.plans.isolation import try_hours
 from hourlake.plans.job_log import QUERY_RUN, QUERY_TIME
+from hourlake.plans.publish import record_rejects, reject_table
 from hourlake.scratch import work_folder
 from hourlake.sources.files import require_apart
 from hourlake.sources.hour_folders import MAX_FILE_BYTES, HourFolders, Lake, with_folder_names
@@ -45,12 +46,16 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Locations:
-    """Where a run reads and writes. ``raw`` is a Parquet path or ``table:NAME``."""
+    """Where a run reads and writes. ``raw`` is a Parquet path or ``table:NAME``.
+
+    With ``rejects``, the values that typing turns into null are kept in a table there.
+    """
 
     raw: str
     job_log: str
     stage: str
     lake: str
+    rejects: str | None = None
 
     @classmethod
     def below(cls, folder: str, raw: str) -> "Locations":
@@ -108,6 +113,7 @@ class ExportRun:
             job_log=locations.job_log,
             stage=locations.stage,
             lake=locations.lake,
+            rejects=locations.rejects,
             debug_copy=settings.debug_copy and settings.debug_copy.path,
         )
         self.spark = spark
@@ -192,8 +198,10 @@ class ExportRun:
         return try_hours([hour for hour in hours if hour in wanted.hours], copy)
 
     def _publish(self, hours: Sequence[Hour]) -> None:
-        staged = cluster_by_hour(self.stage.read(hours), fixed_order=True)
-        self.lake.replace(self.lake.typed(staged))
+        staged = self.stage.read(hours)
+        if self.locations.rejects:
+            record_rejects(staged, reject_table(self.spark, self.locations.rejects), hours)
+        self.lake.replace(self.lake.typed(cluster_by_hour(staged, fixed_order=True)))
 
 
 def fresh_locations(spark: SparkSession, data_dir: str) -> Locations:

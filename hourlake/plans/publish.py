@@ -4,13 +4,15 @@ These jobs hold no claim, so they should not run on hours that an export is work
 have to be shuffled, that happens while they are compact text; the tasks that write them type them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourlake.fields import HOUR, PARSED_FIELDS
 from hourlake.functions.casts import is_readable
-from hourlake.operators.hours import ALL_HOURS, HourRange, hour_batches, in_hours
+from hourlake.operators.hours import ALL_HOURS, Hour, HourRange, hour_batches, in_hours
 from hourlake.operators.partitioning import cluster_by_hour, shuffle_by_hour, use_all_cores
 from hourlake.operators.totals import hour_totals
 from hourlake.operators.transform import select_typed
@@ -54,18 +56,22 @@ def reject_table(spark: SparkSession, path: str) -> HourFolders:
     return HourFolders(spark, path, REJECTS)
 
 
+def record_rejects(rows: DataFrame, rejects: HourFolders, hours: Sequence[Hour]) -> None:
+    """Replace the rejects of ``hours`` by those in their raw or staged ``rows``, even by none.
+
+    Do this before publishing the rows, so that no value is gone from the lake without a record.
+    """
+    rejects.replace(shuffle_by_hour(rejected_values(use_all_cores(rows))), hours)
+
+
 def publish_with_rejects(
     raw: DataFrame, lake: Lake, rejects: HourFolders, hours: HourRange = ALL_HOURS
 ) -> None:
-    """Publish the range, and keep what typing loses in the table ``rejects``.
-
-    An hour's rejects are written first, so no value is ever gone from the lake without a record.
-    An hour that no longer has any loses its earlier ones.
-    """
+    """Publish the range, and keep what typing loses in the table ``rejects``."""
     require_apart(raw.sparkSession, lake=lake.path, rejects=rejects.path)
     for batch in hour_batches(raw.where(hours.condition())):
         rows = raw.where(in_hours(batch))
-        rejects.replace(shuffle_by_hour(rejected_values(use_all_cores(rows))), batch)
+        record_rejects(rows, rejects, batch)
         backfill(rows, lake)
 
 

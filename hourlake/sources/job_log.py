@@ -13,6 +13,7 @@ from hourlake.operators import job_log as rules
 from hourlake.operators.hours import Hour, first_hours, in_hours
 from hourlake.operators.job_log import MIN_ROWS, RUNNING, STARTED, has_status, held_by
 from hourlake.operators.latest import latest_rows
+from hourlake.scratch import store, temporary_folder
 from hourlake.sources.day_table import DayTable
 from hourlake.sources.tables import JOB_LOG
 
@@ -60,21 +61,15 @@ class JobLog:
         return self
 
     def merge(self, changes: DataFrame) -> None:
-        """Insert or update whole rows. Only a greater ``version`` replaces a stored row."""
-        arriving = _as_stored(changes)
+        """Insert or update whole rows. Only a greater ``version`` replaces a stored row.
 
-        def touched_days(log: DataFrame) -> list[date]:
-            # A change may move its row to another day, which touches both.
-            earlier = log.join(arriving.select("log_id").distinct(), "log_id", "left_semi")
-            return self.table.days_of(earlier.unionByName(arriving))
-
-        def merged(log: DataFrame) -> DataFrame:
-            versions = log.withColumn("stored", F.lit(True)).unionByName(
-                arriving.withColumn("stored", F.lit(False))
-            )
-            return latest_rows(versions, key=["log_id"], rank=["version", "stored"])
-
-        self.table.update(merged, touched_days)
+        Changes that the log has already are dropped first, so they cause no day to be rewritten.
+        """
+        newest = latest_rows(_as_stored(changes), key=["log_id"], rank=["version"])
+        known = self.table.read().selectExpr("log_id AS known_id", "version AS known_version")
+        is_known = F.expr("log_id = known_id AND version <= known_version")
+        with temporary_folder(self.spark, "job-log-changes") as folder:
+            self._apply(store(newest.join(known, is_known, "left_anti"), f"{folder}/news"))
 
     def claim(self, run_id: str, now: datetime, min_rows: int = MIN_ROWS) -> bool:
         """Claim all claimable rows at once; False if there were none."""
@@ -135,6 +130,20 @@ class JobLog:
         step = partial(rules.requeue, hours=hours, min_rows=min_rows)
         self.table.update(step, self.table.days_of(hours))
 
+    def _apply(self, news: DataFrame) -> None:
+        def touched_days(log: DataFrame) -> list[date]:
+            # A change may move its row to another day, which touches both.
+            return self.table.days_of(log.join(news, "log_id", "left_semi").unionByName(news))
+
+        def merged(log: DataFrame) -> DataFrame:
+            # Another writer may have stored the same version meanwhile, and then claimed the row.
+            versions = log.withColumn("stored", F.lit(True)).unionByName(
+                news.withColumn("stored", F.lit(False))
+            )
+            return latest_rows(versions, key=["log_id"], rank=["version", "stored"])
+
+        self.table.update(merged, touched_days)
+
     def _update(self, step: Callable[[DataFrame], DataFrame], concerned: Column) -> bool:
         """Apply ``step`` to the days that have a ``concerned`` row. Other days are not written."""
         return self.table.update(step, lambda log: self.table.days_of(log.where(concerned)))

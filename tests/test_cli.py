@@ -69,9 +69,10 @@ def test_every_query_is_listed_with_its_purpose(run):
     assert all(line.endswith(".") for line in lines)
 
 
-def test_recovery_from_all_runs(run):
+def test_recovery_from_all_runs_while_keeping_rejects(run, stored_rows):
     run("add-loads --job-log @log --loads @job_log.parquet")
-    assert len(json.loads(run(f"{EXPORT} --recover-all"))["published"]) == 2
+    assert len(json.loads(run(f"{EXPORT} --recover-all --rejects @rejects"))["published"]) == 2
+    assert stored_rows("rejects") == 2
 
 
 def test_export_recover_verify_and_requeue(run, tmp_path):

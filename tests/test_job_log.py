@@ -80,6 +80,11 @@ def test_adding_a_known_load_again_keeps_its_state(log_of):
     assert holders(log_of(load(1), load(2))) == {1: ("a", "Started"), 2: (None, None)}
 
 
+def test_known_loads_cause_nothing_to_be_rewritten(log_of):
+    files = log_of(load(1)).read().inputFiles()
+    assert log_of(load(1)).read().inputFiles() == files
+
+
 @pytest.mark.parametrize("step", [JobLog.back_out, lambda job_log: job_log.complete(NOW)])
 def test_repeating_a_step_changes_nothing_more(spark, awkward_dir, step):
     job_log = stored_copy(spark, awkward_dir)

@@ -19,6 +19,7 @@ READ_ONLY = {
 # These are about many fields or all of them.
 WIDE = {
     "approx_column_profile",
+    "field_drift",
     "list_value_counts",
     "repeated_event_audit",
     "stage_source_diff",
