@@ -13,6 +13,7 @@ from hourlake.operators.hours import ALL_HOURS, Hour, HourRange, Hours, in_hours
 from hourlake.operators.transform import lake_layout
 from hourlake.sources.files import FileSystem, read_folders
 
+# The cap on the size of a staged or compacted file.
 MAX_FILE_BYTES = 150 * 1024 * 1024
 
 _FOLDER_NAMES = {"data_date": "date", "data_hour": "hour"}
