@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourlake.functions.casts import real_number
-from hourlake.functions.measures import finite, ratio, total, total_revenue
+from hourlake.functions.measures import ratio, total
 from hourlake.functions.text import is_present, is_true, tidy
-from hourlake.operators.prices import bid_prices
+from hourlake.operators.prices import MAX_PRICE, bid_prices
 from hourlake.operators.transform import select_typed
 from hourlake.scratch import materialize, store, temporary_folder
 from hourlake.sources.tables import read_table
@@ -141,8 +141,9 @@ def _trials(log: DataFrame) -> DataFrame:
         .withColumn("devicecategory", tidy("devicecategory"))
         .withColumn("floor", F.expr(real_number("sellerreserveprice")))
         .where(is_present("siteid") & is_present("adunitname") & is_present("devicecategory"))
-        .where("floor BETWEEN 0 AND 1e6")
+        .where(F.col("floor").between(0, MAX_PRICE))
     )
+    revenue = F.when(1000 * F.abs("revenue") <= MAX_PRICE, F.col("revenue"))
     step = "pow(10, floor(log10(greatest(floor, 0.1))) - 1)"
     level = F.floor(2 * F.log2(F.array_max(bid_prices())))
     return rows.groupBy(
@@ -152,8 +153,8 @@ def _trials(log: DataFrame) -> DataFrame:
     ).agg(
         F.count("*").alias("requests"),
         F.count_if(is_true("isfilledrequest")).alias("fills"),
-        total_revenue(),
-        total(finite("revenue") ** 2).alias("squares"),
+        total(revenue).alias("revenue"),
+        total(revenue**2).alias("squares"),
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hourlake.fields import KINDS, Kind
 from hourlake.functions.text import map_items
 from hourlake.operators.events import EVENT
-from hourlake.operators.prices import paid_rows
+from hourlake.operators.prices import MAX_PRICE, MIN_PRICE, paid_rows
 from hourlake.operators.transform import select_typed
 from hourlake.scratch import store, temporary_folder, work_folder
 from hourlake.sources.tables import read_table
@@ -140,7 +140,8 @@ def _examples(log: DataFrame, outcome: Outcome) -> DataFrame:
         label = F.col(outcome.label).cast("double").alias("label")
         merged = rows.groupBy("tokens", label).agg(weight)
     else:
-        merged = rows.groupBy("tokens").agg(F.avg(F.log(outcome.label)).alias("label"), weight)
+        credible = rows.where(F.col(outcome.label).between(MIN_PRICE, MAX_PRICE))
+        merged = credible.groupBy("tokens").agg(F.avg(F.log(outcome.label)).alias("label"), weight)
     # Half an example each of 0 and 1 keeps the fit defined when the log has one outcome or none.
     prior = log.sparkSession.sql(
         "SELECT array('prior') AS tokens, explode(array(0D, 1D)) AS label, 0.5D AS weight"

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from hourlake.functions.measures import finite, per_thousand
 from hourlake.operators.transform import select_typed
 
+# Prices per thousand outside these bounds are faults in the log, which no model should learn from.
+MIN_PRICE, MAX_PRICE = 1e-6, 1e6
+
 
 def paid_rows(log: DataFrame, *names: str) -> DataFrame:
     """The named fields and the price ``cpm`` of each row with impressions and revenue above 0."""

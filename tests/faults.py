@@ -1,6 +1,8 @@
-"""Make a step of a job fail, or stop the job there as if its process had been killed."""
+"""Make a step of a job fail, stop the job as if it were killed, or lose its executors' work."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Event
 
 import pytest
 
@@ -24,3 +26,28 @@ def failing(owner, method, error=OSError, after=False, when=lambda *arguments: T
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(owner, method, broken)
         yield
+
+
+@contextmanager
+def losing_shuffle_output(spark):
+    """Within the block, all shuffle output is forgotten once during each stage that is seen.
+
+    To Spark that is the same as losing the executors that held it. Yields the stages struck.
+    """
+    context, struck, ended = spark.sparkContext, set(), Event()
+    outputs = context._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    executor = context.getConf().get("spark.executor.id")
+
+    def strike():
+        while not ended.wait(0.005):
+            if fresh := set(context.statusTracker().getActiveStageIds()) - struck:
+                struck.update(fresh)
+                outputs.removeOutputsOnExecutor(executor)
+
+    with ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield struck
+        finally:
+            ended.set()
+        striking.result()

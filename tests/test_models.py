@@ -88,6 +88,17 @@ def test_a_log_without_earlier_days_can_still_be_scored(log_of, tmp_path, name):
     assert 0 < scored.first()[-1] < np.inf
 
 
+def test_absurd_revenues_spoil_neither_the_price_model_nor_the_floor_policy(log_of, tmp_path):
+    placement = {"siteid": "s", "adunitname": "top", "devicecategory": "Phone"}
+    sale = {"impressions": "2000", "sellerreserveprice": "1", **placement}
+    revenues = ["4"] * 500 + ["1e308", "5e-324"]
+    rows = [request(revenue=revenue, **sale) for revenue in revenues]
+    log = log_of([*rows, request(Hour(date(2024, 4, 9), 0), revenue="4", **sale)])
+    scored = outcomes.backtest(log, OUTCOMES["price"], date(2024, 4, 9), str(tmp_path / "model"))
+    assert scored.first().predicted_cpm == pytest.approx(2, rel=0.05)
+    assert floor_price_policy(log).first().expected_rpm == pytest.approx(4_000, rel=0.05)
+
+
 def test_volume_on_a_held_out_day(spark, large_sample_dir):
     forecast = as_table(hourly_volume_forecast_query(spark, large_sample_dir))
     flat_sql = """
