@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hourlake.functions.casts import real_number
 from hourlake.functions.measures import ratio, total
 from hourlake.functions.text import is_present, is_true, tidy
+from hourlake.operators.partitioning import use_all_cores
 from hourlake.operators.prices import MAX_PRICE, bid_prices
 from hourlake.operators.transform import select_typed
 from hourlake.scratch import materialize, store, temporary_folder
@@ -42,7 +43,8 @@ def floor_price_policy(
     with temporary_folder(log.sparkSession, "floor-trials") as folder:
         trials = _with_par(store(_trials(log), f"{folder}/trials"))
         tried = materialize(_sum_by_floor(trials, _PLACEMENT), "floors-tried")
-    assured_rpm = f"round(option.rpm - {_CONFIDENCE} * option.error, 9)"
+    # Single precision lets floors that differ only by rounding tie, and the lower one win.
+    assured_rpm = f"float(option.rpm - {_CONFIDENCE} * option.error)"
     gain = F.expr("best.rpm - used.rpm")
     is_worth_it = gain > min_gain * F.abs("used.rpm")
     is_real = gain > _CONFIDENCE * F.hypot("best.error", "used.error")
@@ -171,4 +173,4 @@ def _with_par(trials: DataFrame) -> DataFrame:
 
 def floor_price_policy_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The floor price that should earn the most, per site, slot and device."""
-    return floor_price_policy(read_table(spark, data_dir, "ad_log"))
+    return floor_price_policy(use_all_cores(read_table(spark, data_dir, "ad_log")))

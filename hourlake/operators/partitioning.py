@@ -13,8 +13,9 @@ from hourlake.operators.hours import HOUR_NUMBER, MAX_LISTED_HOURS, Hour
 # The most and the fewest log rows that a large hour gives to one task. The most make about 50 MiB.
 _MAX_PIECE_ROWS = 350_000
 _MIN_PIECE_ROWS = 2_000
-# A shuffle must cut the number of files by more than this factor to be worth its cost.
+# To be worth its cost, a shuffle must cut the number of files or the largest task by these factors.
 _FILE_SAVING = 3
+_TASK_SAVING = 2.5
 # To use idle cores, the rows of one task are spread over at most this many.
 _MAX_FAN_OUT = 8
 
@@ -39,7 +40,7 @@ def cluster_by_hour(scan: DataFrame, fixed_order: bool = False) -> DataFrame:
     files_if_dealt = sum(math.ceil(rows / piece_rows) for rows in sizes.values())
     largest_if_dealt = max(share, min(piece_rows, max(sizes.values())))
     scattered = tasks.files > _FILE_SAVING * max(files_if_dealt, tasks.number)
-    piled_up = tasks.largest > 2 * largest_if_dealt
+    piled_up = tasks.largest > _TASK_SAVING * largest_if_dealt
     return deal_by_hour(scan, sizes, piece_rows, fixed_order) if scattered or piled_up else scan
 
 

@@ -92,6 +92,7 @@ def finish_stopped_swaps(table: HourFolders) -> None:
 def _compact_hours(table: HourFolders, sizes: dict[Hour, int], max_file_bytes: int) -> None:
     spark, fs, hours = table.spark, table.fs, sorted(sizes)
     work = f"{table.path}/_compaction/{uuid.uuid4().hex}"
+    bytes_before = {hour: fs.total_bytes(table.folder(hour)) for hour in hours}
     # The files' own schema keeps columns that were added to some hours, such as promoted keys.
     schema = spark.read.option("mergeSchema", True).parquet(*map(table.folder, hours)).schema
     rows = HourFolders(spark, table.path, schema).read(hours)
@@ -104,7 +105,7 @@ def _compact_hours(table: HourFolders, sizes: dict[Hour, int], max_file_bytes: i
 
     fs.make_folder(f"{work}/old")
     for hour in written:
-        if fs.total_bytes(table.folder(hour)) != sizes[hour]:
+        if fs.total_bytes(table.folder(hour)) != bytes_before[hour]:
             logger.warning("%s changed during compaction and is left as it is", hour)
             continue
         fs.rename(table.folder(hour), f"{work}/old/{hour}")

@@ -1,6 +1,7 @@
 """Compaction changes files, never rows."""
 
 from hashlib import sha512
+from pathlib import Path
 
 import pytest
 
@@ -34,6 +35,11 @@ def test_small_files_are_merged_and_compact_hours_left_alone(spark, lake):
     assert data_files(lake.folder(THREE)) == untouched
 
 
+def test_a_marker_file_of_another_writer_does_not_hinder_compaction(lake):
+    Path(lake.folder(TWO), "_SUCCESS").write_text("{}")
+    assert file_counts(compact(lake))[TWO] == (2, 1)
+
+
 def test_only_the_range_is_compacted(lake):
     assert file_counts(compact(lake, HourRange(TWO, TWO))) == {TWO: (2, 1)}
     assert len(data_files(lake.folder(ONE))) == 3

@@ -116,6 +116,13 @@ def test_a_hot_hour_is_split_and_small_hours_stay_whole(spark, monkeypatch):
     assert max(Counter(task for task, _ in placed).values()) < 1.5 * 60_000 / 12
 
 
+def test_a_split_that_holds_a_third_of_the_rows_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "_cores", lambda rows: 8)
+    rows = numbered_rows(spark, 12_000, 1, "0").union(numbered_rows(spark, 24_000, 8, "1"))
+    placed = tasks_and_hours(cluster_by_hour(rows))
+    assert max(Counter(task for task, _ in placed).values()) <= 36_000 / 8
+
+
 @pytest.mark.parametrize("fixed_order, splits", [(True, 1), (False, 16)])
 def test_copies_of_one_row_are_spread_evenly(spark, fixed_order, splits):
     copies = numbered_rows(spark, 8_000, splits, "1").withColumn("timeusec2", F.lit(7))
