@@ -10,8 +10,8 @@ stops a passage from growing. Of overlapping matches the one with the most evide
 is shuffled, and the templates travel with the tasks.
 
 Odd input: null, empty and one-word texts have no matches. Every input row has a result row,
-repeats and null ids included. Of equally good matches, the earlier and then the lower licence id
-wins. A template of fewer than two words never matches.
+repeats and null ids included. Of equally good matches the earlier wins, then the lower licence id,
+then the longer. A template of fewer than two words never matches.
 """
 
 import re
@@ -125,11 +125,10 @@ class _Matcher:
         name, template, longest = compiled
         passage, overlap = set(), 0
         for place in range(start, min(start + longest, len(bigrams))):
-            if (bigram := bigrams[place]) in passage:
-                continue
+            is_new = (bigram := bigrams[place]) not in passage
             passage.add(bigram)
             if bigram in template:
-                overlap += 1
+                overlap += is_new
                 sizes = len(passage) + len(template)
                 if (dice := 2 * overlap / sizes) >= self._threshold:
                     yield _Match(sizes - 3 * overlap, start, name, place + 2, dice)
@@ -139,7 +138,7 @@ class _Matcher:
 
 def _best_apart(matches: list[_Match], words: int) -> list[_Match]:
     taken, kept = bytearray(words), []
-    for match in sorted(matches):
+    for match in sorted(matches, key=lambda match: (*match[:3], -match.end)):
         if taken.find(1, match.start, match.end) < 0:
             taken[match.start : match.end] = b"\x01" * (match.end - match.start)
             kept.append(match)

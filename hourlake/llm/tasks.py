@@ -18,7 +18,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema
 ) -> DataFrame:
     make_importable(rows.sparkSession)
-    return rows.mapInArrow(function, from_arrow_schema(schema))
+    return rows.mapInArrow(function, from_arrow_schema(schema, prefer_timestamp_ntz=True))
 
 
 def map_texts(
