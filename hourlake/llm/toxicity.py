@@ -1,20 +1,20 @@
 """Score documents for toxicity by their nearest labelled examples.
 
 A text's terms are its lower-cased words and their stems. Abuse is a few words in a long text, and
-over all terms two texts would be near for their topic or language. So vectors keep the terms that
-the labels show to be telling, weighted by TF-IDF with document frequencies from the whole corpus.
+over all terms two texts would be near for their topic or language. So vectors tell apart the terms
+that the labels show to be telling, and pool all others into one, which keeps a stray word in a long
+text from looking like abuse. Weights are TF-IDF, with document frequencies from the whole corpus.
 Each document's nearest examples by exact cosine vote, the nearer the louder. A sigmoid fitted to
 the examples' own leave-one-out votes turns the vote into a probability (Platt scaling), and the
 voters and terms are returned as evidence. A score depends on nothing in a row but its text.
 
-Odd input: a null or empty text, like any without telling terms, has no neighbours and gets the
-score of such examples. Every input row has a result row, repeats included. Labels that are null or
-name no document are ignored, and a text labelled both ways counts once, as toxic. Ties between
-neighbours go by a hash of their texts. With no toxic example, every score is 0.
+Odd input: a null or empty text has no neighbours, and the score of a vote of 0. Every input row has
+a result row, repeats included. Labels that are null or name no document are ignored, and a text
+labelled both ways counts once, as toxic. Examples with equal vectors share their seats in a vote;
+other ties go by the order of the terms. With no toxic example, every score is 0.
 """
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cache, partial
@@ -34,15 +34,17 @@ from hourlake.sources.tables import read_table
 THRESHOLD = 0.3
 
 _WORD = re.compile(r"\w+")
-_STEM_LENGTHS = (4, 5)
+_STEM_LENGTHS = (4, 5, 6)
 _PIECE_BYTES = 2**21
-# A neighbour at cosine distance d weighs (1 - d) to this power, against a standing vote for "clean".
+# A neighbour at cosine distance d weighs 1 - d to this power, against a standing vote for clean.
 _SHARPNESS, _STANDING_VOTE = 3, 0.25
 
 _COUNTS = pa.struct({"terms": pa.list_(pa.int32()), "counts": pa.list_(pa.int32())})
 _TALLIES = pa.schema({"term": pa.string(), "texts": pa.int64(), "toxic": pa.int64()})
-_VOTES = pa.schema({"vote": pa.float64(), "toxic": pa.bool_()})
-_NEIGHBOUR = pa.struct({"doc_id": pa.int64(), "toxic": pa.bool_(), "cosine": pa.float64()})
+_VOTES = pa.schema({"vote": pa.float64(), "toxic": pa.int64(), "texts": pa.int64()})
+_NEIGHBOUR = pa.struct(
+    {"doc_id": pa.int64(), "texts": pa.int64(), "toxic": pa.int64(), "cosine": pa.float64()}
+)
 _SCORES = pa.schema(
     {
         "key": pa.struct({"doc_id": pa.int64(), "digest": pa.int64()}),
@@ -60,7 +62,7 @@ class Settings:
     Examples are drawn from the labelled documents by hash, until there are ``max_examples`` or
     their vectors have ``max_postings`` entries. Of their terms, at most ``max_terms`` are kept:
     those ``min_lift`` times as common in toxic as in clean examples, with a G statistic of at
-    least ``min_evidence``.
+    least ``min_evidence``, which by default chance reaches once in ten thousand.
     """
 
     neighbours: int = 10
@@ -68,53 +70,59 @@ class Settings:
     max_postings: int = 2_000_000
     max_terms: int = 5_000
     min_lift: float = 10.0
-    min_evidence: float = 15.0
+    min_evidence: float = 15.14
 
 
 @dataclass(frozen=True)
 class _Model:
+    """``voters`` has a row for each indexed vector: an example's id, its texts, the toxic ones."""
+
     vocabulary: list[str]
     idf: np.ndarray
     index: BlockMaxIndex
-    doc_ids: np.ndarray
-    toxic: np.ndarray
-    neighbours: int
+    voters: np.ndarray
+    seats: int
     # The slope and intercept that calibrate a vote.
     sigmoid: tuple[float, float] = (0.0, -np.inf)
 
-    def nearest(self, terms, counts, leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
+    def vote(self, terms, counts, own_number: int = -1, own_label: int = 0) -> tuple[float, list]:
+        """The vote on a vector, from 0 to 1, and its voters. An example may leave itself out."""
         terms = np.array(terms, np.int64)
         weights = _unit_weights(self.idf, np.zeros_like(terms), terms, np.array(counts))
-        examples, cosines = self.index.nearest(terms, weights, self.neighbours + 1)
-        others = np.flatnonzero(examples != leave_out)[: self.neighbours]
-        return examples[others], cosines[others]
-
-    def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
-        weights = cosines**_SHARPNESS
-        return float(weights[self.toxic[examples]].sum() / (weights.sum() + _STANDING_VOTE))
+        numbers, cosines = self.index.nearest(terms, weights, self.seats + 1)
+        voters = self.voters[numbers] - np.outer(numbers == own_number, [0, 1, own_label])
+        _, texts, toxic = voters.T
+        seats = np.diff(np.minimum(np.cumsum(texts), self.seats), prepend=0)
+        voices = seats * cosines**_SHARPNESS
+        vote = voices @ (toxic / np.maximum(texts, 1)) / (voices.sum() + _STANDING_VOTE)
+        seated = zip(voters[seats > 0].tolist(), cosines[seats > 0].tolist())
+        return float(vote), [(*voter, cosine) for voter, cosine in seated]
 
     def judge(self, terms: tuple[int, ...], counts: tuple[int, ...]) -> dict:
-        examples, cosines = self.nearest(terms, counts)
-        slope, intercept = self.sigmoid
-        voters = self.doc_ids[examples].tolist(), self.toxic[examples].tolist(), cosines.tolist()
+        (vote, neighbours), (slope, intercept) = self.vote(terms, counts), self.sigmoid
         return {
-            "score": float(_logistic(slope * self.vote(examples, cosines) + intercept)),
-            "terms": [self.vocabulary[term] for term in terms],
-            "neighbours": list(zip(*voters)),
+            "score": float(_logistic(slope * vote + intercept)),
+            "terms": [self.vocabulary[term] for term in terms if term < len(self.vocabulary)],
+            "neighbours": neighbours,
         }
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, labels: DataFrame, settings: Settings = Settings()
+) -> DataFrame:
     """Score all ``docs``, some of which ``labels (doc_id, toxic)`` marks with 0 or 1.
 
     Returns ``key``, ``doc_id``, ``score`` (0 to 1), the document's telling ``terms`` and its
-    ``neighbours``, nearest first, each with ``doc_id``, ``toxic`` and ``cosine``.
+    ``neighbours``, nearest first. Each has an example's ``doc_id``, the ``texts`` with the same
+    vector, how many of those are ``toxic``, and the ``cosine``.
     """
     examples = materialize(_draw_examples(docs, labels, settings.max_examples), "examples")
     vocabulary = _telling_terms(examples, settings)
     counted = map_texts(F.expr(TEXT), partial(_count_terms, vocabulary), _COUNTS, _PIECE_BYTES)
     vectors = docs.select(F.expr(KEY).alias("key"), counted.alias("vector"))
-    vectors = materialize(vectors.select("key", "vector.*"), "vectors")
+    # With a single term, the count makes no difference to a vector's direction.
+    counts = "if(size(vector.terms) = 1, array(1), vector.counts) AS counts"
+    vectors = materialize(vectors.selectExpr("key", "vector.terms", counts), "vectors")
 
     model = docs.sparkSession.sparkContext.broadcast(_fit(vectors, examples, vocabulary, settings))
 
@@ -132,7 +140,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Sett
 
 
 def drop_toxic(
-    docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, settings: Settings = Settings()
+    docs: DataFrame,
+    labels: DataFrame,
+    threshold: float = THRESHOLD,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, unchanged, repeats included."""
     toxic = score_toxicity(docs, labels, settings).where(F.col("score") >= threshold)
@@ -186,28 +197,30 @@ def _telling_terms(examples: DataFrame, settings: Settings) -> list[str]:
 def _fit(
     vectors: DataFrame, examples: DataFrame, vocabulary: list[str], settings: Settings
 ) -> _Model:
-    frequencies = np.zeros(len(vocabulary))
+    frequencies = np.zeros(len(vocabulary) + 1)
     for term, texts in vectors.selectExpr("explode(terms)").groupBy("col").count().collect():
         frequencies[term] = texts
     idf = np.log((1 + vectors.count()) / (1 + frequencies)) + 1
 
-    # Numbering the examples by their terms puts like ones in one block, which tightens its bounds.
-    numbered = (
+    # Numbering vectors by their terms puts like ones in one block, which tightens its bounds.
+    numbered = materialize(
         examples.select("key", "toxic")
         .join(vectors, "key")
         .distinct()
         .withColumn("postings", F.sum(F.size("terms")).over(Window.orderBy("key.digest")))
         .where(F.col("postings") <= settings.max_postings)
-        .withColumn("number", F.row_number().over(Window.orderBy("terms", "key.digest")) - 1)
+        .groupBy("terms", "counts")
+        .agg(*map(F.expr, ("min(key.doc_id) doc_id", "count(*) texts", "count_if(toxic) toxic")))
+        .withColumn("number", F.row_number().over(Window.orderBy("terms", "counts")) - 1),
+        "voters",
     )
-    numbered = materialize(numbered.select("number", "key.doc_id", "toxic", *_COUNTS.names), "index")
     table = numbered.toArrow().sort_by("number")
     owners = pc.list_parent_indices(table["terms"]).to_numpy()
     terms, counts = (pc.list_flatten(table[name]).to_numpy() for name in _COUNTS.names)
     index = BlockMaxIndex(owners, terms, _unit_weights(idf, owners, terms, counts))
-    doc_ids, toxic = table["doc_id"].to_numpy(), table["toxic"].to_numpy()
-    model = _Model(vocabulary, idf, index, doc_ids, toxic, settings.neighbours)
-    return replace(model, sigmoid=_calibrate(numbered, model)) if toxic.any() else model
+    voters = np.column_stack([table[name].to_numpy() for name in ("doc_id", "texts", "toxic")])
+    model = _Model(vocabulary, idf, index, voters, settings.neighbours)
+    return replace(model, sigmoid=_calibrate(numbered, model)) if voters[:, 2].any() else model
 
 
 def _calibrate(numbered: DataFrame, model: _Model) -> tuple[float, float]:
@@ -216,31 +229,33 @@ def _calibrate(numbered: DataFrame, model: _Model) -> tuple[float, float]:
     shared = context.broadcast(model)
 
     def vote_without_self(batches: Batches) -> Iterator[pa.RecordBatch]:
-        voters = shared.value
         for batch in batches:
             votes = [
-                voters.vote(*voters.nearest(row["terms"], row["counts"], leave_out=row["number"]))
+                (shared.value.vote(row["terms"], row["counts"], row["number"], label)[0], label, n)
                 for row in batch.to_pylist()
+                for label, n in enumerate([row["texts"] - row["toxic"], row["toxic"]])
+                if n
             ]
-            yield pa.record_batch([votes, batch["toxic"]], _VOTES)
+            yield pa.RecordBatch.from_struct_array(pa.array(votes, pa.struct(_VOTES)))
 
     spread = numbered.repartition(context.defaultParallelism, "number")
     table = map_batches(spread, vote_without_self, _VOTES).toArrow()
     shared.unpersist()
     table = table.sort_by([(name, "ascending") for name in _VOTES.names])
-    return _fit_sigmoid(table["vote"].to_numpy(), table["toxic"].to_numpy())
+    return _fit_sigmoid(*(column.to_numpy() for column in table.columns))
 
 
-def _fit_sigmoid(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Newton's method on Platt's softened labels, which stay finite when votes separate them."""
-    positives, negatives = toxic.sum(), (~toxic).sum()
+def _fit_sigmoid(votes: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> tuple[float, float]:
+    """Newton's method on Platt's softened labels, which stays finite when votes separate them."""
+    positives, negatives = texts @ toxic, texts @ (1 - toxic)
     targets = np.where(toxic, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     inputs, fitted = np.column_stack([votes, np.ones_like(votes)]), np.zeros(2)
     for _ in range(50):
         chances = _logistic(inputs @ fitted)
-        curvature = inputs.T * (chances * (1 - chances)) @ inputs
-        fitted += np.linalg.pinv(curvature) @ inputs.T @ (targets - chances)
-    return float(fitted[0]), float(fitted[1])
+        curvature = inputs.T * (texts * chances * (1 - chances)) @ inputs
+        fitted += np.linalg.pinv(curvature) @ inputs.T @ (texts * (targets - chances))
+    # Where votes say nothing, leaving oneself out makes them seem to point the wrong way.
+    return tuple(fitted.tolist()) if fitted[0] >= 0 else _fit_sigmoid(0 * votes, toxic, texts)
 
 
 def _logistic(logits):
@@ -258,7 +273,7 @@ def _unit_weights(
 def _occurrences(texts: pa.Array, vocabulary: list[str] | None = None):
     """The terms, and for each text and term in it the text's number, the term's and the count.
 
-    Stems are cut from distinct words only. With a ``vocabulary``, other terms are left out.
+    Stems are cut from distinct words only. Terms outside a ``vocabulary`` share the next number.
     """
     split = [_WORD.findall(text.lower()) for text in texts.to_pylist()]
     lists = pa.array(split, pa.list_(pa.string()))
@@ -272,7 +287,8 @@ def _occurrences(texts: pa.Array, vocabulary: list[str] | None = None):
     else:
         terms = pa.array(vocabulary, pa.string())
 
-    numbers = np.stack([pc.index_in(form, terms).fill_null(-1).to_numpy() for form in forms])
+    numbers = np.stack([pc.index_in(form, terms).fill_null(len(terms)) for form in forms])
+    numbers[np.stack([form.is_null() for form in forms])] = -1
     numbers = numbers[:, words.indices.to_numpy()]
     pairs = ((pc.list_parent_indices(lists).to_numpy() << 32) + numbers)[numbers >= 0]
     pairs, counts = np.unique(pairs, return_counts=True)

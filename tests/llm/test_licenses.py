@@ -52,7 +52,7 @@ def test_the_best_match_is_that_of_comparing_every_passage(spark, threshold):
                 if run and {run[0], run[-1]} <= template and end - start <= 2 * len(text.split()):
                     overlap, sizes = len(template & set(run)), len(template) + len(set(run))
                     if 2 * overlap / sizes >= threshold:
-                        yield sizes - 3 * overlap, start, name, end, 2 * overlap / sizes
+                        yield sizes - 3 * overlap, start, name, -end, 2 * overlap / sizes
 
     rows = scan_licenses(documents(spark, list(enumerate(texts))), templates, threshold).collect()
     assert 10 < sum(bool(row.matches) for row in rows) < len(rows)

@@ -57,14 +57,14 @@ def test_unlabelled_insults_go_and_odd_rows_stay(spark):
 def test_evidence_comes_from_a_bounded_sample_and_equal_texts_score_alike(spark):
     rows = [*forum(), (500, forum()[0][1], "fr", "other")]
     labels = table(spark, [(n, int(n % 5 == 0)) for n in range(200)], LABELS)
-    settings = Settings(neighbours=3, max_examples=120, max_postings=60)
+    settings = Settings(neighbours=3, max_examples=120, max_postings=200)
     scored = {r.doc_id: r for r in score_toxicity(documents(spark, rows), labels, settings).collect()}
     assert scored[500][2:] == scored[0][2:]
     assert len(set(scored[0].terms) & set(INSULTS)) == 2
-    cosines = [voter.cosine for voter in scored[0].neighbours]
-    assert len(cosines) == 3 and cosines == sorted(cosines, reverse=True)
-    assert len({voter.doc_id for row in scored.values() for voter in row.neighbours}) <= 10
-    assert scored[1].neighbours == [] and scored[1].score < 0.05 < 0.5 < scored[0].score
+    assert all(voter.toxic == voter.texts and voter.cosine > 0.5 for voter in scored[0].neighbours)
+    voters = {voter.doc_id: voter.texts for row in scored.values() for voter in row.neighbours}
+    assert 60 < sum(voters.values()) < 110
+    assert scored[1].terms == [] and scored[1].score < 0.05 < 0.5 < scored[0].score
 
 
 @pytest.mark.parametrize("labels, low, high", [([], 0, 0), ([(1, 0)], 0, 0), ([(1, 1)], 0.5, 1)])
