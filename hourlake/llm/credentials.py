@@ -96,7 +96,8 @@ def _matches(docs: DataFrame) -> DataFrame:
     or an equals sign. Texts with none of these, which is most prose, skip the patterns.
     """
     text = F.col("text")
-    worth_a_look = text.contains(":") | text.contains("=") | text.contains("AKIA") | text.rlike(_HEX)
+    has_sign = text.contains(":") | text.contains("=")
+    worth_a_look = has_sign | text.contains("AKIA") | text.rlike(_HEX)
     found = F.flatten(F.array(*(_matches_of(text, rank, kind) for rank, kind in enumerate(_KINDS))))
     return (
         docs.selectExpr("monotonically_increasing_id() AS row", f"{DOC_ID} AS doc_id", TEXT)
@@ -133,7 +134,8 @@ def _parts(matches: DataFrame) -> DataFrame:
     return (
         matches.where("place IS NOT NULL")
         .repartition("row")
-        .withColumns({"kind": of_kind("name"), "role": of_kind("role"), "strong": of_kind("strong")})
+        .withColumn("kind", of_kind("name"))
+        .withColumns({"role": of_kind("role"), "strong": of_kind("strong")})
         .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(same_kind))
         .withColumn("start", F.col("end") - F.col("length"))
         .withColumn("scope", F.count_if(F.col("role") == "break").over(same_text))
@@ -156,7 +158,8 @@ def _company(parts: DataFrame, reach: int) -> DataFrame:
     return (
         in_stretches(reach)
         .join(others, ["row", "scope", "stretch"])
-        .where(f"role <> other.role AND greatest(other.start - end, start - other.end) <= {reach:d}")
+        .where("role <> other.role")
+        .where(f"greatest(other.start - end, start - other.end) <= {reach:d}")
         .groupBy("row", "rank", "start")
         .agg(
             F.expr("bool_or(other.role = 'identifier') AS identifier_near"),

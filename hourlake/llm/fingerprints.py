@@ -52,7 +52,7 @@ _PHRASES = pa.schema(
 
 
 class _Level(NamedTuple):
-    """The phrases of several texts. ``opens`` marks each text's first, and has one more at the end."""
+    """The phrases of several texts. ``opens`` marks each text's first, and the end of all."""
 
     number: int
     names: np.ndarray

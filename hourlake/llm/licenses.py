@@ -4,10 +4,10 @@ Case, punctuation, comment marks, line breaks and British spellings are normalis
 is usually a small part of a document, so passages are compared, not whole texts: every run of words
 that begins and ends with a bigram of the template and has at most twice its words.
 
-A coefficient 2|A & B| / (|A| + |B|) of t needs |A & B| >= |B| t / (2 - t) and |A| <= |B| (2 - t) / t.
-The first bound prunes the templates that are too large for what the document holds, and the second
-stops a passage from growing. Of overlapping matches the one with the most evidence stays. Nothing
-is shuffled, and the templates travel with the tasks.
+For a passage A and a template B, the coefficient is 2|A & B| / (|A| + |B|). It reaches t only if
+|A & B| >= |B| t / (2 - t) and |A| <= |B| (2 - t) / t. The first bound prunes the templates that are
+too large for what the document holds, and the second stops a passage from growing. Of overlapping
+matches the one with the most evidence stays. Nothing is shuffled; templates travel with the tasks.
 
 Odd input: null, empty and one-word texts have no matches. Every input row has a result row,
 repeats and null ids included. Of equally good matches the earlier wins, then the lower licence id,
@@ -120,7 +120,9 @@ class _Matcher:
             for match in _best_apart(found, len(words))
         ]
 
-    def _passages(self, bigrams: list[_Bigram], start: int, compiled: _Compiled) -> Iterator[_Match]:
+    def _passages(
+        self, bigrams: list[_Bigram], start: int, compiled: _Compiled
+    ) -> Iterator[_Match]:
         """The passages from ``start`` that match the template."""
         name, template, longest = compiled
         passage, overlap = set(), 0
@@ -150,7 +152,7 @@ def _words(text: str) -> list[str]:
 
 
 def _normalised(text: str) -> str:
-    """As long as ``text``, so that offsets carry over. Only the dotted I would grow in lower case."""
+    """As long as ``text``, so that offsets carry over. Only a dotted I grows in lower case."""
     text = text.replace("İ", "i").lower()
     for spelling, usual in _SPELLINGS.items():
         text = text.replace(spelling, usual.rjust(len(spelling)))
@@ -159,9 +161,10 @@ def _normalised(text: str) -> str:
 
 def license_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences of every document, its best Dice coefficient, and where each match lies."""
+    spans = "transform(matches, m -> concat_ws(':', m.license, m.start, m.end))"
     return scan_licenses(read_documents(spark, data_dir)).selectExpr(
         "doc_id",
         "array_join(licenses, ',') AS licenses",
         "array_max(matches.dice) AS best_dice",
-        "array_join(transform(matches, m -> concat_ws(':', m.license, m.start, m.end)), ',') AS spans",
+        f"array_join({spans}, ',') AS spans",
     )

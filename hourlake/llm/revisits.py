@@ -8,7 +8,7 @@ hold most of a crawl. Records are those of ``hourlake.llm.warc``; payloads are n
 
 Odd input: every revisit has a result row, repeats included. One without a URL or date has no
 earlier response, and neither has one that only ties with a response in time. Of responses with the
-same date, the greatest record id is the latest. Other columns and other kinds of record are ignored.
+same date, the greatest record id is the latest. Other columns and kinds of record are ignored.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -84,12 +84,13 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         return resolved.otherwise(F.col("revisit")[name]).alias(name)
 
     kept = ("Content-Type", "WARC-Payload-Digest", "WARC-Identified-Payload-Type")
+    payload_fields = header_list({name: header("original.fields", name) for name in kept})
     return revisits.withColumn("outcome", outcome).select(
         if_resolved("warc_type", F.lit("response")),
         "record_id",
         "revisit.url",
         "date",
-        if_resolved("fields", header_list({name: header("original.fields", name) for name in kept})),
+        if_resolved("fields", payload_fields),
         if_resolved("status", F.col("original.status")),
         if_resolved("headers", _merged(F.col("original.headers"), F.col("revisit.headers"))),
         F.when(F.col("outcome") == "resolved", F.col("original.place")).alias("place"),

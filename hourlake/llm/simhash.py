@@ -63,7 +63,9 @@ def near_duplicate_groups(
     firsts = members.groupBy("component").agg(F.min("rank")["key"].alias("first"))
     named = salted_lookup(members.drop("rank"), firsts, "component", spread_by="fingerprint")
     return salted_lookup(prints, named, "fingerprint", spread_by="key").selectExpr(
-        "key", "key.doc_id", "fingerprint", "first.doc_id AS component_id", "key = first AS is_first"
+        *("key", "key.doc_id", "fingerprint"),
+        "first.doc_id AS component_id",
+        "key = first AS is_first",
     )
 
 
@@ -77,7 +79,7 @@ def drop_near_duplicates(
 
 
 def close_pairs(prints: DataFrame, radius: int = RADIUS, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Each pair ``(a, b)`` of the distinct, stored ``fingerprint`` values within ``radius`` bits."""
+    """Each pair ``(a, b)`` of distinct, stored ``fingerprint`` values within ``radius`` bits."""
     widths = _segment_widths(prints.count(), tile_rows)
     # A cell's number has the segments' counts as its digits.
     places = list(accumulate((width + 1 for width in widths[:-1]), mul, initial=1))

@@ -97,7 +97,8 @@ class TokenRollup:
         return self._current()[0]
 
     def _current(self) -> tuple[DataFrame, list[str]]:
-        newest = [f"{self.path}/totals/{name}" for name in self.fs.names(f"{self.path}/totals")[-1:]]
+        folder = f"{self.path}/totals"
+        newest = [f"{folder}/{name}" for name in self.fs.names(folder)[-1:]]
         folded = set(json.loads(self.fs.read_text(f"{newest[0]}/_batches.json")) if newest else ())
         batches = self.batches()
         later = [f"{self.path}/batches/{name}" for name in batches if name not in folded]

@@ -300,7 +300,7 @@ def _tally_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
         for piece in even_slices(pc.binary_length(batch["text"]).to_numpy(), _PIECE_BYTES):
             terms, owners, numbers, _ = _occurrences(batch["text"][piece])
             toxic = batch["toxic"][piece].to_numpy(zero_copy_only=False)[owners]
-            tallies = [np.bincount(part, minlength=len(terms)) for part in (numbers, numbers[toxic])]
+            tallies = [np.bincount(n, minlength=len(terms)) for n in (numbers, numbers[toxic])]
             yield pa.record_batch([terms, *tallies], _TALLIES)
 
 
@@ -312,7 +312,7 @@ def _count_terms(vocabulary: list[str], texts: pa.Array) -> pa.Array:
 
 
 def toxicity_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's score and evidence, from the labels outside a held-out quarter of the ids."""
+    """Every document's score and evidence, from the labels outside a held-out quarter of ids."""
     held_out = "coalesce(crc32(CAST(doc_id AS STRING)) % 4 = 2, false)"
     training = read_table(spark, data_dir, "labels").where(f"NOT {held_out}")
     return score_toxicity(read_documents(spark, data_dir), training).selectExpr(

@@ -33,7 +33,7 @@ from hourlake.llm.tasks import Batches, even_slices, map_batches
 from hourlake.sources.files import FileSystem
 
 _HEADERS = pa.list_(pa.struct({"name": pa.string(), "value": pa.string()}))
-# ``length`` stored bytes at ``offset`` hold, once unzipped, the payload's ``size`` from ``skip`` on.
+# ``length`` bytes at ``offset`` hold, once unzipped, the payload's ``size`` from ``skip`` on.
 _PLACE = pa.struct(
     {
         "file": pa.string(),
@@ -72,7 +72,8 @@ _BATCH_ROWS, _BATCH_BYTES = 2048, 2**23
 
 def header(headers: Column | str, name: str) -> Column:
     """The value of the first header called ``name``, in any case, or null."""
-    return F.get(F.filter(headers, lambda entry: F.lower(entry["name"]) == name.lower()), 0)["value"]
+    named = F.filter(headers, lambda entry: F.lower(entry["name"]) == name.lower())
+    return F.get(named, 0)["value"]
 
 
 def index_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -165,9 +166,11 @@ def _header_lines(headers: Column) -> Column:
 
 
 def _record(fields: str, status: int | None, headers: str, payload: bytes | None) -> bytes:
-    head = "" if status is None else f"HTTP/1.1 {status} {responses.get(status, '')}\r\n{headers}\r\n"
-    block = head.encode() + (payload or b"")
-    return f"WARC/1.1\r\n{fields}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    block = payload or b""
+    if status is not None:
+        block = f"HTTP/1.1 {status} {responses.get(status, '')}\r\n{headers}\r\n".encode() + block
+    head = f"WARC/1.1\r\n{fields}Content-Length: {len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
 
 
 def _index(path: str) -> Iterator[dict]:

@@ -9,7 +9,8 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_rows
 
 ACCESS, KEY, DIGITS = "AKIA" + "MADEUP00" * 2, "MadeUp0123" * 4, "0123abcd" * 3
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+NAMES = "password|passwd|secret|token|api_?key"
+ASSIGN = rf"""(?ai)({NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 
 def searched(text):

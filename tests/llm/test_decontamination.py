@@ -62,7 +62,7 @@ def test_a_document_goes_once_a_twentieth_of_it_is_hit(spark):
 
 def test_spans_are_cut_and_everything_else_stays(spark):
     texts = {
-        f"  Keep É, {QUESTION.upper()}! And: {QUESTION}, {QUESTION} this.": "  Keep É, And: this.",
+        f"  Keep É, {QUESTION.upper()}! And: {QUESTION}, {QUESTION} it.": "  Keep É, And: it.",
         f"({QUESTION})": "(",
     }
     rows = [*enumerate(texts), *odd_rows()]

@@ -71,7 +71,8 @@ def test_a_passage_keeps_its_inner_phrases_at_any_offset(spark):
 
 def test_likeness_follows_the_share_of_common_text(spark):
     one, two, three = (prose(seed, 1000, vocabulary=10**9) for seed in range(3))
-    pairs = [(one, one), (one, f"x{one}"), (one + two, three + one), (one, two), ("", None), ("", "a")]
+    pairs = [(one, one), (one, f"x{one}"), (one + two, three + one), (one, two)]
+    pairs += [("", None), ("", "a")]
     rows = spark.createDataFrame(pairs, "a string, b string").coalesce(1)
     prints = rows.select(*(fingerprint(F.col(side)).alias(side) for side in "ab"))
     found = [row[0] for row in prints.select(likeness(F.col("a"), F.col("b"))).collect()]

@@ -34,7 +34,8 @@ def test_edited_and_repeated_licences_are_found_but_mentions_are_not(spark):
     ]
     rows = scan_licenses(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
     assert [len(row.matches) for row in rows] == [1, 3, 0]
-    assert [row.licenses for row in rows] == [["MIT"], ["LicenseRef-All-Rights-Reserved", "MIT"], []]
+    reserved = "LicenseRef-All-Rights-Reserved"
+    assert [row.licenses for row in rows] == [["MIT"], [reserved, "MIT"], []]
     assert 0.9 < rows[0].matches[0].dice < 1
 
 

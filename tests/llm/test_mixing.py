@@ -37,7 +37,7 @@ def reshared(sizes):
 
 
 def test_each_source_comes_within_half_a_document_of_its_target(spark, tmp_path):
-    sources = ["hot"] * 6 + ["Z", "é", "😀", "￿", "", None, None, "s10", "s2"]
+    sources = ["hot"] * 6 + ["Z", "é", "😀", "\uffff", "", None, None, "s10", "s2"]
     rows = [(n, prose(n, n % 37), "en", sources[n % len(sources)]) for n in range(900)]
     rows += [(900, None, "en", "wordless"), (901, prose(0, 300), "en", "tiny")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
@@ -74,8 +74,8 @@ def test_shares_follow_the_schedules_and_reruns_agree(spark):
 
 
 def test_odd_rows_and_odd_schedules(spark):
-    nan = float("nan")
-    schedules = [("web", [1.0]), ("web", [3.0, None]), ("books", [nan, -1.0]), ("", []), ("x", [9.0])]
+    schedules = [("web", [1.0]), ("web", [3.0, None]), ("books", [float("nan"), -1.0])]
+    schedules += [("", []), ("absent", [9.0])]
     result = mix_sources(documents(spark, odd_rows()), table(spark, schedules, SCHEDULES))
     wanted = {row for row in odd_rows() if row[3] == "web" and row[1]}
     assert_same_rows(plain(result.collect()), [*wanted, *wanted])

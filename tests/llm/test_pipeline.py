@@ -28,7 +28,7 @@ def test_only_clean_documents_reach_the_store_even_as_executors_are_lost(spark,
     unwanted = [(300, forum()[1][1].upper()), (301, f"Answer this: {QUESTION}")]
     data_dir = data_dir_with(forum() + unwanted + odd_rows())
     with losing_shuffle_output(spark):
-        stored = corpus_pipeline.run(spark, data_dir, f"{data_dir}/store").orderBy("start").collect()
+        stored = corpus_pipeline.run(spark, data_dir, f"{data_dir}/store").sort("start").collect()
 
     clean = documents(spark, [row for row in forum() if row[0] % 5] + odd_rows())
     curriculum = mix_sources(clean, schedules_in_turn(clean)).collect()

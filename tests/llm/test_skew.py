@@ -39,7 +39,8 @@ def test_a_lookup_spreads_the_rows_of_one_key(spark, rows):
     names = spark.range(-1, 3).selectExpr("int(id) AS team", "string(id) AS name").hint("merge")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        found = salted_lookup(keyed, names, "team", "id").select("*", F.spark_partition_id()).collect()
+        joined = salted_lookup(keyed, names, "team", "id")
+        found = joined.select("*", F.spark_partition_id()).collect()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     expected = keyed.join(names, "team", "left").select("id", "team", "name")

@@ -20,7 +20,8 @@ def rollup(spark, tmp_path):
 
 @pytest.fixture
 def one_document(spark):
-    return inserted(spark.sql("SELECT 'web' source, 'en' lang, 'v1' tokenizer, 5 n_tokens, 9 n_bytes"))
+    counts = spark.sql("SELECT 'web' source, 'en' lang, 'v1' tokenizer, 5 n_tokens, 9 n_bytes")
+    return inserted(counts)
 
 
 def recounted(rows, version, name):

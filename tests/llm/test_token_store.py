@@ -33,10 +33,11 @@ def encoded(texts, name=DEFAULT_FILE):
 @pytest.mark.parametrize("name", [DEFAULT_FILE, "word_bpe_49k.json"])
 def test_encoding_by_pieces_equals_encoding_whole_texts(spark, name):
     rng = random.Random(4)
-    bits = [*"   \n\n\t\r,.'sa7é<  　\x85\x1c😀", "the", "'ll", "<|endoftext|>"]
+    bits = [*"   \n\n\t\r,.'sa7é<\xa0 　\x85\x1c😀", "the", "'ll", "<|endoftext|>"]
     texts = ["".join(rng.choices(bits, k=rng.randrange(25))) for _ in range(6000)]
     ids, lengths = Tokenizer(spark, tokenizer_file(name)).encode(pa.array(["skipped", *texts])[1:])
-    assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == encoded(texts, name)
+    parts = np.split(ids, np.cumsum(lengths)[:-1])
+    assert [part.tolist() for part in parts] == encoded(texts, name)
 
 
 @pytest.mark.parametrize("keys", [1, 2, 3, 10, 1000, 250_000])
@@ -47,7 +48,7 @@ def test_the_hash_is_minimal_and_perfect(keys):
 
 
 @pytest.mark.parametrize("end_id, id_type", [(2, "<u2"), (70_000, "<u4")])
-def test_every_row_comes_back_by_scan_by_key_and_from_the_raw_files(spark, tmp_path, end_id, id_type):
+def test_every_row_comes_back_by_scan_by_key_and_from_the_files(spark, tmp_path, end_id, id_type):
     rows = [(3 * n, prose(n, n % 20)) for n in range(300)] + odd_rows()
     path = str(tmp_path / "a store")
     with losing_shuffle_output(spark):

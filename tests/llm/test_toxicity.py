@@ -58,7 +58,8 @@ def test_evidence_comes_from_a_bounded_sample_and_equal_texts_score_alike(spark)
     rows = [*forum(), (500, forum()[0][1], "fr", "other")]
     labels = table(spark, [(n, int(n % 5 == 0)) for n in range(200)], LABELS)
     settings = Settings(neighbours=3, max_examples=120, max_postings=200)
-    scored = {r.doc_id: r for r in score_toxicity(documents(spark, rows), labels, settings).collect()}
+    result = score_toxicity(documents(spark, rows), labels, settings)
+    scored = {row.doc_id: row for row in result.collect()}
     assert scored[500][2:] == scored[0][2:]
     assert len(set(scored[0].terms) & set(INSULTS)) == 2
     assert all(voter.toxic == voter.texts and voter.cosine > 0.5 for voter in scored[0].neighbours)

@@ -17,6 +17,7 @@ RECORDS = (
     f"status int, headers {PAIRS}, payload binary"
 )
 URL = "http://example.com/a"
+DIGEST = "WARC-Payload-Digest"
 
 
 def day(number):
@@ -58,8 +59,8 @@ def test_records_come_back_as_written(crawl):
 def test_other_writers_files_are_read_past_any_damage(spark, tmp_path, form):
     def record(body):
         block = b"HTTP/1.0 200 OK\nX-Long: one\n two\n\n" + body
-        head = b"WARC/1.0\r\nwarc-target-uri: <%s>\r\ncontent-length: %d" % (URL.encode(), len(block))
-        return head + b"\r\n\r\n" + block + b"\r\n\r\n"
+        head = b"WARC/1.0\r\nwarc-target-uri: <%s>\r\ncontent-length: %d"
+        return head % (URL.encode(), len(block)) + b"\r\n\r\n" + block + b"\r\n\r\n"
 
     # The junk and the cut are made-up damage.
     pack = gzip.compress if form == "by record" else bytes
@@ -70,7 +71,8 @@ def test_other_writers_files_are_read_past_any_damage(spark, tmp_path, form):
 
     rows = with_payloads(index_warc(spark, str(tmp_path))).collect()
     found = [(row.url, row.headers, row.payload) for row in rows if not row.error]
-    assert_same_rows(found, [(URL, [("X-Long", "one two")], body) for body in (b"first", b"second")])
+    unfolded = [("X-Long", "one two")]
+    assert_same_rows(found, [(URL, unfolded, b"first"), (URL, unfolded, b"second")])
     assert len(rows) - len(found) == (1 if form == "whole" else 2)
 
 
@@ -91,7 +93,7 @@ def test_each_revisit_gets_the_outcome_that_its_validators_call_for(crawl):
     modified = [("Last-Modified", "Mon, 01 Jan 2024 00:00:00 GMT")]
     responses = [
         response("old", 0),
-        response("new", 10, '"2"', headers=modified, fields=[("WARC-Payload-Digest", "sha1:A")]),
+        response("new", 10, '"2"', headers=modified, fields=[(DIGEST, "sha1:A")]),
         response("error", 11, status=500),
         response("cut", 12, fields=[("WARC-Truncated", "length")]),
         response("undated", None),
@@ -105,7 +107,7 @@ def test_each_revisit_gets_the_outcome_that_its_validators_call_for(crawl):
         (revisit("by time", 20, None, headers=modified), "resolved", b"new"),
         (revisit("by id", 20, None, fields=[("WARC-Refers-To", "new")]), "resolved", b"new"),
         (revisit("stale", 20), "validator_mismatch", None),
-        (revisit("sum", 20, '"2"', fields=[("WARC-Payload-Digest", "x")]), "validator_mismatch", None),
+        (revisit("sum", 20, '"2"', fields=[(DIGEST, "sha1:B")]), "validator_mismatch", None),
         (revisit("bare", 20, None), "no_validator", None),
         (revisit("tie", 0), "no_earlier_response", None),
         (revisit("no date", None), "no_earlier_response", None),
@@ -116,9 +118,9 @@ def test_each_revisit_gets_the_outcome_that_its_validators_call_for(crawl):
     assert_same_rows(found.collect(), [(record[1], *rest) for record, *rest in cases])
 
 
-def test_a_resolved_revisit_is_a_response_with_only_permitted_headers_updated(spark, crawl, tmp_path):
+def test_a_resolved_revisit_is_a_response_with_permitted_headers_updated(spark, crawl, tmp_path):
     stored = [("Content-Length", "1"), ("Vary", "a"), ("Vary", "b"), ("X-Hop", "kept")]
-    fresh = [("content-length", "0"), ("VARY", "c"), ("Connection", "close, X-Hop"), ("X-Hop", "no")]
+    fresh = [("content-length", "0"), ("VARY", "c"), ("Connection", "close, X-Hop"), ("X-Hop", "")]
     records = crawl([response("r", 0, headers=stored), revisit("v", 1, headers=fresh)])
     write_warc(with_payloads(resolve_revisits(records)), str(tmp_path / "whole"))
     merged = [("Content-Length", "1"), ("X-Hop", "kept"), ("etag", '"1"'), ("VARY", "c")]
