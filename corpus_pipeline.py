@@ -2,8 +2,8 @@
 
     spark-submit --py-files hourlake.zip corpus_pipeline.py DATA_DIR STORE
 
-``DATA_DIR`` holds ``documents.parquet``, ``labels.parquet`` and ``benchmark.parquet``, and the token
-store is written to the new folder ``STORE``. Each stage's result is written as Parquet below
+``DATA_DIR`` holds ``documents.parquet``, ``labels.parquet`` and ``benchmark.parquet``, and the
+token store is written to the new folder ``STORE``. Each stage's result is written as Parquet below
 ``spark.checkpoint.dir`` and read again by the next. All stages but the last return the columns that
 they were given, whatever those are, and an empty table gives an empty one.
 """
@@ -35,7 +35,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth is benchmark text. Wordless texts and repeats stay."""
+    """Drop the documents that are a twentieth benchmark text. Wordless texts and repeats stay."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -63,7 +63,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, path: str | None = None) -> DataFrame:
-    """Apply all stages. Returns ``doc_id, start, n_tokens, ids_crc32`` for each use of a document."""
+    """Apply all stages. Returns ``doc_id, start, n_tokens, ids_crc32`` for each stored row."""
     *preparing, (_, write) = STAGES
     docs = read_documents(spark, sf_dir)
     for name, stage in preparing:
