@@ -7,24 +7,31 @@ tried. So the policy compares the floors that were tried, by what their requests
    bids. Those bids are made before the floor applies, so measuring revenue against par keeps a
    floor from looking good merely because it was set on better traffic.
 2. A floor's index, revenue over par, is found for the market: the slot and device over all sites.
-3. A site's own results move it away from the market's indexes as far as its traffic warrants.
+3. A site chooses among the floors that it tried and the market's best. Its own results move it
+   away from the market's indexes as far as its traffic warrants.
 4. The floor in use is changed only for a gain that is worth having and too large to be chance.
+
+Floors are taken exactly as they were set. A request without a usable floor tried floor 0.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourlake.functions.casts import real_number
-from hourlake.functions.measures import ratio, total
+from hourlake.functions.measures import finite, ratio, total
 from hourlake.functions.text import is_present, is_true, tidy
+from hourlake.models.outcomes import QUERY_FIRST_SCORED_DAY
 from hourlake.operators.partitioning import use_all_cores
-from hourlake.operators.prices import MAX_PRICE, bid_prices
+from hourlake.operators.prices import bid_prices
 from hourlake.operators.transform import select_typed
 from hourlake.scratch import materialize, store, temporary_folder
 from hourlake.sources.tables import read_table
 
 _MARKET = ["adunitname", "devicecategory"]
 _PLACEMENT = ["siteid", *_MARKET]
+_CURRENT, _CHOSEN = [*_MARKET, "current_floor"], [*_MARKET, "floor_price"]
 _MEASURES = ["requests", "fills", "revenue", "par", "squared_error"]
 
 # A gain counts as real if it exceeds this many standard errors.
@@ -38,13 +45,10 @@ def floor_price_policy(
 
     Prices and earnings are per thousand requests. A site's own requests at a floor are weighed
     against ``prior_requests`` from its market. ``min_gain`` is the share by which a new floor must
-    beat the current one. Requests without a readable floor say nothing about floors and are unused.
+    beat the current one.
     """
-    with temporary_folder(log.sparkSession, "floor-trials") as folder:
-        trials = _with_par(store(_trials(log), f"{folder}/trials"))
-        tried = materialize(_sum_by_floor(trials, _PLACEMENT), "floors-tried")
-    # Single precision lets floors that differ only by rounding tie, and the lower one win.
-    assured_rpm = f"float(option.rpm - {_CONFIDENCE} * option.error)"
+    tried = _floors_tried(log)
+    assured_rpm = _assured("option.rpm", "option.error")
     gain = F.expr("best.rpm - used.rpm")
     is_worth_it = gain > min_gain * F.abs("used.rpm")
     is_real = gain > _CONFIDENCE * F.hypot("best.error", "used.error")
@@ -69,8 +73,49 @@ def floor_price_policy(
     )
 
 
+def held_out_gain(policy: DataFrame, later_log: DataFrame) -> DataFrame:
+    """Per slot and device, what ``policy`` would have earned on requests that it has not seen.
+
+    Each placement's par is multiplied by the index that a floor had in its market in ``later_log``,
+    once for the current floor and once for the policy's. Requests count as ``judged`` only where
+    that log has trials of both floors.
+    """
+    tried = _floors_tried(later_log)
+    indexes = _markets(tried).select(*_MARKET, "floor", "market_index")
+    placements = tried.groupBy(_PLACEMENT).agg(*(F.sum(n).alias(n) for n in ("requests", "par")))
+    judged = F.expr("current_index IS NOT NULL AND policy_index IS NOT NULL")
+
+    def judged_total(value: str, name: str) -> Column:
+        return total(F.when(judged, F.expr(value))).alias(name)
+
+    return (
+        placements.join(policy.drop("requests"), _PLACEMENT, "left")
+        .join(indexes.toDF(*_CURRENT, "current_index"), _CURRENT, "left")
+        .join(indexes.toDF(*_CHOSEN, "policy_index"), _CHOSEN, "left")
+        .groupBy(_MARKET)
+        .agg(
+            F.sum("requests").alias("requests"),
+            judged_total("requests", "judged_requests"),
+            judged_total("if(floor_price = current_floor, 0, requests)", "changed_requests"),
+            judged_total("par * current_index", "current_revenue"),
+            judged_total("par * policy_index", "policy_revenue"),
+        )
+    )
+
+
+def _floors_tried(log: DataFrame) -> DataFrame:
+    with temporary_folder(log.sparkSession, "floor-trials") as folder:
+        trials = _with_par(store(_trials(log), f"{folder}/trials"))
+        return materialize(_sum_by_floor(trials, _PLACEMENT), "floors-tried")
+
+
+def _assured(estimate: str, error: str) -> str:
+    """Single precision lets floors that differ only by rounding tie, and the lower one win."""
+    return f"nanvl(float({estimate} - {_CONFIDENCE} * {error}), NULL)"
+
+
 def _options(tried: DataFrame, prior_requests: int) -> DataFrame:
-    """For each placement and each floor tried in its market, the ``option`` of using that floor."""
+    """For each placement, the ``option`` of each floor that it tried and of its market's best."""
     own_requests = F.coalesce("requests", F.lit(0))
     weight = own_requests / (own_requests + prior_requests)
 
@@ -91,10 +136,16 @@ def _options(tried: DataFrame, prior_requests: int) -> DataFrame:
         (par_rpm * F.hypot(own_error, market_error)).alias("error"),
         blend(ratio("fills", "requests"), F.col("market_fill")).alias("fill_rate"),
     )
+    markets = materialize(_markets(tried), "markets")
+    assured_index = _assured("market_index", "sqrt(market_variance)")
+    best = F.expr(f"max_by(floor, struct({assured_index}, -floor)) AS floor")
     return (
         tried.select(_PLACEMENT)
         .distinct()
-        .join(_markets(tried), _MARKET)
+        .join(markets.groupBy(_MARKET).agg(best), _MARKET)
+        .unionByName(tried.select(*_PLACEMENT, "floor"))
+        .distinct()
+        .join(markets, [*_MARKET, "floor"])
         .join(tried, [*_PLACEMENT, "floor"], "left")
         .select(*_PLACEMENT, "requests", option.alias("option"))
     )
@@ -131,8 +182,7 @@ def _sum_by_floor(trials: DataFrame, keys: list[str]) -> DataFrame:
 def _trials(log: DataFrame) -> DataFrame:
     """Requests, fills and revenue per placement, floor and level of the highest header bid.
 
-    Floors are cut to two significant digits, which leaves at most 90 per power of ten to choose
-    from. Bid levels are a factor of the square root of 2 apart.
+    Bid levels are a factor of the square root of 2 apart.
     """
     rows = (
         select_typed(
@@ -143,14 +193,12 @@ def _trials(log: DataFrame) -> DataFrame:
         .withColumn("devicecategory", tidy("devicecategory"))
         .withColumn("floor", F.expr(real_number("sellerreserveprice")))
         .where(is_present("siteid") & is_present("adunitname") & is_present("devicecategory"))
-        .where(F.col("floor").between(0, MAX_PRICE))
     )
-    revenue = F.when(1000 * F.abs("revenue") <= MAX_PRICE, F.col("revenue"))
-    step = "pow(10, floor(log10(greatest(floor, 0.1))) - 1)"
+    revenue = finite("revenue")
     level = F.floor(2 * F.log2(F.array_max(bid_prices())))
     return rows.groupBy(
         *_PLACEMENT,
-        F.expr(f"round(round(floor / {step}) * {step}, 2) AS floor"),
+        F.when(finite("floor") > 0, F.col("floor")).otherwise(0.0).alias("floor"),
         F.coalesce(level.cast("string"), F.lit("none")).alias("bid_level"),
     ).agg(
         F.count("*").alias("requests"),
@@ -174,3 +222,10 @@ def _with_par(trials: DataFrame) -> DataFrame:
 def floor_price_policy_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The floor price that should earn the most, per site, slot and device."""
     return floor_price_policy(use_all_cores(read_table(spark, data_dir, "ad_log")))
+
+
+def floor_price_backtest_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn floors from the earlier days, and set what they earn on the last against the old."""
+    log = read_table(spark, data_dir, "ad_log")
+    earlier = F.col("data_date") < QUERY_FIRST_SCORED_DAY
+    return held_out_gain(floor_price_policy(log.where(earlier)), log.where(~earlier))

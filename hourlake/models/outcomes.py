@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from hourlake.fields import KINDS, Kind
 from hourlake.functions.text import map_items
 from hourlake.operators.events import EVENT
-from hourlake.operators.prices import MAX_PRICE, MIN_PRICE, paid_rows
+from hourlake.operators.prices import paid_rows
 from hourlake.operators.transform import select_typed
 from hourlake.scratch import store, temporary_folder, work_folder
 from hourlake.sources.tables import read_table
@@ -31,13 +31,16 @@ QUERY_FIRST_SCORED_DAY = date(2024, 4, 8)
 
 _HASH_BUCKETS = 2**16
 _MAX_PASSES = 40
+# The logarithms of the least and the greatest positive double, rounded inwards.
+_LOG_RANGE = (-744, 709)
 
 
 @dataclass(frozen=True)
 class Outcome:
     """Something to predict from the fields ``inputs``.
 
-    ``observed(log, *names)`` gives the rows where it is known, with the named fields and ``label``.
+    ``observed(log, *names)`` gives the rows where it is known, with the named fields and ``label``,
+    and for a price also its logarithm.
     ``penalty`` is the precision of a normal prior on each weight. It does not grow with the log,
     so rare values get a weight of their own as their evidence builds up.
     """
@@ -109,7 +112,8 @@ def predict(rows: DataFrame, outcome: Outcome, model: Model, keep: list[str] = E
     scored = model.transform(_hashed(_with_tokens(typed, outcome), model.numFeatures))
     if outcome.is_chance:
         return scored.select(*keep, vector_to_array(F.col("probability"))[1].alias("probability"))
-    return scored.select(*keep, F.exp("prediction").alias(f"predicted_{outcome.label}"))
+    price = "exp(least(greatest(prediction, {}), {}))".format(*_LOG_RANGE)
+    return scored.selectExpr(*keep, f"{price} AS predicted_{outcome.label}")
 
 
 def backtest(log: DataFrame, outcome: Outcome, first_scored: date, model_path: str) -> DataFrame:
@@ -140,8 +144,7 @@ def _examples(log: DataFrame, outcome: Outcome) -> DataFrame:
         label = F.col(outcome.label).cast("double").alias("label")
         merged = rows.groupBy("tokens", label).agg(weight)
     else:
-        credible = rows.where(F.col(outcome.label).between(MIN_PRICE, MAX_PRICE))
-        merged = credible.groupBy("tokens").agg(F.avg(F.log(outcome.label)).alias("label"), weight)
+        merged = rows.groupBy("tokens").agg(F.avg(f"log_{outcome.label}").alias("label"), weight)
     # Half an example each of 0 and 1 keeps the fit defined when the log has one outcome or none.
     prior = log.sparkSession.sql(
         "SELECT array('prior') AS tokens, explode(array(0D, 1D)) AS label, 0.5D AS weight"

@@ -24,8 +24,9 @@ def volume_forecast(log: DataFrame, day: date) -> DataFrame:
     """For each slot name seen before ``day`` and each hour of it, the actual and expected rows.
 
     The forecast is the usual traffic at that hour of the day times the slot's share of it. Usual is
-    the median over earlier days, which one outage or flood does not move. The share leans on the
-    slot's share of all traffic until the hour has enough rows to speak for itself.
+    the median over earlier days, an empty hour counting as 0, which one outage or flood does not
+    move. The share leans on the slot's share of all traffic until the hour has enough rows to speak
+    for itself.
     """
     counts = materialize(
         log.where(is_present("adunitname") & (F.col("data_date") <= day))
@@ -34,8 +35,12 @@ def volume_forecast(log: DataFrame, day: date) -> DataFrame:
         "slot-hours",
     )
     earlier = F.col("data_date") < day
+    every_hour = counts.select("data_date").distinct()
+    every_hour = every_hour.selectExpr("*", "explode(sequence(0, 23)) AS data_hour", "0L AS n")
     hour_of_day = (
-        counts.where(earlier)
+        counts.select(every_hour.columns)
+        .union(every_hour)
+        .where(earlier)
         .groupBy(HOUR)
         .agg(F.sum("n").alias("n"))
         .groupBy("data_hour")

@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from hourlake.functions.measures import finite, per_thousand
 from hourlake.operators.transform import select_typed
 
-# Prices per thousand outside these bounds are faults in the log, which no model should learn from.
-MIN_PRICE, MAX_PRICE = 1e-6, 1e6
-
 
 def paid_rows(log: DataFrame, *names: str) -> DataFrame:
-    """The named fields and the price ``cpm`` of each row with impressions and revenue above 0."""
+    """The named fields and the price of each row with impressions and revenue above 0.
+
+    The price is given as ``cpm`` and as ``log_cpm``, which is finite for any finite revenue.
+    """
     rows = select_typed(log, *names, "impressions", "revenue")
     paid = rows.where((F.col("impressions") > 0) & (finite("revenue") > 0))
-    return paid.select(*names, per_thousand("revenue", "impressions").alias("cpm"))
+    log_cpm = F.expr("ln(1000) + ln(revenue) - ln(impressions) AS log_cpm")
+    return paid.select(*names, per_thousand("revenue", "impressions").alias("cpm"), log_cpm)
 
 
 def bid_prices() -> Column:

@@ -9,7 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourlake.models import outcomes
-from hourlake.models.floor_prices import floor_price_policy, floor_price_policy_query
+from hourlake.models.floor_prices import (
+    floor_price_backtest_query,
+    floor_price_policy,
+    floor_price_policy_query,
+)
 from hourlake.models.outcomes import OUTCOMES, QUERY_FIRST_SCORED_DAY
 from hourlake.models.volume import (
     hourly_volume_forecast_query,
@@ -88,15 +92,17 @@ def test_a_log_without_earlier_days_can_still_be_scored(log_of, tmp_path, name):
     assert 0 < scored.first()[-1] < np.inf
 
 
-def test_absurd_revenues_spoil_neither_the_price_model_nor_the_floor_policy(log_of, tmp_path):
-    placement = {"siteid": "s", "adunitname": "top", "devicecategory": "Phone"}
-    sale = {"impressions": "2000", "sellerreserveprice": "1", **placement}
-    revenues = ["4"] * 500 + ["1e308", "5e-324"]
-    rows = [request(revenue=revenue, **sale) for revenue in revenues]
-    log = log_of([*rows, request(Hour(date(2024, 4, 9), 0), revenue="4", **sale)])
-    scored = outcomes.backtest(log, OUTCOMES["price"], date(2024, 4, 9), str(tmp_path / "model"))
-    assert scored.first().predicted_cpm == pytest.approx(2, rel=0.05)
-    assert floor_price_policy(log).first().expected_rpm == pytest.approx(4_000, rel=0.05)
+def test_very_high_prices_are_learned_like_any_others(log_of, tmp_path):
+    rows = [
+        request(Hour(date(2024, 4, day), 0), adunitname=slot, impressions="1", revenue=revenue)
+        for day in (7, 8)
+        for slot, revenue in [("side", "2e3"), ("top", "2e4")] * 600
+    ]
+    extremes = [rows[0] | {"revenue": revenue} for revenue in ("1e308", "5e-324")]
+    log, model = log_of(rows + extremes), str(tmp_path / "model")
+    scored = as_table(outcomes.backtest(log, OUTCOMES["price"], date(2024, 4, 8), model))
+    error = np.linalg.norm(np.log(scored.cpm / scored.predicted_cpm))
+    assert error <= 0.2 * np.linalg.norm(np.log(scored.cpm) - np.log(scored.cpm).mean())
 
 
 def test_volume_on_a_held_out_day(spark, large_sample_dir):
@@ -140,6 +146,14 @@ def test_an_outage_stands_out_and_does_not_move_the_forecast(log_of):
     assert [row.short_slots for row in hours] == [0, 2, 1, 0]
 
 
+def test_one_flood_in_an_empty_hour_raises_no_alarm(log_of):
+    days = [date(2024, 4, day) for day in range(3, 10)]
+    rows = [request(Hour(day, 0), adunitname="top") for day in days]
+    rows += [request(Hour(days[2], 1), adunitname="top")] * 500
+    hours = incomplete_hours(volume_forecast(log_of(rows), days[-1])).orderBy("data_hour").take(2)
+    assert [(row.expected_rows, row.incomplete) for row in hours] == [(1, False), (0, False)]
+
+
 def auctions(rng, site, floors, top_value, **fields):
     """Made-up requests to one buyer, who pays the floor if it is below a uniformly drawn value."""
     placement = {"siteid": site, "adunitname": "top", "devicecategory": "Phone", **fields}
@@ -161,6 +175,25 @@ def test_the_floor_policy_finds_the_floor_known_to_be_best(log_of):
     assert policy["rich"].expected_fill_rate == pytest.approx(0.5, abs=0.05)
 
 
+def test_floors_and_revenues_are_taken_as_they_are_and_no_floor_is_an_option(log_of):
+    def sales(slot, count, floor, revenue):
+        placement = {"siteid": "s", "adunitname": slot, "devicecategory": "Phone"}
+        return [request(**placement, sellerreserveprice=floor, revenue=revenue)] * count
+
+    rows = sales("large", 900, "1.25", "900") + sales("large", 600, "2", "2000")
+    rows += sales("open", 900, "0.5", "0.001") + sales("open", 600, None, "0.002")
+    rows += sales("extreme", 9, "3e6", "1") + sales("extreme", 1, "0.123456", "1e308")
+    policy = floor_price_policy(log_of(rows)).collect()
+    chosen = {row.adunitname: (row.current_floor, row.floor_price) for row in policy}
+    assert chosen == {"large": (1.25, 2), "open": (0.5, 0), "extreme": (3e6, 3e6)}
+
+
+def test_the_floor_policy_earns_no_less_on_held_out_days(spark, large_sample_dir):
+    totals = as_table(floor_price_backtest_query(spark, large_sample_dir)).sum(numeric_only=True)
+    assert totals.judged_requests > totals.requests / 2
+    assert totals.policy_revenue >= totals.current_revenue
+
+
 def test_floors_that_earn_the_same_are_not_swapped_on_noise(log_of):
     rng = random.Random(4)
     rows = [
