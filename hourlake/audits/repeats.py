@@ -9,6 +9,7 @@ from hourlake.functions.text import row_digest
 from hourlake.operators.events import EVENT, is_event, latest_versions
 from hourlake.operators.partitioning import use_all_cores
 from hourlake.operators.transform import select_typed
+from hourlake.scratch import materialize
 from hourlake.sources.tables import read_table
 
 
@@ -45,9 +46,11 @@ def repeat_inflation(raw: DataFrame) -> DataFrame:
             total(finite("revenue")).alias(f"{side}_revenue"),
         )
 
-    events, others = (select_typed(raw.where(rule), *names) for rule in (is_event(), ~is_event()))
+    rows = select_typed(raw.withColumn("is_event", is_event()), *names, "is_event")
+    rows = materialize(rows, "measures")
+    events, others = rows.where("is_event"), rows.where("NOT is_event")
     return (
-        totals(select_typed(raw, *names), "loaded")
+        totals(rows, "loaded")
         .join(totals(latest_versions(events).unionByName(others), "settled"), "data_date", "left")
         .fillna(0)
         .withColumn("revenue_inflation", ratio("loaded_revenue", "settled_revenue") - 1)

@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def frequent_sets(baskets: DataFrame, share: Fraction) -> DataFrame:
 
     with temporary_folder(baskets.sparkSession, "baskets") as folder:
         numbered = store(merged.withColumn("items", numbers), f"{folder}/numbered")
-        found = reduce(DataFrame.union, _sets_by_size(numbered, is_frequent))
+        found = reduce(DataFrame.union, _sets_by_size(numbered, is_frequent, folder))
     items = F.split(F.ltrim("path"), " ").cast("array<int>")
     return found.select(
         F.transform(items, lambda number: F.element_at(names, number)).alias("items"),
@@ -48,20 +49,21 @@ def frequent_sets(baskets: DataFrame, share: Fraction) -> DataFrame:
     )
 
 
-def _sets_by_size(baskets: DataFrame, is_frequent: Column) -> Iterator[DataFrame]:
+def _sets_by_size(baskets: DataFrame, is_frequent: Column, folder: str) -> Iterator[DataFrame]:
     """The frequent sets of one item, of two and so on, each as a ``path`` like ' 3 17'.
 
-    Within a basket, only a subset already known to be frequent is extended by a further item.
+    Within a basket, only a subset already known to be frequent is extended by a further item. Each
+    size's subsets are stored in ``folder``, so the next size does not work them out again.
     """
-    subsets = baskets.withColumns({"parent": F.lit(""), "last": F.lit(0)})
-    while True:
-        longer = subsets.withColumn("item", F.explode("items")).where("item > last")
+    subsets = baskets.withColumn("parent", F.lit(""))
+    for size in count(1):
+        longer = subsets.selectExpr("*", "posexplode(items) AS (place, item)")
         counts = longer.groupBy("parent", "item").agg(F.sum("count").alias("count"))
         sets = counts.where(is_frequent).withColumn("path", F.expr("parent || ' ' || item"))
         sets = materialize(sets, "item-sets")
         yield sets
         if sets.isEmpty():
             return
-        subsets = longer.join(sets.drop("count"), ["parent", "item"]).selectExpr(
-            "items", "count", "path AS parent", "item AS last"
-        )
+        kept = longer.where("place + 1 < size(items)").join(sets.drop("count"), ["parent", "item"])
+        rest = "slice(items, place + 2, size(items)) AS items"
+        subsets = store(kept.selectExpr(rest, "count", "path AS parent"), f"{folder}/size-{size}")

@@ -10,17 +10,23 @@ from hourlake.functions.measures import total, total_revenue
 def hour_totals(lake_rows: DataFrame) -> DataFrame:
     """Per hour its rows, impressions, revenue, map keys, list elements and span of time.
 
-    Only the columns behind the totals that the caller selects are read.
+    Only the columns behind the totals that the caller selects are read. The times are text, which
+    makes Spark sort the rows, so lists and the map are reduced to their sizes first.
     """
     list_sizes = " + ".join(
         f"coalesce(array_size(`{field.column}`), 0)" for field in fields_of(Kind.LIST)
     )
-    return lake_rows.groupBy(HOUR).agg(
+    narrow = lake_rows.selectExpr(
+        *(*HOUR, "impressions", "revenue", "`Time`"),
+        "array_size(map_keys(ctmap)) AS map_keys",
+        f"{list_sizes} AS list_elements",
+    )
+    return narrow.groupBy(HOUR).agg(
         F.count("*").alias("lake_rows"),
         total("impressions").alias("impressions"),
         total_revenue(),
-        total(F.expr("array_size(map_keys(ctmap))")).alias("map_keys"),
-        total(F.expr(list_sizes)).alias("list_elements"),
+        total("map_keys").alias("map_keys"),
+        total("list_elements").alias("list_elements"),
         F.min("Time").alias("first_time"),
         F.max("Time").alias("last_time"),
     )

@@ -15,8 +15,6 @@ from hourlake.sources.tables import read_table
 
 # Reach uses HyperLogLog with 2^13 registers: at most 8 KiB a summary, about 1% standard error.
 _SKETCH_BITS = 13
-# Users are broadcast as 64-bit hashes, of which this many take about 100 MiB in an executor.
-_MAX_BROADCAST_USERS = 2_000_000
 
 REACH_SUMMARIES = T.StructType(
     [
@@ -117,8 +115,7 @@ def request_burst_users(log: DataFrame, limit: int = 20, span: int = 60_000_000)
     requests = select_typed(log, "userid", "keypart", "timeusec2").where(is_present("userid"))
     frame = f"timeusec2 DIV {span:d} - if(timeusec2 % {span:d} < 0, 1, 0)"
     instants = (
-        _without_quiet_users(requests, frame, limit)
-        .where(is_present("keypart") & F.col("timeusec2").isNotNull())
+        requests.where(is_present("keypart") & F.col("timeusec2").isNotNull())
         .groupBy("userid", "timeusec2")
         .agg(F.count_distinct("keypart").alias("n"))
     )
@@ -143,21 +140,6 @@ def request_burst_users(log: DataFrame, limit: int = 20, span: int = 60_000_000)
     )
 
 
-def _without_quiet_users(requests: DataFrame, frame: str, limit: int) -> DataFrame:
-    """Leave out the users who never have over ``limit`` rows in two neighbouring frames.
-
-    They cannot have a burst, and are nearly all users. This only saves work, so it is skipped if
-    the others are too many to broadcast.
-    """
-    user = F.xxhash64("userid")
-    frames = F.expr(f"explode(array({frame}, {frame} + 1)) AS later_frame")
-    counts = requests.select(user.alias("busy"), frames).groupBy("busy", "later_frame").count()
-    busy = materialize(counts.where(F.col("count") > limit).select("busy").distinct(), "busy-users")
-    if busy.count() > _MAX_BROADCAST_USERS:
-        return requests
-    return requests.join(F.broadcast(busy), user == F.col("busy"), "left_semi")
-
-
 def identity_clusters(log: DataFrame) -> DataFrame:
     """Each user with its cluster: all users and accounts that chains of sign-ins link it to."""
     # A leading letter keeps a user apart from an account with the same text.

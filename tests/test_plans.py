@@ -5,6 +5,7 @@ import re
 import pytest
 
 from hourlake.operators.hours import in_hours
+from hourlake.operators.totals import hour_totals
 from hourlake.operators.transform import lake_layout
 from hourlake.queries import all_queries
 from hourlake.sources.tables import read_table
@@ -42,3 +43,10 @@ def test_typing_an_hour_filters_at_the_scan_and_shuffles_nothing(spark, sample_d
     assert "EqualTo(data_date,2024-04-08)" in pushed and "EqualTo(data_hour,1)" in pushed
     assert "Exchange" not in plan
     assert plan.count("from_json") == 30
+
+
+def test_no_list_or_map_is_sorted_for_the_hour_totals(spark, sample_dir):
+    plan = plan_of(hour_totals(lake_layout(read_table(spark, sample_dir, "ad_log"))))
+    sorted_columns = re.findall(r"\) Sort\nInput \[(\d+)\]: (.*)", plan)
+    assert sorted_columns
+    assert not any(re.search("ctmap|hb_crid", columns) for _, columns in sorted_columns)

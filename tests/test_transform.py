@@ -25,6 +25,35 @@ from hourlake.operators.transform import (
 from hourlake.sources.tables import read_table
 from tests.compare import assert_same_rows
 
+# The names and types that readers of the lake depend on, in order.
+LAKE_COLUMNS = """
+    Time:string TimeUsec2:bigint KeyPart:string ctmap:map<string,array<string>>
+    IsFilledRequest:string requestedadunitsizes:array<string> MobileDevice:string OSVersion:string
+    MobileCapability:string MobileCarrier:string ServingRestriction:string
+    PublisherProvidedID:string IsCompanion:string VideoPosition:int PodPosition:int
+    DeviceCategory:string IsInterstitial:string UserId:string RefererURL:string
+    RequestLanguage:string AdUnitId:bigint TopAdUnitId:bigint TopAdUnitName:string AdUnitName:string
+    Country:string Region:string Browser:string OS:string Metro:string PostalCode:string
+    BandWidth:string GfpContentId:int AdvertiserId:bigint CreativeSize:string CreativeId:bigint
+    LineItemId:bigint LineItemname:string OrderId:bigint ordername:string
+    CreativeSizeDelivered:string CreativeVersion:int Product:string TargetedCustomCriteria:string
+    DealId:bigint DealType:string EstimatedBackfillRevenue:string ImpressionId:string
+    YieldGroupCompanyId:bigint YieldGroupNames:string Advertiser:string Buyer:string
+    AdxAccountId:int VideoFallbackPosition:int measurable:int viewable:int codeserves:int
+    revenue:double impressions:int pvk:string sess:string siteid:string bucket:string
+    amp:array<string> abgroup:array<string> lazy:array<string> deployment:array<string>
+    refresh:array<string> plugin:array<string> flag:array<string> hbho:array<string>
+    vpwxvph:array<string> vbho:array<string> fpv:array<string> vprenum:array<string>
+    nref:array<string> doc_ref:array<string> site_code:array<string> branch:array<string>
+    utm_campaign:array<string> utm_medium:array<string> utm_source:array<string>
+    at_custom_1:array<string> hb_pb:array<string> hb_bidder:array<string> CHILDNETWORKCODE:string
+    SELLERRESERVEPRICE:string AUDIENCESEGMENTIDS:array<string> USERIDENTIFIERSTATUS:string
+    PPIDPRESENCE:string VASTERROR:string VASTERRORNAMES:array<string> yieldcompanynames:string
+    nativeformat:string nativestyle:string click:int verticals:array<string> flag_slot:array<string>
+    BACKFILLKEYPART:string PROTECTEDAUDIENCEAPIDELIVERY:string hb_dsp:array<string>
+    hb_crid:array<string>
+"""
+
 
 @pytest.fixture
 def raw(spark, awkward_dir):
@@ -47,6 +76,10 @@ def test_typed_rows_have_the_lake_schema(raw, variant):
     assert typed.schema.simpleString() == lake_schema(variant).simpleString()
 
 
+def test_the_lake_keeps_its_exact_names_and_types(raw):
+    assert list(map(":".join, lake_layout(raw, keep=[]).dtypes)) == LAKE_COLUMNS.split()
+
+
 def test_staged_rows_are_all_text(raw):
     assert stage_layout(raw, keep=[]).schema.simpleString() == stage_schema().simpleString()
 
