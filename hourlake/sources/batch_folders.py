@@ -10,35 +10,50 @@ from pyspark.sql import types as T
 from hourlake.functions.times import partition_day
 from hourlake.sources.files import FileSystem, read_folders
 
-_FOLDER_COLUMNS = [T.StructField("day", T.DateType()), T.StructField("batch", T.LongType())]
-
 
 class BatchFolders:
-    """Rows of ``schema`` in folders ``day=/batch=``, by the day of ``moment``.
+    """Rows of ``schema`` in folders ``day=/batch=`` or ``day=/hour=/batch=``, by their ``moment``.
 
     A replayed batch overwrites its own folders, so its rows are never doubled.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, moment: Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        moment: Column,
+        by_hour: bool = False,
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
         self.schema = schema
-        self.moment = moment
         self.fs = FileSystem(spark, self.path)
-
-    def days(self) -> list[date]:
-        return [date.fromisoformat(name.removeprefix("day=")) for name in self.fs.names(self.path)]
-
-    def read(self, days: Collection[date] | None = None, before: int | None = None) -> DataFrame:
-        """The rows of all days or ``days``, from all batches or those ``before`` a batch id."""
-        folders = [f"{self.path}/day={day}" for day in self.days() if days is None or day in days]
-        schema = T.StructType([*self.schema, *_FOLDER_COLUMNS])
-        rows = read_folders(self.spark, schema, folders, basePath=self.path)
-        if before is not None:
-            rows = rows.where(F.col("batch") < before)
-        return rows.drop("day", "batch")
+        self._period = {"day": partition_day(moment)}
+        if by_hour:
+            self._period["hour"] = F.zeroifnull(F.hour(moment))
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The rows of all days or of ``days``."""
+        names = self.fs.names(self.path) if days is None else [f"day={day}" for day in days]
+        return self._load(names).drop("batch")
+
+    def earlier_near(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """What earlier batches stored in the days or hours of ``rows``. No others are listed."""
+        periods = rows.select(*self._period.values()).distinct()
+        names = [
+            "/".join(f"{key}={value}" for key, value in zip(self._period, period))
+            for period in (periods.collect() if self.fs.first_name(self.path) else [])
+        ]
+        return self._load(names).where(F.col("batch") < batch_id).drop("batch")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        placed = rows.withColumns({"day": partition_day(self.moment), "batch": F.lit(batch_id)})
-        writer = placed.write.partitionBy("day", "batch")
+        placed = rows.withColumns({**self._period, "batch": F.lit(batch_id)})
+        writer = placed.write.partitionBy(*self._period, "batch")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
+    def _load(self, names: list[str]) -> DataFrame:
+        folders = [folder for name in names if self.fs.exists(folder := f"{self.path}/{name}")]
+        keys = [T.StructField(key, T.StringType()) for key in self._period]
+        schema = T.StructType([*self.schema, *keys, T.StructField("batch", T.LongType())])
+        return read_folders(self.spark, schema, folders, basePath=self.path).drop(*self._period)

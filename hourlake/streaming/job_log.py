@@ -13,7 +13,7 @@ from hourlake.operators.totals import with_lake_totals
 from hourlake.plans.publish import backfill
 from hourlake.scratch import work_folder
 from hourlake.sources.batch_folders import BatchFolders
-from hourlake.sources.day_table import DayTable, distinct_days
+from hourlake.sources.day_table import DayTable
 from hourlake.sources.hour_folders import Lake
 from hourlake.sources.job_log import JobLog
 from hourlake.sources.tables import HOUR_COLUMNS, read_source, read_table, stream_table, table_path
@@ -42,7 +42,7 @@ def start_triggered_export(
     """
 
     def export(batch: DataFrame, batch_id: int) -> None:
-        earlier = handled.read(distinct_days(batch, handled.moment), before=batch_id)
+        earlier = handled.earlier_near(batch, batch_id)
         new = batch.distinct().join(earlier, "log_id", "left_anti")
         for hours in hour_batches(new):
             backfill(read_source(lake.spark, raw_location).where(in_hours(hours)), lake)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hourlake.fields import HOUR
 from hourlake.functions.times import data_hour_end, plus_hours
 from hourlake.operators.job_log import MIN_ROWS
-from hourlake.operators.partitioning import cluster_by_hour, shuffle_by_hour
+from hourlake.operators.partitioning import shuffle_by_hour
 from hourlake.operators.totals import hour_totals
 from hourlake.scratch import work_folder
 from hourlake.sources.files import require_apart
@@ -21,7 +21,7 @@ def start_publishing(raw: DataFrame, lake: Lake, every: str | None = None) -> St
     """Type each arriving row and add it to its hour in the lake, exactly once."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        lake.append_once(lake.typed(cluster_by_hour(batch)), f"publish-{batch_id}")
+        lake.append_once(lake.typed(shuffle_by_hour(batch)), f"publish-{batch_id}")
 
     return start_batches(raw, publish, lake.path, "publish", every)
 
@@ -44,7 +44,7 @@ def start_late_routing(
 
     def route(batch: DataFrame, batch_id: int) -> None:
         name = f"routing-{batch_id}"
-        lake.append_once(lake.typed(cluster_by_hour(batch.where(~is_late))), name)
+        lake.append_once(lake.typed(shuffle_by_hour(batch.where(~is_late))), name)
         late.append_once(shuffle_by_hour(batch.where(is_late)), name)
 
     return start_batches(raw, route, lake.path, "routing", every)

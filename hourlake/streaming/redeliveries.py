@@ -8,17 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 from hourlake.fields import FIELD_NAMES
 from hourlake.functions.text import row_digest
 from hourlake.operators.transform import select_typed
-from hourlake.scratch import work_folder
+from hourlake.scratch import store, temporary_folder, work_folder
 from hourlake.sources.batch_folders import BatchFolders
-from hourlake.sources.day_table import distinct_days
 from hourlake.sources.tables import AD_LOG, stream_table
 from hourlake.streaming.batches import start_batches
 
+# A mask marks the copies among 64 rows. This many, for a billion rows, take about 500 MiB.
+_MAX_BROADCAST_MASKS = 16_000_000
+
 
 def passed_rows_table(spark: SparkSession, path: str) -> BatchFolders:
     """The table of passed rows: each as it was loaded, with the digest of its 101 fields."""
     schema = T.StructType([*AD_LOG, T.StructField("digest", T.BinaryType())])
-    return BatchFolders(spark, path, schema, F.col("time"))
+    return BatchFolders(spark, path, schema, F.col("time"), by_hour=True)
 
 
 def start_dropping_redeliveries(
@@ -27,22 +29,39 @@ def start_dropping_redeliveries(
     """Append to ``passed`` one row of each set that is equal in all 101 fields.
 
     The output is its own memory. Copies share their time, so a batch looks up only the digests of
-    its own days. Within a batch, each task drops its copies before the shuffle, so a row delivered
-    a billion times costs no more there than one delivered once per task.
+    its own hours. Copies are found on digests and row numbers alone, and come back to the rows as
+    one bit each, so that the rows themselves are not shuffled.
     """
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
-        # Twice as fast as dropDuplicates, which would aggregate each of the columns on its own.
-        digest = row_digest(FIELD_NAMES).alias("digest")
-        new = batch.groupBy(digest).agg(F.expr("first(struct(*)) AS kept"))
-        if passed.days():
-            seen = passed.read(distinct_days(batch, passed.moment), before=batch_id)
-            new = new.join(seen, "digest", "left_anti")
-        passed.append(new.select("kept.*", "digest"), batch_id)
+        # A batch's splits are fixed, so each pass over it numbers its rows alike.
+        rows = batch.withColumn("number", F.monotonically_increasing_id())
+        rows = rows.withColumn("digest", row_digest(FIELD_NAMES))
+        with temporary_folder(passed.spark, "redeliveries") as folder:
+            digests = store(rows.select("digest", "number", "time"), f"{folder}/digests")
+            seen = passed.earlier_near(digests, batch_id)
+            masks = store(_copy_masks(digests, seen), f"{folder}/masks")
+            masks = F.broadcast(masks) if masks.count() <= _MAX_BROADCAST_MASKS else masks
+            marked = rows.withColumn("word", F.expr("number DIV 64")).join(masks, "word", "left")
+            new = marked.where("getbit(coalesce(copies, 0), int(number % 64)) = 0")
+            passed.append(new.select(passed.schema.names), batch_id)
 
     return start_batches(raw, pass_on, passed.path, "redeliveries", every)
 
 
+def _copy_masks(digests: DataFrame, seen: DataFrame) -> DataFrame:
+    """Per ``word`` of 64 row numbers, the bits of its ``copies``: all rows but the new firsts."""
+    firsts = digests.groupBy("digest").agg(F.min("number").alias("number"))
+    new = firsts.join(seen, "digest", "left_anti")
+    return (
+        digests.select("number")
+        .union(new.select("number"))
+        .groupBy(F.expr("number DIV 64 AS word"))
+        .agg(F.expr("bit_xor(shiftleft(1L, int(number % 64))) AS copies"))
+        .where("copies <> 0")
+    )
+
+
 def stream_drop_redeliveries_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw log without its copies into a table, and return the rows that passed."""
     passed = passed_rows_table(spark, work_folder(spark, "passed-rows"))

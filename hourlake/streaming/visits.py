@@ -19,6 +19,7 @@ from hourlake.operators.transform import select_typed
 from hourlake.scratch import store, temporary_folder, work_folder
 from hourlake.sources.batch_folders import BatchFolders
 from hourlake.sources.day_table import DayTable, distinct_days
+from hourlake.sources.patched_table import MAX_PATCHES, PatchedTable
 from hourlake.sources.tables import stream_table
 from hourlake.streaming.batches import start_batches
 
@@ -73,46 +74,52 @@ def visits_of(activity: DataFrame) -> DataFrame:
     )
 
 
-def visits_table(spark: SparkSession, path: str) -> DayTable:
-    return DayTable(spark, path, _VISITS, F.col("last_time"))
+def visits_table(spark: SparkSession, path: str, max_patches: int = MAX_PATCHES) -> PatchedTable:
+    """A visit that grows is replaced by another, so that none moves from one day to the next."""
+    base = DayTable(spark, path, _VISITS, F.col("last_time"))
+    return PatchedTable(base, ["userid", "last_time"], max_patches)
 
 
-def start_visits(raw: DataFrame, visits: DayTable, every: str | None = None) -> StreamingQuery:
+def start_visits(raw: DataFrame, visits: PatchedTable, every: str | None = None) -> StreamingQuery:
     """Keep ``visits`` up to date. A late row may extend a stored visit or join two into one."""
     activity = BatchFolders(visits.spark, f"{visits.path}/activity", _ACTIVITY, F.col("first_time"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
         activity.append(activity_of(batch), batch_id)
-        if not visits.exists():
-            visits.update(lambda _: visits_of(activity.read()), batch_id=batch_id)
+        if not visits.base.exists():
+            visits.base.update(lambda _: visits_of(activity.read()), batch_id=batch_id)
             return
         nearby = batch.selectExpr(f"explode(array(`time` - {_PAUSE}, `time` + {_PAUSE})) AS moment")
         if days := distinct_days(nearby, F.col("moment")):
             # Stored, because Spark splits a busy user's share of a join only between plain tables.
             with temporary_folder(visits.spark, "visitors") as folder:
                 users = store(batch.select("userid").distinct(), f"{folder}/users")
-                _revise(visits, activity, users, days, batch_id)
+                _revise(visits, activity, users, days, batch_id, folder)
 
     rows = select_typed(raw, *INPUT_COLUMNS).where(is_present("userid") & F.col("time").isNotNull())
     return start_batches(rows, add, visits.path, "visits", every)
 
 
 def _revise(
-    visits: DayTable, activity: BatchFolders, users: DataFrame, days: list[date], batch_id: int
+    visits: PatchedTable,
+    activity: BatchFolders,
+    users: DataFrame,
+    days: list[date],
+    batch_id: int,
+    folder: str,
 ) -> None:
     """Work out anew the visits that ``users`` made on ``days``.
 
-    Other days are redone only as far as those visits reach into them, so one very old row does not
-    cause the whole history to be rewritten.
+    Other days are read only as far as those visits reach into them, and no other user's visits are
+    written.
     """
     own_days = F.sequence(partition_day(F.col("first_time")), partition_day(F.col("last_time")))
     is_near = F.exists(own_days, lambda day: day.isin(days))
+    outdated = visits.read(since=min(days)).where(is_near).join(users, "userid", "left_semi")
+    outdated = store(outdated, f"{folder}/outdated")
     overhangs = (
-        visits.read(since=min(days))
-        .where(is_near)
-        .select("userid", F.explode(own_days).alias("day"), "first_time", "last_time")
+        outdated.select("userid", F.explode(own_days).alias("day"), "first_time", "last_time")
         .where(~F.col("day").isin(days))
-        .join(users, "userid", "left_semi")
         .toDF("visitor", "day", "began", "ended")
     )
     other_days = distinct_days(overhangs, F.col("day"))
@@ -121,12 +128,7 @@ def _revise(
     )
     overhanging = activity.read(other_days).join(overhangs, in_overhang, "left_semi")
     reopened = activity.read(days).join(users, "userid", "left_semi").unionByName(overhanging)
-
-    def revised(stored: DataFrame) -> DataFrame:
-        others = stored.where(is_near).join(users, "userid", "left_anti")
-        return stored.where(~is_near).unionByName(others).unionByName(visits_of(reopened))
-
-    visits.update(revised, [*days, *other_days], batch_id)
+    visits.patch(outdated, visits_of(reopened), batch_id)
 
 
 def stream_user_visits_query(spark: SparkSession, data_dir: str) -> DataFrame:

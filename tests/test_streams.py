@@ -131,8 +131,32 @@ def test_dropping_redeliveries(spark, tmp_path, deliver_unsteadily, assert_as_in
     assert_as_in_one_batch(result, redeliveries.stream_drop_redeliveries_query)
 
 
-def test_visits(spark, tmp_path, deliver_unsteadily, assert_as_in_one_batch):
+def test_copies_are_looked_up_in_their_own_hours_only(spark, tmp_path, deliver):
+    passed = redeliveries.passed_rows_table(spark, tmp_path / "passed")
+
+    def add(rows):
+        deliver(lambda raw: redeliveries.start_dropping_redeliveries(raw, passed), rows)
+
+    add(requests(ONE, 100) + requests(TWO, 2))
+    for file in data_files(f"{passed.path}/day={TWO.day}/hour={TWO.hour}"):
+        file.write_text("made-up damage")
+    add(requests(ONE, 150) * 2)
+    assert spark.read.parquet(f"{passed.path}/day={ONE.day}/hour={ONE.hour}").count() == 150
+
+
+def test_a_batch_of_one_row_writes_only_that_users_visit(spark, tmp_path, deliver):
     table = visits.visits_table(spark, tmp_path / "visits")
+    for rows in ([request(userid=f"u{n}") for n in range(100)], [request(userid="u7")]):
+        before = set(data_files(table.path))
+        deliver(lambda raw: visits.start_visits(raw, table), rows)
+    written = spark.read.parquet(*map(str, set(data_files(table.path)) - before))
+    assert {row.userid for row in written.select("userid").collect()} == {"u7"}
+    assert sorted(row.requests for row in table.read().collect()) == [1] * 99 + [2]
+
+
+@pytest.mark.parametrize("max_patches", [1, 2, 48])
+def test_visits(spark, tmp_path, deliver_unsteadily, assert_as_in_one_batch, max_patches):
+    table = visits.visits_table(spark, tmp_path / "visits", max_patches)
     deliver_unsteadily(lambda raw: visits.start_visits(raw, table), TABLES["ad_log"])
     assert_as_in_one_batch(table.read(), visits.stream_user_visits_query)
 
