@@ -14,6 +14,7 @@ from hourlake.operators.job_log import (
     STARTED,
     export_times,
     has_status,
+    is_request,
     last_runs,
 )
 from hourlake.operators.quantiles import exact_percentiles
@@ -46,7 +47,7 @@ def hour_reconciliation(
     log: DataFrame, raw: DataFrame, stage: DataFrame, old_stage: DataFrame
 ) -> DataFrame:
     """Per hour, the rows that were reported, are in the raw log and were last exported."""
-    logged = log.groupBy(HOUR).agg(F.sum("row_count").alias("logged_rows"))
+    logged = log.where(~is_request()).groupBy(HOUR).agg(F.sum("row_count").alias("logged_rows"))
     source = raw.groupBy(HOUR).agg(F.count("*").alias("source_rows"))
     exported = (
         _slice_sizes(stage, old_stage)

@@ -1,7 +1,7 @@
 """Hours, ranges of hours, and filters on them that reach the Parquet scan."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import NamedTuple
@@ -13,6 +13,8 @@ from hourlake.fields import HOUR
 
 # Jobs work on at most this many hours, a month's worth, at a time.
 BATCH_HOURS = 744
+# Jobs that write log rows keep their progress after about this many, some 30 GB of Parquet.
+BATCH_ROWS = 200_000_000
 # At most this many hours of a table are collected or broadcast. More go through a shuffle.
 MAX_LISTED_HOURS = 10_000
 
@@ -121,6 +123,31 @@ def hour_batches(rows: DataFrame, size: int = BATCH_HOURS) -> Iterator[list[Hour
         remaining = rows.where(HourRange(first=hours[size]).condition())
 
 
+def hour_sizes(rows: DataFrame) -> dict[Hour, int]:
+    return {Hour.of(row): row["count"] for row in rows.groupBy(HOUR).count().collect()}
+
+
+def sized_batches(
+    sizes: Mapping[Hour, int],
+    max_rows: int = BATCH_ROWS,
+    max_hours: int = BATCH_HOURS,
+    by_date: bool = False,
+) -> Iterator[dict[Hour, int]]:
+    """All of ``sizes``, ascending, in batches of at most ``max_rows`` and ``max_hours``.
+
+    An hour with more rows is a batch of its own. With ``by_date``, no batch spans two dates.
+    """
+    batch, rows, day = {}, 0, None
+    for hour, size in sorted(sizes.items()):
+        is_full = rows + size > max_rows or len(batch) >= max_hours
+        if batch and (is_full or (by_date and hour.day != day)):
+            yield batch
+            batch, rows = {}, 0
+        batch[hour], rows, day = size, rows + size, hour.day
+    if batch:
+        yield batch
+
+
 def keep_matching(
     rows: DataFrame, keys: DataFrame, max_listed: int = MAX_LISTED_HOURS
 ) -> DataFrame:

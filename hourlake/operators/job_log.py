@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hourlake.fields import HOUR
 from hourlake.functions.times import timestamp_literal
+from hourlake.operators.hours import HOUR_NUMBER
 
 STARTED, RUNNING, DONE = "Started", "Running", "Done"
 RUN = "processor_job_id"
@@ -22,6 +23,16 @@ _CLAIM_COLUMNS = ("process_started_at", RUN, "status")
 # A load is worth an export only if it reports more rows than this.
 MIN_ROWS = 10
 
+# The lowest ids are kept for requests, the rows that ask for an hour to be exported again. Each
+# hour from the year 1 to 9999 has a block of them.
+_REQUESTS_PER_HOUR, _HOURS_EITHER_WAY = 2**20, 2**27
+FIRST_LOAD_ID = -(2**63) + 2 * _HOURS_EITHER_WAY * _REQUESTS_PER_HOUR
+
+
+def is_request() -> Column:
+    """Holds for a row that ``requeue`` added. It stands for no load, whatever its row_count."""
+    return F.col("log_id") < FIRST_LOAD_ID
+
 
 def has_status(*statuses: str) -> Column:
     """True or false, never null."""
@@ -131,22 +142,25 @@ def release(log: DataFrame, stopped_runs: Collection[str] | None) -> DataFrame:
 
 
 def requeue(log: DataFrame, hours: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
-    """Make ``hours`` due again by letting one finished load of each wait once more.
+    """Make the finished ones of ``hours`` due again, by adding a waiting request for each.
 
-    That is the earliest finished load above ``min_rows``, so the rest of the hour's history stays.
-    An hour that is claimable or held by a run already is left alone.
+    No row is changed, so an hour's history stays. An hour that is claimable or held by a run
+    already is left alone. A request reports just enough rows to be claimed.
     """
-    reusable = has_status(DONE) & (F.col("row_count") > min_rows)
     pending = is_claimable(min_rows) | has_status(STARTED, RUNNING)
-    earliest = F.min(F.when(reusable, F.struct("process_completed_at", "log_id")))
-    chosen = (
+    block = (F.expr(HOUR_NUMBER) - _HOURS_EITHER_WAY) * _REQUESTS_PER_HOUR + FIRST_LOAD_ID
+    requests = (
         log.groupBy(HOUR)
-        .agg(F.when(F.count_if(pending) == 0, earliest["log_id"]).alias("log_id"))
+        .agg(
+            (F.bool_or(has_status(DONE)) & (F.count_if(pending) == 0)).alias("settled"),
+            F.count_if(is_request()).alias("earlier_requests"),
+        )
+        .where("settled")
         .join(hours.select(HOUR).distinct(), HOUR, "left_semi")
-        .select("log_id", F.lit(True).alias("chosen"))
+        .select(*HOUR, (block + F.col("earlier_requests")).alias("log_id"))
+        .withColumn("row_count", F.lit(min_rows + 1).cast("bigint"))
     )
-    waiting = dict.fromkeys((*_CLAIM_COLUMNS, "process_completed_at"), F.lit(None))
-    return _set(log.join(chosen, "log_id", "left"), waiting, F.col("chosen")).select(log.columns)
+    return log.unionByName(requests, allowMissingColumns=True)
 
 
 def mark_done(log: DataFrame, now: datetime, where: Column) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Decide how rows are spread over tasks. Log rows are wide, so they move only where that pays."""
+"""Decide how rows are spread over tasks."""
 
 import math
 from collections.abc import Mapping
@@ -8,40 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.fields import HOUR
-from hourlake.operators.hours import HOUR_NUMBER, MAX_LISTED_HOURS, Hour
+from hourlake.operators.hours import HOUR_NUMBER, MAX_LISTED_HOURS, Hour, hour_sizes
 
 # The most and the fewest log rows that a large hour gives to one task. The most make about 50 MiB.
 _MAX_PIECE_ROWS = 350_000
 _MIN_PIECE_ROWS = 2_000
-# To be worth its cost, a shuffle must cut the number of files or the largest task by these factors.
-_FILE_SAVING = 3
-_TASK_SAVING = 2.5
-# To use idle cores, the rows of one task are spread over at most this many.
-_MAX_FAN_OUT = 8
 
 
-def cluster_by_hour(scan: DataFrame, fixed_order: bool = False) -> DataFrame:
-    """Arrange scanned log rows so that writing them by hour makes few files and uses all cores.
+def cluster_by_hour(scan: DataFrame, sizes: Mapping[Hour, int] | None = None) -> DataFrame:
+    """Shuffle log rows so that writing them by hour makes few files and uses all cores.
 
-    A log is mostly stored in the order of its hours, so each scan task holds one hour or a few and
-    can write them as they are. One pass over the two hour columns finds out whether that is so.
-    Only rows that are scattered, or piled up in a few tasks, go through ``deal_by_hour``.
+    Pass the rows of each hour as ``sizes`` if they are known; otherwise they are counted.
     """
-    spread = _spread(scan).take(MAX_LISTED_HOURS + 1)
-    if not spread:
-        return scan
-    if len(spread) > MAX_LISTED_HOURS:
-        return shuffle_by_hour(scan)
-    tasks, *hours = spread
-    sizes = {Hour.of(hour): hour.rows for hour in hours}
-    share = math.ceil(max(tasks.rows / _cores(scan), tasks.largest / _MAX_FAN_OUT))
-    piece_rows = min(max(share, _MIN_PIECE_ROWS), _MAX_PIECE_ROWS)
-
-    files_if_dealt = sum(math.ceil(rows / piece_rows) for rows in sizes.values())
-    largest_if_dealt = max(share, min(piece_rows, max(sizes.values())))
-    scattered = tasks.files > _FILE_SAVING * max(files_if_dealt, tasks.number)
-    piled_up = tasks.largest > _TASK_SAVING * largest_if_dealt
-    return deal_by_hour(scan, sizes, piece_rows, fixed_order) if scattered or piled_up else scan
+    sizes = hour_sizes(scan) if sizes is None else sizes
+    share = math.ceil(sum(sizes.values()) / _cores(scan))
+    return deal_by_hour(scan, sizes, min(max(share, _MIN_PIECE_ROWS), _MAX_PIECE_ROWS))
 
 
 def deal_by_hour(
@@ -50,58 +31,48 @@ def deal_by_hour(
     """Shuffle log rows into evenly loaded tasks, given the size of each hour in rows or bytes.
 
     An hour above ``piece_size`` is salted over as many tasks of its own as it needs. The others
-    stay whole and share tasks. A retried task must send each row the same way as before. So the
-    salt is the row's place only if rows come in a ``fixed_order``, as they do from files but not
-    from a database. Otherwise it is the row's event. Either is shifted by the number of the split.
+    stay whole and share tasks. Wrong or missing sizes cost balance, never rows.
+
+    A retried task must send each row the same way as before. So the salt is the row's place only
+    if rows come in a ``fixed_order``, as they do from files but not from a database. Otherwise it
+    is the row's event. Either is shifted by the number of the split. No filter is pushed below the
+    salt, so filter first.
     """
+    if not sizes:
+        return scan
+    sizes = {hour: max(size, 1) for hour, size in sizes.items()}
     task_size = min(Fraction(piece_size), Fraction(sum(sizes.values()), _cores(scan)))
-    routes, filled = [], Fraction(0)
+    listed, filled = [], Fraction(0)
     for hour in sorted(sizes, key=sizes.get, reverse=True):
         pieces = math.ceil(sizes[hour] / piece_size)
-        routes.append(f"{hour.number:d}L, array({int(filled):d}, {pieces:d})")
+        listed.append(f"({hour.number:d}L, {int(filled):d}, {pieces:d})")
         filled += pieces if pieces > 1 else sizes[hour] / task_size
-    route = F.expr(f"map({', '.join(routes)})[{HOUR_NUMBER}]")
+    routes = scan.sparkSession.sql(f"VALUES {', '.join(listed)} AS routes(number, task, pieces)")
+    routes = F.broadcast(routes) if len(listed) <= MAX_LISTED_HOURS else routes
+
     salt = F.monotonically_increasing_id() if fixed_order else F.hash("keypart", "timeusec2")
-    piece = F.pmod(salt.cast("bigint") % 2**31 + F.spark_partition_id(), route[1])
-    return scan.repartitionById(math.ceil(filled), route[0] + piece.cast("int"))
+    salted = scan.select(
+        F.struct("*").alias("row"),
+        F.expr(HOUR_NUMBER).alias("number"),
+        (salt.cast("bigint") % 2**31 + F.spark_partition_id()).alias("salt"),
+    )
+    return (
+        salted.join(routes, "number", "left")
+        .selectExpr("row.*", "coalesce(int(task + pmod(salt, pieces)), 0) AS _task")
+        .repartitionById(math.ceil(filled), "_task")
+        .drop("_task")
+    )
 
 
 def shuffle_by_hour(rows: DataFrame) -> DataFrame:
-    """Cluster rows without counting them first. Spark splits a large hour by its shuffled bytes."""
+    """Cluster rows that are costly to count first. Spark splits a large hour by its bytes."""
     return rows.hint("rebalance", *HOUR)
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a table that is too small to keep the cores busy, ahead of costly parsing.
-
-    Any larger table is returned as it is, without a shuffle.
-    """
+    """Give a scan that would leave most cores idle a task for each, ahead of costly parsing."""
     splits = scan.select().rdd.getNumPartitions()
-    if 0 < 2 * splits <= _cores(scan):
-        return scan.repartition(min(_cores(scan), _MAX_FAN_OUT * splits))
-    return scan
-
-
-def _spread(scan: DataFrame) -> DataFrame:
-    """One row on the scan's tasks, and after it the ``rows`` of each hour.
-
-    The first has the ``number`` of tasks, their ``rows``, those of the ``largest``, and the
-    ``files`` that they would write.
-    """
-    return (
-        scan.groupBy(F.spark_partition_id().alias("task"), *HOUR)
-        .count()
-        .groupingSets([["task"], HOUR], "task", *HOUR)
-        .agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
-        .groupBy(HOUR)
-        .agg(
-            F.count("*").alias("number"),
-            F.sum("rows").alias("rows"),
-            F.max("rows").alias("largest"),
-            F.sum("files").alias("files"),
-        )
-        .orderBy(HOUR)
-    )
+    return scan.repartition(_cores(scan)) if 0 < 2 * splits <= _cores(scan) else scan
 
 
 def _cores(rows: DataFrame) -> int:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from hourlake.fields import HOUR
 from hourlake.operators.hours import in_hours
-from hourlake.operators.job_log import is_abandoned, is_claimable, release
+from hourlake.operators.job_log import DONE, RUN, has_status, is_abandoned, is_claimable, release
 from hourlake.operators.totals import hour_totals, with_lake_totals
 from hourlake.plans.export import ExportRun
 from hourlake.scratch import materialize
+from hourlake.sources.hour_folders import Lake, with_folder_names
 
 
 def export_and_compare(run: ExportRun) -> DataFrame:
@@ -30,6 +31,38 @@ def export_and_compare(run: ExportRun) -> DataFrame:
     )
 
 
+def sync_table(run: ExportRun) -> DataFrame:
+    """Run an export whose lake is a SQL table, and list each hour as readers of that table see it.
+
+    ``change`` says whether the run added the hour, replaced it or kept it as it was.
+    """
+    if run.lake_table is None:
+        raise ValueError("the run's locations name no lake table")
+    before = materialize(run.lake.files().select(HOUR).distinct(), "hours-before")
+    written = in_hours(run.run().published)
+    change = F.when(F.isnull("existed"), "added").when(written, "replaced").otherwise("kept")
+    hours = hour_totals(run.lake_table.read())
+    hours = hours.join(before.withColumn("existed", F.lit(True)), HOUR, "left")
+    totals = ("lake_rows", "impressions", "revenue", "map_keys")
+    return with_folder_names(hours.select(*HOUR, change.alias("change"), *totals))
+
+
+def progress_of(loads: DataFrame, log: DataFrame, lake: Lake) -> DataFrame:
+    """Per hour of ``loads``: their number, who has finished them and when, and the lake's rows."""
+    finished = F.when(has_status(DONE), F.struct("process_completed_at", "process_started_at", RUN))
+    hours = (
+        log.join(loads, "log_id", "left_semi")
+        .groupBy(HOUR)
+        .agg(F.count("*").alias("loads"), F.max(finished).alias("last"))
+        .selectExpr(
+            *(*HOUR, "loads", f"last.{RUN} AS done_by"),
+            "last.process_started_at AS started_at",
+            "last.process_completed_at AS completed_at",
+        )
+    )
+    return with_lake_totals(hours, lake.read(), "lake_rows")
+
+
 def recover_and_account(run: ExportRun, stopped_runs: Collection[str] | None) -> DataFrame:
     """Recover from ``stopped_runs``; per claimed hour, its loads, outcome and published totals."""
     noted = run.job_log.read().withColumn("released", is_abandoned(stopped_runs))

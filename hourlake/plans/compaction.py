@@ -7,12 +7,13 @@ work, so a whole copy of the hour exists at every moment and a swap can be undon
 
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.fields import HOUR
-from hourlake.operators.hours import ALL_HOURS, Hour, HourRange, hour_batches, in_hours
+from hourlake.operators.hours import ALL_HOURS, Hour, HourRange, hour_batches, hour_sizes, in_hours
 from hourlake.operators.partitioning import deal_by_hour
 from hourlake.operators.totals import with_lake_totals
 from hourlake.scratch import materialize
@@ -93,14 +94,15 @@ def _compact_hours(table: HourFolders, sizes: dict[Hour, int], max_file_bytes: i
     spark, fs, hours = table.spark, table.fs, sorted(sizes)
     work = f"{table.path}/_compaction/{uuid.uuid4().hex}"
     bytes_before = {hour: fs.total_bytes(table.folder(hour)) for hour in hours}
-    # The files' own schema keeps columns that were added to some hours, such as promoted keys.
-    schema = spark.read.option("mergeSchema", True).parquet(*map(table.folder, hours)).schema
-    rows = HourFolders(spark, table.path, schema).read(hours)
-    new = HourFolders(spark, f"{work}/new", schema)
-    dealt = deal_by_hour(rows, sizes, max_file_bytes // 2, fixed_order=True)
+    old = table.as_stored(hours)
+    new = HourFolders(spark, f"{work}/new", old.schema)
+
+    def dealt(part: Sequence[Hour]) -> DataFrame:
+        part_sizes = {hour: sizes[hour] for hour in part}
+        return deal_by_hour(old.read(part), part_sizes, max_file_bytes // 2, fixed_order=True)
+
     written = new.replace_capped(dealt, hours, max_file_bytes)
-    expected = {Hour.of(row): row["count"] for row in rows.groupBy(HOUR).count().collect()}
-    if written != expected:
+    if written != hour_sizes(old.read(hours)):
         raise RuntimeError(f"the copy in {work} does not have the rows of its source")
 
     fs.make_folder(f"{work}/old")

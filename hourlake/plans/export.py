@@ -1,13 +1,13 @@
 """The hourly export: claim due hours, stage their raw rows, type them and publish them.
 
-A run handles its hours in batches, each as two Spark writes: raw to stage, and stage to lake.
-Neither shuffles log rows, unless they are scattered over the files or piled up in a few. An hour is
-always exported whole and replaces its lake folder, so late loads, retries and restarts all lead to
-the same lake.
+A run takes its hours in order, in batches of bounded size, and marks each batch done before it
+begins the next. A batch is two Spark writes: raw to stage, which shuffles the rows into even files
+by hour, and stage to lake, which shuffles nothing. An hour is always exported whole and replaces
+its lake folder, so late loads, retries and restarts all lead to the same lake.
 """
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, datetime
@@ -17,18 +17,15 @@ from pyspark.sql import functions as F
 
 from hourlake.fields import HOUR, stage_schema
 from hourlake.functions.times import utc_now
-from hourlake.operators.hours import BATCH_HOURS, Hour, HourRange, hour_batches
-from hourlake.operators.job_log import (
-    DONE,
-    MIN_ROWS,
-    RUN,
-    STARTED,
-    due_hours,
-    has_status,
-    held_by,
-    is_claimable,
+from hourlake.operators.hours import (
+    BATCH_HOURS,
+    BATCH_ROWS,
+    Hour,
+    HourRange,
+    hour_batches,
+    sized_batches,
 )
-from hourlake.operators.partitioning import cluster_by_hour
+from hourlake.operators.job_log import DONE, MIN_ROWS, RUN, due_hours, has_status, is_claimable
 from hourlake.operators.totals import with_lake_totals
 from hourlake.operators.transform import MissingFieldsError, pack_staged, pack_typed
 from hourlake.plans.isolation import try_hours
@@ -38,17 +35,23 @@ from hourlake.scratch import work_folder
 from hourlake.sources.files import require_apart
 from hourlake.sources.hour_folders import MAX_FILE_BYTES, HourFolders, Lake, with_folder_names
 from hourlake.sources.job_log import JobLog
+from hourlake.sources.lake_table import LakeTable
+from hourlake.sources.raw_log import CONNECTIONS, open_hours
 from hourlake.sources.stage import RunStage
-from hourlake.sources.tables import read_source, read_table, source_path, table_path
+from hourlake.sources.tables import read_table, source_path, table_path
 
 logger = logging.getLogger(__name__)
 
+# Logged counts set the number of tasks, and an absurd one must not ask for millions of them.
+_MAX_BELIEVED_ROWS = 2_000_000_000
+
 
 @dataclass(frozen=True)
 class Locations:
     """Where a run reads and writes. ``raw`` is a Parquet path or ``table:NAME``.
 
-    With ``rejects``, the values that typing turns into null are kept in a table there.
+    With ``rejects``, the values that typing turns into null are kept in a table there. With
+    ``lake_table``, the lake is also that SQL table, and an hour is done only once it shows there.
     """
 
     raw: str
@@ -56,6 +59,7 @@ class Locations:
     stage: str
     lake: str
     rejects: str | None = None
+    lake_table: str | None = None
 
     @classmethod
     def below(cls, folder: str, raw: str) -> "Locations":
@@ -72,17 +76,24 @@ class DebugCopy:
 
 @dataclass(frozen=True)
 class ExportSettings:
-    """How a run works. Smaller batches mark hours done sooner; larger ones have less overhead."""
+    """How a run works. Smaller batches mark hours done sooner; larger ones have less overhead.
+
+    A batch has at most ``batch_hours`` and, going by the job log, ``batch_rows``. With
+    ``batch_by_date`` it also stays within one date.
+    """
 
     min_rows: int = MIN_ROWS
     batch_hours: int = BATCH_HOURS
+    batch_rows: int = BATCH_ROWS
+    batch_by_date: bool = False
+    connections: int = CONNECTIONS
     max_file_bytes: int = MAX_FILE_BYTES
     promoted_keys: Sequence[str] = ()
     debug_copy: DebugCopy | None = None
 
     def __post_init__(self) -> None:
-        if self.batch_hours < 1:
-            raise ValueError("a batch must hold at least one hour")
+        if self.batch_hours < 1 or self.connections < 1:
+            raise ValueError("a batch must have at least one hour and one connection")
 
 
 @dataclass
@@ -124,17 +135,20 @@ class ExportRun:
         self.job_log = JobLog.open(spark, locations.job_log)
         self.stage = RunStage(spark, locations.stage, run_id)
         self.lake = Lake(spark, locations.lake, settings.promoted_keys)
+        self.lake_table = locations.lake_table and LakeTable(self.lake, locations.lake_table)
 
     def run(self) -> ExportReport:
         """Export every hour that is due. A failed hour is backed out and the others go on."""
-        report = ExportReport(self.run_id)
-        if not self.job_log.claim(self.run_id, self.clock(), self.settings.min_rows):
+        report, settings = ExportReport(self.run_id), self.settings
+        if self.lake_table:
+            self.lake_table.register()
+        if not self.job_log.claim(self.run_id, self.clock(), settings.min_rows):
             logger.info("%s found nothing to claim", self.run_id)
             return report
         try:
-            claimed = self.job_log.read().where(held_by(self.run_id) & has_status(STARTED))
-            for hours in hour_batches(claimed, self.settings.batch_hours):
-                self._export_batch(hours, report)
+            limits = settings.batch_rows, settings.batch_hours, settings.batch_by_date
+            for batch in sized_batches(self.job_log.claimed_hours(self.run_id), *limits):
+                self._export_batch(batch, report)
         except Exception:
             # Rows left running would keep every later run out of their hours.
             self.job_log.release([self.run_id])
@@ -150,15 +164,16 @@ class ExportRun:
         self.job_log.release(stopped_runs)
         return self.run()
 
-    def _export_batch(self, hours: Sequence[Hour], report: ExportReport) -> None:
+    def _export_batch(self, logged_rows: Mapping[Hour, int], report: ExportReport) -> None:
+        hours = list(logged_rows)
         self.job_log.start_running(self.clock(), self.run_id, hours)
         owned = self.job_log.owned_hours(self.run_id, hours)
         report.skipped += [hour for hour in hours if hour not in owned]
         logger.info("%s owns %d of %d hours from %s", self.run_id, len(owned), len(hours), hours[0])
 
-        staged_rows, failed = self._stage(owned)
+        staged_rows, failed = self._stage(owned, logged_rows)
         report.failed_copies |= self._copy(list(staged_rows))
-        failed |= try_hours(list(staged_rows), self._publish)
+        failed |= try_hours(list(staged_rows), lambda part: self._publish(part, staged_rows))
         published = {hour: rows for hour, rows in staged_rows.items() if hour not in failed}
 
         self.job_log.finish(self.clock(), self.run_id, done=published, failed=failed)
@@ -167,20 +182,21 @@ class ExportRun:
         report.published |= published
         report.failed |= failed
 
-    def _stage(self, hours: Sequence[Hour]) -> tuple[dict[Hour, int], dict[Hour, str]]:
+    def _stage(
+        self, hours: Sequence[Hour], logged_rows: Mapping[Hour, int]
+    ) -> tuple[dict[Hour, int], dict[Hour, str]]:
         """Unload and check ``hours``: the rows of each sound slice, and why the others failed."""
         rows: dict[Hour, int] = {}
         faults: dict[Hour, str] = {}
 
         def unload(part: Sequence[Hour]) -> None:
             # Opened only now: a listing from before the claim could lack a claimed load's files.
-            raw = read_source(self.spark, self.locations.raw)
-            unloaded = self.stage.unload(raw, part, self.settings.max_file_bytes)
-            for hour in part:
-                if hour not in unloaded:
-                    faults[hour] = "missing slice"
-                elif absent := self.stage.missing_fields(hour):
-                    faults[hour] = str(MissingFieldsError(absent))
+            expected = {hour: min(logged_rows[hour], _MAX_BELIEVED_ROWS) for hour in part}
+            raw = open_hours(self.spark, self.locations.raw, expected, self.settings.connections)
+            unloaded = self.stage.unload(raw.rows, raw.sizes, self.settings.max_file_bytes)
+            faults.update({hour: "missing slice" for hour in raw.sizes if hour not in unloaded})
+            for hour, absent in (raw.missing_fields | self.stage.missing_fields(unloaded)).items():
+                faults[hour] = str(MissingFieldsError(absent))
             rows.update(unloaded)
 
         faults.update(try_hours(hours, unload))
@@ -197,11 +213,13 @@ class ExportRun:
 
         return try_hours([hour for hour in hours if hour in wanted.hours], copy)
 
-    def _publish(self, hours: Sequence[Hour]) -> None:
+    def _publish(self, hours: Sequence[Hour], staged_rows: Mapping[Hour, int]) -> None:
         staged = self.stage.read(hours)
         if self.locations.rejects:
             record_rejects(staged, reject_table(self.spark, self.locations.rejects), hours)
-        self.lake.replace(self.lake.typed(cluster_by_hour(staged, fixed_order=True)))
+        self.lake.replace(self.lake.typed(staged))
+        if self.lake_table:
+            self.lake_table.expose({hour: staged_rows[hour] for hour in hours})
 
 
 def fresh_locations(spark: SparkSession, data_dir: str) -> Locations:

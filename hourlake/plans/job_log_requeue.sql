@@ -3,15 +3,12 @@ WITH settled AS (
     FROM loads GROUP BY ALL
     HAVING count(*) FILTER (claimable OR status IN ('Started', 'Running')) = 0
 ), outdated AS (
-    SELECT data_date, data_hour FROM settled JOIN ad_log USING (data_date, data_hour)
+    SELECT DISTINCT data_date, data_hour,
+           (data_date - DATE '1970-01-01') * 24 + data_hour + 134217728 AS id_block
+    FROM settled JOIN ad_log USING (data_date, data_hour)
     WHERE loaded_at > exported_at
-), reopened AS (
-    SELECT log_id, data_date, data_hour, row_count
-    FROM loads SEMI JOIN outdated USING (data_date, data_hour)
-    WHERE done AND row_count > 10
-    QUALIFY row_number() OVER (PARTITION BY data_date, data_hour
-                               ORDER BY process_completed_at NULLS FIRST, log_id) = 1
 )
-FROM job_log ANTI JOIN reopened USING (log_id)
+FROM job_log
 UNION ALL BY NAME
-FROM reopened
+SELECT id_block * 1048576 - 9223372036854775807 - 1 AS log_id, data_date, data_hour, 11 AS row_count
+FROM outdated

@@ -1,9 +1,11 @@
 """Publish ranges of the raw log directly, whatever the job log says.
 
-These jobs hold no claim, so they should not run on hours that an export is working on. Where rows
-have to be shuffled, that happens while they are compact text; the tasks that write them type them.
+These jobs hold no claim, so they should not run on hours that an export is working on. They go
+through the hours in order, in batches of bounded size, so a stopped job can be taken up from the
+last hour that it logged. Rows are shuffled while they are compact text, and typed afterwards.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,14 @@ from pyspark.sql import types as T
 
 from hourlake.fields import HOUR, PARSED_FIELDS
 from hourlake.functions.casts import is_readable
-from hourlake.operators.hours import ALL_HOURS, Hour, HourRange, hour_batches, in_hours
+from hourlake.operators.hours import (
+    ALL_HOURS,
+    BATCH_ROWS,
+    Hour,
+    HourRange,
+    hour_sizes,
+    sized_batches,
+)
 from hourlake.operators.partitioning import cluster_by_hour, shuffle_by_hour, use_all_cores
 from hourlake.operators.totals import hour_totals
 from hourlake.operators.transform import select_typed
@@ -21,6 +30,8 @@ from hourlake.sources.files import require_apart
 from hourlake.sources.hour_folders import HourFolders, Lake, with_folder_names
 from hourlake.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 REJECTS = T.StructType(
     [
         T.StructField(name, T.StringType())
@@ -29,9 +40,24 @@ REJECTS = T.StructType(
 )
 
 
-def backfill(raw: DataFrame, lake: Lake, hours: HourRange = ALL_HOURS) -> None:
-    """Replace every hour of the lake that ``raw`` has rows for in the range."""
-    lake.replace(lake.typed(cluster_by_hour(raw.where(hours.condition()))))
+def backfill(
+    raw: DataFrame,
+    lake: Lake,
+    hours: HourRange = ALL_HOURS,
+    batch_rows: int = BATCH_ROWS,
+    rejects: HourFolders | None = None,
+) -> None:
+    """Replace every hour of the lake that ``raw`` has rows for in the range.
+
+    With ``rejects``, the values that typing loses are kept in that table.
+    """
+    require_apart(raw.sparkSession, lake=lake.path, rejects=rejects and rejects.path)
+    for sizes in sized_batches(hour_sizes(raw.where(hours.condition())), batch_rows):
+        rows = raw.where(HourRange(min(sizes), max(sizes)).condition())
+        if rejects:
+            record_rejects(rows, rejects, list(sizes))
+        lake.replace(lake.typed(cluster_by_hour(rows, sizes)))
+        logger.info("published up to %s", max(sizes))
 
 
 def rejected_values(raw: DataFrame) -> DataFrame:
@@ -64,17 +90,6 @@ def record_rejects(rows: DataFrame, rejects: HourFolders, hours: Sequence[Hour])
     rejects.replace(shuffle_by_hour(rejected_values(use_all_cores(rows))), hours)
 
 
-def publish_with_rejects(
-    raw: DataFrame, lake: Lake, rejects: HourFolders, hours: HourRange = ALL_HOURS
-) -> None:
-    """Publish the range, and keep what typing loses in the table ``rejects``."""
-    require_apart(raw.sparkSession, lake=lake.path, rejects=rejects.path)
-    for batch in hour_batches(raw.where(hours.condition())):
-        rows = raw.where(in_hours(batch))
-        record_rejects(rows, rejects, batch)
-        backfill(rows, lake)
-
-
 def targeting_pairs(log: DataFrame) -> DataFrame:
     """The targeting map in long form. An empty map or list leaves one row, with nulls."""
     request = [*HOUR, "keypart", "timeusec2"]
@@ -105,7 +120,7 @@ def publish_with_reject_log_query(spark: SparkSession, data_dir: str) -> DataFra
     """Publish the raw log and return every value that typing turned into null."""
     folder = work_folder(spark, "publish")
     lake, rejects = Lake(spark, f"{folder}/lake"), reject_table(spark, f"{folder}/rejects")
-    publish_with_rejects(read_table(spark, data_dir, "ad_log"), lake, rejects)
+    backfill(read_table(spark, data_dir, "ad_log"), lake, rejects=rejects)
     return rejects.read().select(*HOUR, *REJECTS.names)
 
 

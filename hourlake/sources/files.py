@@ -6,13 +6,20 @@ away only where Spark overwrites it.
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import NamedTuple
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# How many requests a job has open to a file system at once.
+_REQUESTS_AT_ONCE = 16
+# The schemes of the file systems that rename a folder in one step.
+_ATOMIC_SCHEMES = {"file", "hdfs", "o3fs", "ofs", "swebhdfs", "viewfs", "webhdfs"}
+
 
 class Layout(NamedTuple):
     """The columns that a Parquet file really has, in Parquet's own notation."""
@@ -73,22 +80,21 @@ class FileSystem:
         if not self.try_rename(source, target):
             raise OSError(f"could not rename {source} to {target}")
 
-    def move_into(self, source: str, target: str) -> None:
-        """Move the contents of one partitioned folder into another, keeping what is there."""
-        for name in self.names(source):
-            if "=" in name and self.exists(f"{target}/{name}"):
-                self.move_into(f"{source}/{name}", f"{target}/{name}")
-            else:
-                self.rename(f"{source}/{name}", f"{target}/{name}")
+    def move_into(self, source: str, target: str, levels: int) -> None:
+        """Move the files ``levels`` folders deep in ``source`` to the same places in ``target``."""
+        folders = [""]
+        for _ in range(levels):
+            folders = self._entries(source, folders)
+        _for_each(lambda folder: self.make_folder(target + folder), folders)
+        files = self._entries(source, folders)
+        _for_each(lambda file: self.rename(source + file, target + file), files)
 
-    def parquet_layout(self, folder: str) -> Layout:
-        """The layout in the footer of one file of ``folder``, which one write has filled.
+    def parquet_layouts(self, paths: Iterable[str]) -> list[Layout]:
+        """The layout of each file, or of each folder that one write has filled, from its footer.
 
-        Reading many folders at once would fill a column that one of them lacks with nulls.
+        Reading them as one table would fill a column that one of them lacks with nulls.
         """
-        file = self._path(f"{folder}/{self.first_name(folder)}")
-        footer = self._parquet_readers.readFooter(self._configuration, file)
-        return Layout(footer.getFileMetaData().getSchema().toString())
+        return _for_each(self._layout, paths)
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -105,12 +111,32 @@ class FileSystem:
         finally:
             stream.close()
 
+    def _layout(self, path: str) -> Layout:
+        file = path if self.is_file(path) else f"{path}/{self.first_name(path)}"
+        footer = self._parquet_readers.readFooter(self._configuration, self._path(file))
+        return Layout(footer.getFileMetaData().getSchema().toString())
+
+    def _entries(self, root: str, folders: list[str]) -> list[str]:
+        listings = _for_each(lambda folder: self.names(root + folder), folders)
+        return [f"{folder}/{name}" for folder, names in zip(folders, listings) for name in names]
+
     def _visible_names(self, folder: str) -> Iterator[str]:
         entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
         names = (entries[place].getPath().getName() for place in range(len(entries)))
         return (name for name in names if not name.startswith(("_", ".")))
 
 
+def _for_each(request: Callable[[str], object], paths: Iterable[str]) -> list:
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        return list(pool.map(request, paths))
+
+
+def renames_atomically(spark: SparkSession, path: str) -> bool:
+    """Object stores copy a folder file by file, so two writers can both seem to have renamed."""
+    default = spark._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+    return (urlsplit(path).scheme or urlsplit(default).scheme) in _ATOMIC_SCHEMES
+
+
 def require_apart(spark: SparkSession, **places: str | None) -> None:
     """Refuse places of which one is another or lies inside it, before anything is overwritten."""
     ordered = sorted(

@@ -1,6 +1,8 @@
 """Parquet tables in plain ``date=/hour=`` folders: the lake and the side tables beside it."""
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import ClassVar
 
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourlake.fields import FIELD_NAMES, HOUR, LAKE_TYPES, Kind, lake_schema
-from hourlake.operators.hours import ALL_HOURS, Hour, HourRange, Hours, in_hours
+from hourlake.operators.hours import ALL_HOURS, Hour, HourRange, Hours
 from hourlake.operators.transform import lake_layout
 from hourlake.sources.files import FileSystem, read_folders
 
@@ -47,6 +49,11 @@ class HourFolders:
         """The rows of ``hours``. The folders of other days are not even listed."""
         return self._load(self.schema, hours, "parquet")
 
+    def as_stored(self, hours: Sequence[Hour]) -> "HourFolders":
+        """This table with every column in the files of ``hours``, for rewriting them whole."""
+        stored = self.spark.read.option("mergeSchema", True).parquet(*map(self.folder, hours))
+        return HourFolders(self.spark, self.path, stored.schema)
+
     def files(self, hours: Hours = ALL_HOURS) -> DataFrame:
         """One row per data file, with its hour, ``path`` and ``bytes``. No file is opened."""
         listing = T.StructType.fromDDL(
@@ -74,9 +81,13 @@ class HourFolders:
                 read_folders(self.spark, self.schema, []).write.mode("overwrite").parquet(folder)
 
     def replace_capped(
-        self, rows: DataFrame, hours: Sequence[Hour], max_file_bytes: int, rows_per_file: int = 0
+        self,
+        rows_of: Callable[[Sequence[Hour]], DataFrame],
+        hours: Sequence[Hour],
+        max_file_bytes: int,
+        rows_per_file: int = 0,
     ) -> dict[Hour, int]:
-        """Replace exactly ``hours``, in files of at most ``max_file_bytes``.
+        """Replace exactly ``hours`` by ``rows_of(hours)``, in files of at most ``max_file_bytes``.
 
         Spark can cap the rows of a file but not its bytes. So the files are measured, and an hour
         with one too large is written again with fewer rows per file; ``rows_per_file`` is the
@@ -84,7 +95,7 @@ class HourFolders:
         """
         written: dict[Hour, int] = {}
         while hours:
-            self.replace(rows.where(in_hours(hours)), hours, rows_per_file)
+            self.replace(rows_of(hours), hours, rows_per_file)
             sizes = self._sizes(hours).collect()
             written.update({Hour.of(size): size.rows for size in sizes})
             too_large = {Hour.of(s): s.largest for s in sizes if s.largest.bytes > max_file_bytes}
@@ -105,7 +116,7 @@ class HourFolders:
         if not self.fs.exists(f"{incoming}/_written"):
             self._writer(rows).option("partitionOverwriteMode", "static").parquet(incoming)
             self.fs.write_text(f"{incoming}/_written", "")
-        self.fs.move_into(incoming, self.path)
+        self.fs.move_into(incoming, self.path, len(self.folder_columns))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         keys = [column.name for column in self.folder_columns]
@@ -146,20 +157,40 @@ class Lake(HourFolders):
     """The published log: 101 typed columns.
 
     Each of ``promoted_keys`` adds a list column with that key's values from the targeting map, so
-    that readers can get at them without reading the map.
+    that readers can get at them without reading the map. The keys are recorded in the lake with
+    its first write, and every later writer and reader then has them too.
     """
 
     def __init__(self, spark: SparkSession, path: str, promoted_keys: Sequence[str] = ()):
-        taken = {*FIELD_NAMES, *_FOLDER_NAMES, *_FOLDER_NAMES.values()}
-        for key in promoted_keys:
-            if key.lower() in taken:
-                raise ValueError(f"cannot promote {key!r}: the lake has a column of that name")
-            taken.add(key.lower())
-        added = [T.StructField(key, LAKE_TYPES[Kind.LIST]) for key in promoted_keys]
-        super().__init__(spark, path, T.StructType([*lake_schema(), *added]))
-        self.promoted_keys = promoted_keys
+        super().__init__(spark, path, lake_schema())
+        self.promoted_keys = list(promoted_keys)
+        self._adopt_recorded_keys()
 
     def typed(self, rows: DataFrame) -> DataFrame:
         """Raw or staged rows in this lake's columns, ready to be written."""
+        self._adopt_recorded_keys()
         promoted = [F.try_element_at("ctmap", F.lit(key)).alias(key) for key in self.promoted_keys]
         return lake_layout(rows).select("*", *promoted)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if set(self.promoted_keys) - set(self._recorded_keys()):
+            # Each writer adds a record of its own, so two of them cannot undo each other's keys.
+            folder, name = f"{self.path}/_promoted", f"{len(self.schema):05d}-{uuid.uuid4().hex}"
+            self.fs.write_text(f"{folder}/_{name}", json.dumps(self.promoted_keys))
+            self.fs.rename(f"{folder}/_{name}", f"{folder}/{name}")
+        return super()._writer(rows)
+
+    def _recorded_keys(self) -> list[str]:
+        folder = f"{self.path}/_promoted"
+        records = (self.fs.read_text(f"{folder}/{name}") for name in self.fs.names(folder))
+        return [key for record in records for key in json.loads(record)]
+
+    def _adopt_recorded_keys(self) -> None:
+        keys = list(dict.fromkeys([*self._recorded_keys(), *self.promoted_keys]))
+        taken = {*FIELD_NAMES, *_FOLDER_NAMES, *_FOLDER_NAMES.values()}
+        for key in keys:
+            if key.lower() in taken:
+                raise ValueError(f"cannot promote {key!r}: the lake has a column of that name")
+            taken.add(key.lower())
+        added = [T.StructField(key, LAKE_TYPES[Kind.LIST]) for key in keys]
+        self.promoted_keys, self.schema = keys, T.StructType([*lake_schema(), *added])

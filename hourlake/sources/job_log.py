@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hourlake.fields import HOUR
 from hourlake.functions.times import folder_day
 from hourlake.operators import job_log as rules
 from hourlake.operators.hours import Hour, first_hours, in_hours
@@ -15,8 +16,12 @@ from hourlake.operators.job_log import MIN_ROWS, RUNNING, STARTED, has_status, h
 from hourlake.operators.latest import latest_rows
 from hourlake.scratch import store, temporary_folder
 from hourlake.sources.day_table import DayTable
+from hourlake.sources.files import renames_atomically
 from hourlake.sources.tables import JOB_LOG
 
+# Set this to true in Spark's configuration to promise that only one job at a time writes the log.
+SINGLE_WRITER = "spark.hourlake.jobLog.singleWriter"
+
 # version: the feed's version of the row. claimed_here: a run has claimed it through this class.
 _STORED = T.StructType(
     [
@@ -31,6 +36,12 @@ class JobLog:
     """The job log at ``path``, stored by ``data_date`` so that a step rewrites only its days."""
 
     def __init__(self, spark: SparkSession, path: str):
+        is_shared = spark.conf.get(SINGLE_WRITER, "false").lower() != "true"
+        if is_shared and not renames_atomically(spark, str(path)):
+            raise ValueError(
+                f"runs could lose each other's claims at {path}, where renames are not atomic; "
+                f"keep the job log on HDFS or a POSIX file system, or set {SINGLE_WRITER}"
+            )
         self.spark = spark
         self.table = DayTable(spark, path, _STORED, F.col("data_date"))
 
@@ -81,6 +92,15 @@ class JobLog:
 
         return self._update(claimed, claimable)
 
+    def claimed_hours(self, run_id: str) -> dict[Hour, int]:
+        """The hours in which ``run_id`` has ``Started`` rows, with the rows logged for each."""
+        hours = self.read().groupBy(HOUR)
+        hours = hours.agg(
+            F.bool_or(held_by(run_id) & has_status(STARTED)).alias("claimed"),
+            F.expr("sum(double(greatest(row_count, 0))) AS rows"),
+        )
+        return {Hour.of(row): int(row.rows) for row in hours.where("claimed").collect()}
+
     def start_running(
         self, now: datetime, run_id: str | None = None, hours: Sequence[Hour] | None = None
     ) -> None:
@@ -127,8 +147,11 @@ class JobLog:
 
     def requeue(self, hours: DataFrame, min_rows: int = MIN_ROWS) -> None:
         """Have the next run export again the finished hours among ``hours``."""
-        step = partial(rules.requeue, hours=hours, min_rows=min_rows)
-        self.table.update(step, self.table.days_of(hours))
+
+        def with_requests(log: DataFrame) -> DataFrame:
+            return rules.requeue(log, hours, min_rows).fillna({"version": 0, "claimed_here": False})
+
+        self.table.update(with_requests, self.table.days_of(hours))
 
     def _apply(self, news: DataFrame) -> None:
         def touched_days(log: DataFrame) -> list[date]:
@@ -150,6 +173,8 @@ class JobLog:
 
 
 def _as_stored(versions: DataFrame) -> DataFrame:
+    refusal = F.raise_error(f"log ids below {rules.FIRST_LOAD_ID} are kept for requeued hours")
+    versions = versions.where(F.when(rules.is_request(), refusal).otherwise(True))
     return versions.select(*JOB_LOG.names, "version", F.lit(False).alias("claimed_here"))
 
 

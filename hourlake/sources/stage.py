@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourlake.fields import stage_schema
-from hourlake.operators.hours import ALL_HOURS, Hour, Hours, in_hours
+from hourlake.operators.hours import ALL_HOURS, Hour, Hours, hour_sizes, in_hours
 from hourlake.operators.partitioning import cluster_by_hour
 from hourlake.operators.transform import missing_fields, stage_layout
 from hourlake.sources.files import FileSystem, Layout, read_folders
@@ -51,20 +51,31 @@ class RunStage(SliceFolders):
         return super().read(hours).where(F.col("job_run_id") == self.run_id)
 
     def unload(
-        self, raw: DataFrame, hours: Sequence[Hour], max_file_bytes: int = MAX_FILE_BYTES
+        self,
+        raw: DataFrame,
+        hours: Sequence[Hour] | Mapping[Hour, int],
+        max_file_bytes: int = MAX_FILE_BYTES,
     ) -> dict[Hour, int]:
         """Stage all raw rows of ``hours`` as text, and return the rows of each hour that has any.
 
-        Whatever this run staged for those hours before is cleared. Other runs' slices stay.
+        Whatever this run staged for those hours before is cleared. Other runs' slices stay. If
+        ``hours`` gives the rows to expect of each, ``raw`` is not asked to count them first.
         """
-        staged = cluster_by_hour(stage_layout(raw.where(in_hours(hours))))
-        slices = staged.withColumn("job_run_id", F.lit(self.run_id))
+        sizes = hours if isinstance(hours, Mapping) else hour_sizes(raw.where(in_hours(hours)))
+
+        def slices(part: Sequence[Hour]) -> DataFrame:
+            rows = stage_layout(raw.where(in_hours(part)))
+            dealt = cluster_by_hour(rows, {hour: sizes.get(hour, 0) for hour in part})
+            return dealt.withColumn("job_run_id", F.lit(self.run_id))
+
         rows_per_file = max_file_bytes // _ROW_BYTES_ALLOWED_FOR
-        return self.replace_capped(slices, hours, max_file_bytes, rows_per_file)
+        return self.replace_capped(slices, list(hours), max_file_bytes, rows_per_file)
 
-    def missing_fields(self, hour: Hour) -> list[str]:
-        """The fields that the stored slice of ``hour`` lacks."""
-        return missing_fields(self.fs.parquet_layout(self.folder(hour)).columns)
+    def missing_fields(self, hours: Collection[Hour]) -> dict[Hour, list[str]]:
+        """For those stored slices of ``hours`` that lack fields, which ones."""
+        layouts = self.fs.parquet_layouts(map(self.folder, hours))
+        absent = (missing_fields(layout.columns) for layout in layouts)
+        return {hour: names for hour, names in zip(hours, absent) if names}
 
 
 def read_staged(spark: SparkSession, path: str, hour: Hour | None = None) -> DataFrame:
@@ -87,13 +98,16 @@ def read_by_layout(stage_path: str, slices: DataFrame) -> list[DataFrame]:
     """Those of one batch of ``slices`` that are on the stage, as one DataFrame per layout."""
     spark = slices.sparkSession
     fs = FileSystem(spark, stage_path)
-    folders = defaultdict(list)
+    present = []
     for row in slices.dropna().collect():
         hour_folder = f"{stage_path}/{Hour.of(row).folder}"
         for name in fs.names(hour_folder):
             folder = f"{hour_folder}/{name}"
             if unquote(name) == f"job_run_id={row.job_run_id}" and fs.first_name(folder):
-                folders[fs.parquet_layout(folder)].append(folder)
+                present.append(folder)
+    folders = defaultdict(list)
+    for folder, layout in zip(present, fs.parquet_layouts(present)):
+        folders[layout].append(folder)
 
     def read(layout: Layout) -> DataFrame:
         # Spark believes a writer's note in the footer, which may name columns that are not there.

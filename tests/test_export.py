@@ -1,8 +1,10 @@
 """The whole export: late loads, failures, stops and races."""
 
 import json
+import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from datetime import timedelta
 from hashlib import sha512
 from pathlib import Path
 from threading import Barrier
@@ -10,6 +12,7 @@ from threading import Barrier
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import types as T
 
 from hourlake.fields import FIELD_NAMES, lake_schema, stage_schema
 from hourlake.operators.hours import Hour, HourRange
@@ -21,11 +24,12 @@ from hourlake.plans.export import (
     Locations,
     export_concurrent_runs_query,
 )
+from hourlake.plans.isolation import try_hours
 from hourlake.sources.hour_folders import HourFolders, Lake
 from hourlake.sources.job_log import JobLog
 from hourlake.sources.stage import RunStage
-from hourlake.sources.tables import JOB_LOG
-from tests.compare import assert_same_rows, rows_per_hour, sql_rows
+from hourlake.sources.tables import AD_LOG, JOB_LOG
+from tests.compare import assert_same_rows, plan_of, rows_per_hour, sql_rows
 from tests.faults import Killed, failing
 from tests.rows import (
     DAY,
@@ -135,6 +139,48 @@ def test_a_slice_that_lacks_a_field_fails_only_its_hour(site, monkeypatch):
     assert (site.published(), site.statuses()) == ({TWO: 2}, {1: None, 2: "Done"})
 
 
+@pytest.mark.parametrize("narrow_first", [True, False])
+def test_a_raw_file_that_lacks_a_field_fails_only_its_hour(spark, tmp_path, narrow_first):
+    site = Site(spark, tmp_path / "a site")
+    narrow = requests(ONE, 1), T.StructType([c for c in AD_LOG if c.name != "revenue"])
+    full = requests(ONE, 1) + requests(TWO, 2, revenue="0.5"), AD_LOG
+    for file in (narrow, full) if narrow_first else (full, narrow):
+        add_file(site.locations.raw, *file)
+    site.job_log.add_loads(frame(spark, [load(1, ONE), load(2, TWO)], JOB_LOG))
+    assert site.run("a").run().failed == {ONE: "missing fields: revenue"}
+    assert (site.published(), site.statuses()) == ({TWO: 2}, {1: None, 2: "Done"})
+    assert site.lake.read().first().revenue == 0.5
+
+
+def test_a_run_killed_after_its_first_batch_of_rows_keeps_those_hours_done(site):
+    in_second_batch = failing(RunStage, "unload", Killed, when=lambda *call: TWO in call[2])
+    with in_second_batch, pytest.raises(Killed):
+        site.run("stopped", batch_rows=150).run()
+    assert site.statuses() == {1: "Done", 2: "Running"}
+    assert site.run("next").recover(["stopped"]).published == {TWO: 2}
+
+
+@pytest.mark.parametrize("bad, most_attempts", [(slice(None), 4), (slice(7, 8), 23)])
+def test_bad_hours_are_singled_out_and_a_common_fault_ends_quickly(bad, most_attempts):
+    month, attempts = [Hour(DAY + timedelta(n // 24), n % 24) for n in range(744)], []
+
+    def work(hours):
+        attempts.append(hours)
+        if set(hours) & set(month[bad]):
+            raise OSError(f"task {len(attempts)} was made to fail")
+
+    assert sorted(try_hours(month, work)) == month[bad]
+    assert len(attempts) <= most_attempts
+
+
+def test_a_promoted_key_survives_an_export_that_does_not_name_it(site):
+    site.run("a", promoted_keys=["topic"]).run()
+    site.receive(requests(ONE, 1, ctmap='{"topic":["a"]}'), load(3, ONE))
+    site.run("b").run()
+    stored = site.spark.read.parquet(site.lake.folder(ONE))
+    assert [row.topic for row in stored.dropna(subset="topic").collect()] == [["a"]]
+
+
 def test_an_unreadable_slice_fails_only_its_hour_which_keeps_its_earlier_rows(site, monkeypatch):
     site.run("a").run()
     site.receive(requests(ONE, 1) + requests(TWO, 1), load(3, ONE), load(4, TWO))
@@ -241,21 +287,24 @@ def test_unloading_again_clears_only_the_runs_own_slices(spark, tmp_path):
     assert rows_per_hour(other.read()) == {ONE: 3, TWO: 2}
 
 
-def test_staged_files_keep_under_the_cap_however_wide_the_rows(spark, tmp_path):
+def test_staged_files_keep_under_the_cap_however_wide_the_rows(spark, tmp_path, monkeypatch):
     def long_text(n):
         return json.dumps([sha512(f"{n} {part}".encode()).hexdigest() for part in range(20)])
 
     rows = [request(ONE, refererurl=long_text(n)) for n in range(300)] + requests(TWO, 5)
-    stage = RunStage(spark, tmp_path, "a")
-    assert stage.unload(frame(spark, rows), [ONE, TWO], 80_000) == {ONE: 300, TWO: 5}
-    assert max(file.stat().st_size for file in data_files(tmp_path)) <= 80_000
+    raw = spark.read.parquet(add_file(tmp_path / "raw", rows))
+    stage, plans, write = RunStage(spark, tmp_path / "stage", "a"), [], RunStage.replace
+    monkeypatch.setattr(RunStage, "replace", lambda *call: (plans.append(call[1]), write(*call)))
+    assert stage.unload(raw, [ONE, TWO], 80_000) == {ONE: 300, TWO: 5}
+    assert max(file.stat().st_size for file in data_files(stage.path)) <= 80_000
+    assert re.search(r"PushedFilters: .*EqualTo\(data_hour,1\)", plan_of(plans[1]))
     assert stage.read().select("refererurl").dropna().distinct().count() == 300
 
 
 def test_a_cap_that_no_row_fits_is_refused(spark, tmp_path):
     table = HourFolders(spark, tmp_path, stage_schema())
     with pytest.raises(ValueError, match="one row"):
-        table.replace_capped(frame(spark, requests(ONE, 2)), [ONE], max_file_bytes=100)
+        table.replace_capped(lambda hours: frame(spark, requests(ONE, 2)), [ONE], 100)
 
 
 def test_two_racing_runs_publish_every_due_hour_once(spark, awkward_dir):

@@ -16,6 +16,7 @@ from hourlake.operators.hours import (
     hour_batches,
     in_hours,
     keep_matching,
+    sized_batches,
     with_hour_values,
 )
 from hourlake.operators.partitioning import cluster_by_hour, deal_by_hour
@@ -100,10 +101,22 @@ def test_few_and_many_hours_give_their_values_to_the_same_rows(spark, log, max_l
     assert rows_per_hour(joined.where("job_run_id = 'a'")) == dict.fromkeys(HOURS[:2], 2)
 
 
-def test_rows_stored_in_the_order_of_their_hours_are_not_shuffled(spark):
-    splits = 4 * spark.sparkContext.defaultParallelism
-    ordered = numbered_rows(spark, 24_000, splits, "id DIV 1000")
-    assert "Exchange" not in plan_of(cluster_by_hour(ordered))
+@pytest.mark.parametrize("count, hour", [(24, "id"), (24_000, "id DIV 1000"), (24_000, "id % 24")])
+def test_rows_are_clustered_by_one_shuffle_whatever_their_number_and_order(spark, count, hour):
+    plan = plan_of(cluster_by_hour(numbered_rows(spark, count, 8, hour)))
+    assert (plan.count("- Exchange"), plan.count("- BroadcastHashJoin")) == (1, 1)
+
+
+def test_wrong_sizes_lose_no_rows(spark):
+    rows = numbered_rows(spark, 240, 4, "id % 24")
+    assert_same_rows(cluster_by_hour(rows, {ONE: 0, TWO: 10**5}).collect(), rows.collect())
+
+
+def test_batches_are_bounded_by_rows_hours_and_date():
+    sizes = {Hour(DAY, n): rows for n, rows in enumerate([4, 5, 2, 50, 0, 0, 0, 1])}
+    sizes[Hour(date(2024, 4, 9), 0)] = 3
+    batches = [list(batch.values()) for batch in sized_batches(sizes, 10, 3, by_date=True)]
+    assert batches == [[4, 5], [2], [50], [0, 0, 0], [1], [3]]
 
 
 def test_a_hot_hour_is_split_and_small_hours_stay_whole(spark, monkeypatch):

@@ -5,11 +5,12 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
 import pytest
+from pyspark.errors import PySparkException
 
 from hourlake.operators.hours import Hour
 from hourlake.operators.job_log import due_hours, last_runs
 from hourlake.plans.job_log import requeue_outdated_hours, stored_copy
-from hourlake.sources.job_log import JobLog
+from hourlake.sources.job_log import SINGLE_WRITER, JobLog
 from hourlake.sources.tables import JOB_LOG, JOB_LOG_CHANGES
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, rows_per_hour, sql_rows
@@ -124,6 +125,34 @@ def test_an_hour_with_a_small_late_load_is_requeued_once(spark, log_of):
     assert [row.job_run_id for row in last_runs(job_log.read()).collect()] == ["second", "second"]
 
 
+def test_requeueing_adds_a_request_and_leaves_history_alone(spark, log_of):
+    job_log = log_of(finished_load(1, ONE), finished_load(2, TWO, rows=None))
+    for run in ("a", "b"):
+        history = job_log.read().collect()
+        for _ in range(2):
+            job_log.requeue(job_log.read())
+        rows = job_log.read().collect()
+        assert set(history) < set(rows) and len({row.log_id for row in rows}) == len(history) + 2
+        assert sorted(rows_per_hour(due_hours(job_log.read()))) == [ONE, TWO]
+        job_log.claim(run, NOW)
+        job_log.finish(NOW, run, done=[ONE, TWO], failed=[])
+    with pytest.raises(PySparkException, match="kept for requeued hours"):
+        log_of(load(min(row.log_id for row in rows)))
+
+
+def test_a_shared_log_is_refused_on_a_store_without_atomic_renames(spark):
+    # A made-up store, played by the local file system.
+    settings = spark._jsc.hadoopConfiguration()
+    settings.set("fs.bucket.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+    with pytest.raises(ValueError, match="not atomic"):
+        JobLog(spark, "bucket://ads/job_log")
+    spark.conf.set(SINGLE_WRITER, "true")
+    try:
+        JobLog(spark, "bucket://ads/job_log")
+    finally:
+        spark.conf.unset(SINGLE_WRITER)
+
+
 def test_sql_on_the_log_binds_its_parameters(log_of):
     job_log = log_of(running_load(1, run="it's"), running_load(2))
     query = "SELECT log_id FROM {job_log} WHERE processor_job_id = :run"

@@ -12,7 +12,7 @@ from hourlake.fields import FIELD_NAMES, lake_schema
 from hourlake.operators.hours import Hour, HourRange
 from hourlake.operators.transform import lake_layout
 from hourlake.plans.events import event_table, lake_event_upsert_query, merge_loads
-from hourlake.plans.publish import backfill, publish_with_rejects, reject_table
+from hourlake.plans.publish import backfill, reject_table
 from hourlake.plans.restage import migrate_slices, rebuild_lake
 from hourlake.plans.trial import STAGED_VIEW, TrialError, run_trial
 from hourlake.sources.day_table import DayTable
@@ -53,6 +53,13 @@ def test_a_backfill_replaces_the_hours_of_its_range_only(spark, lake):
     assert rows_per_hour(lake.read()) == {ONE: 1, TWO: 3, THREE: 2}
 
 
+def test_a_stopped_backfill_keeps_its_finished_batches(spark, lake):
+    raw = frame(spark, requests(ONE, 2) + requests(TWO, 1) + requests(THREE, 2))
+    with failing(Lake, "replace", Killed, after=True), pytest.raises(Killed):
+        backfill(raw, lake, batch_rows=3)
+    assert rows_per_hour(lake.read()) == {ONE: 2, TWO: 1}
+
+
 def test_reading_a_range_lists_only_its_days(spark, lake):
     next_day = Hour(date(2024, 4, 9), 2)
     backfill(frame(spark, [request(hour) for hour in (ONE, TWO, next_day)]), lake)
@@ -65,9 +72,9 @@ def test_publishing_again_replaces_an_hours_rejects(spark, lake, tmp_path):
     rejects = reject_table(spark, tmp_path / "rejects")
     # The junk values are made up.
     dirty = [request(ONE, click="yes", flag="["), request(TWO, revenue="$1")]
-    publish_with_rejects(frame(spark, dirty), lake, rejects)
+    backfill(frame(spark, dirty), lake, rejects=rejects)
     assert rows_per_hour(rejects.read()) == {ONE: 2, TWO: 1}
-    publish_with_rejects(frame(spark, requests(ONE, 2, click="1")), lake, rejects)
+    backfill(frame(spark, requests(ONE, 2, click="1")), lake, rejects=rejects)
     assert rows_per_hour(rejects.read()) == {TWO: 1}
     assert rows_per_hour(lake.read()) == {ONE: 2, TWO: 1}
 
