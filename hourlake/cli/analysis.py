@@ -1,9 +1,12 @@
 """Commands for reports and models."""
 
+from datetime import date
+
 from pyspark.sql import SparkSession
 
 from hourlake.cli.output import deliver
 from hourlake.models import outcomes
+from hourlake.models.volume import incomplete_hours, volume_forecast
 from hourlake.operators.hours import ALL_HOURS, HourRange
 from hourlake.queries import all_queries
 from hourlake.sources.tables import read_source
@@ -41,4 +44,12 @@ def score(
     deliver(outcomes.predict(rows, wanted, outcomes.load(wanted, model)), output)
 
 
-COMMANDS = (list_queries, query, train, score)
+def forecast(
+    spark: SparkSession, raw: str, day: date, by_slot: bool = False, output: str | None = None
+) -> None:
+    """Set each hour of a day against what the earlier days predict, and flag the short ones."""
+    slots = volume_forecast(read_source(spark, raw), day)
+    deliver((slots if by_slot else incomplete_hours(slots)).orderBy("data_hour"), output)
+
+
+COMMANDS = (list_queries, query, train, score, forecast)

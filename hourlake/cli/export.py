@@ -10,13 +10,15 @@ from hourlake.audits.job_log import export_backlog, stalled_runs
 from hourlake.cli.output import deliver, print_report
 from hourlake.fields import HOUR
 from hourlake.functions.times import utc_now
-from hourlake.operators.hours import ALL_HOURS, BATCH_HOURS, Hour, HourRange
+from hourlake.operators.hours import ALL_HOURS, BATCH_HOURS, BATCH_ROWS, Hour, HourRange
 from hourlake.operators.job_log import MIN_ROWS
 from hourlake.plans.export import DebugCopy, ExportRun, ExportSettings, Locations
 from hourlake.plans.job_log import requeue_outdated_hours
+from hourlake.plans.sql_trial import run_sql_trial
 from hourlake.plans.trial import run_trial, sample_sessions
 from hourlake.sources.hour_folders import MAX_FILE_BYTES
 from hourlake.sources.job_log import JobLog
+from hourlake.sources.raw_log import CONNECTIONS
 from hourlake.sources.tables import read_source
 
 
@@ -26,12 +28,16 @@ def export(
     job_log: str,
     stage: str,
     lake: str,
+    lake_table: str | None = None,
     run_id: str | None = None,
     now: datetime | None = None,
     recover: Sequence[str] = (),
     recover_all: bool = False,
     min_rows: int = MIN_ROWS,
     batch_hours: int = BATCH_HOURS,
+    batch_rows: int = BATCH_ROWS,
+    batch_by_date: bool = False,
+    connections: int = CONNECTIONS,
     max_file_bytes: int = MAX_FILE_BYTES,
     promote: Sequence[str] = (),
     rejects: str | None = None,
@@ -39,12 +45,21 @@ def export(
     debug_hours: HourRange = ALL_HOURS,
 ) -> bool:
     """Claim the due hours, stage their raw rows, type them and publish them to the lake."""
-    copy = DebugCopy(debug_copy, debug_hours) if debug_copy else None
+    settings = ExportSettings(
+        min_rows=min_rows,
+        batch_hours=batch_hours,
+        batch_rows=batch_rows,
+        batch_by_date=batch_by_date,
+        connections=connections,
+        max_file_bytes=max_file_bytes,
+        promoted_keys=promote,
+        debug_copy=DebugCopy(debug_copy, debug_hours) if debug_copy else None,
+    )
     run = ExportRun(
         spark,
-        Locations(raw, job_log, stage, lake, rejects),
+        Locations(raw, job_log, stage, lake, rejects, lake_table),
         run_id or f"run_{uuid.uuid4().hex}",
-        ExportSettings(min_rows, batch_hours, max_file_bytes, promote, copy),
+        settings,
         clock=lambda: now or utc_now(),
     )
     stopped_runs = None if recover_all else recover
@@ -63,11 +78,17 @@ def merge_changes(spark: SparkSession, job_log: str, changes: str) -> None:
     JobLog.open(spark, job_log).merge(read_source(spark, changes))
 
 
-def status(spark: SparkSession, job_log: str, now: datetime | None = None) -> None:
-    """Show the hours that wait and why, and the runs that seem to have stopped."""
+def status(
+    spark: SparkSession, job_log: str, now: datetime | None = None, output: str | None = None
+) -> None:
+    """Show the hours that wait and why, and the runs that seem to have stopped.
+
+    With --output, the two tables are written to its folders backlog and stalled_runs.
+    """
     log = JobLog.open(spark, job_log).read()
-    deliver(export_backlog(log).orderBy(HOUR), None)
-    deliver(stalled_runs(log, now or utc_now()).orderBy("last_activity"), None)
+    stalled = stalled_runs(log, now or utc_now()).orderBy("last_activity")
+    deliver(export_backlog(log).orderBy(HOUR), output and f"{output}/backlog")
+    deliver(stalled, output and f"{output}/stalled_runs")
 
 
 def requeue(spark: SparkSession, job_log: str, hours: HourRange, raw: str | None = None) -> None:
@@ -83,7 +104,7 @@ def requeue(spark: SparkSession, job_log: str, hours: HourRange, raw: str | None
 
 
 def job_log_sql(spark: SparkSession, job_log: str, sql: str, output: str | None = None) -> None:
-    """Run a SQL query on the job log."""
+    """Run a SQL query on the job log, which it names as {job_log}."""
     deliver(JobLog.open(spark, job_log).sql(sql), output)
 
 
@@ -94,6 +115,13 @@ def trial(
     run_trial(spark, staged, output, hour, variant)
 
 
+def trial_sql(
+    spark: SparkSession, staged: str, sql: str, output: str, hours: HourRange = ALL_HOURS
+) -> None:
+    """Try a transform given as SQL over the view trial_input, and show what it would change."""
+    deliver(run_sql_trial(spark, staged, output, sql, hours).orderBy("field"), None)
+
+
 def sample(
     spark: SparkSession, raw: str, output: str, fraction: float = 0.1, seed: int = 0
 ) -> None:
@@ -101,4 +129,14 @@ def sample(
     deliver(sample_sessions(read_source(spark, raw), fraction, seed), output)
 
 
-COMMANDS = (export, add_loads, merge_changes, status, requeue, job_log_sql, trial, sample)
+COMMANDS = (
+    export,
+    add_loads,
+    merge_changes,
+    status,
+    requeue,
+    job_log_sql,
+    trial,
+    trial_sql,
+    sample,
+)

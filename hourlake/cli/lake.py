@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from hourlake.audits.lake import verify_lake
 from hourlake.cli.output import deliver, print_report
 from hourlake.fields import HOUR
-from hourlake.operators.hours import ALL_HOURS, HourRange
+from hourlake.operators.hours import ALL_HOURS, BATCH_ROWS, HourRange
 from hourlake.plans import compaction, publish
+from hourlake.plans.erasure import IDENTIFIERS, erase_users
 from hourlake.plans.events import event_table, merge_loads
 from hourlake.plans.restage import migrate_slices, rebuild_lake
 from hourlake.scratch import materialize
@@ -26,16 +27,14 @@ def backfill(
     raw: str,
     lake: str,
     hours: HourRange = ALL_HOURS,
+    batch_rows: int = BATCH_ROWS,
     promote: Sequence[str] = (),
     rejects: str | None = None,
 ) -> None:
     """Publish a range of hours straight from the raw log, whatever the job log says."""
     require_apart(spark, raw=source_path(raw), lake=lake, rejects=rejects)
-    rows, target = read_source(spark, raw), Lake(spark, lake, promote)
-    if rejects is None:
-        publish.backfill(rows, target, hours)
-    else:
-        publish.publish_with_rejects(rows, target, publish.reject_table(spark, rejects), hours)
+    kept = publish.reject_table(spark, rejects) if rejects else None
+    publish.backfill(read_source(spark, raw), Lake(spark, lake, promote), hours, batch_rows, kept)
 
 
 def rebuild(
@@ -80,6 +79,11 @@ def compact(
     deliver(compaction.compact(Lake(spark, lake), hours, max_file_bytes).orderBy(HOUR), output)
 
 
+def erase(spark: SparkSession, lake: str, users: str, fields: Sequence[str] = IDENTIFIERS) -> None:
+    """Erase the identifiers of the listed users from the lake, keeping their rows."""
+    print_report(erase_users(Lake(spark, lake), read_source(spark, users), fields))
+
+
 def merge_events(
     spark: SparkSession, raw: str, events: str, set_aside: str, loaded_since: date | None = None
 ) -> None:
@@ -99,4 +103,4 @@ def targeting_pairs(
     publish.publish_targeting_pairs(read_source(spark, raw), output, hours)
 
 
-COMMANDS = (backfill, rebuild, migrate, verify, compact, merge_events, targeting_pairs)
+COMMANDS = (backfill, rebuild, migrate, verify, compact, erase, merge_events, targeting_pairs)

@@ -30,6 +30,9 @@ OPTIONS = {
     "job_log": _path("the stored job log"),
     "stage": _path("the stage"),
     "lake": _path("the lake"),
+    "lake_table": {"metavar": "NAME", "help": "keep the lake readable as this SQL table"},
+    "users": _path("a table with the column userid"),
+    "fields": {"nargs": "+", "metavar": "FIELD", "help": "what to erase (default: %(default)s)"},
     "debug_copy": _path("also save the exported hours of --debug-hours here, untyped"),
     "rejects": _path("keep the values that typing turns into null in this table"),
     "late": _path("the table for rows loaded after their hour closed"),
@@ -41,6 +44,8 @@ OPTIONS = {
     "hours": _range("the hours to work on"),
     "debug_hours": _range("the hours for --debug-copy"),
     "hour": {"type": Hour.parse, "help": "one hour, such as 2024-04-08T20 (default: all)"},
+    "day": {"type": date.fromisoformat, "help": "a day, such as 2024-04-09"},
+    "by_slot": {"action": "store_true", "help": "give a row for each ad slot and hour"},
     "loaded_since": {"type": date.fromisoformat, "metavar": "DAY", "help": "skip earlier loads"},
     "now": {
         "type": datetime.fromisoformat,
@@ -58,6 +63,9 @@ OPTIONS = {
     "variant": {"choices": ["orig", "str"], "help": "parse the targeting map, or keep its text"},
     "min_rows": _number("a load is exported only if it reports more rows than this"),
     "batch_hours": _number("the most hours exported, and marked done, together"),
+    "batch_rows": _number("the most rows written together, unless one hour has more"),
+    "batch_by_date": {"action": "store_true", "help": "let no batch span two dates"},
+    "connections": _number("the queries sent to a warehouse table at the same time"),
     "max_file_bytes": _number("the cap on the size of a file"),
     "grace_hours": _number("an hour closes this many hours after its end"),
     "fraction": _number("the share of sessions to keep", float),
@@ -67,6 +75,6 @@ OPTIONS = {
         "help": "keep running, such as '5 minutes' (default: end when the present files are done)",
     },
     "outcome": {"choices": list(OUTCOMES), "help": "what the model predicts"},
-    "sql": {"metavar": "QUERY", "help": "a query in which {job_log} stands for the log"},
+    "sql": {"metavar": "QUERY", "help": "the text of a SQL query"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see list-queries"},
 }

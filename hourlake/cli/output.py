@@ -1,14 +1,14 @@
 """What commands print: a summary as one line of JSON, or a table."""
 
+import csv
 import json
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
 from hourlake.operators.hours import Hour
 
-_SHOWN_ROWS = 100
-
 
 def print_report(report: object) -> None:
     """Print a report whose attributes are text, or collections of hours with or without values."""
@@ -22,8 +22,10 @@ def print_report(report: object) -> None:
 
 
 def deliver(result: DataFrame, output: str | None) -> None:
-    """Write the whole result to the new folder ``output``, or else show its first rows."""
-    if output is None:
-        result.show(_SHOWN_ROWS, truncate=60)
-    else:
+    """Write the whole result to the new folder ``output``, or else print it, parted by tabs."""
+    if output is not None:
         result.write.parquet(output)
+        return
+    table = csv.writer(sys.stdout, dialect="excel-tab", lineterminator="\n")
+    table.writerow(result.columns)
+    table.writerows(result.toLocalIterator())

@@ -107,6 +107,11 @@ VIEWS = {
     "typed_log": _typed_view("staged_log"),
     "typed_stage": _typed_view("ad_stage"),
     "typed_old_stage": _typed_view("widened_old_stage"),
+    "typed_lake": """
+        SELECT * EXCLUDE (entries) REPLACE (map_from_entries(list_filter(entries,
+                   lambda entry, i: entry.key NOT IN [e.key FOR e IN entries[i + 1:]])) AS ctmap),
+               if(isfinite(revenue), revenue, NULL) AS money
+        FROM (SELECT *, [e FOR e IN ctmap IF e.key IS NOT NULL] AS entries FROM ad_lake)""",
     "source_hours": """
         SELECT data_date, data_hour, count(*) AS source_rows, coalesce(sum(money), 0) AS revenue
         FROM typed_log GROUP BY ALL""",

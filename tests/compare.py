@@ -12,7 +12,7 @@ from hourlake.duckdb_sql import load_sql, with_views
 from hourlake.fields import HOUR
 from hourlake.operators.hours import Hour
 
-TABLES = ("ad_log", "ad_stage", "ad_stage_old", "job_log", "job_log_changes")
+TABLES = ("ad_log", "ad_stage", "ad_stage_old", "ad_lake", "job_log", "job_log_changes")
 
 _DUCKDB_TYPES = {
     "string": "VARCHAR",

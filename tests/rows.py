@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from hourlake.fields import FIELDS, Kind, stage_schema
+from hourlake.fields import FIELDS, LAKE_TYPES, Kind, stage_schema
 from hourlake.operators.hours import Hour
 from hourlake.sources.tables import AD_LOG, HOUR_COLUMNS, JOB_LOG, JOB_LOG_CHANGES
 
@@ -30,10 +30,16 @@ AD_STAGE_OLD = T.StructType(
     _SLICE_COLUMNS
     + [T.StructField(f.name, _OLD_TYPES.get(f.kind, T.StringType())) for f in OLD_FIELDS]
 )
+_ENTRIES = T.ArrayType(T.StructType().add("key", "string").add("value", LAKE_TYPES[Kind.LIST]))
+AD_LAKE = T.StructType(
+    HOUR_COLUMNS
+    + [T.StructField(f.name, (LAKE_TYPES | {Kind.MAP: _ENTRIES})[f.kind]) for f in FIELDS]
+)
 SCHEMAS = {
     "ad_log": AD_LOG,
     "ad_stage": AD_STAGE,
     "ad_stage_old": AD_STAGE_OLD,
+    "ad_lake": AD_LAKE,
     "job_log": JOB_LOG,
     "job_log_changes": JOB_LOG_CHANGES,
 }

@@ -2,10 +2,12 @@
 
 import json
 import shlex
+from datetime import date
 
 import pytest
 
 from hourlake.cli import COMMANDS, main
+from hourlake.operators.hours import Hour
 from hourlake.plans.events import event_table
 from hourlake.queries import all_queries
 from hourlake.sources.hour_folders import Lake
@@ -91,8 +93,8 @@ def test_export_recover_verify_and_requeue(run, tmp_path):
     run("verify --raw @ad_log.parquet --lake @rebuilt")
 
     run("requeue --job-log @log --hours 2024-04-08T02")
-    waiting = "SELECT concat('load ', log_id) FROM {job_log} WHERE status IS NULL"
-    assert "load 2" in run(f'job-log-sql --job-log @log --sql "{waiting}"')
+    waiting = "SELECT concat('hour ', data_hour) FROM {job_log} WHERE status IS NULL"
+    assert "hour 2" in run(f'job-log-sql --job-log @log --sql "{waiting}"')
 
 
 def test_a_failed_hour_shows_in_the_exit_status_and_a_copy_feeds_a_trial(run, stored_rows):
@@ -102,10 +104,28 @@ def test_a_failed_hour_shows_in_the_exit_status_and_a_copy_feeds_a_trial(run, st
     assert report["failed"] == {"2024-04-08T03": "missing slice"}
     run("trial --staged @copy --output @trial --hour 2024-04-08T01 --variant str")
     assert stored_rows("trial") == 3
+    candidate = "SELECT upper(sess) AS sess FROM trial_input"
+    shown = run(f"trial-sql --staged @copy --output @tried --sql '{candidate}'")
+    assert "sess\tstring\tstring\t3\t3\t3" in shown
+
+
+def test_the_status_shows_every_waiting_hour(run, stored_rows, tmp_path):
+    loads = [load(n, Hour(date(2024, 3, 1 + n // 24), n % 24)) for n in range(240)]
+    write_tables(tmp_path / "long", job_log=loads)
+    run("add-loads --job-log @log --loads @long/job_log.parquet")
+    assert run("status --job-log @log").count("2024-03-") == 240
+    run("status --job-log @log --output @status")
+    assert stored_rows("status/backlog") == 240
+
+
+def test_any_day_can_be_forecast(run, tmp_path):
+    add_file(tmp_path / "ad_log.parquet", requests(ONE, 100, adunitname="top"))
+    assert run("forecast --raw @ad_log.parquet --day 2024-05-01").count("True") == 1
 
 
 def test_commands_that_write_tables(spark, run, stored_rows, tmp_path):
     run("backfill --raw @ad_log.parquet --lake @lake --rejects @rejects --promote k")
+    assert len(json.loads(run("erase --lake @lake --users @ad_log.parquet"))["erased"]) == 2
     run("targeting-pairs --raw @ad_log.parquet --output @pairs --hours 2024-04-08T01")
     run("sample --raw @ad_log.parquet --output @sample --fraction 1")
     run("query --name export_backlog --data @ --output @backlog")
