@@ -4,8 +4,8 @@ A higher floor loses fills but may raise prices, and how buyers answer shows onl
 tried. So the policy compares the floors that were tried, by what their requests really earned:
 
 1. Each request is given a par: the mean revenue of its slot and device at the same level of header
-   bids. Those bids are made before the floor applies, so measuring revenue against par keeps a
-   floor from looking good merely because it was set on better traffic.
+   bids, scaled by how its site does overall. Neither depends on the floor, so measuring revenue
+   against par keeps a floor from looking good merely because it was set on better traffic.
 2. A floor's index, revenue over par, is found for the market: the slot and device over all sites.
 3. A site chooses among the floors that it tried and the market's best. Its own results move it
    away from the market's indexes as far as its traffic warrants.
@@ -34,8 +34,11 @@ _PLACEMENT = ["siteid", *_MARKET]
 _CURRENT, _CHOSEN = [*_MARKET, "current_floor"], [*_MARKET, "floor_price"]
 _MEASURES = ["requests", "fills", "revenue", "par", "squared_error"]
 
-# A gain counts as real if it exceeds this many standard errors.
-_CONFIDENCE = 2.5
+# A gain counts as real above this many standard errors. The best of a dozen floors is picked
+# in each of many markets, and one chance in twenty over a thousand comparisons takes about four.
+_CONFIDENCE = 4
+# A site's level starts from this many requests that earned just what is usual.
+_SITE_PRIOR_REQUESTS = 10
 
 
 def floor_price_policy(
@@ -209,10 +212,15 @@ def _trials(log: DataFrame) -> DataFrame:
 
 
 def _with_par(trials: DataFrame) -> DataFrame:
-    """Add ``par``: what the requests would have earned at their market's mean for their bids."""
+    """Add ``par``: what the requests would usually earn, given their market, bids and site."""
     keys = [*_MARKET, "bid_level"]
-    means = trials.groupBy(keys).agg(F.expr("greatest(sum(revenue) / sum(requests), 0) AS mean"))
-    return trials.join(means, keys).selectExpr(
+    means = trials.groupBy(keys).agg(F.expr("greatest(sum(revenue) / sum(requests), 0) AS usual"))
+    priced = trials.join(means, keys)
+    surplus = F.zeroifnull(ratio(F.sum("revenue"), F.expr("sum(requests * usual)")) - 1)
+    weight = F.sum("requests") / (F.sum("requests") + _SITE_PRIOR_REQUESTS)
+    sites = priced.groupBy("siteid").agg(F.greatest(1 + weight * surplus, F.lit(0)).alias("level"))
+    scaled = priced.join(sites, "siteid").withColumn("mean", F.expr("usual * level"))
+    return scaled.selectExpr(
         "*",
         "requests * mean AS par",
         "greatest(squares - mean * (2 * revenue - requests * mean), 0) AS squared_error",
