@@ -95,14 +95,14 @@ def _compact_hours(table: HourFolders, sizes: dict[Hour, int], max_file_bytes: i
     work = f"{table.path}/_compaction/{uuid.uuid4().hex}"
     bytes_before = {hour: fs.total_bytes(table.folder(hour)) for hour in hours}
     old = table.as_stored(hours)
-    new = HourFolders(spark, f"{work}/new", old.schema)
+    rows, new = old.read(hours), HourFolders(spark, f"{work}/new", old.schema)
 
     def dealt(part: Sequence[Hour]) -> DataFrame:
-        part_sizes = {hour: sizes[hour] for hour in part}
-        return deal_by_hour(old.read(part), part_sizes, max_file_bytes // 2, fixed_order=True)
+        part_rows, part_sizes = rows.where(in_hours(part)), {hour: sizes[hour] for hour in part}
+        return deal_by_hour(part_rows, part_sizes, max_file_bytes // 2, fixed_order=True)
 
     written = new.replace_capped(dealt, hours, max_file_bytes)
-    if written != hour_sizes(old.read(hours)):
+    if written != hour_sizes(rows):
         raise RuntimeError(f"the copy in {work} does not have the rows of its source")
 
     fs.make_folder(f"{work}/old")
