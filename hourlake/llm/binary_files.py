@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import groupby
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -46,6 +46,6 @@ def read_ranges(path: str, offsets: Sequence[int], lengths: Sequence[int]) -> It
 
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
     """Takes paths as Hadoop prints them, that is, without percent-encoding."""
-    if local := re.fullmatch(r"(?:file:(?://)?)?(/.*)", path):
-        return fs.LocalFileSystem(), local[1]
+    if urlsplit(path).scheme in ("", "file"):
+        return fs.LocalFileSystem(), posixpath.abspath(re.sub("^file:(//)?", "", path))
     return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))

@@ -28,6 +28,7 @@ from hourlake.scratch import materialize
 FADING_SCHEDULES = ((7.5, 2.5), (2.0, 2.0), (0.5, 1.5))
 
 _KEY = f"struct({DOC_ID} AS doc_id, xxhash64(text, source, source IS NULL) AS digest)"
+_SOURCE = "CAST(source AS STRING) AS source"
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -55,7 +56,7 @@ class Mix(NamedTuple):
 def plan_mix(docs: DataFrame, schedules: DataFrame, budget: Budget = Budget()) -> Mix:
     """Plan the mix of ``docs`` under ``schedules (source, weights array<double>)``."""
     size = F.regexp_count(F.expr(TEXT), F.lit(_WORD)).cast("bigint")
-    sized = docs.select(F.expr(_KEY).alias("key"), "source", size.alias("size")).distinct()
+    sized = docs.select(F.expr(_KEY).alias("key"), F.expr(_SOURCE), size.alias("size")).distinct()
     sized = materialize(sized.withColumn("draw", F.xxhash64(F.lit(budget.seed), "key")), "sizes")
     sources = materialize(_targets(sized, schedules, budget), "targets")
 
@@ -80,7 +81,7 @@ def mix_sources(docs: DataFrame, schedules: DataFrame, budget: Budget = Budget()
 
 def schedules_in_turn(docs: DataFrame, schedules=FADING_SCHEDULES) -> DataFrame:
     """Deal ``schedules`` out to the sources of ``docs``, taken by code point with null last."""
-    sources = docs.selectExpr("source", "source IS NULL AS unnamed", "1L AS one").distinct()
+    sources = docs.selectExpr(_SOURCE, "source IS NULL AS unnamed", "1L AS one").distinct()
     ranked = with_sum_before(sources, "rank", "one", order=["unnamed", "source"])
     choices = F.array(*(F.lit([float(weight) for weight in schedule]) for schedule in schedules))
     turn = (F.col("rank") % len(schedules)).cast("int")
@@ -92,7 +93,7 @@ def _integrated(schedules: DataFrame) -> DataFrame:
     usable = "transform(weights, w -> if(w > 0 AND w < double('inf'), double(w), 0D))"
     return (
         schedules.where("size(weights) > 0")
-        .groupBy(F.struct("source").alias("of"))
+        .groupBy(F.expr(f"struct({_SOURCE}) AS of"))
         .agg(F.expr(f"max({usable}) AS weights"))
         .selectExpr("of", "if(size(weights) = 1, concat(weights, weights), weights) AS weights")
         .selectExpr(

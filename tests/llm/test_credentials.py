@@ -4,10 +4,14 @@ import random
 import re
 from hashlib import sha256
 
+import pytest
+
 from hourlake.llm.credentials import find_secrets, secret_scan_query
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_rows
 
+pytestmark = pytest.mark.usefixtures("built_in_functions_only")
+
 ACCESS, KEY, DIGITS = "AKIA" + "MADEUP00" * 2, "MadeUp0123" * 4, "0123abcd" * 3
 NAMES = "password|passwd|secret|token|api_?key"
 ASSIGN = rf"""(?ai)({NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""

@@ -17,6 +17,8 @@ from hourlake.llm.decontamination import (
 from tests.compare import assert_same_rows, sql_file
 from tests.llm.corpus import documents, odd_rows, plain, prose, table
 
+pytestmark = pytest.mark.usefixtures("built_in_functions_only")
+
 ITEMS = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 QUESTION = prose("question", 13)
 

@@ -17,6 +17,8 @@ from hourlake.llm.mixing import (
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, plain, prose, table
 
+pytestmark = pytest.mark.usefixtures("built_in_functions_only")
+
 SCHEDULES = pa.schema({"source": pa.string(), "weights": pa.list_(pa.float64())})
 
 
@@ -84,3 +86,9 @@ def test_odd_rows_and_odd_schedules(spark):
 def test_no_documents_give_no_rows(spark):
     docs = documents(spark, [])
     assert mix_sources(docs, schedules_in_turn(docs)).isEmpty()
+
+
+def test_sources_may_be_numbers_or_all_null(spark):
+    docs = spark.sql("SELECT 1 AS doc_id, 'a b' AS text, NULL AS source")
+    schedules = spark.sql("VALUES (NULL, array(1)), (7, array(1)) AS schedules(source, weights)")
+    assert plan_mix(docs, schedules, Budget(share=2)).copies.count() == 2
