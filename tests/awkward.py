@@ -40,7 +40,7 @@ _DELAYS = [timedelta(hours=hours) for hours in (0, 1, 4, 30)] + [timedelta(0, 4
 
 
 def awkward_tables(seed=0):
-    """The rows of all five tables, by table name."""
+    """The rows of all six tables, by table name."""
     rng = random.Random(seed)
     ad_log = [_request(rng, rng.choice(HOURS[:-1])) for _ in range(260)]
     ad_log += [_redelivery(rng, row) for row in rng.choices(ad_log, k=50)] + [ad_log[0]] * 15
@@ -66,11 +66,22 @@ def awkward_tables(seed=0):
         "ad_log": ad_log,
         "ad_stage": [_staged(rng, row) for row in rng.choices(ad_log, k=300)],
         "ad_stage_old": [_old_layout(rng, row) for row in rng.choices(ad_log, k=60)],
+        "ad_lake": [_published(rng, row) for row in rng.choices(ad_log, k=25)],
         "job_log": job_log,
         "job_log_changes": changes,
     }
 
 
+def _published(rng, row):
+    kept = ("data_date", "data_hour", "keypart", "userid", "publisherprovidedid", "postalcode")
+    entries = [None, (None, ["a"]), ("k", ["a"]), ("k", None), ("K", [])]
+    return {name: row[name] for name in kept} | {
+        "ctmap": rng.choice([None, rng.choices(entries, k=rng.randrange(6))]),
+        "revenue": rng.choice([None, 0.25, float("nan")]),
+        "audiencesegmentids": rng.choice([None, ["1", None]]),
+    }
+
+
 def _request(rng, hour):
     row = filed_under(hour) | {field.name: _text(rng, field.kind) for field in FIELDS}
     in_hour = start_of(hour) + timedelta(microseconds=rng.choice(_OFFSETS))

@@ -32,7 +32,7 @@ AD_STAGE_OLD = T.StructType(
 )
 _ENTRIES = T.ArrayType(T.StructType().add("key", "string").add("value", LAKE_TYPES[Kind.LIST]))
 AD_LAKE = T.StructType(
-    HOUR_COLUMNS
+    [*HOUR_COLUMNS, T.StructField("file_id", T.LongType())]
     + [T.StructField(f.name, (LAKE_TYPES | {Kind.MAP: _ENTRIES})[f.kind]) for f in FIELDS]
 )
 SCHEMAS = {
