@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,7 +96,7 @@ class HourFolders:
         written: dict[Hour, int] = {}
         while hours:
             self.replace(rows_of(hours), hours, rows_per_file)
-            sizes = self._sizes(hours).collect()
+            sizes = self._sizes(hours)
             written.update({Hour.of(size): size.rows for size in sizes})
             too_large = {Hour.of(s): s.largest for s in sizes if s.largest.bytes > max_file_bytes}
             if any(file.rows == 1 for file in too_large.values()):
@@ -141,8 +141,10 @@ class HourFolders:
             return [f"{self.path}/date={day}" for day in days if hours.touches(day)]
         return [folder for folder in map(self.folder, hours) if self.fs.exists(folder)]
 
-    def _sizes(self, hours: Sequence[Hour]) -> DataFrame:
+    def _sizes(self, hours: Sequence[Hour]) -> list[Row]:
         """Per hour its rows and its largest file, from Parquet footers alone."""
+        if not any(self.fs.exists(self.folder(hour)) for hour in hours):
+            return []
         return (
             self.read(hours)
             .selectExpr(*HOUR, "_metadata.file_name", "_metadata.file_size AS bytes")
@@ -150,6 +152,7 @@ class HourFolders:
             .agg(F.count("*").alias("rows"))
             .groupBy(HOUR)
             .agg(F.expr("sum(rows) AS rows"), F.expr("max(struct(bytes, rows)) AS largest"))
+            .collect()
         )
 
 

@@ -283,6 +283,7 @@ def test_unloading_again_clears_only_the_runs_own_slices(spark, tmp_path):
     for stage in (mine, other):
         stage.unload(frame(spark, requests(ONE, 3) + requests(TWO, 2)), [ONE, TWO])
     assert mine.unload(frame(spark, requests(ONE, 1)), [ONE, TWO]) == {ONE: 1}
+    assert mine.unload(frame(spark, requests(ONE, 1)), [THREE]) == {}
     assert rows_per_hour(mine.read()) == {ONE: 1}
     assert rows_per_hour(other.read()) == {ONE: 3, TWO: 2}
 
