@@ -42,9 +42,6 @@ from hourlake.sources.tables import read_table, source_path, table_path
 
 logger = logging.getLogger(__name__)
 
-# Logged counts set the number of tasks, and an absurd one must not ask for millions of them.
-_MAX_BELIEVED_ROWS = 2_000_000_000
-
 
 @dataclass(frozen=True)
 class Locations:
@@ -191,7 +188,7 @@ class ExportRun:
 
         def unload(part: Sequence[Hour]) -> None:
             # Opened only now: a listing from before the claim could lack a claimed load's files.
-            expected = {hour: min(logged_rows[hour], _MAX_BELIEVED_ROWS) for hour in part}
+            expected = {hour: logged_rows[hour] for hour in part}
             raw = open_hours(self.spark, self.locations.raw, expected, self.settings.connections)
             unloaded = self.stage.unload(raw.rows, raw.sizes, self.settings.max_file_bytes)
             faults.update({hour: "missing slice" for hour in raw.sizes if hour not in unloaded})

@@ -17,6 +17,8 @@ from hourlake.sources.tables import AD_LOG, HOUR_COLUMNS, read_source, source_pa
 
 # How many queries a warehouse is sent at the same time.
 CONNECTIONS = 8
+# Logged counts set the number of tasks. A few per core suffice for an hour, whatever its count.
+_BELIEVED_ROWS_PER_CORE = 1_000_000
 
 
 class RawHours(NamedTuple):
@@ -43,7 +45,8 @@ def open_hours(
     by_size = sorted(logged, key=logged.get, reverse=True)
     shares = [by_size[first::connections] for first in range(min(connections, len(by_size)))]
     rows = reduce(DataFrame.union, [table.where(in_hours(share)) for share in shares])
-    return RawHours(rows, dict(logged), {})
+    most = _BELIEVED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    return RawHours(rows, {hour: min(count, most) for hour, count in logged.items()}, {})
 
 
 def _open_files(spark: SparkSession, path: str, hours: Sequence[Hour]) -> RawHours:

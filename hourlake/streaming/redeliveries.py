@@ -30,7 +30,8 @@ def start_dropping_redeliveries(
 
     The output is its own memory. Copies share their time, so a batch looks up only the digests of
     its own hours. Copies are found on digests and row numbers alone, and come back to the rows as
-    one bit each, so that the rows themselves are not shuffled.
+    one bit each, so that the rows themselves are not shuffled. ``raw`` must therefore give a
+    batch's rows in a fixed order, as files do and a shuffle does not.
     """
 
     def pass_on(batch: DataFrame, batch_id: int) -> None:
