@@ -12,8 +12,19 @@ from hourlake.sources.tables import read_table
 # A null text reads as an empty one, and bytes that are not UTF-8 as replacement characters.
 TEXT = "make_valid_utf8(coalesce(CAST(text AS STRING), ''))"
 DOC_ID = "CAST(doc_id AS BIGINT)"
-# Tells documents apart even where ids are null or repeated. Joins treat its nulls as equal.
-KEY = f"struct({DOC_ID} AS doc_id, xxhash64(text) AS digest)"
+
+
+def key_with(*contents: str) -> str:
+    """SQL that tells documents apart even where ids are null or repeated.
+
+    Joins treat its nulls as equal. It is given the type that it has once stored, or else a join
+    with a stored key would cast it, and could not reuse an earlier shuffle of the texts.
+    """
+    digest = f"xxhash64({', '.join(contents)})"
+    return f"CAST(struct(doc_id, {digest}) AS struct<doc_id: bigint, digest: bigint>)"
+
+
+KEY = key_with("text")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,14 +20,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlake.llm.documents import DOC_ID, TEXT, packed_once, read_documents
+from hourlake.llm.documents import TEXT, key_with, packed_once, read_documents
 from hourlake.llm.skew import with_sum_before
 from hourlake.scratch import materialize
 
 # Schedules with the means 5, 2 and 1: the heavy sources fade as the light ones come in.
 FADING_SCHEDULES = ((7.5, 2.5), (2.0, 2.0), (0.5, 1.5))
 
-_KEY = f"struct({DOC_ID} AS doc_id, xxhash64(text, source, source IS NULL) AS digest)"
+_KEY = key_with("text", "source", "source IS NULL")
 _SOURCE = "CAST(source AS STRING) AS source"
 _WORD = r"[^\x20\x09-\x0D]+"
 
