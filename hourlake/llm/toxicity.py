@@ -135,7 +135,9 @@ def score_toxicity(
             ]
             yield pa.RecordBatch.from_pylist(rows, _SCORES)
 
-    scored = map_batches(vectors, judge_all, _SCORES)
+    # Vectors are tiny beside the work of searching, so their bytes must not set the task count.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scored = map_batches(vectors.repartition(tasks, "key"), judge_all, _SCORES)
     return scored.select("key", "key.doc_id", "score", "terms", "neighbours")
 
 
@@ -204,8 +206,7 @@ def _fit(
 
     # Numbering vectors by their terms puts like ones in one block, which tightens its bounds.
     numbered = materialize(
-        examples.select("key", "toxic")
-        .join(vectors, "key")
+        vectors.join(F.broadcast(examples.select("key", "toxic")), "key")
         .distinct()
         .withColumn("postings", F.sum(F.size("terms")).over(Window.orderBy("key.digest")))
         .where(F.col("postings") <= settings.max_postings)
