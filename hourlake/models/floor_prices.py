@@ -14,8 +14,6 @@ tried. So the policy compares the floors that were tried, by what their requests
 Floors are taken exactly as they were set. A request without a usable floor tried floor 0.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
