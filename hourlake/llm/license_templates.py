@@ -1,5 +1,6 @@
 """Public licence texts and the usual wordings of their notices, under their SPDX identifiers."""
 
+from pathlib import Path
 from typing import NamedTuple
 
 
@@ -112,3 +113,11 @@ TEMPLATES = (
         for opening in _OPENINGS
     ),
 )
+
+
+def read_templates(folder: str | Path) -> tuple[Template, ...]:
+    """A template for each local file ``<identifier>.txt``, as the SPDX list has them."""
+    files = sorted(Path(folder).glob("*.txt"))
+    if not files:
+        raise FileNotFoundError(f"{folder} holds no .txt files")
+    return tuple(Template(file.stem, file.read_text("utf-8", "replace")) for file in files)

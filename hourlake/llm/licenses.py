@@ -5,15 +5,18 @@ is usually a small part of a document, so passages are compared, not whole texts
 that begins and ends with a bigram of the template and has at most twice its words.
 
 For a passage A and a template B, the coefficient is 2|A & B| / (|A| + |B|). It reaches t only if
-|A & B| >= |B| t / (2 - t) and |A| <= |B| (2 - t) / t. The first bound prunes the templates that are
-too large for what the document holds, and the second stops a passage from growing. Of overlapping
-matches the one with the most evidence stays. Nothing is shuffled; templates travel with the tasks.
+|A & B| >= |B| t / (2 - t). That bound prunes the templates that are too large for what the document
+holds, and then the places at which a passage could begin. Of overlapping matches the one with the
+most evidence stays. Only the best passage from each beginning is held at a time, so memory grows
+with a text's length alone, even in a file of nothing but licences. Nothing is shuffled; templates
+travel with the tasks.
 
 Odd input: null, empty and one-word texts have no matches. Every input row has a result row,
 repeats and null ids included. Of equally good matches the earlier wins, then the lower licence id,
 then the longer. A template of fewer than two words never matches.
 """
 
+import heapq
 import re
 from bisect import bisect_right
 from collections import defaultdict
@@ -21,6 +24,7 @@ from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,14 +53,53 @@ class _Compiled(NamedTuple):
 
 
 class _Match(NamedTuple):
-    """In words, end exclusive. ``cost`` is lower the more bigrams agree and the fewer differ."""
+    """In words, and sorting best first. ``cost`` falls as more bigrams agree and fewer differ."""
 
     cost: int
     start: int
     license: str
-    end: int
+    negated_end: int
+    search: int
     dice: float
 
+    @property
+    def end(self) -> int:
+        return -self.negated_end
+
+
+class _Search(NamedTuple):
+    """One template against one text.
+
+    For each bigram of the text, ``inside`` says whether the template has it, and ``previous`` where
+    the text last had it, or -1.
+    """
+
+    number: int
+    template: _Compiled
+    inside: np.ndarray
+    previous: np.ndarray
+    threshold: float
+
+    def beginnings(self, slack: float) -> list[int]:
+        """The places that enough of the template's bigrams follow."""
+        places = np.flatnonzero(self.inside)
+        beyond = np.searchsorted(places, places + self.template.longest_passage)
+        following = beyond - np.arange(len(places))
+        return places[following * slack >= len(self.template.bigrams)].tolist()
+
+    def best_passage(self, start: int, end: int) -> _Match | None:
+        """The best match that begins at the word ``start`` and stays before the word ``end``."""
+        reach = slice(start, max(min(end - 1, start + self.template.longest_passage), start))
+        is_new, inside = self.previous[reach] < start, self.inside[reach]
+        overlaps, sizes = (is_new & inside).cumsum(), is_new.cumsum() + len(self.template.bigrams)
+        dice, costs = 2 * overlaps / sizes, sizes - 3 * overlaps
+        longest_first = np.flatnonzero(inside & (dice >= self.threshold))[::-1]
+        if not len(longest_first):
+            return None
+        last = int(longest_first[costs[longest_first].argmin()])
+        name, end = self.template.license, start + last + 2
+        return _Match(int(costs[last]), start, name, -end, self.number, float(dice[last]))
+
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = THRESHOLD
@@ -103,48 +146,43 @@ class _Matcher:
         if not candidates:
             return []
 
-        bigrams, places = list(pairwise(words)), defaultdict(list)
-        for place, bigram in enumerate(bigrams):
+        places, previous, last_seen = defaultdict(list), np.empty(len(words) - 1, np.int64), {}
+        for place, bigram in enumerate(pairwise(words)):
+            previous[place], last_seen[bigram] = last_seen.get(bigram, -1), place
             if bigram in shared:
                 places[bigram].append(place)
-        found = [
-            match
-            for template in candidates
-            for bigram in template.bigrams & shared
-            for start in places[bigram]
-            for match in self._passages(bigrams, start, template)
-        ]
-        spans = [word.span() for word in _WORD.finditer(_normalised(text))]
+        searches = []
+        for number, template in enumerate(candidates):
+            inside = np.zeros(len(previous), bool)
+            inside[[place for pair in template.bigrams & shared for place in places[pair]]] = True
+            searches.append(_Search(number, template, inside, previous, self._threshold))
+
+        matches = sorted(self._best_apart(searches, len(words)), key=lambda match: match.start)
+        spans = [word.span() for word in _WORD.finditer(_normalised(text))] if matches else []
         return [
             (match.license, match.dice, spans[match.start][0], spans[match.end - 1][1])
-            for match in _best_apart(found, len(words))
+            for match in matches
         ]
 
-    def _passages(
-        self, bigrams: list[_Bigram], start: int, compiled: _Compiled
-    ) -> Iterator[_Match]:
-        """The passages from ``start`` that match the template."""
-        name, template, longest = compiled
-        passage, overlap = set(), 0
-        for place in range(start, min(start + longest, len(bigrams))):
-            is_new = (bigram := bigrams[place]) not in passage
-            passage.add(bigram)
-            if bigram in template:
-                overlap += is_new
-                sizes = len(passage) + len(template)
-                if (dice := 2 * overlap / sizes) >= self._threshold:
-                    yield _Match(sizes - 3 * overlap, start, name, place + 2, dice)
-            elif len(template) + len(passage) - overlap > len(template) * self._slack:
-                return
-
-
-def _best_apart(matches: list[_Match], words: int) -> list[_Match]:
-    taken, kept = bytearray(words), []
-    for match in sorted(matches, key=lambda match: (*match[:3], -match.end)):
-        if taken.find(1, match.start, match.end) < 0:
-            taken[match.start : match.end] = b"\x01" * (match.end - match.start)
-            kept.append(match)
-    return sorted(kept, key=lambda match: match.start)
+    def _best_apart(self, searches: list[_Search], words: int) -> Iterator[_Match]:
+        """Take matches best first. One that runs into a taken one is sought again, short of it."""
+        waiting = [
+            match
+            for search in searches
+            for start in search.beginnings(self._slack)
+            if (match := search.best_passage(start, words))
+        ]
+        heapq.heapify(waiting)
+        taken = bytearray(words)
+        while waiting:
+            match = heapq.heappop(waiting)
+            clash = taken.find(1, match.start, match.end)
+            if clash < 0:
+                taken[match.start : match.end] = b"\x01" * (match.end - match.start)
+                yield match
+            elif clash > match.start:
+                if shorter := searches[match.search].best_passage(match.start, clash):
+                    heapq.heappush(waiting, shorter)
 
 
 def _words(text: str) -> list[str]:

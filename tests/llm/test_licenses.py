@@ -2,12 +2,14 @@
 
 import random
 import textwrap
+import tracemalloc
 from itertools import combinations, pairwise
 
+import pyarrow as pa
 import pytest
 
-from hourlake.llm.license_templates import TEMPLATES, Template
-from hourlake.llm.licenses import license_scan_query, scan_licenses
+from hourlake.llm.license_templates import TEMPLATES, Template, read_templates
+from hourlake.llm.licenses import THRESHOLD, _Matcher, license_scan_query, scan_licenses
 from hourlake.sources.tables import read_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose
@@ -40,7 +42,7 @@ def test_edited_and_repeated_licences_are_found_but_mentions_are_not(spark):
 
 
 @pytest.mark.parametrize("threshold", [0.6, 0.85])
-def test_the_best_match_is_that_of_comparing_every_passage(spark, threshold):
+def test_the_matches_are_those_of_comparing_every_passage(spark, threshold):
     rng = random.Random(3)
     templates = [Template(f"L{n}", prose(n, 3 + 2 * n, vocabulary=6)) for n in range(6)]
     texts = [prose(100 + n, rng.randrange(30), vocabulary=6) for n in range(150)]
@@ -58,9 +60,39 @@ def test_the_best_match_is_that_of_comparing_every_passage(spark, threshold):
     rows = scan_licenses(documents(spark, list(enumerate(texts))), templates, threshold).collect()
     assert 10 < sum(bool(row.matches) for row in rows) < len(rows)
     for row in rows:
-        best = min(matches(texts[row.doc_id].split()), default=None)
+        kept, taken = {}, set()
+        for _, start, name, negated_end, dice in sorted(matches(texts[row.doc_id].split())):
+            if taken.isdisjoint(range(start, -negated_end)):
+                kept[start] = (name, dice)
+                taken.update(range(start, -negated_end))
         found = [(match.license, match.dice) for match in row.matches]
-        assert (best[2], best[4]) in found if best else not found
+        assert found == [kept[start] for start in sorted(kept)]
+
+
+def test_a_file_of_nothing_but_licences_needs_little_memory():
+    mit = next(text for name, text in TEMPLATES if name == "MIT")
+    notices = pa.array([f"Copyright Example Ltd\n\n{mit}\n\n" * 40])
+    matcher = _Matcher(TEMPLATES, THRESHOLD)
+    tracemalloc.start()
+    try:
+        (matches,) = matcher.match_all(notices).to_pylist()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [(match["license"], match["dice"]) for match in matches] == [("MIT", 1)] * 40
+    assert peak < 200 * notices.nbytes
+
+
+def test_long_templates_can_be_read_from_a_folder(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_templates(tmp_path)
+    common, added = prose("terms", 4000), prose("added", 300)
+    (tmp_path / "Long-1.0.txt").write_text(common)
+    (tmp_path / "Long-1.1.txt").write_text(f"{common} {added}")
+    texts = [f"{prose(1, 50)} {common}", f"{common}\n{added}", common[:9000]]
+    found = scan_licenses(documents(spark, list(enumerate(texts))), read_templates(tmp_path))
+    licenses = [row.licenses for row in found.orderBy("doc_id").collect()]
+    assert licenses == [["Long-1.0"], ["Long-1.1"], []]
 
 
 def test_odd_rows_have_no_licence(spark):
