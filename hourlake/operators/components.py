@@ -6,12 +6,12 @@ hash. The graph shrinks by a constant share with each step, so even a chain of n
 about log n steps, and most small components are gone after the first.
 """
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourlake.operators.hot_keys import hot_keys, join_salted
 from hourlake.scratch import materialize, store, temporary_folder
 
 
@@ -20,19 +20,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` is read twice, so it should be stored. Each step is stored too, which keeps plans
     short and survives lost executors. A hub's neighbours are reduced by partial aggregation and
-    never gathered, and since all joins are between stored tables, Spark can split a hub's share of
-    a join across tasks.
+    never gathered, and its share of every join is salted over all tasks.
     """
     with temporary_folder(edges.sparkSession, "contraction") as folder:
-        steps: list[DataFrame] = []
+        steps: list[tuple[DataFrame, list[int]]] = []
         for step in count():
-            steps.append(store(_leaders(edges, step), f"{folder}/leaders-{step}"))
-            edges = store(_contract(edges, steps[-1]), f"{folder}/edges-{step}")
+            leaders = store(_leaders(edges, step), f"{folder}/leaders-{step}")
+            steps.append((leaders.drop("degree"), hot_keys(leaders, "node", "degree")))
+            edges = store(_contract(edges, *steps[-1]), f"{folder}/edges-{step}")
             if edges.isEmpty():
                 break
         # Going from the last, smallest step back to the first joins each large table only once.
-        components = reduce(_follow, reversed(steps)).toDF("node", "component")
-        return materialize(components, "components")
+        components, _ = steps.pop()
+        for leaders, hubs in reversed(steps):
+            components = _follow(components, leaders, hubs)
+        return materialize(components.toDF("node", "component"), "components")
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
@@ -41,20 +43,24 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
 
     candidates = edges.selectExpr("a", "b", f"least({lot('a')}, {lot('b')}) AS best")
     ends = candidates.selectExpr("explode(array(a, b)) AS node", "best")
-    return ends.groupBy("node").agg(F.expr("min(best).node AS leader"))
+    leader = F.expr("min(best).node AS leader")
+    return ends.groupBy("node").agg(leader, F.count("*").alias("degree"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, leaders: DataFrame, hubs: list[int]) -> DataFrame:
+    for end, other_end in (("a", "b"), ("b", "a")):
+        edges = join_salted(edges, leaders.toDF(end, f"new_{end}"), end, hubs, spread_by=other_end)
     return (
-        edges.join(leaders.toDF("a", "new_a"), "a")
-        .join(leaders.toDF("b", "new_b"), "b")
-        .where("new_a <> new_b")
+        edges.where("new_a <> new_b")
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()
     )
 
 
-def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The nodes of an earlier step, each with the leader that its own leader ended up under."""
-    followed = earlier.join(later.toDF("leader", "final"), "leader", "left")
+def _follow(later: DataFrame, earlier: DataFrame, hubs: list[int]) -> DataFrame:
+    """The nodes of an earlier step, each with the leader that its own leader ended up under.
+
+    Nodes merge into neighbours, so only that step's ``hubs`` can lead many.
+    """
+    followed = join_salted(earlier, later.toDF("leader", "final"), "leader", hubs, spread_by="node")
     return followed.selectExpr("node", "coalesce(final, leader) AS leader")

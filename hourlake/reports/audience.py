@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from hourlake.functions.text import is_present, non_empty
 from hourlake.operators.components import connected_components
+from hourlake.operators.hot_keys import hot_keys, join_salted
 from hourlake.operators.transform import select_typed
 from hourlake.scratch import materialize, work_folder
 from hourlake.sources.files import FileSystem, read_folders
@@ -161,10 +162,11 @@ def identity_clusters(log: DataFrame) -> DataFrame:
         ),
         "clusters",
     )
+    giants = hot_keys(clusters, "component", "users + accounts")
     return (
         links.selectExpr("a AS node")
         .distinct()
-        .join(nodes.join(clusters, "component"), "node", "left")
+        .join(join_salted(nodes, clusters, "component", giants, spread_by="node"), "node", "left")
         .selectExpr(
             "substr(node, 2) AS userid",
             "substr(coalesce(first_user, node), 2) AS cluster_id",
