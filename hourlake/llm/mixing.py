@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from hourlake.llm.documents import TEXT, key_with, packed_once, read_documents
 from hourlake.llm.skew import with_sum_before
+from hourlake.operators.hot_keys import hot_keys, join_salted
 from hourlake.scratch import materialize
 
 # Schedules with the means 5, 2 and 1: the heavy sources fade as the light ones come in.
@@ -61,7 +62,8 @@ def plan_mix(docs: DataFrame, schedules: DataFrame, budget: Budget = Budget()) -
     sources = materialize(_targets(sized, schedules, budget), "targets")
 
     queued = with_sum_before(sized, "ahead", "size", order=["draw", "key"], group=["source"])
-    documents = queued.withColumn("of", F.struct("source")).join(sources, "of")
+    queued = queued.withColumn("of", F.struct("source"))
+    documents = join_salted(queued, sources, "of", hot_keys(sources, "of", "rows"), spread_by="key")
     due = (
         documents.where("size > 0")
         .selectExpr("*", f"explode(sequence(0, {budget.max_epochs - 1:d})) AS epoch")
@@ -113,7 +115,7 @@ def _targets(sized: DataFrame, schedules: DataFrame, budget: Budget) -> DataFram
     """
     sources = (
         sized.groupBy(F.struct("source").alias("of"))
-        .agg(F.sum("size").alias("source_size"))
+        .agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
         .join(_integrated(schedules), "of", "left")
         .withColumn("claim", F.expr("coalesce(try_element_at(areas, -1), 0D)"))
         .withColumn("capacity", F.col("source_size") * budget.max_epochs)

@@ -92,3 +92,17 @@ def test_sources_may_be_numbers_or_all_null(spark):
     docs = spark.sql("SELECT 1 AS doc_id, 'a b' AS text, NULL AS source")
     schedules = spark.sql("VALUES (NULL, array(1)), (7, array(1)) AS schedules(source, weights)")
     assert plan_mix(docs, schedules, Budget(share=2)).copies.count() == 2
+
+
+def test_a_hot_null_source_meets_its_target_without_a_broadcast_of_the_sources(spark):
+    docs = spark.range(30_000).selectExpr(
+        "id AS doc_id", "'a b' AS text", "if(id % 2 = 0, NULL, string(id % 10)) AS source"
+    )
+    schedules = docs.select("source").distinct().selectExpr("source", "array(1) AS weights")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        copies = plan_mix(docs, schedules, Budget(share=1)).copies
+        taken = copies.selectExpr("count_if(key.doc_id % 2 = 0)", "count(*)").first()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert tuple(taken) == (5_000, 30_000)
