@@ -30,11 +30,16 @@ def backfill(
     batch_rows: int = BATCH_ROWS,
     promote: Sequence[str] = (),
     rejects: str | None = None,
-) -> None:
+) -> bool:
     """Publish a range of hours straight from the raw log, whatever the job log says."""
     require_apart(spark, raw=source_path(raw), lake=lake, rejects=rejects)
     kept = publish.reject_table(spark, rejects) if rejects else None
-    publish.backfill(read_source(spark, raw), Lake(spark, lake, promote), hours, batch_rows, kept)
+    try:
+        publish.backfill_source(raw, Lake(spark, lake, promote), hours, batch_rows, kept)
+    except publish.IncompleteSourceError as error:
+        print(error)
+        return True
+    return False
 
 
 def rebuild(

@@ -6,7 +6,7 @@ last hour that it logged. Rows are shuffled while they are compact text, and typ
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,9 @@ from hourlake.operators.hours import (
     BATCH_ROWS,
     Hour,
     HourRange,
+    Hours,
     hour_sizes,
+    in_hours,
     sized_batches,
 )
 from hourlake.operators.partitioning import cluster_by_hour, shuffle_by_hour, use_all_cores
@@ -28,7 +30,8 @@ from hourlake.operators.transform import select_typed
 from hourlake.scratch import work_folder
 from hourlake.sources.files import require_apart
 from hourlake.sources.hour_folders import HourFolders, Lake, with_folder_names
-from hourlake.sources.tables import read_table
+from hourlake.sources.raw_log import open_hours
+from hourlake.sources.tables import read_source, read_table, table_path
 
 logger = logging.getLogger(__name__)
 
@@ -40,6 +43,15 @@ REJECTS = T.StructType(
 )
 
 
+class IncompleteSourceError(ValueError):
+    """Some hours were not published, as a file that feeds them lacks fields. The others were."""
+
+    def __init__(self, lacking: Mapping[Hour, Sequence[str]]):
+        faults = (f"{hour} lacks {', '.join(lacking[hour])}" for hour in sorted(lacking))
+        super().__init__(f"not published: {'; '.join(faults)}")
+        self.lacking = dict(lacking)
+
+
 def backfill(
     raw: DataFrame,
     lake: Lake,
@@ -54,10 +66,40 @@ def backfill(
     require_apart(raw.sparkSession, lake=lake.path, rejects=rejects and rejects.path)
     for sizes in sized_batches(hour_sizes(raw.where(hours.condition())), batch_rows):
         rows = raw.where(HourRange(min(sizes), max(sizes)).condition())
-        if rejects:
-            record_rejects(rows, rejects, list(sizes))
-        lake.replace(lake.typed(cluster_by_hour(rows, sizes)))
-        logger.info("published up to %s", max(sizes))
+        _publish_batch(rows, sizes, lake, rejects)
+
+
+def backfill_source(
+    location: str,
+    lake: Lake,
+    hours: Hours = ALL_HOURS,
+    batch_rows: int = BATCH_ROWS,
+    rejects: HourFolders | None = None,
+) -> None:
+    """Like ``backfill``, from a Parquet path or ``table:NAME``, and with the export's check.
+
+    Spark would read a field that one file lacks as null. An hour that such a file feeds keeps what
+    the lake had for it, and ``IncompleteSourceError`` names it once all other hours are published.
+    """
+    spark, lacking = lake.spark, {}
+    require_apart(spark, lake=lake.path, rejects=rejects and rejects.path)
+    wanted = hours.condition() if isinstance(hours, HourRange) else in_hours(hours)
+    for sizes in sized_batches(hour_sizes(read_source(spark, location).where(wanted)), batch_rows):
+        raw = open_hours(spark, location, sizes)
+        lacking |= raw.missing_fields
+        if sound := {hour: sizes[hour] for hour in raw.sizes}:
+            _publish_batch(raw.rows.where(in_hours(sound)), sound, lake, rejects)
+    if lacking:
+        raise IncompleteSourceError(lacking)
+
+
+def _publish_batch(
+    rows: DataFrame, sizes: Mapping[Hour, int], lake: Lake, rejects: HourFolders | None
+) -> None:
+    if rejects:
+        record_rejects(rows, rejects, list(sizes))
+    lake.replace(lake.typed(cluster_by_hour(rows, sizes)))
+    logger.info("published up to %s", max(sizes))
 
 
 def rejected_values(raw: DataFrame) -> DataFrame:
@@ -112,7 +154,7 @@ def publish_targeting_pairs(log: DataFrame, path: str, hours: HourRange = ALL_HO
 def lake_backfill_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every hour of the raw log and return the control totals of the lake."""
     lake = Lake(spark, work_folder(spark, "lake"))
-    backfill(read_table(spark, data_dir, "ad_log"), lake)
+    backfill_source(table_path(data_dir, "ad_log"), lake)
     return hour_totals(lake.read())
 
 
@@ -120,14 +162,14 @@ def publish_with_reject_log_query(spark: SparkSession, data_dir: str) -> DataFra
     """Publish the raw log and return every value that typing turned into null."""
     folder = work_folder(spark, "publish")
     lake, rejects = Lake(spark, f"{folder}/lake"), reject_table(spark, f"{folder}/rejects")
-    backfill(read_table(spark, data_dir, "ad_log"), lake, rejects=rejects)
+    backfill_source(table_path(data_dir, "ad_log"), lake, rejects=rejects)
     return rejects.read().select(*HOUR, *REJECTS.names)
 
 
 def targeting_key_promotion_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the raw log with columns for three targeting keys and return those columns."""
     lake = Lake(spark, work_folder(spark, "lake"), promoted_keys=["topic", "kw", "attention"])
-    backfill(read_table(spark, data_dir, "ad_log"), lake)
+    backfill_source(table_path(data_dir, "ad_log"), lake)
     return with_folder_names(lake.read().select(*HOUR, "KeyPart", "TimeUsec2", *lake.promoted_keys))
 
 

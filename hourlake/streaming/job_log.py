@@ -7,16 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hourlake.fields import HOUR
 from hourlake.functions.measures import total
-from hourlake.operators.hours import hour_batches, in_hours
+from hourlake.operators.hours import hour_batches
 from hourlake.operators.job_log import DONE, MIN_ROWS, RUNNING, STARTED, has_status, is_claimable
 from hourlake.operators.totals import with_lake_totals
-from hourlake.plans.publish import backfill
+from hourlake.plans.publish import backfill_source
 from hourlake.scratch import work_folder
 from hourlake.sources.batch_folders import BatchFolders
 from hourlake.sources.day_table import DayTable
 from hourlake.sources.hour_folders import Lake
 from hourlake.sources.job_log import JobLog
-from hourlake.sources.tables import HOUR_COLUMNS, read_source, read_table, stream_table, table_path
+from hourlake.sources.tables import HOUR_COLUMNS, read_table, stream_table, table_path
 from hourlake.streaming.batches import start_batches
 
 _BOARD_COUNTS = ("waiting_loads", "started_loads", "running_loads", "done_loads", "open_rows")
@@ -39,13 +39,14 @@ def start_triggered_export(
 
     A load is recorded in ``handled`` once its hour is written, and ignored from then on. The raw
     log is opened anew for each batch, since a DataFrame does not see files added after it was made.
+    A raw file that lacks a field stops the stream, and its batch is done again on the next start.
     """
 
     def export(batch: DataFrame, batch_id: int) -> None:
         earlier = handled.earlier_near(batch, batch_id)
         new = batch.distinct().join(earlier, "log_id", "left_anti")
         for hours in hour_batches(new):
-            backfill(read_source(lake.spark, raw_location).where(in_hours(hours)), lake)
+            backfill_source(raw_location, lake, hours)
         handled.append(new, batch_id)
 
     triggers = loads.where(is_claimable(min_rows)).select(handled.schema.names)

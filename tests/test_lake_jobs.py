@@ -6,19 +6,20 @@ from dataclasses import astuple
 from datetime import date
 
 import pytest
+from pyspark.sql import types as T
 
 from hourlake.audits.lake import compare_hours, verify_lake
 from hourlake.fields import FIELD_NAMES, lake_schema
 from hourlake.operators.hours import Hour, HourRange
 from hourlake.operators.transform import lake_layout
 from hourlake.plans.events import event_table, lake_event_upsert_query, merge_loads
-from hourlake.plans.publish import backfill, reject_table
+from hourlake.plans.publish import IncompleteSourceError, backfill, backfill_source, reject_table
 from hourlake.plans.restage import migrate_slices, rebuild_lake
 from hourlake.plans.trial import STAGED_VIEW, TrialError, run_trial
 from hourlake.sources.day_table import DayTable
 from hourlake.sources.hour_folders import Lake
 from hourlake.sources.stage import SliceFolders, read_staged
-from hourlake.sources.tables import JOB_LOG, read_table
+from hourlake.sources.tables import AD_LOG, JOB_LOG, read_table
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, rows_per_hour, sql_file, sql_rows
 from tests.faults import Killed, failing
@@ -53,6 +54,21 @@ def test_a_backfill_replaces_the_hours_of_its_range_only(spark, lake):
     assert rows_per_hour(lake.read()) == {ONE: 1, TWO: 3, THREE: 2}
 
 
+@pytest.mark.parametrize("narrow_first", [True, False])
+def test_a_backfill_leaves_an_hour_alone_if_a_raw_file_lacks_a_field(
+    spark, lake, tmp_path, narrow_first
+):
+    backfill(frame(spark, requests(ONE, 5, revenue="1")), lake)
+    narrow = requests(ONE, 1), T.StructType([c for c in AD_LOG if c.name != "revenue"])
+    full = requests(ONE, 1) + requests(TWO, 2, revenue="0.5"), AD_LOG
+    for file in (narrow, full) if narrow_first else (full, narrow):
+        raw = add_file(tmp_path / "raw", *file)
+    with pytest.raises(IncompleteSourceError) as raised:
+        backfill_source(raw, lake, batch_rows=2 if narrow_first else 100)
+    assert raised.value.lacking == {ONE: ["revenue"]}
+    assert rows_per_hour(lake.read().where("revenue > 0")) == {ONE: 5, TWO: 2}
+
+
 def test_a_stopped_backfill_keeps_its_finished_batches(spark, lake):
     raw = frame(spark, requests(ONE, 2) + requests(TWO, 1) + requests(THREE, 2))
     with failing(Lake, "replace", Killed, after=True), pytest.raises(Killed):
