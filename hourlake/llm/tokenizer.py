@@ -2,15 +2,19 @@
 
 Byte-level BPE never merges across words, and most words of a corpus are repeats. So texts are cut
 where the tokenizer is sure to cut them too, the library encodes each distinct piece once, and Arrow
-puts the ids back together. The ids equal those for the whole text, at a fraction of the cost. Other
-kinds of tokenizer are given whole texts. Nothing is truncated, padded or added.
+puts the ids back together. The ids equal those for the whole text, at a fraction of the cost. Long
+runs without blanks, as in Chinese or minified code, are cut at word ends too, since the library
+needs hundreds of bytes for each byte of a call. Other kinds of tokenizer are given whole texts.
+Nothing is truncated, padded or added.
 """
 
 import hashlib
 import json
 import os
 import re
+import unicodedata
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -19,12 +23,15 @@ import pyarrow as pa
 import tokenizers
 from pyspark.sql import SparkSession
 
+from hourlake.llm.tasks import even_slices
+
 DEFAULT_FILE = "byte_bpe_50k.json"
 # How much text to hand to ``encode`` at once.
 PIECE_BYTES = 2**22
 
 _MAX_REMEMBERED_PIECES, _MAX_REMEMBERED_BYTES = 1_000_000, 32
-_PIECES_PER_CALL = 4096
+_BYTES_PER_CALL, _RUN_CHARACTERS = 2**15, 2**12
+_LIKELY_WORD_END = re.compile(r"\w\W|\d\D")
 _SPACE, _LINE_FEED = b" \n"
 # First bytes of the white space outside ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -54,6 +61,7 @@ class _Encoder:
         self._library.no_truncation()
         self._library.no_padding()
         self._begins_word = _word_beginnings(json.loads(definition))
+        self._added = [token.content for token in self._library.get_added_tokens_decoder().values()]
         self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,8 +85,23 @@ class _Encoder:
             is_letter = (this | 0x20) - ord("a") < 26
             cut[:-2] |= new_line | (this == _SPACE) & word_follows
             cut[1:-1] |= new_line | is_letter & ((following == ord(",")) | (following == ord(".")))
+            cut[list(self._cuts_in_long_runs(data, np.flatnonzero(cut)))] = True
         return np.flatnonzero(cut)
 
+    def _cuts_in_long_runs(self, data: np.ndarray, cuts: np.ndarray) -> Iterator[int]:
+        for run in np.flatnonzero(np.diff(cuts) > _BYTES_PER_CALL):
+            offset, done = cuts[run], 0
+            text = data[offset : cuts[run + 1]].tobytes().decode()
+            while end := self._next_word_end(text, done + _RUN_CHARACTERS):
+                offset, done = offset + len(text[done:end].encode()), end
+                yield offset
+
+    def _next_word_end(self, text: str, start: int) -> int | None:
+        for pair in _LIKELY_WORD_END.finditer(text, start):
+            if _ends_word(pair[0]) and not any(pair[0] in token for token in self._added):
+                return pair.start() + 1
+        return None
+
     def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
         if len(self._remembered) >= _MAX_REMEMBERED_PIECES:
             # The pieces met first are mostly the common ones, so the newer half goes.
@@ -86,8 +109,9 @@ class _Encoder:
                 self._remembered.popitem()
         found = list(map(self._remembered.get, pieces))
         missing = [place for place, ids in enumerate(found) if ids is None]
-        for low in range(0, len(missing), _PIECES_PER_CALL):
-            places = missing[low : low + _PIECES_PER_CALL]
+        sizes = np.array([len(pieces[place]) for place in missing], np.int64)
+        for call in even_slices(sizes, _BYTES_PER_CALL):
+            places = missing[call]
             texts = [pieces[place].decode() for place in places]
             encodings = self._library.encode_batch_fast(texts, add_special_tokens=False)
             for place, encoding in zip(places, encodings):
@@ -119,6 +143,16 @@ def _word_beginnings(definition: dict) -> np.ndarray | None:
     return begins_word
 
 
+def _ends_word(pair: str) -> bool:
+    """Whether a run of letters or of digits ends between two characters.
+
+    The library has its own Unicode tables, so only characters of long-settled class are trusted.
+    """
+    last, following = classes = [unicodedata.category(character) for character in pair]
+    is_settled = classes == [unicodedata.ucd_3_2_0.category(character) for character in pair]
+    return is_settled and following != "Cn" and last[0] in "LN" and following[0] != last[0]
+
+
 def _contents(values: pa.LargeBinaryArray, item: type) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of ``values`` as one array of ``item``, and the places at which the values meet."""
     _, offsets, data = values.buffers()
