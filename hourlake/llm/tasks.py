@@ -1,4 +1,8 @@
-"""Run numpy and Arrow code inside Spark's tasks, on pieces of bounded size."""
+"""Run numpy and Arrow code inside Spark's tasks, on pieces of bounded size.
+
+Python workers outlive their tasks and share an executor's memory with the JVM. So whatever Arrow
+has freed is handed back after each batch, instead of adding up from one operator to the next.
+"""
 
 import os
 from collections.abc import Callable, Iterable, Iterator
@@ -18,7 +22,16 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: pa.Schema
 ) -> DataFrame:
     make_importable(rows.sparkSession)
-    return rows.mapInArrow(function, from_arrow_schema(schema, prefer_timestamp_ntz=True))
+
+    def releasing(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            pa.default_memory_pool().release_unused()
+
+    def run(batches: Batches) -> Batches:
+        return function(releasing(batches))
+
+    return rows.mapInArrow(run, from_arrow_schema(schema, prefer_timestamp_ntz=True))
 
 
 def map_texts(
@@ -31,6 +44,7 @@ def map_texts(
     def in_pieces(texts: pa.Array) -> pa.Array:
         sizes = pc.binary_length(texts).to_numpy()
         results = [function(texts[piece]) for piece in even_slices(sizes, piece_bytes)]
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(results, result).combine_chunks()
 
     # Without the mark, Spark would copy the call into every filter that reads its result.

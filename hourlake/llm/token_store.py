@@ -51,7 +51,7 @@ _PLACES = pa.schema(
 _DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()}
 )
-_IDS_PER_BATCH = 2**21
+_IDS_PER_BATCH = 2**19
 # The seed of Spark's xxhash64, and the mask that drops its sign.
 _SPARK_SEED, _UNSIGNED = 42, 2**63 - 1
 

@@ -15,21 +15,25 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 
-from hourlake.llm.tasks import even_slices
+from hourlake.llm.tasks import even_slices, scramble
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 # How much text to hand to ``encode`` at once.
-PIECE_BYTES = 2**22
+PIECE_BYTES = 2**21
 
-_MAX_REMEMBERED_PIECES, _MAX_REMEMBERED_BYTES = 1_000_000, 32
+# Pieces are remembered in a table of fixed size, 48 MiB with ids of 16 bits. Each piece has one
+# slot, which it takes over from any other. Pieces that do not fit a slot are not remembered.
+_SLOTS, _SLOT_BYTES, _SLOT_IDS = 2**20, 24, 12
 _BYTES_PER_CALL, _RUN_CHARACTERS = 2**15, 2**12
 _LIKELY_WORD_END = re.compile(r"\w\W|\d\D")
 _SPACE, _LINE_FEED = b" \n"
@@ -62,15 +66,15 @@ class _Encoder:
         self._library.no_padding()
         self._begins_word = _word_beginnings(json.loads(definition))
         self._added = [token.content for token in self._library.get_added_tokens_decoder().values()]
-        self._remembered: dict[bytes, bytes] = {}
+        id_type = np.uint16 if max(self._library.get_vocab().values()) < 2**16 else np.uint32
+        self._slot_pieces = np.zeros((_SLOTS, _SLOT_BYTES // 8), np.uint64)
+        self._slot_ids = np.zeros((_SLOTS, _SLOT_IDS), id_type)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = _contents(texts.cast(pa.large_binary()), np.uint8)
         cuts = self._cuts(data, bounds)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        pieces = pieces.dictionary_encode()
-        encoded = pa.array(self._ids_of(pieces.dictionary.to_pylist()), pa.large_binary())
+        pieces = _binary(data, cuts).dictionary_encode()
+        encoded = self._ids_of(pieces.dictionary)
         ids, piece_bounds = _contents(encoded.take(pieces.indices), np.uint32)
         return ids, np.diff(piece_bounds[np.searchsorted(cuts, bounds)])
 
@@ -102,23 +106,28 @@ class _Encoder:
                 return pair.start() + 1
         return None
 
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._remembered) >= _MAX_REMEMBERED_PIECES:
-            # The pieces met first are mostly the common ones, so the newer half goes.
-            for _ in range(len(self._remembered) // 2):
-                self._remembered.popitem()
-        found = list(map(self._remembered.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        sizes = np.array([len(pieces[place]) for place in missing], np.int64)
-        for call in even_slices(sizes, _BYTES_PER_CALL):
-            places = missing[call]
-            texts = [pieces[place].decode() for place in places]
-            encodings = self._library.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                found[place] = array("I", encoding.ids).tobytes()
-                if len(pieces[place]) <= _MAX_REMEMBERED_BYTES:
-                    self._remembered[pieces[place]] = found[place]
-        return found
+    def _ids_of(self, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        spelled = _as_rows(*_contents(pieces, np.uint8), _SLOT_BYTES)
+        keys = spelled.view(np.uint64)
+        slots = reduce(lambda hashed, part: scramble(hashed ^ part), keys.T, 0) % _SLOTS
+        is_known = (self._slot_pieces[slots] == keys).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        recalled = _from_rows(self._slot_ids[slots[known]].astype(np.uint32))
+        fresh = pa.array(list(self._ask_library(pieces.take(new))), pa.large_binary())
+
+        ids = _as_rows(*_contents(fresh, np.uint32), _SLOT_IDS)
+        fitting = np.flatnonzero((spelled[new, -1] < _SLOT_BYTES) & (ids[:, -1] < _SLOT_IDS))
+        taken, firsts = np.unique(slots[new[fitting]], return_index=True)
+        self._slot_pieces[taken] = keys[new[fitting[firsts]]]
+        self._slot_ids[taken] = ids[fitting[firsts]]
+        order = np.argsort(np.append(known, new), kind="stable")
+        return pa.concat_arrays([recalled, fresh]).take(order)
+
+    def _ask_library(self, pieces: pa.LargeBinaryArray) -> Iterator[bytes]:
+        for call in even_slices(pc.binary_length(pieces).to_numpy(), _BYTES_PER_CALL):
+            texts = pieces[call].cast(pa.large_string()).to_pylist()
+            for encoding in self._library.encode_batch_fast(texts, add_special_tokens=False):
+                yield array("I", encoding.ids).tobytes()
 
 
 # A Python worker keeps its encoder, and the pieces that it has met, from task to task.
@@ -159,3 +168,24 @@ def _contents(values: pa.LargeBinaryArray, item: type) -> tuple[np.ndarray, np.n
     bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
     content = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(item)
     return content, (bounds - bounds[0]) // content.itemsize
+
+
+def _binary(content: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """The reverse of ``_contents``."""
+    buffers = [None, pa.py_buffer(bounds * content.itemsize), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def _as_rows(content: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
+    """A row per value: its items, zeros, and last its length, or ``width`` if it does not fit."""
+    lengths = np.diff(bounds)
+    rows = sliding_window_view(np.pad(content, (0, width)), width)[bounds[:-1]]
+    rows *= np.arange(width) < lengths[:, None]
+    rows[:, -1] = np.minimum(lengths, width)
+    return rows
+
+
+def _from_rows(rows: np.ndarray) -> pa.LargeBinaryArray:
+    lengths = rows[:, -1].astype(np.int64)
+    content = rows[np.arange(rows.shape[1]) < lengths[:, None]]
+    return _binary(content, np.append(0, np.cumsum(lengths)))

@@ -35,7 +35,7 @@ THRESHOLD = 0.3
 
 _WORD = re.compile(r"\w+")
 _STEM_LENGTHS = (4, 5, 6)
-_PIECE_BYTES = 2**21
+_PIECE_BYTES = 2**19
 # A neighbour at cosine distance d weighs 1 - d to this power, against a standing vote for clean.
 _SHARPNESS, _STANDING_VOTE = 3, 0.25
 

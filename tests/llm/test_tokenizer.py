@@ -40,3 +40,14 @@ def test_long_runs_are_cut_without_changing_an_id(encoder, monkeypatch, alphabet
 def test_one_endless_word_stays_whole(encoder):
     text = "ab" * 40_000
     assert [encoder.encode(pa.array([text]))[0].tolist()] == encoded([text])
+
+
+@pytest.mark.parametrize("slots", [7, 2**20])
+def test_remembered_pieces_keep_their_own_ids_when_slots_are_shared(encoder, monkeypatch, slots):
+    monkeypatch.setattr(tokenizer, "_SLOTS", slots)
+    texts = [letter * count for letter in "a\x00😀的" for count in range(30)]
+    texts += [f"{'a' * count}{last}" for count in range(20, 26) for last in "xy"]
+    for batch in (texts, texts[::-1], texts[:5], [""], []):
+        ids, lengths = encoder.encode(pa.array(batch, pa.string()))
+        expected = encoded(batch)
+        assert (ids.tolist(), lengths.tolist()) == (sum(expected, []), list(map(len, expected)))
