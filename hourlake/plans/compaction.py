@@ -3,24 +3,44 @@
 New files are written and checked below ``_compaction/`` in the lake, where readers do not look.
 Two renames then swap each hour: its folder out, the new one in. The old folder is kept beside the
 work, so a whole copy of the hour exists at every moment and a swap can be undone.
+
+The rows lie by hour already, so they go from file to file without a shuffle or a sort.
 """
 
 import logging
+import math
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlake.fields import HOUR
 from hourlake.operators.hours import ALL_HOURS, Hour, HourRange, hour_batches, hour_sizes, in_hours
-from hourlake.operators.partitioning import deal_by_hour
 from hourlake.operators.totals import with_lake_totals
 from hourlake.scratch import materialize
-from hourlake.sources.hour_folders import MAX_FILE_BYTES, HourFolders
+from hourlake.sources.hour_folders import MAX_FILE_BYTES, HourFolders, RowsOf
 
 logger = logging.getLogger(__name__)
 
+_MAX_HOURS_AT_ONCE = 64
+
+
+class _CompactedCopy(HourFolders):
+    """Writes each hour in a job of its own, enough of them at once to use all cores."""
+
+    def _write_hours(self, rows_of: RowsOf, hours: Sequence[Hour], rows_per_file: int) -> None:
+        def write(hour: Hour) -> None:
+            self.replace(rows_of([hour]), [hour], rows_per_file)
+
+        # Each job gets its own copy of the caller's job group and scheduler pool.
+        jobs = [inheritable_thread_target(self.spark)(write) for _ in hours]
+        at_once = min(self.spark.sparkContext.defaultParallelism, _MAX_HOURS_AT_ONCE)
+        with ThreadPoolExecutor(at_once) as pool:
+            list(pool.map(lambda job, hour: job(hour), jobs, hours))
+
 
 def file_health(files: DataFrame, max_file_bytes: int = MAX_FILE_BYTES) -> DataFrame:
     """Per hour its files, their bytes, the largest one, and whether it needs compaction.
@@ -95,13 +115,18 @@ def _compact_hours(table: HourFolders, sizes: dict[Hour, int], max_file_bytes: i
     work = f"{table.path}/_compaction/{uuid.uuid4().hex}"
     bytes_before = {hour: fs.total_bytes(table.folder(hour)) for hour in hours}
     old = table.as_stored(hours)
-    rows, new = old.read(hours), HourFolders(spark, f"{work}/new", old.schema)
-
-    def dealt(part: Sequence[Hour]) -> DataFrame:
-        part_rows, part_sizes = rows.where(in_hours(part)), {hour: sizes[hour] for hour in part}
-        return deal_by_hour(part_rows, part_sizes, max_file_bytes // 2, fixed_order=True)
+    rows, new = old.read(hours), _CompactedCopy(spark, f"{work}/new", old.schema)
+
+    def merged(part: Sequence[Hour]) -> DataFrame:
+        (hour,) = part
+        files = spark.read.schema(old.schema).parquet(old.folder(hour))
+        # Spark sorts the rows of a write by their folder, unless that is a constant.
+        return files.coalesce(math.ceil(sizes[hour] / (max_file_bytes // 2))).selectExpr(
+            "*", f"DATE'{hour.day.isoformat()}' AS data_date", f"{hour.hour:d} AS data_hour"
+        )
 
-    written = new.replace_capped(dealt, hours, max_file_bytes)
+    largest_first = sorted(hours, key=sizes.get, reverse=True)
+    written = new.replace_capped(merged, largest_first, max_file_bytes)
     if written != hour_sizes(rows):
         raise RuntimeError(f"the copy in {work} does not have the rows of its source")
 

@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from hourlake.fields import HOUR
 from hourlake.operators.hours import Hour, HourRange
 from hourlake.plans.compaction import compact
 from hourlake.sources.files import FileSystem
 from hourlake.sources.hour_folders import HourFolders, Lake
-from tests.compare import assert_same_rows, rows_per_hour
+from tests.compare import assert_same_rows, plan_of, rows_per_hour
 from tests.faults import Killed, failing
 from tests.rows import ONE, THREE, TWO, data_files, frame, request, requests
 
@@ -35,6 +36,18 @@ def test_small_files_are_merged_and_compact_hours_left_alone(spark, lake):
     assert data_files(lake.folder(THREE)) == untouched
 
 
+def test_rows_go_from_file_to_file_without_a_shuffle_or_sort(lake, monkeypatch):
+    plans, write = [], HourFolders.replace
+
+    def watched(table, rows, *arguments):
+        plans.append(plan_of(rows.sortWithinPartitions(HOUR)))
+        write(table, rows, *arguments)
+
+    monkeypatch.setattr(HourFolders, "replace", watched)
+    assert file_counts(compact(lake)) == {ONE: (3, 1), TWO: (2, 1), THREE: (1, 1)}
+    assert plans and not any("Exchange" in plan or "Sort" in plan for plan in plans)
+
+
 def test_a_marker_file_of_another_writer_does_not_hinder_compaction(lake):
     Path(lake.folder(TWO), "_SUCCESS").write_text("{}")
     assert file_counts(compact(lake))[TWO] == (2, 1)
