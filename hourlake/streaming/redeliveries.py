@@ -1,5 +1,7 @@
 """Drop rows that were delivered before, however long ago, while revised rows pass."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,10 @@ from hourlake.streaming.batches import start_batches
 
 # A mask marks the copies among 64 rows. This many, for a billion rows, take about 500 MiB.
 _MAX_BROADCAST_MASKS = 16_000_000
+# A task sorts the rows that it writes by hour. This many fit in memory with 1 GiB of heap a core.
+_MAX_TASK_ROWS = 200_000
+# SQL for a row's place in its split, which is the lower 33 bits of its number.
+_PLACE = f"number % {2**33:d}"
 
 
 def passed_rows_table(spark: SparkSession, path: str) -> BatchFolders:
@@ -37,19 +43,28 @@ def start_dropping_redeliveries(
     def pass_on(batch: DataFrame, batch_id: int) -> None:
         # A batch's splits are fixed, so each pass over it numbers its rows alike.
         rows = batch.withColumn("number", F.monotonically_increasing_id())
-        rows = rows.withColumn("digest", row_digest(FIELD_NAMES))
+        digest = row_digest(FIELD_NAMES).alias("digest")
         with temporary_folder(passed.spark, "redeliveries") as folder:
-            digests = store(rows.select("digest", "number", "time"), f"{folder}/digests")
+            digests = store(rows.select(digest, "number", "time"), f"{folder}/digests")
             seen = passed.earlier_near(digests, batch_id)
             masks = store(_copy_masks(digests, seen), f"{folder}/masks")
             masks = F.broadcast(masks) if masks.count() <= _MAX_BROADCAST_MASKS else masks
+            rows = _in_bounded_tasks(rows, digests)
             marked = rows.withColumn("word", F.expr("number DIV 64")).join(masks, "word", "left")
             new = marked.where("getbit(coalesce(copies, 0), int(number % 64)) = 0")
-            passed.append(new.select(passed.schema.names), batch_id)
+            passed.append(new.withColumn("digest", digest).select(passed.schema.names), batch_id)
 
     return start_batches(raw, pass_on, passed.path, "redeliveries", every)
 
 
+def _in_bounded_tasks(rows: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Give each stretch of a long split a task of its own, which reads the split and keeps that."""
+    (last,) = numbers.selectExpr(f"coalesce(max({_PLACE}), 0)").first()
+    stretches = last // _MAX_TASK_ROWS + 1
+    stretch = F.expr(f"({_PLACE}) DIV {last // stretches + 1:d}")
+    return reduce(DataFrame.union, [rows.where(stretch == n) for n in range(stretches)])
+
+
 def _copy_masks(digests: DataFrame, seen: DataFrame) -> DataFrame:
     """Per ``word`` of 64 row numbers, the bits of its ``copies``: all rows but the new firsts."""
     firsts = digests.groupBy("digest").agg(F.min("number").alias("number"))

@@ -3,6 +3,7 @@
 import random
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
@@ -144,6 +145,17 @@ def test_copies_are_looked_up_in_their_own_hours_only(spark, tmp_path, deliver):
     assert spark.read.parquet(f"{passed.path}/day={ONE.day}/hour={ONE.hour}").count() == 150
 
 
+def test_long_splits_are_written_in_bounded_tasks(spark, tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr(redeliveries, "_MAX_TASK_ROWS", 70)
+    passed = redeliveries.passed_rows_table(spark, tmp_path / "passed")
+    rows = requests(ONE, 300)
+    add_file(tmp_path / "arrivals", rows[:180] + rows[:31])
+    deliver(lambda raw: redeliveries.start_dropping_redeliveries(raw, passed), rows[:149:-1])
+    kept = [row.keypart for row in passed.read().select("keypart").collect()]
+    assert sorted(kept) == sorted(row["keypart"] for row in rows)
+    assert max(pq.read_metadata(file).num_rows for file in data_files(passed.path)) <= 70
+
+
 def test_a_batch_of_one_row_writes_only_that_users_visit(spark, tmp_path, deliver):
     table = visits.visits_table(spark, tmp_path / "visits")
     for rows in ([request(userid=f"u{n}") for n in range(100)], [request(userid="u7")]):
