@@ -147,3 +147,20 @@ def test_more_hours_than_can_be_listed_are_still_clustered(spark, monkeypatch):
     monkeypatch.setattr(partitioning, "MAX_LISTED_HOURS", 10)
     placed = tasks_and_hours(cluster_by_hour(numbered_rows(spark, 2_400, 16, "id % 24")))
     assert (len(placed), len(set(placed))) == (2_400, 24)
+
+
+@pytest.mark.parametrize("count", [240_000, 720_000])
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, monkeypatch, count):
+    monkeypatch.setattr(partitioning, "_cores", lambda rows: 2)
+    rows = cluster_by_hour(numbered_rows(spark, count, 4, "id % 24"))
+    per_task = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_distinct("data_hour"))
+    _, sizes, hours = zip(*per_task.collect())
+    assert (sum(sizes), sum(hours)) == (count, 24)
+    assert max(sizes) <= 60_000
+
+
+def test_an_hour_that_fills_a_task_stays_whole_and_has_it_alone(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "_cores", lambda rows: 2)
+    rows = cluster_by_hour(numbered_rows(spark, 600_000, 4, "id % 6"))
+    placed = rows.select(F.spark_partition_id(), "data_hour").distinct().collect()
+    assert sorted(task for task, _ in placed) == list(range(6))
