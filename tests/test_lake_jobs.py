@@ -1,6 +1,7 @@
 """Backfills, rebuilds, trials, verification and the event table."""
 
 import random
+import re
 from collections import defaultdict
 from dataclasses import astuple
 from datetime import date
@@ -21,7 +22,7 @@ from hourlake.sources.hour_folders import Lake
 from hourlake.sources.stage import SliceFolders, read_staged
 from hourlake.sources.tables import AD_LOG, JOB_LOG, read_table
 from tests.awkward import awkward_tables
-from tests.compare import assert_same_rows, rows_per_hour, sql_file, sql_rows
+from tests.compare import assert_same_rows, plan_of, rows_per_hour, sql_file, sql_rows
 from tests.faults import Killed, failing
 from tests.rows import (
     AD_STAGE,
@@ -208,3 +209,11 @@ def test_days_of_loads_can_be_merged_in_any_order_again_and_after_a_stop(
     assert_same_rows(events.read().collect(), latest)
     eventless = "FROM typed_log WHERE (keypart <> '' AND timeusec2 IS NOT NULL) IS NOT TRUE"
     assert spark.read.parquet(set_aside).count() == len(sql_rows(awkward_dir, eventless))
+
+
+def test_a_backfill_sorts_rows_as_text_and_not_once_they_are_typed(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(Lake, "replace", lambda lake, rows: written.append(rows))
+    backfill(frame(spark, requests(TWO, 2) + requests(ONE, 2)), Lake(spark, tmp_path, ["topic"]))
+    (sorted_columns,) = re.findall(r"\) Sort\nInput \[\d+\]: (.*)", plan_of(written[0]))
+    assert "loaded_at#" in sorted_columns and " topic#" not in sorted_columns
