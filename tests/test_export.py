@@ -1,6 +1,7 @@
 """The whole export: late loads, failures, stops and races."""
 
 import json
+import random
 import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -12,6 +13,7 @@ from threading import Barrier
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourlake.fields import FIELD_NAMES, lake_schema, stage_schema
@@ -334,3 +336,20 @@ def test_tasks_that_die_halfway_lose_and_double_no_rows(spark, tmp_path, cluster
     stage.unload(add_missing_fields(raw), [Hour(DAY, n) for n in range(24)])
     staged = stage.read().select("keypart").collect()
     assert sorted(int(row.keypart) for row in staged) == list(range(splits * 240))
+
+
+def test_large_staged_files_are_each_typed_by_a_task_of_their_own(spark, tmp_path, monkeypatch):
+    session, seen, write = spark.newSession(), [], Lake.replace
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    settings, site = session.conf.getAll, Site(session, tmp_path)
+    # Made-up ids of random digits, so that each hour stages about 3 MB.
+    digits, hours = random.Random(0), [ONE, TWO, THREE]
+    rows = [request(hour, keypart=digits.randbytes(30_000).hex()) for hour in hours * 100]
+    site.receive(rows, *(load(number, hour) for number, hour in enumerate(hours, 1)))
+    monkeypatch.setattr(Lake, "replace", lambda *call: (seen.append(call[1]), write(*call)))
+
+    assert site.run("a").run().published == site.published() == dict.fromkeys(hours, 100)
+    per_task = seen[0].groupBy(F.spark_partition_id()).count().collect()
+    assert [task["count"] for task in per_task] == [100] * 3
+    assert seen[0].sparkSession.conf.get("spark.sql.files.minPartitionNum") == "1"
+    assert session.conf.getAll == settings
