@@ -216,4 +216,5 @@ def test_a_backfill_sorts_rows_as_text_and_not_once_they_are_typed(spark, tmp_pa
     monkeypatch.setattr(Lake, "replace", lambda lake, rows: written.append(rows))
     backfill(frame(spark, requests(TWO, 2) + requests(ONE, 2)), Lake(spark, tmp_path, ["topic"]))
     (sorted_columns,) = re.findall(r"\) Sort\nInput \[\d+\]: (.*)", plan_of(written[0]))
-    assert "loaded_at#" in sorted_columns and " topic#" not in sorted_columns
+    assert " timeusec2#" in sorted_columns
+    assert " TimeUsec2#" not in sorted_columns and " topic#" not in sorted_columns
