@@ -4,15 +4,18 @@ import re
 import uuid
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from hourlake.operators import partitioning
 from hourlake.operators.hours import Hour
 from hourlake.plans.catch_up import sync_table
 from hourlake.sources.lake_table import LakeTable
 from hourlake.sources.raw_log import open_hours
 from tests.compare import assert_same_rows, plan_of, rows_per_hour
 from tests.faults import failing
-from tests.rows import DAY, ONE, THREE, TWO, add_file, load, request, requests
+from tests.rows import DAY, ONE, THREE, TWO, add_file, data_files, load, request, requests
 from tests.test_export import Site
 
 
@@ -52,3 +55,22 @@ def test_a_table_is_asked_for_each_due_hour_once_by_several_queries(spark, tmp_p
     asked = re.findall(r"PushedFilters: .*In\(data_hour, \[(.*?)\]", plan_of(rows))
     assert sorted(asked) == ["0,3,6", "1,4,7", "2,5,8"]
     assert rows_per_hour(rows) == dict.fromkeys(hours[:9], 1)
+
+
+def test_an_hour_with_more_rows_than_logged_is_split_and_fetched_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioning, "_MAX_PIECE_ROWS", 100)
+    site, fetched = Site(spark, tmp_path), spark.sparkContext.accumulator(0)
+    site.receive(requests(ONE, 400), load(1, ONE, rows=11), load(2, ONE, rows=None), load(3, TWO))
+
+    @F.udf("string")
+    def counted(keypart):
+        fetched.add(1)
+        return keypart
+
+    source = spark.read.parquet(site.locations.raw).withColumn("keypart", counted("keypart"))
+    source.createOrReplaceTempView("understated")
+    site.locations = replace(site.locations, raw="table:understated")
+    report = site.run("a").run()
+    assert report.published == site.published() == {ONE: 400}
+    assert (report.failed, fetched.value) == ({TWO: "missing slice"}, 400)
+    assert max(pq.read_metadata(file).num_rows for file in data_files(site.locations.stage)) < 150
