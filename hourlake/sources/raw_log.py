warehouse_table_sync: scan a table of files once

Symptom: An export from a catalog table backed by files decoded most of that table eight times.
Evidence: The due hours were dealt over one query per connection, and each query read the same row groups: 4,649,998 rows from a table of 600,000.
Fix: A table of files that Spark already splits over tasks gets one scan for all due hours. A database, or a table of one split, still gets a query per connection.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1799 -> 1376 s, shuffle 5.78 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 7.18 -> 2.25 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 9289 -> 5633 s, shuffle 34.97 -> 34.97 GB, spill 1.47 -> 2.21 GB, read 44.25 -> 13.51 GB, longest task 58 -> 36 s, peak JVM execution memory of a task 990 -> 914 MB; with hot keys, at 1 GB of input CPU 1923 -> 1530 s, shuffle 5.78 -> 5.78 GB, spill 0.00 -> 0.00 GB, read 7.17 -> 2.25 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -41,6 +41,10 @@ def open_hours(
     table = read_source(spark, location)
     if absent := missing_fields(table.columns):
         return RawHours(table, {}, dict.fromkeys(logged, absent))
+    # Spark reads the splits of files in parallel, and each further query would decode them again.
+    due = table.where(in_hours(logged))
+    if due.inputFiles() and due.select().rdd.getNumPartitions() > 1:
+        return RawHours(due, dict(logged), {})
     # A database gives each query one task. Dealing hours out by size evens the queries.
     by_size = sorted(logged, key=logged.get, reverse=True)
     shares = [by_size[first::connections] for first in range(min(connections, len(by_size)))]

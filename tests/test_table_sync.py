@@ -13,9 +13,22 @@ from hourlake.operators.hours import Hour
 from hourlake.plans.catch_up import sync_table
 from hourlake.sources.lake_table import LakeTable
 from hourlake.sources.raw_log import open_hours
+from hourlake.sources.tables import AD_LOG
 from tests.compare import assert_same_rows, plan_of, rows_per_hour
 from tests.faults import failing
-from tests.rows import DAY, ONE, THREE, TWO, add_file, data_files, load, request, requests
+from tests.rows import (
+    DAY,
+    FOUR,
+    ONE,
+    THREE,
+    TWO,
+    add_file,
+    data_files,
+    frame,
+    load,
+    request,
+    requests,
+)
 from tests.test_export import Site
 
 
@@ -57,6 +70,27 @@ def test_a_table_is_asked_for_each_due_hour_once_by_several_queries(spark, tmp_p
     assert rows_per_hour(rows) == dict.fromkeys(hours[:9], 1)
 
 
+def test_a_table_of_several_files_is_scanned_once_by_several_tasks(spark, tmp_path):
+    odd = [request(ONE), request(TWO, keypart="", time=None), *requests(TWO, 1) * 2]
+    for rows in (odd, odd + requests(FOUR, 2), []):
+        add_file(tmp_path, rows)
+    spark.read.parquet(str(tmp_path)).createOrReplaceTempView("source")
+    rows = open_hours(spark, "table:source", dict.fromkeys([ONE, TWO, THREE], 100)).rows
+    (pushed,) = re.findall("PushedFilters: (.*)", plan_of(rows))
+    assert "In(data_hour, [1,2,3])" in pushed
+    assert rows.rdd.getNumPartitions() > 1
+    assert_same_rows(rows.collect(), frame(spark, odd * 2).collect())
+
+
+def test_a_table_without_files_gets_a_query_for_each_connection(spark):
+    rows = [request(hour) for hour in (ONE, TWO, THREE, FOUR)]
+    source = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), AD_LOG)
+    source.createOrReplaceTempView("source")
+    due = open_hours(spark, "table:source", dict.fromkeys([ONE, TWO, THREE], 100), connections=3)
+    assert plan_of(due.rows).count(") Scan ExistingRDD") == 3
+    assert rows_per_hour(due.rows) == {ONE: 1, TWO: 1, THREE: 1}
+
+
 def test_an_hour_with_more_rows_than_logged_is_split_and_fetched_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(partitioning, "_MAX_PIECE_ROWS", 100)
     site, fetched = Site(spark, tmp_path), spark.sparkContext.accumulator(0)
